@@ -1,0 +1,228 @@
+"""The command line. Each command checks its settings before it starts Spark."""
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vanelake.jobs import collector, recovery
+from vanelake.jobs.compaction import compact
+from vanelake.operators.curation import DECLARED_SHAPE
+from vanelake.plans.index import all_plans
+from vanelake.reports.inventory import partition_inventory
+from vanelake.reports.lookups import latest_readings
+from vanelake.schemas import POSITION
+from vanelake.session import build_session
+from vanelake.sinks.tables import BY_CITY, BY_CITY_AND_HOUR, TARGET_FILE_BYTES, Table
+from vanelake.sources.service import HttpService
+from vanelake.sources.topic import topic_at
+from vanelake.streaming.batches import StreamRun
+from vanelake.streaming.ingest import start_ingest, start_mixed_ingest
+from vanelake.streaming.raw_sink import RawSink
+
+# The key for cities that are named on the command line, where a key would show in process lists.
+API_KEY_VARIABLE = "VANELAKE_API_KEY"
+
+# A command turns its arguments into a job. A job may return rows to show or store.
+Job = Callable[[SparkSession], DataFrame | None]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        job = args.command(args)
+    except ValueError as error:
+        parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    result = job(build_session())
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(args.show, truncate=False)
+
+
+def _poll(args: argparse.Namespace) -> Job:
+    """Call the service once for each location and publish the answers."""
+    service, topic = HttpService(args.service_url, args.max_in_flight), topic_at(args.topic)
+    api_key = os.environ.get(API_KEY_VARIABLE)
+    if args.cities and not api_key:
+        raise ValueError(f"--cities needs the environment variable {API_KEY_VARIABLE}")
+
+    def job(spark: SparkSession) -> DataFrame:
+        if args.cities:
+            rows = [(number, city, api_key) for number, city in enumerate(args.cities)]
+            targets = spark.createDataFrame(rows, "target_id BIGINT, city STRING, api_key STRING")
+        else:
+            targets = spark.read.parquet(args.targets)
+        outcome = F.coalesce("error", F.lit("answered")).alias("outcome")
+        return collector.poll(targets, service, topic).groupBy(outcome).count()
+
+    return job
+
+
+def _publish(args: argparse.Namespace) -> Job:
+    """Publish the usable answers in a log of calls."""
+    topic = topic_at(args.topic)
+    return lambda spark: collector.publish_calls(
+        spark.read.parquet(args.calls), topic, spark.read.parquet(args.targets)
+    )
+
+
+def _ingest(args: argparse.Namespace) -> Job:
+    """Stream the topic into the curated table."""
+    topic, table, run = topic_at(args.topic), _curated(args), StreamRun(args.checkpoint, args.every)
+    shape = DECLARED_SHAPE.with_fields(**dict(args.add_column))
+
+    def job(spark: SparkSession) -> None:
+        messages = topic.stream(spark)
+        if args.both_shapes:
+            query = start_mixed_ingest(messages, table, run, shape)
+        else:
+            query = start_ingest(messages, table, run, shape, POSITION if args.positions else ())
+        query.awaitTermination()
+
+    return job
+
+
+def _land(args: argparse.Namespace) -> Job:
+    """Stream whole payloads into the raw table, setting bad records aside."""
+    topic, run = topic_at(args.topic), StreamRun(args.checkpoint, args.every)
+    raw = Table(args.table, args.location, BY_CITY_AND_HOUR, args.format)
+    dead_letters = _dead_letters(args)
+    sink = RawSink(raw, dead_letters, dead_letters.sibling("log"), args.file_bytes, args.evolve)
+    return lambda spark: sink.start(topic.stream(spark), run).awaitTermination()
+
+
+def _backfill(args: argparse.Namespace) -> Job:
+    """Insert the topic's readings that the curated table lacks."""
+    topic, table = topic_at(args.topic), _curated(args)
+
+    def job(spark: SparkSession) -> DataFrame:
+        merged_at = recovery.backfill(topic.read(spark), table)
+        return table.read(spark).where(F.col("processing_timestamp") == F.lit(merged_at))
+
+    return job
+
+
+def _replay(args: argparse.Namespace) -> Job:
+    """Recover dead letters whose only fault is quoted numbers into the curated table."""
+    table, dead_letters = _curated(args), _dead_letters(args)
+    return lambda spark: recovery.replay_dead_letters(
+        dead_letters.read(spark), table, dead_letters.sibling("final")
+    )
+
+
+def _compact(args: argparse.Namespace) -> Job:
+    """Copy the curated table into a new one with files near a target size."""
+    table, target = _curated(args), Table(args.into, args.into_location, BY_CITY)
+    return lambda spark: compact(table.read(spark), target, args.file_bytes)
+
+
+def _latest(args: argparse.Namespace) -> Job:
+    """Show one city's latest readings."""
+    table = _curated(args)
+
+    def job(spark: SparkSession) -> DataFrame:
+        if not table.exists(spark):
+            raise SystemExit(f"there is no table {table.name}")
+        return latest_readings(spark, table.name, args.city, args.count)
+
+    return job
+
+
+def _partitions(args: argparse.Namespace) -> Job:
+    """List the curated table's partitions."""
+    table = _curated(args)
+    return lambda spark: partition_inventory(table.read(spark)).orderBy("city_name")
+
+
+def _run(args: argparse.Namespace) -> Job:
+    """Run a ready-made plan over a data folder."""
+    return lambda spark: args.plan(spark, args.data)
+
+
+def _curated(args: argparse.Namespace) -> Table:
+    return Table(args.table, args.location, BY_CITY, args.format)
+
+
+def _dead_letters(args: argparse.Namespace) -> Table:
+    return Table(args.dead_letters, args.dead_letters_location, format=args.format)
+
+
+def _positive(text: str) -> int:
+    if not text.isdigit() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)
+
+
+def _parser() -> argparse.ArgumentParser:
+    topic, table, stream, dead, sized, shown = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
+    topic.add_argument("--topic", required=True, help="kafka://host:port/name, or a folder")
+    table.add_argument("--table", required=True, help="the table's name in the catalog")
+    table.add_argument("--location", help="the table's folder, unless the catalog chooses it")
+    table.add_argument("--format", default="parquet", help="the table format (default: parquet)")
+    stream.add_argument("--checkpoint", required=True, help="a folder for this job's progress")
+    stream.add_argument("--every", help="keep running with this pause, such as '30 seconds'")
+    dead.add_argument("--dead-letters", required=True, help="the table of rejected messages")
+    dead.add_argument("--dead-letters-location", help="that table's folder")
+    sized.add_argument("--file-bytes", type=_positive, default=TARGET_FILE_BYTES)
+    shown.add_argument("--show", type=_positive, default=20, help="how many rows to print")
+    shown.add_argument("--output", help="write the whole result to this new folder instead")
+
+    parser = argparse.ArgumentParser(prog="vanelake")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable[..., Job], *parents: argparse.ArgumentParser):
+        name, summary = command.__name__.lstrip("_"), command.__doc__
+        sub = commands.add_parser(name, parents=parents, help=summary, description=summary)
+        sub.set_defaults(command=command)
+        return sub
+
+    poll = add(_poll, topic, shown)
+    poll.add_argument("--service-url", required=True)
+    poll.add_argument("--max-in-flight", type=_positive, default=HttpService.max_in_flight)
+    locations = poll.add_mutually_exclusive_group(required=True)
+    locations.add_argument("--targets", help="Parquet with target_id, city and api_key")
+    locations.add_argument("--cities", nargs="+", help=f"names to ask for with ${API_KEY_VARIABLE}")
+
+    publish = add(_publish, topic)
+    publish.add_argument("--calls", required=True, help="the log of calls, as Parquet")
+    publish.add_argument("--targets", required=True, help="the location list, as Parquet")
+
+    ingest = add(_ingest, topic, table, stream)
+    ingest.add_argument("--positions", action="store_true", help="store partition and offset too")
+    ingest.add_argument("--both-shapes", action="store_true", help="map the second service too")
+    ingest.add_argument(
+        "--add-column", nargs=2, action="append", default=[], metavar=("NAME", "PAYLOAD_PATH")
+    )
+
+    land = add(_land, topic, table, dead, stream, sized)
+    land.add_argument("--evolve", action="store_true", help="add columns for new members")
+
+    add(_backfill, topic, table, shown)
+    add(_replay, table, dead)
+
+    compaction = add(_compact, table, sized)
+    compaction.add_argument("--into", required=True, help="the new table's name")
+    compaction.add_argument("--into-location", help="the new table's folder")
+
+    latest = add(_latest, table, shown)
+    latest.add_argument("--city", required=True)
+    latest.add_argument("--count", type=_positive, default=5)
+
+    add(_partitions, table, shown)
+
+    plans = add(_run).add_subparsers(required=True, metavar="PLAN")
+    for name, plan in all_plans().items():
+        summary = plan.__doc__.splitlines()[0].replace("%", "%%")
+        sub = plans.add_parser(name, parents=[shown], help=summary, description=plan.__doc__)
+        sub.add_argument("--data", required=True, help="the data folder")
+        sub.set_defaults(plan=plan)
+    return parser

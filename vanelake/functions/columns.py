@@ -1,10 +1,15 @@
-"""Ways to refer to columns."""
+"""Ways to refer to columns and to aggregate several at once."""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# An aggregate that can be applied again to its own partial results: min, max or sum.
+Merge = Callable[[ColumnOrName], Column]
+
 
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected."""
@@ -14,3 +19,8 @@ def as_column(column: ColumnOrName) -> Column:
 def exact_column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def merge_all(figures: Mapping[str, Merge]) -> list[Column]:
+    """Each column aggregated by its own function, under its own name."""
+    return [merge(name).alias(name) for name, merge in figures.items()]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from vanelake.functions.columns import ColumnOrName, as_column
 from vanelake.schemas import STAMP
@@ -30,7 +30,9 @@ def is_json(text: ColumnOrName) -> Column:
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether the text is a JSON object, possibly an empty one. Never null."""
-    return as_column(text).rlike(r"\A\s*\{") & is_json(text)
+    # Asking for no member at all checks the syntax without building any value.
+    checked = read_json(text, StructType([StructField(UNCONVERTED, StringType())]))
+    return checked.eqNullSafe(F.struct(F.lit(None).cast("string").alias(UNCONVERTED)))
 
 
 def has_members(text: ColumnOrName) -> Column:

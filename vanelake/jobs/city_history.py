@@ -21,7 +21,7 @@ def write_city_history(messages: DataFrame, target: Table) -> None:
     current one has no ``valid_to``. Where messages disagree about a moment, the last one counts.
     """
     target.require_new(messages.sparkSession)
-    reported = fitting_payloads(messages).select(
+    reported = fitting_payloads(messages, ["sys.country"]).select(
         *POSITION,
         F.col("payload.id").alias("city_id"),
         "payload.dt",

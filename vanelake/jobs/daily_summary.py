@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vanelake.functions.columns import merge_all
 from vanelake.operators.readings import event_day, with_temperature
 from vanelake.reports.lookups import as_of
 from vanelake.sinks.keyed import KeyedTable
@@ -100,4 +101,4 @@ def _as_figures(readings: DataFrame) -> DataFrame:
 
 
 def _merge(figures: DataFrame) -> DataFrame:
-    return figures.groupBy(*_KEY).agg(*(merge(name).alias(name) for name, merge in _FIGURES.items()))
+    return figures.groupBy(*_KEY).agg(*merge_all(_FIGURES))

@@ -17,9 +17,9 @@ from vanelake.operators.ranking import first_per_key
 from vanelake.operators.readings import timed
 from vanelake.operators.repair import unquote_numbers
 from vanelake.schemas import POSITION, READING_IDENTITY
+from vanelake.sinks.once import append_once
 from vanelake.sinks.tables import Table
 from vanelake.storage import cached
-from vanelake.streaming.batches import unstored
 
 
 def replay_dead_letters(dead_letters: DataFrame, curated: Table, still_rejected: Table) -> None:
@@ -31,8 +31,8 @@ def replay_dead_letters(dead_letters: DataFrame, curated: Table, still_rejected:
     with cached(unquote_numbers(dead_letters.where(F.col("reason") == TYPE_MISMATCH))) as retried:
         fits = F.col("payload").isNotNull()
         recovered = to_readings(retried.where(fits), DECLARED_SHAPE, POSITION)
-        curated.append(unstored(curated, with_processing_time(recovered)))
-        still_rejected.append(unstored(still_rejected, retried.where(~fits).drop("payload")))
+        append_once(curated, with_processing_time(recovered))
+        append_once(still_rejected, retried.where(~fits).drop("payload"))
 
 
 def backfill(messages: DataFrame, curated: Table) -> datetime:
@@ -43,7 +43,8 @@ def backfill(messages: DataFrame, curated: Table) -> datetime:
     """
     merged_at = datetime.now(timezone.utc)
     in_topic_order = [F.asc(name) for name in POSITION]
-    candidates = first_per_key(timed(curate_fitting(messages)), READING_IDENTITY, in_topic_order)
+    published = timed(curated.as_stored(curate_fitting(messages)))
+    candidates = first_per_key(published, READING_IDENTITY, in_topic_order)
     curated.recover(messages.sparkSession)
     with cached(candidates.drop(*POSITION)) as readings:
         missing = curated.missing(readings, READING_IDENTITY, HOUR_MS)

@@ -7,9 +7,9 @@ from vanelake.functions.ranges import is_plausible
 from vanelake.functions.times import DAY_MS, unix_millis_up
 from vanelake.operators.curation import curate, with_processing_time
 from vanelake.schemas import CURATED_COLUMNS, POSITION
+from vanelake.sinks.once import append_once
 from vanelake.sinks.tables import Table
 from vanelake.storage import cached
-from vanelake.streaming.batches import unstored
 
 # A stamp further than this from the time of publishing comes from a wrong clock or is in seconds.
 MAX_CLOCK_ERROR_MS = DAY_MS
@@ -22,12 +22,14 @@ def store_validated(messages: DataFrame, curated: Table, quarantine: Table) -> N
     already holds are skipped, so the job can be repeated, or be given a stream's micro-batches.
     """
     readings = with_processing_time(curate(messages, keep=messages.columns))
-    with cached(readings.withColumn("violations", violations())) as judged:
-        sound = F.col("violations") == ""
+    sound = F.col("violations") == ""
+    judged = readings.withColumn("violations", violations())
+    # Only the quarantine needs the bytes, and they would be most of the cache.
+    with cached(judged.withColumn("msg_value", F.when(~sound, F.col("msg_value")))) as judged:
         accepted = judged.where(sound).select(*POSITION, *CURATED_COLUMNS)
         refused = judged.where(~sound).select(*messages.columns, "violations")
-        curated.append(unstored(curated, accepted))
-        quarantine.append(unstored(quarantine, refused))
+        append_once(curated, accepted)
+        append_once(quarantine, refused)
 
 
 def violations() -> Column:

@@ -92,7 +92,8 @@ def curate(
 
 def curate_fitting(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
     """Like ``curate``, but only for messages whose whole payload fits the declared schema."""
-    return to_readings(fitting_payloads(messages), DECLARED_SHAPE, keep)
+    fitting = fitting_payloads(messages, DECLARED_SHAPE.fields.values())
+    return to_readings(fitting, DECLARED_SHAPE, keep)
 
 
 def curate_shapes(

@@ -7,6 +7,7 @@ A member is located by its *trail*: ``[".weather", "[]", ".id"]`` for the path `
 """
 
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from vanelake.functions.columns import Merge, merge_all
 from vanelake.session import session_settings
 from vanelake.storage import materialize
 
@@ -59,9 +61,15 @@ class TooManyMembers(ValueError):
     """The documents have more top-level members than a table can have columns."""
 
 
-def shape_of(document: str) -> Column:
-    """A variant's type, without the digits of its decimals, which would only multiply shapes."""
-    return F.regexp_replace(F.schema_of_variant(document), r"(`[^`]*+`)|\(\d+,\d+\)", "$1")
+def count_shapes(documents: DataFrame, figures: Mapping[str, Merge] | None = None) -> DataFrame:
+    """Each ``shape`` of the variant column ``document``, with its ``n`` rows and their figures."""
+
+    def merged(rows: DataFrame, shape: Column) -> DataFrame:
+        return rows.groupBy(shape.alias("shape")).agg(*merge_all({"n": F.sum, **(figures or {})}))
+
+    exact = merged(documents.withColumn("n", F.lit(1)), F.schema_of_variant("document"))
+    # The digits of decimals only multiply shapes, but removing them is too slow to do per row.
+    return merged(exact, F.regexp_replace("shape", r"(`[^`]*+`)|\(\d+,\d+\)", "$1"))
 
 
 def members_of(shape: str) -> Column:
@@ -101,7 +109,7 @@ def infer_paths(documents: DataFrame) -> DataFrame:
     nulls are ``string``, and nothing is listed below a mixed path.
     """
     with session_settings(documents.sparkSession, _EXACT_NAMES):
-        members = materialize(_members(documents))
+        members = materialize(_members(documents).distinct())
     trail = F.col("trail")
     types = members.groupBy(path_of(trail).alias("path")).agg(_common_kind())
     parents = F.transform(trail, lambda _, depth: path_of(F.slice(trail, 1, depth)))
@@ -159,8 +167,7 @@ def storable(kind: DataType) -> DataType:
 
 
 def _members(documents: DataFrame) -> DataFrame:
-    shapes = documents.select(shape_of("document").alias("shape")).distinct()
-    return shapes.select(F.inline(members_of("shape"))).distinct()
+    return count_shapes(documents).select(F.inline(members_of("shape")))
 
 
 def _common_kind() -> Column:

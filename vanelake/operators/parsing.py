@@ -49,12 +49,19 @@ def parse_payloads(messages: DataFrame, schema: StructType) -> DataFrame:
     payload = F.when(attempt[UNCONVERTED].isNull(), attempt).when(
         is_json_object(text), _restore_arrays(attempt, text, schema)
     )
-    return with_computed(_attempt(messages, schema), "payload", payload.dropFields(UNCONVERTED))
+    return with_computed(_attempt(messages, schema), "payload", payload)
 
 
-def attempt_payloads(messages: DataFrame, schema: str = PAYLOAD_SCHEMA) -> DataFrame:
-    """Add ``payload`` to every message. It may be used only where ``payload_fits`` holds."""
-    return _attempt(messages, struct_of(schema))
+def attempt_payloads(
+    messages: DataFrame, paths: Iterable[str] = (), schema: str = PAYLOAD_SCHEMA
+) -> DataFrame:
+    """Add ``payload`` to every message. It may be used only where ``payload_fits`` holds.
+
+    Numbers must be read to see whether they fit. Text always fits, so the payload has only the
+    text at or below ``paths``.
+    """
+    checked = _without_text(struct_of(schema))
+    return _attempt(messages, merge_types(select_members(schema, paths), checked))
 
 
 def payload_fits() -> Column:
@@ -62,9 +69,11 @@ def payload_fits() -> Column:
     return F.col("payload").isNotNull() & F.col("payload")[UNCONVERTED].isNull()
 
 
-def fitting_payloads(messages: DataFrame, schema: str = PAYLOAD_SCHEMA) -> DataFrame:
-    """The messages that fit ``schema``, each with its ``payload``."""
-    return attempt_payloads(messages, schema).where(payload_fits())
+def fitting_payloads(
+    messages: DataFrame, paths: Iterable[str] = (), schema: str = PAYLOAD_SCHEMA
+) -> DataFrame:
+    """The messages that fit ``schema``, with a ``payload`` of its numbers and of ``paths``."""
+    return attempt_payloads(messages, paths, schema).where(payload_fits())
 
 
 def classify(messages: DataFrame, schema: str = PAYLOAD_SCHEMA) -> DataFrame:
@@ -80,7 +89,8 @@ def classify(messages: DataFrame, schema: str = PAYLOAD_SCHEMA) -> DataFrame:
         .when(is_json_object(text), TYPE_MISMATCH)
         .otherwise(MALFORMED_JSON)
     )
-    return with_computed(attempt_payloads(messages, schema), "reason", reason).drop("payload")
+    attempts = attempt_payloads(messages, schema=schema)
+    return with_computed(attempts, "reason", reason).drop("payload")
 
 
 def split_valid(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -109,7 +119,7 @@ def flatten_payloads(messages: DataFrame, schema: str = PAYLOAD_SCHEMA) -> DataF
 def select_members(schema: str, paths: Iterable[str]) -> StructType:
     """The part of ``schema`` that is needed to read ``paths``, such as ``weather[0].main``."""
     names = ([step.partition("[")[0] for step in path.split(".")] for path in paths)
-    return reduce(merge_types, (_narrow(struct_of(schema), steps) for steps in names))
+    return reduce(merge_types, (_narrow(struct_of(schema), steps) for steps in names), StructType())
 
 
 def merge_types(left: DataType, right: DataType) -> DataType:
@@ -131,6 +141,15 @@ def _attempt(messages: DataFrame, schema: StructType) -> DataFrame:
     return with_computed(messages, "payload", read_json(utf8_text("msg_value"), checked))
 
 
+def _without_text(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_without_text(kind.elementType))
+    if isinstance(kind, StructType):
+        kept = (field for field in kind if field.dataType != StringType())
+        return StructType([StructField(f.name, _without_text(f.dataType)) for f in kept])
+    return kind
+
+
 def _narrow(kind: DataType, steps: list[str]) -> DataType:
     if not steps:
         return kind

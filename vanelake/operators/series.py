@@ -5,16 +5,14 @@ every series into slices, work on the slices in parallel, and then connect them
 rows per slice. The results are exactly those of a window over the whole series.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from vanelake.functions.columns import ColumnOrName, Merge, merge_all
 from vanelake.functions.times import HOUR_MS, floor_div
 
-# An aggregate that can be applied again to its own partial results: min, max or sum.
-Merge = Callable[[str], Column]
-
 # A slice of distinct millisecond times holds 21.6 million rows at the very most.
 SLICE_MS = 6 * HOUR_MS
 
@@ -22,7 +20,7 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BLOCKS_PER_SPAN = 4
 
 
-def time_slice(ms: Column | str) -> Column:
+def time_slice(ms: ColumnOrName) -> Column:
     """The usual slicing for a series ordered by epoch milliseconds."""
     return floor_div(ms, SLICE_MS)
 
@@ -30,22 +28,24 @@ def time_slice(ms: Column | str) -> Column:
 def with_next(points: DataFrame, keys: Sequence[str], order: str, slice_of: Column) -> DataFrame:
     """Add ``next``, a struct with the columns of the series' following row, or null at its end.
 
-    ``order`` must be unique within a series, and ``slice_of`` must never decrease along it.
+    ``order`` must be unique within a series, and ``slice_of`` must never decrease along it. Each
+    slice lends its first row to the slice before it, however long ago that was.
     """
-    row = F.struct(*(name for name in points.columns if name not in keys))
-    within = Window.partitionBy(*keys, "_slice").orderBy(order)
-    linked = points.withColumn("_slice", slice_of).withColumns(
-        {"next": F.lead(row).over(within), "_opens": F.row_number().over(within) == 1}
+    values = [name for name in points.columns if name not in keys]
+    sliced = points.withColumn("_slice", slice_of)
+    previous_slice = F.lag("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
+    lent = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(F.min_by(name, order).alias(name) for name in values))
+        .withColumns({"_slice": previous_slice, "_lent": F.lit(True)})
     )
-    closes = F.col("next").isNull()
-    across = Window.partitionBy(*keys).orderBy(order)
-    closing = (
-        linked.where(F.col("_opens") | closes)
-        .withColumn("_following", F.lead(row).over(across))
-        .where(closes)
-        .select(*points.columns, F.col("_following").alias("next"))
+    within = Window.partitionBy(*keys, "_slice").orderBy(order)
+    return (
+        sliced.unionByName(lent, allowMissingColumns=True)
+        .withColumn("next", F.lead(F.struct(*values)).over(within))
+        .where(F.col("_lent").isNull())
+        .drop("_slice", "_lent")
     )
-    return linked.where(~closes).select(*points.columns, "next").unionByName(closing)
 
 
 def with_running(
@@ -68,7 +68,7 @@ def with_running(
         return series.withColumns({k: merge(k).over(earlier) for k, merge in merges.items()})
 
     sliced = rows.withColumns({"_slice": slice_of, **inputs})
-    slices = sliced.groupBy(*keys, "_slice").agg(*_merged(merges))
+    slices = sliced.groupBy(*keys, "_slice").agg(*merge_all(merges))
     carried = accumulate(slices, Window.partitionBy(*keys).orderBy("_slice"))
     led = sliced.unionByName(carried, allowMissingColumns=True)
     within = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first(order))
@@ -82,13 +82,16 @@ def runs(
     slice_of: Column,
     state: str,
     measures: Mapping[str, Merge] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """Condense each series into its maximal runs of equal ``state``, null being equal to null.
 
     A run has its keys and state, ``start`` and ``end`` (its least and greatest ``order``), ``n``
     points, the aggregated ``measures``, and ``next``: the following run's ``start`` and state, or
-    null. ``order`` and ``state`` may be structs.
+    null. ``order`` and ``state`` may be structs. Runs that fail ``where`` are dropped as early as
+    possible.
     """
+    wanted = F.lit(True) if where is None else where
     figures = {"start": F.min, "end": F.max, "n": F.sum, **(measures or {})}
     head = F.struct("start", state)
     within = Window.partitionBy(*keys, "_slice").orderBy("start")
@@ -96,19 +99,20 @@ def runs(
         points.withColumn("_slice", slice_of), [*keys, "_slice"], order, state, measures
     ).withColumns({"next": F.lead(head).over(within), "_opens": F.row_number().over(within) == 1})
 
-    # Only a slice's first and last piece can continue in another slice.
+    # Only a slice's first and last piece can continue elsewhere, so only those of a series meet.
     at_edge = F.col("_opens") | F.col("next").isNull()
-    across = Window.partitionBy(*keys).orderBy("start")
+    across = Window.partitionBy(*keys, "_slice").orderBy("start")
     continues = F.col("_opens") & F.col(state).eqNullSafe(F.lag(state).over(across))
-    joined = (
-        pieces.where(at_edge)
+    return (
+        pieces.where(at_edge | wanted)
+        .withColumn("_slice", F.when(~at_edge, F.col("_slice")))
         .withColumns({"_new": ~continues, "next": F.coalesce("next", F.lead(head).over(across))})
         .withColumn("_run", F.count_if("_new").over(across.rowsBetween(*_SO_FAR)))
-        .groupBy(*keys, "_run", state)
-        .agg(*_merged(figures), F.max_by("next", "start").alias("next"))
+        .groupBy(*keys, "_slice", "_run", state)
+        .agg(*merge_all(figures), F.max_by("next", "start").alias("next"))
+        .where(wanted)
+        .drop("_slice", "_run")
     )
-    columns = [*keys, state, *figures, "next"]
-    return pieces.where(~at_edge).select(*columns).unionByName(joined.select(*columns))
 
 
 def short_runs(
@@ -128,7 +132,7 @@ def short_runs(
             F.min(order).alias("start"),
             F.max(order).alias("end"),
             F.count("*").alias("n"),
-            *_merged(measures or {}),
+            *merge_all(measures or {}),
         )
         .drop("_run")
     )
@@ -161,7 +165,7 @@ def trailing_figures(
     twice = points.withColumn("_shift", F.explode(F.lit([0, _BLOCKS_PER_SPAN])))
     whole_blocks = (
         points.groupBy(*keys, "_block")
-        .agg(*_merged(figures))
+        .agg(*merge_all(figures))
         .withColumn("_shift", F.explode(F.lit(list(range(1, _BLOCKS_PER_SPAN)))))
         .withColumn("_at", F.lit(-1))
     )
@@ -185,7 +189,3 @@ def trailing_figures(
     )
     mean = (F.col("total") / F.col("n")).alias("mean")
     return windows.where(F.col("_shift") == 0).select(*keys, time, "n", "low", "high", mean)
-
-
-def _merged(figures: Mapping[str, Merge]) -> list[Column]:
-    return [merge(name).alias(name) for name, merge in figures.items()]

@@ -8,7 +8,7 @@ from vanelake.jobs.collector import fetch, publish_calls
 from vanelake.operators.curation import DECLARED_SHAPE, encode_readings
 from vanelake.operators.parsing import decode_messages, json_objects, parse_payloads
 from vanelake.plans.workspace import Workspace
-from vanelake.reports.lookups import latest_per_city, scan, with_event_time
+from vanelake.reports.lookups import latest_per_city, with_event_time
 from vanelake.schemas import STAMP
 from vanelake.sources import datasets
 from vanelake.sources.service import RecordedService, Service
@@ -33,7 +33,7 @@ def collect_and_publish(
     """Stamp and publish every usable answer for the listed targets, and read the messages back."""
     topic = topic or Workspace(spark).topic()
     targets = datasets.read(spark, data_dir, "poll_targets")
-    publish_calls(datasets.read(spark, data_dir, "api_responses"), topic, targets)
+    publish_calls(datasets.calls(spark, data_dir), topic, targets)
     return json_objects(decode_messages(topic.read(spark))).select(
         "topic",
         "city",
@@ -48,9 +48,9 @@ def poll_to_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow: publish the logged answers, ingest them, and list each city's latest five."""
     work = Workspace(spark)
     topic, curated = work.topic(), work.curated_table()
-    publish_calls(datasets.read(spark, data_dir, "api_responses"), topic)
+    publish_calls(datasets.calls(spark, data_dir), topic)
     start_ingest(topic.stream(spark), curated, work.run()).awaitTermination()
-    return with_event_time(latest_per_city(scan(spark, curated.name)))
+    return with_event_time(latest_per_city(curated.read_whole(spark)))
 
 
 def republish_stored_readings(

@@ -5,13 +5,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanelake.functions.documents import number_at
+from vanelake.functions.documents import member, read_json
+from vanelake.functions.text import empty_to_null, utf8_text
 from vanelake.jobs import recovery
 from vanelake.jobs.auto_load import column_report, load_payloads
 from vanelake.jobs.validation import store_validated
-from vanelake.operators.parsing import classify, split_valid, with_computed
+from vanelake.operators.parsing import classify, split_valid
 from vanelake.plans.workspace import Workspace
-from vanelake.schemas import CURATED_COLUMNS, POSITION, READING_COLUMNS, STAMP
+from vanelake.schemas import CURATED_COLUMNS, POSITION, READING_COLUMNS, STAMP, struct_of
 from vanelake.sources import datasets
 from vanelake.streaming.ingest import (
     BY_EVENT_HOUR,
@@ -29,7 +30,7 @@ def ingest_curated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     curated = work.curated_table()
     start_ingest(datasets.topic(data_dir).stream(spark), curated, work.run()).awaitTermination()
-    return curated.read(spark).select(*CURATED_COLUMNS)
+    return curated.read_whole(spark).select(*CURATED_COLUMNS)
 
 
 def ingest_both_payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def ingest_both_payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     curated, messages = work.curated_table(), datasets.topic(data_dir).stream(spark)
     start_mixed_ingest(messages, curated, work.run()).awaitTermination()
-    return curated.read(spark).select(*POSITION, "shape", *READING_COLUMNS)
+    return curated.read_whole(spark).select(*POSITION, "shape", *READING_COLUMNS)
 
 
 def resume_from_committed_offsets(
@@ -48,7 +49,7 @@ def resume_from_committed_offsets(
     curated, messages = work.curated_table(), datasets.topic(data_dir).stream(spark)
     commits = datasets.read(spark, data_dir, "offset_commits")
     start_ingest_from_commits(messages, commits, consumer, curated, work.run()).awaitTermination()
-    return curated.read(spark).select(*POSITION, *READING_COLUMNS)
+    return curated.read_whole(spark).select(*POSITION, *READING_COLUMNS)
 
 
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +66,16 @@ def land_raw_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = work.raw_sink()
     sink.start(datasets.topic(data_dir).stream(spark), work.run()).awaitTermination()
     # An undeclared member has a column only if the first batch had it, so it is read from the text.
-    landed = with_computed(sink.table.read(spark), "document", F.try_parse_json("payload"))
-    return landed.select(
+    gusts = read_json("json_value", struct_of("wind STRUCT<gust: DOUBLE>"))
+    return sink.table.read_whole(spark).select(
         *POSITION,
-        "city",
+        F.coalesce("city", empty_to_null(utf8_text("msg_key"))).alias("city"),
         "ingestion_hour",
         STAMP,
         F.col("name").alias("payload_name"),
         "main.temp",
         "dt",
-        number_at("document", "$.wind.gust").alias("wind_gust"),
+        member(gusts, "wind.gust").alias("wind_gust"),
     )
 
 
@@ -94,7 +95,7 @@ def validate_before_write(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     curated, quarantine = work.curated_table(), work.table("quarantine")
     store_validated(datasets.messages(spark, data_dir), curated, quarantine)
-    accepted = curated.read(spark).withColumns({"accepted": F.lit(True), "violations": F.lit("")})
+    accepted = curated.read_whole(spark).withColumns({"accepted": F.lit(True), "violations": F.lit("")})
     refused = quarantine.read(spark).withColumn("accepted", F.lit(False))
     verdict = [*POSITION, "accepted", "violations"]
     return accepted.select(*verdict).unionByName(refused.select(*verdict))
@@ -106,7 +107,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     curated, still_rejected = work.curated_table(), work.table("still_rejected")
     _, dead_letters = split_valid(classify(datasets.messages(spark, data_dir)))
     recovery.replay_dead_letters(dead_letters, curated, still_rejected)
-    recovered = curated.read(spark).select(
+    recovered = curated.read_whole(spark).select(
         *POSITION, F.lit("recovered").alias("status"), *READING_COLUMNS
     )
     rejected = still_rejected.read(spark).select(*POSITION, F.lit("rejected").alias("status"))

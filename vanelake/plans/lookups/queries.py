@@ -5,13 +5,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from vanelake.operators.parsing import fitting_payloads
+from vanelake.operators.raw import raw_rows
 from vanelake.plans.workspace import Workspace
 from vanelake.reports.lookups import as_of, latest_per_city, latest_readings, raw_time_range
 from vanelake.schemas import CURATED_SCHEMA, PAYLOAD_SCHEMA, POSITION, STAMP, struct_of
+from vanelake.sinks.once import append_once
 from vanelake.sinks.tables import BY_CITY_AND_HOUR
 from vanelake.sources import datasets
 from vanelake.sources.files import read_evolved
-from vanelake.streaming.raw_sink import raw_rows
 
 _PAST_INSTANT = datetime(2025, 3, 8, 12, tzinfo=timezone.utc)
 _RANGE_START = datetime(2025, 3, 14, 22, 30, tzinfo=timezone.utc)
@@ -54,8 +55,8 @@ def raw_city_time_range(
 ) -> DataFrame:
     """Lay the topic out as a raw table, then read one key's time range from its partitions."""
     raw = Workspace(spark).table("raw", BY_CITY_AND_HOUR)
-    accepted = fitting_payloads(datasets.messages(spark, data_dir))
-    raw.append(raw_rows(accepted, struct_of(PAYLOAD_SCHEMA)))
+    accepted = fitting_payloads(datasets.messages(spark, data_dir), struct_of(PAYLOAD_SCHEMA).names)
+    append_once(raw, raw_rows(accepted))
     return raw_time_range(raw.read(spark), city, start, end).select(
         *POSITION, STAMP, "ingestion_hour", "dt", "main.temp", "main.pressure", "visibility"
     )

@@ -9,12 +9,12 @@ from vanelake.sources import datasets
 def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collector's calls by outcome, with its response times."""
     targets = datasets.read(spark, data_dir, "poll_targets")
-    return collectors.collector_health(datasets.read(spark, data_dir, "api_responses"), targets)
+    return collectors.collector_health(datasets.calls(spark, data_dir), targets)
 
 
 def fetch_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targets whose calls failed three or more times in a row, and whether they recovered."""
-    return collectors.failure_streaks(datasets.read(spark, data_dir, "api_responses"))
+    return collectors.failure_streaks(datasets.calls(spark, data_dir))
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

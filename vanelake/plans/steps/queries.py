@@ -17,7 +17,7 @@ from vanelake.streaming.batches import start_append
 
 def successful_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged calls whose answers are worth publishing."""
-    return usable_answers(datasets.read(spark, data_dir, "api_responses"))
+    return usable_answers(datasets.calls(spark, data_dir))
 
 
 def stamped_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def verify_city_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings by city, and list each partition's rows, time span and files."""
     curated = Workspace(spark).curated_table()
     curated.append(datasets.readings(spark, data_dir))
-    return partition_inventory(curated.read(spark)).drop("total_bytes", "max_file_bytes")
+    return partition_inventory(curated.read_whole(spark)).drop("total_bytes", "max_file_bytes")
 
 
 def compact_to_target_size(
@@ -36,7 +36,7 @@ def compact_to_target_size(
     """Rewrite the readings into files of about ``file_bytes``, and measure each partition."""
     compacted = Workspace(spark).curated_table("compacted")
     compact(datasets.readings(spark, data_dir), compacted, file_bytes)
-    return partition_inventory(compacted.read(spark)).drop("min_event_ms", "max_event_ms")
+    return partition_inventory(compacted.read_whole(spark)).drop("min_event_ms", "max_event_ms")
 
 
 def backfill_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:

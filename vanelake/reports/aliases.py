@@ -16,7 +16,7 @@ def alias_groups(messages: DataFrame) -> DataFrame:
     canonical name is the one that the service answers with most often.
     """
     links = materialize(
-        fitting_payloads(messages)
+        fitting_payloads(messages, ["name"])
         .groupBy(utf8_text("msg_key").alias("a"), F.col("payload.name").alias("b"))
         .count()
         .where((F.col("a") != "") & (F.col("b") != ""))

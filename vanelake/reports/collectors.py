@@ -53,8 +53,8 @@ def failure_streaks(calls: DataFrame, min_failures: int = 3) -> DataFrame:
     call = F.struct("requested_at", "response_id", "http_status").alias("call")
     outcomes = calls.select("target_id", call, call_succeeded().alias("succeeded")).distinct()
     slice_of = floor_div(F.unix_millis("call.requested_at"), _CALL_SLICE_MS)
-    streaks = runs(outcomes, ["target_id"], "call", slice_of, "succeeded")
-    return streaks.where(~F.col("succeeded") & (F.col("n") >= min_failures)).select(
+    is_streak = ~F.col("succeeded") & (F.col("n") >= min_failures)
+    return runs(outcomes, ["target_id"], "call", slice_of, "succeeded", where=is_streak).select(
         "target_id",
         F.col("start.response_id").alias("first_response_id"),
         F.col("n").alias("n_failures"),

@@ -21,7 +21,7 @@ def condition_frequencies(messages: DataFrame) -> DataFrame:
     # A null entry per message makes the same aggregation count the city's messages too.
     listed = F.array_append(F.array_distinct(F.array_compact(conditions)), None)
     counts = (
-        _named(messages)
+        _named(messages, "weather.main")
         .select(
             "city_name",
             F.get(conditions, 0).alias("first"),
@@ -120,6 +120,6 @@ def pressure_tendency(
     )
 
 
-def _named(messages: DataFrame) -> DataFrame:
-    named = fitting_payloads(messages).withColumn("city_name", F.col("payload.name"))
-    return named.where(F.col("city_name") != "")
+def _named(messages: DataFrame, *paths: str) -> DataFrame:
+    fitting = fitting_payloads(messages, ["name", *paths])
+    return fitting.withColumn("city_name", F.col("payload.name")).where(F.col("city_name") != "")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vanelake.functions.columns import merge_all
 from vanelake.functions.documents import number_at, string_at
-from vanelake.operators.inference import ELEMENT, members_of, path_of, shape_of
+from vanelake.operators.inference import ELEMENT, count_shapes, members_of, path_of
 from vanelake.operators.parsing import json_objects
 from vanelake.schemas import PAYLOAD_SCHEMA, POSITION, struct_of
 
@@ -47,15 +48,9 @@ def schema_drift(messages: DataFrame, schema: str = PAYLOAD_SCHEMA) -> DataFrame
 
     Nested objects are followed to any depth; arrays are not entered.
     """
-    shapes = (
-        json_objects(messages)
-        .groupBy(shape_of("document").alias("shape"))
-        .agg(
-            F.count("*").alias("n"),
-            F.min("msg_timestamp").alias("first_seen"),
-            F.max("msg_timestamp").alias("last_seen"),
-        )
-    )
+    seen = {"first_seen": F.min, "last_seen": F.max}
+    documents = json_objects(messages).withColumns(dict.fromkeys(seen, F.col("msg_timestamp")))
+    shapes = count_shapes(documents, seen)
     outside_arrays = F.filter(members_of("shape"), lambda m: ~F.array_contains(m["trail"], ELEMENT))
     described = F.transform(
         outside_arrays,
@@ -65,13 +60,9 @@ def schema_drift(messages: DataFrame, schema: str = PAYLOAD_SCHEMA) -> DataFrame
         ),
     )
     return (
-        shapes.select("n", "first_seen", "last_seen", F.inline(F.array_distinct(described)))
+        shapes.select("n", *seen, F.inline(F.array_distinct(described)))
         .groupBy("path", "kind")
-        .agg(
-            F.sum("n").alias("n_messages"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        .agg(F.sum("n").alias("n_messages"), *merge_all(seen))
         .withColumn("declared", F.col("path").isin(*_declared_paths(struct_of(schema))))
     )
 

@@ -65,16 +65,14 @@ def stuck_feeds(readings: DataFrame, min_times: int = 4, min_ms: int = 3 * HOUR_
         .groupBy("city_name", stamp)
         .agg(F.max(temperature).alias(temperature))
     )
-    return (
-        runs(points, ["city_name"], stamp, time_slice(stamp), temperature)
-        .where((F.col("n") >= min_times) & (elapsed("start", "end") >= min_ms))
-        .select(
-            "city_name",
-            F.col("start").alias("start_ms"),
-            F.col("end").alias("end_ms"),
-            F.col("n").alias("n_times"),
-            temperature,
-        )
+    long_enough = (F.col("n") >= min_times) & (elapsed("start", "end") >= min_ms)
+    stuck = runs(points, ["city_name"], stamp, time_slice(stamp), temperature, where=long_enough)
+    return stuck.select(
+        "city_name",
+        F.col("start").alias("start_ms"),
+        F.col("end").alias("end_ms"),
+        F.col("n").alias("n_times"),
+        temperature,
     )
 
 

@@ -14,6 +14,7 @@ from vanelake.operators.joins import lookup_side
 from vanelake.operators.neighbours import NEIGHBOUR_KM, located, nearby_grid_nodes, nearby_pairs
 from vanelake.operators.readings import event_day, event_hour, mean_temperatures, rainy
 from vanelake.reports.climate import FLAT_DEGREES
+from vanelake.session import shuffle_partitions
 from vanelake.storage import materialize
 
 
@@ -24,8 +25,10 @@ def neighbour_check(
     hours = materialize(mean_temperatures(readings, event_hour()))
     own = F.col("city_name") == F.col("neighbour")
     others = F.when(~own, F.col("mean_temp"))
+    # Cities only meet within an hour, so one shuffle before the fan-out saves the one after it.
     return (
-        hours.withColumnRenamed("city_name", "neighbour")
+        hours.repartition(shuffle_partitions(readings.sparkSession), "event_hour")
+        .withColumnRenamed("city_name", "neighbour")
         .join(_pairs_among(hours, directory, radius_km), "neighbour")
         .groupBy("city_name", "event_hour")
         .agg(

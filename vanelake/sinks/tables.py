@@ -1,15 +1,15 @@
 """Named catalog tables that are created on first use and gain columns as the data does."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vanelake.functions.columns import exact_column
-from vanelake.functions.text import empty_to_null
 from vanelake.operators.joins import overlapping, without_matches
 from vanelake.session import session_settings
 from vanelake.storage import path_exists
@@ -22,6 +22,26 @@ BY_CITY_AND_HOUR = {"city": "STRING", "ingestion_hour": "BIGINT"}
 TARGET_FILE_BYTES = 536_870_912
 
 _FILE_FORMATS = ("parquet", "orc", "json")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# The longest folder name on HDFS and local disks, and the characters that Spark writes as %XX.
+_MAX_FOLDER_BYTES = 255
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+
+
+@dataclass(frozen=True)
+class FileSize:
+    """The size that files should approach, with an estimate of what a stored row takes."""
+
+    target_bytes: int
+    row_bytes: float
+
+    def settings(self) -> dict[str, int]:
+        """Gives each task about one file's worth of rows, and starts a new file if it gets more."""
+        return {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": self.target_bytes,
+            "spark.sql.files.maxRecordsPerFile": math.ceil(self.target_bytes / self.row_bytes),
+        }
 
 
 @dataclass(frozen=True)
@@ -61,6 +81,17 @@ class Table:
             spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 
+    def read_whole(self, spark: SparkSession) -> DataFrame:
+        """Like ``read``, for a caller that will scan every partition.
+
+        The files are listed right away by a few tasks per core, instead of by one task per folder.
+        """
+        rows = self.read(spark)
+        tasks = 2 * spark.sparkContext.defaultParallelism
+        with session_settings(spark, {_LISTING_TASKS: tasks}):
+            rows.rdd.getNumPartitions()
+        return rows
+
     def prepare(self, spark: SparkSession, schema: StructType) -> StructType:
         """Create the table or add the columns it lacks, and return its schema.
 
@@ -76,19 +107,13 @@ class Table:
         _run_ddl(spark, f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
         return self.read(spark).schema
 
-    def append(
-        self, rows: DataFrame, file_bytes: int = TARGET_FILE_BYTES, file_rows: int = 0
-    ) -> None:
+    def append(self, rows: DataFrame, file_size: FileSize | None = None) -> None:
         """Add rows, in any order, matching columns by name.
 
         The rows of each partition are brought together first, so that a partition gains one file
-        and not one per task. A partition with more than about ``file_bytes`` is split over tasks.
-        ``file_rows``, unless 0, limits the rows in a file.
+        and not one per task. A partition that is too large for one task is split over several.
         """
-        settings = {
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes,
-            "spark.sql.files.maxRecordsPerFile": file_rows,
-        }
+        settings = file_size.settings() if file_size else {}
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
             # Opening files dominates a small write, so even a few rows are worth every core.
@@ -106,9 +131,14 @@ class Table:
         rows.select(*columns).write.insertInto(self.name)
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as the table gives them back: an empty partition value becomes null."""
+        """``rows`` with null for each partition value that cannot name a folder.
+
+        Spark does this to empty text by itself. Overlong text, or a NUL, would fail the write.
+        """
+        if self.format not in _FILE_FORMATS:
+            return rows
         texts = [name for name, kind in self.partition_by.items() if kind == "STRING"]
-        return rows.withColumns({name: empty_to_null(name) for name in texts})
+        return rows.withColumns({name: F.when(_names_folder(name), F.col(name)) for name in texts})
 
     def missing(self, rows: DataFrame, identity: Sequence[str], step: int = 1) -> DataFrame:
         """Those of ``rows`` whose ``identity`` the table lacks, null being equal to null.
@@ -155,6 +185,14 @@ class Table:
         return True
 
 
+def _names_folder(column: str) -> Column:
+    room = _MAX_FOLDER_BYTES - len(f"{column}=")
+    size = F.octet_length(column)
+    escaped_size = size + 2 * F.regexp_count(column, F.lit(_ESCAPED_IN_FOLDERS))
+    fits = (3 * size <= room) | (escaped_size <= room)
+    return (size > 0) & fits & ~F.col(column).contains("\0")
+
+
 def _run_ddl(spark: SparkSession, statement: str) -> None:
     # Column names can come from payloads, and "${env:...}" in one must not be expanded.
     with session_settings(spark, {"spark.sql.variable.substitute": False}):

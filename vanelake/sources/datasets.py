@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vanelake.schemas import CURATED_SCHEMA, MESSAGE_SCHEMA
-from vanelake.sources.files import stream_parquet
+from vanelake.sources.files import spread, stream_parquet
 from vanelake.sources.topic import FolderTopic
 
 SCHEMAS = {
@@ -54,6 +54,12 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic(data_dir).read(spark)
 
 
+def calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of calls to the service, spread over enough tasks to parse its answers."""
+    scan = read(spark, data_dir, "api_responses")
+    return spread(scan, scan, ["response_id"])
+
+
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored curated readings."""
     return read(spark, data_dir, "weather_readings")

@@ -3,20 +3,15 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vanelake.operators.joins import without_matches
-from vanelake.schemas import POSITION, READING_COLUMNS
 from vanelake.sinks.keyed import KeyedTable
+from vanelake.sinks.once import append_once
 from vanelake.sinks.tables import Table
 from vanelake.storage import list_names
 
-# Offsets this close together are looked up in a table as one range.
-OFFSET_STEP = 1_000_000
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -72,28 +67,4 @@ class StreamRun:
 def start_append(stream: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Append a stream of messages or curated readings to a table, creating it if need be."""
     table.prepare(stream.sparkSession, stream.schema)
-    return run.start(stream, lambda batch: table.append(unstored(table, batch.rows, batch.replayed)))
-
-
-def unstored(table: Table, rows: DataFrame, replayed: bool = True) -> DataFrame:
-    """The rows of a batch that ``table`` does not hold yet. Only a replay needs to look.
-
-    Rows are recognised by their position in the topic, or else as readings of the same batch time.
-    """
-    if not replayed:
-        return rows
-    table.recover(rows.sparkSession)
-    if set(POSITION) <= set(rows.columns):
-        return table.missing(rows, POSITION, OFFSET_STEP)
-    first = rows.select(F.unix_micros("processing_timestamp")).first()
-    if first is None:
-        return rows
-    same_batch = F.col("processing_timestamp") == F.timestamp_micros(F.lit(first[0]))
-    stored = table.read(rows.sparkSession).where(same_batch)
-    identity = [*READING_COLUMNS, "_copy"]
-    return without_matches(_number_copies(rows), _number_copies(stored), identity).drop("_copy")
-
-
-def _number_copies(readings: DataFrame) -> DataFrame:
-    copies = Window.partitionBy(*READING_COLUMNS).orderBy(*readings.columns)
-    return readings.withColumn("_copy", F.row_number().over(copies))
+    return run.start(stream, lambda batch: append_once(table, batch.rows, batch.replayed))

@@ -6,23 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from vanelake.functions.documents import read_json
-from vanelake.functions.text import empty_to_null, utf8_text
-from vanelake.functions.times import hour_bucket
-from vanelake.operators.inference import TooManyMembers, infer_schema, storable
-from vanelake.operators.parsing import classify, json_objects, split_valid
-from vanelake.schemas import PAYLOAD_SCHEMA, POSITION, STAMP, struct_of
-from vanelake.sinks.tables import TARGET_FILE_BYTES, Table
+from vanelake.operators.inference import TooManyMembers, infer_schema
+from vanelake.operators.parsing import classify, json_objects, split_valid, with_computed
+from vanelake.operators.raw import extend, payload_columns, raw_rows
+from vanelake.schemas import PAYLOAD_SCHEMA, POSITION, struct_of
+from vanelake.sinks.once import append_once
+from vanelake.sinks.tables import TARGET_FILE_BYTES, FileSize, Table
 from vanelake.storage import cached
-from vanelake.streaming.batches import StreamRun, unstored
+from vanelake.streaming.batches import StreamRun
 
 _log = logging.getLogger(__name__)
 
-# The raw table's columns that are not members of the payload.
-_OWN_COLUMNS = (*POSITION, "msg_timestamp", "payload", "city", "ingestion_hour")
-
 # JSON text is about four times as large as the Parquet that holds it.
 _TEXT_PER_STORED_BYTE = 4
 
@@ -31,10 +28,10 @@ _TEXT_PER_STORED_BYTE = 4
 class RawSink:
     """Lands the messages that fit the declared schema, and never stops on one that doesn't.
 
-    ``table`` gets each payload twice: as its exact text in ``payload``, and as one typed column per
-    top-level member for queries. Those columns are derived from the first batch; with ``evolve``,
-    every batch may add more, at the price of one more pass over it. Rejected messages go to
-    ``dead_letters`` with their bytes and to ``error_log`` in readable form.
+    ``table`` gets each payload twice: as its exact text in ``json_value``, and as one typed column
+    per top-level member for queries. Those columns are derived from the first batch; with
+    ``evolve``, every batch may add more, at the price of one more pass over it. Rejected messages
+    go to ``dead_letters`` with their bytes and to ``error_log`` in readable form.
     """
 
     table: Table
@@ -62,12 +59,12 @@ class RawSink:
             _, text_bytes = outcomes.pop(None, (0, 1))
             accepted, rejected = split_valid(classified)
 
-            rows = raw_rows(unstored(self.table, accepted, replayed), self._members(accepted))
-            file_rows = int(self.file_bytes * _TEXT_PER_STORED_BYTE / text_bytes) + 1
-            self.table.append(rows, self.file_bytes, file_rows)
-
-            self.dead_letters.append(unstored(self.dead_letters, rejected, replayed))
-            self.error_log.append(_log_entries(unstored(self.error_log, rejected, replayed)))
+            payload = read_json(F.col("msg_value").cast("string"), self._members(accepted))
+            rows = raw_rows(with_computed(accepted, "payload", payload))
+            file_size = FileSize(self.file_bytes, row_bytes=text_bytes / _TEXT_PER_STORED_BYTE)
+            append_once(self.table, rows, replayed, file_size)
+            append_once(self.dead_letters, rejected, replayed)
+            append_once(self.error_log, _log_entries(rejected), replayed)
         for reason, (count, _) in outcomes.items():
             _log.warning("rejected %d messages as %s; see %s", count, reason, self.error_log.name)
 
@@ -75,56 +72,22 @@ class RawSink:
         spark = accepted.sparkSession
         known = struct_of(PAYLOAD_SCHEMA)
         if self.table.exists(spark):
-            known = _payload_members(self.table.read(spark).schema)
+            known = payload_columns(self.table.read(spark).schema)
             if not self.evolve:
                 return known
         try:
-            return _extend(known, _payload_members(infer_schema(json_objects(accepted))))
+            return extend(known, payload_columns(infer_schema(json_objects(accepted))))
         except TooManyMembers as error:
             _log.warning("%s; undeclared ones stay in the payload text only", error)
             return known
 
 
-def raw_rows(messages: DataFrame, members: StructType) -> DataFrame:
-    """The raw table's rows for accepted messages. The city is the key, not the payload's name."""
-    texts = messages.select(
-        *POSITION,
-        "msg_timestamp",
-        empty_to_null(utf8_text("msg_key")).alias("city"),
-        utf8_text("msg_value").alias("payload"),
-    )
-    typed = texts.select("*", F.inline(F.array(read_json("payload", members))))
-    return typed.withColumn("ingestion_hour", hour_bucket(STAMP))
-
-
 def _log_entries(rejected: DataFrame) -> DataFrame:
-    key, value = (F.make_valid_utf8(F.col(name).cast("string")) for name in ("msg_key", "msg_value"))
     return rejected.select(
         F.current_timestamp().alias("logged_at"),
         "topic",
         *POSITION,
         "reason",
-        key.alias("key"),
-        value.alias("value"),
+        F.make_valid_utf8(F.col("msg_key").cast("string")).alias("key"),
+        F.make_valid_utf8(F.col("msg_value").cast("string")).alias("value"),
     )
-
-
-def _payload_members(schema: StructType) -> StructType:
-    return StructType([field for field in schema if field.name.lower() not in _OWN_COLUMNS])
-
-
-def _extend(known: DataType, found: DataType) -> DataType:
-    """``known`` with the members that only ``found`` has. Known names and types always win."""
-    if isinstance(known, ArrayType) and isinstance(found, ArrayType):
-        return ArrayType(_extend(known.elementType, found.elementType))
-    if not (isinstance(known, StructType) and isinstance(found, StructType)):
-        return known
-    fields = {field.name.lower(): field for field in known}
-    for field in found:
-        same = fields.get(field.name.lower())
-        if same is None:
-            fields[field.name.lower()] = StructField(field.name, storable(field.dataType))
-        elif same.name == field.name:
-            kind = _extend(same.dataType, field.dataType)
-            fields[field.name.lower()] = StructField(field.name, kind)
-    return StructType(list(fields.values()))

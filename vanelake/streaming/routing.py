@@ -5,9 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vanelake.operators.parsing import classify, split_valid
 from vanelake.schemas import PAYLOAD_SCHEMA
+from vanelake.sinks.once import append_once
 from vanelake.sinks.tables import Table
 from vanelake.storage import cached
-from vanelake.streaming.batches import Batch, StreamRun, unstored
+from vanelake.streaming.batches import Batch, StreamRun
 
 
 def start_routing(
@@ -30,6 +31,6 @@ def start_routing(
     def route(batch: Batch) -> None:
         with cached(batch.rows):
             for table, rows in zip(tables, split_valid(batch.rows)):
-                table.append(unstored(table, rows, batch.replayed))
+                append_once(table, rows, batch.replayed)
 
     return run.start(classified, route)

@@ -69,7 +69,7 @@ def sliding_wind(
 
     Cities that the directory doesn't place in a country form the null group.
     """
-    winds = fitting_payloads(messages).select(
+    winds = fitting_payloads(messages, ["name"]).select(
         F.col("payload.name").alias("city_name"),
         F.col("payload.wind.speed").alias("wind_speed_mps"),
         floor_div(F.col("payload")[STAMP], slide_ms).alias("slide"),
@@ -95,7 +95,7 @@ def rejection_rate(messages: DataFrame) -> DataFrame:
     interval = floor_div(F.unix_millis("msg_timestamp"), POLL_INTERVAL_MS)
     nameless = payload_fits() & empty_to_null("payload.name").isNull()
     return (
-        attempt_payloads(messages)
+        attempt_payloads(messages, ["name"])
         .groupBy(F.timestamp_millis(interval * POLL_INTERVAL_MS).alias("window_start"))
         .agg(
             F.count("*").alias("n_messages"),
