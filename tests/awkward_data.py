@@ -1,8 +1,8 @@
 """A small data folder that is as unkind as the formats allow.
 
 Everything here is made up for the tests, including the API keys and the corrupted payloads. Times
-sit on and beside every boundary, one city holds a third of the rows, and places lie at the poles and
-on both sides of longitude 180.
+sit on and beside every boundary, one city holds a third of the rows, and places lie at the poles
+and on both sides of longitude 180.
 """
 
 import json
@@ -134,7 +134,8 @@ def write_empty_data(folder: Path) -> str:
 def _write(folder: Path, rows: dict[str, list[tuple]]) -> str:
     for name, columns in _COLUMNS.items():
         records = [dict(zip(columns, row, strict=True)) for row in rows[name]]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -211,6 +212,7 @@ def _messages(rng: random.Random) -> list[tuple]:
 
 def _sends(rng: random.Random, messages: list[tuple]) -> list[tuple]:
     waits = [timedelta(0), timedelta(0, 300), timedelta(0, 300, 1), timedelta(0, 0, -1)]
+    chosen = rng.choices(messages, k=300)
     return [
         (
             number,
@@ -220,7 +222,7 @@ def _sends(rng: random.Random, messages: list[tuple]) -> list[tuple]:
             _mostly(rng, value or b"", [b"lost"]),
             published - rng.choice(waits),
         )
-        for number, (_, _, topic, key, value, published, _) in enumerate(rng.choices(messages, k=300))
+        for number, (_, _, topic, key, value, published, _) in enumerate(chosen)
     ]
 
 

@@ -1,6 +1,8 @@
-"""Comparing Spark results with DuckDB's."""
+"""Looking at Spark results and comparing them with DuckDB's."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -17,10 +19,18 @@ def duckdb_result(data_dir: str, statement: str) -> pa.Table:
         connection.sql("SET TimeZone = 'UTC'")
         for name in (*SCHEMAS, "legacy_readings"):
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as sorted tuples, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -42,11 +52,12 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> list[str]:
     """The result has the statement's columns, types and rows. Returns its other columns."""
     expected = duckdb_result(data_dir, statement)
-    assert [name for name in result.columns if name in expected.schema.names] == expected.schema.names
-    actual = result.toArrow().select(expected.schema.names)
+    stated = expected.schema.names
+    assert [name for name in result.columns if name in stated] == stated
+    actual = result.toArrow().select(stated)
     assert _type_names(actual) == _type_names(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
-    return [name for name in result.columns if name not in expected.schema.names]
+    return [name for name in result.columns if name not in stated]
 
 
 def _type_names(table: pa.Table) -> dict[str, str]:

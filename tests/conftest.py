@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from tests.awkward_data import write_awkward_data, write_empty_data
 from vanelake.plans.workspace import Workspace
 from vanelake.session import build_session
+from vanelake.sinks.tables import Table
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,26 @@ def work(spark):
     return Workspace(spark)
 
 
+@pytest.fixture
+def crash(monkeypatch):
+    """A block whose job must die right after its first write to a table, or its first ``rows``."""
+    insert = Table.insert
+
+    @contextmanager
+    def after_writing(table, rows=None):
+        def insert_and_die(self, data):
+            if self.name != table.name:
+                return insert(self, data)
+            insert(self, data if rows is None else data.limit(rows))
+            raise RuntimeError("made-up crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+            patch.setattr(Table, "insert", insert_and_die)
+            yield
+
+    return after_writing
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

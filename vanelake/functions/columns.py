@@ -1,9 +1,10 @@
-"""Ways to refer to columns and to aggregate several at once."""
+"""Ways to refer to columns, and to aggregate or measure several at once."""
 
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StructType, TimestampType
 
 ColumnOrName = Column | str
 
@@ -24,3 +25,12 @@ def exact_column(name: str) -> Column:
 def merge_all(figures: Mapping[str, Merge]) -> list[Column]:
     """Each column aggregated by its own function, under its own name."""
     return [merge(name).alias(name) for name, merge in figures.items()]
+
+
+def row_bytes(schema: StructType) -> Column:
+    """About what the columns of ``schema`` take in one row, without any compression."""
+    size = F.lit(8 * len(schema)).cast("long")
+    for column in schema:
+        if not isinstance(column.dataType, NumericType | BooleanType | TimestampType):
+            size += F.zeroifnull(F.octet_length(exact_column(column.name).cast("string")))
+    return size

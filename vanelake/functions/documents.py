@@ -42,7 +42,8 @@ def has_members(text: ColumnOrName) -> Column:
 
 def json_object(text: ColumnOrName) -> Column:
     """A JSON object as a variant, which needs no schema; null for any other text."""
-    return F.when(as_column(text).rlike(r"\A\s*\{"), F.try_parse_json(text))
+    text = as_column(text)
+    return F.when(text.startswith("{") | text.rlike(r"\A\s+\{"), F.try_parse_json(text))
 
 
 def number_at(document: ColumnOrName, path: str) -> Column:
@@ -93,4 +94,7 @@ def stamped(body: ColumnOrName, at_ms: ColumnOrName | None = None) -> Column:
             F.create_map(F.lit(STAMP), at_ms.cast("variant")),
         )
     )
-    return F.when(F.array_contains(F.json_object_keys(body), STAMP), rewritten).otherwise(spliced)
+    # Searching the text is far cheaper than parsing it, and only an escape could hide the name.
+    may_have_stamp = body.contains(STAMP) | body.contains("\\u00")
+    has_stamp = may_have_stamp & F.array_contains(F.json_object_keys(body), STAMP)
+    return F.when(has_stamp, rewritten).otherwise(spliced)

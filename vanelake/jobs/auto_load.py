@@ -19,7 +19,7 @@ from vanelake.functions.columns import exact_column
 from vanelake.functions.documents import read_json
 from vanelake.functions.text import utf8_text
 from vanelake.operators.inference import infer_schema, storable
-from vanelake.operators.parsing import json_objects
+from vanelake.operators.parsing import json_objects, only_objects
 from vanelake.sinks.tables import Table
 
 # Maps a column's name to the JSON text of a value that the column's type could not hold in full.
@@ -36,9 +36,8 @@ def load_payloads(messages: DataFrame, table: Table, load_number: int) -> None:
     would mean rewriting the table. Later values that don't suit it are kept in ``_rescued``.
     """
     spark = messages.sparkSession
-    objects = json_objects(messages)
     spellings = defaultdict(list)
-    for found in infer_schema(objects):
+    for found in infer_schema(json_objects(messages)):
         spellings[found.name.lower()].append(found)
     stored = {f.name: f.dataType for f in table.read(spark).schema} if table.exists(spark) else {}
     types = {
@@ -52,7 +51,7 @@ def load_payloads(messages: DataFrame, table: Table, load_number: int) -> None:
         if name == RESCUED or not all(_holds(types[name], found.dataType) for found in members)
     }
 
-    objects, values = _read_columns(objects, spellings, types, "value")
+    objects, values = _read_columns(only_objects(messages), spellings, types, "value")
     objects, texts = _read_columns(objects, spellings, at_risk, "text")
     for name in texts.keys() & values.keys():
         if not isinstance(types[name], StructType | ArrayType):

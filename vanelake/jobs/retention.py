@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vanelake.functions.ranges import if_plausible
 from vanelake.functions.times import epoch_ms
+from vanelake.operators.joins import without_copies
 from vanelake.operators.readings import event_hour
 from vanelake.sinks.tables import Table
 
@@ -67,7 +68,7 @@ def expire(readings: DataFrame, cutoff: datetime, archive: Table, retained: Tabl
     kept = readings.where(stamp.isNull() | (stamp >= cutoff_ms))
     if retained.exists(spark):
         retained.recover(spark)
-        kept = retained.as_stored(kept).exceptAll(retained.read(spark).select(*kept.columns))
+        kept = without_copies(retained.as_stored(kept), retained.read(spark), kept.columns)
     retained.append(kept)
 
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanelake.functions.documents import is_json_object
 from vanelake.functions.text import utf8_text
 from vanelake.operators.joins import lookup_side
-from vanelake.operators.parsing import with_computed
+from vanelake.operators.parsing import only_objects
 from vanelake.operators.ranking import top_per_key
 from vanelake.schemas import POSITION
 from vanelake.storage import cached
@@ -19,8 +18,7 @@ def sample_payloads(messages: DataFrame, size: int = 20, seed: int = 0) -> DataF
     ranked and shuffled; the payloads of the winners are fetched afterwards.
     """
     lot = [F.xxhash64(F.lit(seed), *POSITION), *map(F.col, POSITION)]
-    objects = with_computed(messages, "is_object", is_json_object(utf8_text("msg_value")))
-    positions = objects.where("is_object").select(utf8_text("msg_key").alias("city"), *POSITION)
+    positions = only_objects(messages).select(utf8_text("msg_key").alias("city"), *POSITION)
     with cached(positions):
         sizes = positions.groupBy("city").count().toDF("group", "population")
         draws = top_per_key(positions, ["city"], lot, size, "draw_no")

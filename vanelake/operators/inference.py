@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from vanelake.functions.columns import Merge, merge_all
+from vanelake.operators.parsing import with_computed
 from vanelake.session import session_settings
 from vanelake.storage import materialize
 
@@ -65,7 +66,8 @@ def count_shapes(documents: DataFrame, figures: Mapping[str, Merge] | None = Non
     """Each ``shape`` of the variant column ``document``, with its ``n`` rows and their figures."""
 
     def merged(rows: DataFrame, shape: Column) -> DataFrame:
-        return rows.groupBy(shape.alias("shape")).agg(*merge_all({"n": F.sum, **(figures or {})}))
+        shaped = with_computed(rows, "shape", shape)
+        return shaped.groupBy("shape").agg(*merge_all({"n": F.sum, **(figures or {})}))
 
     exact = merged(documents.withColumn("n", F.lit(1)), F.schema_of_variant("document"))
     # The digits of decimals only multiply shapes, but removing them is too slow to do per row.

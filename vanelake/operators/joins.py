@@ -4,26 +4,29 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vanelake.functions.columns import row_bytes
 from vanelake.functions.times import floor_div
 from vanelake.storage import materialize
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _MAX_SPANS = 10_000
 _MAX_RANGES = 32
+_COPIES_PER_STEP = 10_000
 
 
-def lookup_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute narrow ``rows`` once, and mark them for broadcast if they prove to be few.
+def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute ``rows`` once, and mark them for broadcast if they prove to be small.
 
     The optimizer sizes an aggregate by its input, so it would shuffle the other side of a join
-    before learning that this side is tiny. More than ``max_rows`` are left to an ordinary join.
+    before learning that this side is tiny. More than ``max_bytes`` are left to an ordinary join.
     """
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    size = stored.agg(F.sum(row_bytes(stored.schema))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def overlapping(stored: DataFrame, rows: DataFrame, column: str, step: int) -> DataFrame:
@@ -62,3 +65,28 @@ def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str])
     known = others.select(*(F.col(name).alias(f"_known_{name}") for name in columns)).distinct()
     same = [F.col(name).eqNullSafe(F.col(f"_known_{name}")) for name in columns]
     return rows.join(known, same, "left_anti")
+
+
+def without_copies(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What is left of ``rows`` when each of ``others`` cancels one row with the same ``columns``.
+
+    Both sides are counted before the shuffle, so a row with a billion copies travels as a few.
+    """
+    identity = F.struct(*columns).alias("_identity")
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n")).select("*", identity)
+    cancelled = others.groupBy(identity).agg(F.count("*").alias("_cancelled"))
+    through = F.sum("_n").over(Window.partitionBy("_identity").orderBy(*rows.columns))
+    left = F.least("_n", through - F.zeroifnull("_cancelled"))
+    return _repeat(counted.join(cancelled, "_identity", "left"), left).select(*rows.columns)
+
+
+def _repeat(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row ``times`` times, in two steps so that no array is as long as a large group."""
+    steps = F.sequence("_times", F.lit(1), F.lit(-_COPIES_PER_STEP))
+    copies = F.sequence(F.lit(1), F.least("_times", F.lit(_COPIES_PER_STEP)))
+    return (
+        rows.withColumn("_times", times)
+        .where(F.col("_times") > 0)
+        .withColumn("_times", F.explode(steps))
+        .withColumn("_times", F.explode(copies))
+    )

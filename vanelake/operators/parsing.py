@@ -99,8 +99,14 @@ def split_valid(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     return classified.where(~rejected).drop("reason"), classified.where(rejected)
 
 
+def only_objects(messages: DataFrame) -> DataFrame:
+    """The messages that hold any JSON object. This checks the syntax and builds no value."""
+    checked = with_computed(messages, "_is_object", is_json_object(utf8_text("msg_value")))
+    return checked.where("_is_object").drop("_is_object")
+
+
 def json_objects(messages: DataFrame) -> DataFrame:
-    """The messages that hold any JSON object, each with that object as the variant ``document``."""
+    """The messages that hold any JSON object, with that object as the variant ``document``."""
     parsed = with_computed(messages, "document", json_object(utf8_text("msg_value")))
     return parsed.where(F.col("document").isNotNull())
 

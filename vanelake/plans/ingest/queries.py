@@ -61,7 +61,7 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream whole payloads into the raw table, and show declared and undeclared members of each."""
+    """Stream whole payloads into the raw table, and show declared and undeclared members."""
     work = Workspace(spark)
     sink = work.raw_sink()
     sink.start(datasets.topic(data_dir).stream(spark), work.run()).awaitTermination()
@@ -83,10 +83,10 @@ def auto_create_and_append(
     spark: SparkSession, data_dir: str, second_load_from: datetime = _SECOND_LOAD_FROM
 ) -> DataFrame:
     """Create a table from one day's payloads, append the next day's, and report on its columns."""
-    table, messages = Workspace(spark).table("payloads"), datasets.messages(spark, data_dir)
+    table, topic = Workspace(spark).table("payloads"), datasets.topic(data_dir)
     later = F.col("msg_timestamp") >= F.lit(second_load_from)
-    load_payloads(messages.where(~later), table, load_number=1)
-    load_payloads(messages.where(later), table, load_number=2)
+    load_payloads(topic.read(spark, ~later), table, load_number=1)
+    load_payloads(topic.read(spark, later), table, load_number=2)
     return column_report(spark, table)
 
 
@@ -95,7 +95,8 @@ def validate_before_write(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     curated, quarantine = work.curated_table(), work.table("quarantine")
     store_validated(datasets.messages(spark, data_dir), curated, quarantine)
-    accepted = curated.read_whole(spark).withColumns({"accepted": F.lit(True), "violations": F.lit("")})
+    sound = {"accepted": F.lit(True), "violations": F.lit("")}
+    accepted = curated.read_whole(spark).withColumns(sound)
     refused = quarantine.read(spark).withColumn("accepted", F.lit(False))
     verdict = [*POSITION, "accepted", "violations"]
     return accepted.select(*verdict).unionByName(refused.select(*verdict))

@@ -1,6 +1,7 @@
 WITH points AS (
     SELECT city_name, temp, (event_hour % 24 + 24) % 24 AS hour_of_day,
-        cos(2 * pi() * (ms % 86400000) / 86400000) AS c, sin(2 * pi() * (ms % 86400000) / 86400000) AS s
+        cos(2 * pi() * (ms % 86400000) / 86400000) AS c,
+        sin(2 * pi() * (ms % 86400000) / 86400000) AS s
     FROM plausible_readings
     QUALIFY count(DISTINCT hour_of_day) OVER (PARTITION BY city_name) >= 12
 ), fits AS (

@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vanelake.operators.parsing import fitting_payloads
 from vanelake.operators.raw import raw_rows
-from vanelake.plans.workspace import Workspace
-from vanelake.reports.lookups import as_of, latest_per_city, latest_readings, raw_time_range
+from vanelake.reports.lookups import as_of, latest_per_city, latest_readings, raw_time_range, scan
 from vanelake.schemas import CURATED_SCHEMA, PAYLOAD_SCHEMA, POSITION, STAMP, struct_of
-from vanelake.sinks.once import append_once
-from vanelake.sinks.tables import BY_CITY_AND_HOUR
 from vanelake.sources import datasets
 from vanelake.sources.files import read_evolved
 
@@ -20,12 +17,15 @@ _RANGE_END = datetime(2025, 3, 15, 0, 15, tzinfo=timezone.utc)
 
 
 def latest_city_readings(
-    spark: SparkSession, data_dir: str, city: str = "London", count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    city: str = "London",
+    count: int = 5,
+    table_name: str | None = None,
 ) -> DataFrame:
-    """One city's latest stored readings, newest first."""
-    view = Workspace(spark).name("readings")
-    datasets.readings(spark, data_dir).createTempView(view)
-    return latest_readings(spark, view, city, count)
+    """One city's latest readings, newest first, from the data folder or a named curated table."""
+    table_name = table_name or datasets.readings_view(spark, data_dir)
+    return latest_readings(spark, table_name, city, count)
 
 
 def latest_readings_every_city(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -52,11 +52,18 @@ def raw_city_time_range(
     city: str = "London",
     start: datetime = _RANGE_START,
     end: datetime = _RANGE_END,
+    table_name: str | None = None,
 ) -> DataFrame:
-    """Lay the topic out as a raw table, then read one key's time range from its partitions."""
-    raw = Workspace(spark).table("raw", BY_CITY_AND_HOUR)
-    accepted = fitting_payloads(datasets.messages(spark, data_dir), struct_of(PAYLOAD_SCHEMA).names)
-    append_once(raw, raw_rows(accepted))
-    return raw_time_range(raw.read(spark), city, start, end).select(
+    """One key's raw payloads for a time range.
+
+    Of a named raw table, only the partitions of that key and those hours are read. Without one, the
+    same rows come straight from the topic, and only that key's messages are parsed.
+    """
+    if table_name:
+        raw = scan(spark, table_name)
+    else:
+        members = struct_of(PAYLOAD_SCHEMA).names
+        raw = raw_rows(fitting_payloads(datasets.messages(spark, data_dir), members))
+    return raw_time_range(raw, city, start, end).select(
         *POSITION, STAMP, "ingestion_hour", "dt", "main.temp", "main.pressure", "visibility"
     )

@@ -33,7 +33,7 @@ def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def neighbour_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely cities within 150 km track each other, to find substitutes and redundant feeds."""
+    """How closely cities within 150 km track each other, to find stand-ins for a feed."""
     directory = datasets.directory(spark, data_dir)
     return spatial.neighbour_correlation(datasets.readings(spark, data_dir), directory)
 

@@ -84,8 +84,7 @@ def audited_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three columns of the curated table, read by its name."""
-    view = Workspace(spark).name("readings")
-    datasets.readings(spark, data_dir).createTempView(view)
+    view = datasets.readings_view(spark, data_dir)
     return scan(spark, view, [*READING_IDENTITY, "temperature_celsius"])
 
 

@@ -24,13 +24,9 @@ class Workspace:
         """A location inside the workspace."""
         return f"{self._root}/{label}"
 
-    def name(self, label: str) -> str:
-        """A name for a table or view."""
-        return f"{label}_{self._id}"
-
     def table(self, label: str, partition_by: Mapping[str, str] | None = None) -> Table:
         """A table that does not exist yet."""
-        return Table(self.name(label), self.path(label), partition_by or {})
+        return Table(f"{label}_{self._id}", self.path(label), partition_by or {})
 
     def curated_table(self, label: str = "curated") -> Table:
         """A table for readings, partitioned by city."""

@@ -46,7 +46,8 @@ def country_rollup(readings: DataFrame, directory: DataFrame) -> DataFrame:
 
     The readings are reduced to city days first, so the join and the rollup see few rows.
     """
-    city_days = with_temperature(readings).groupBy("city_name", event_day()).agg(*temperature_figures())
+    by_city_day = with_temperature(readings).groupBy("city_name", event_day())
+    city_days = by_city_day.agg(*temperature_figures())
     keys = ["event_day", "country", "city_name"]
     level = (
         F.when(F.grouping("city_name") == 0, "city")
@@ -88,7 +89,7 @@ def daily_extremes(readings: DataFrame, count: int = 10) -> DataFrame:
 def temperature_anomalies(readings: DataFrame) -> DataFrame:
     """Each hourly mean against the city's normal for that hour of the day, as a ``z_score``.
 
-    A baseline has one value per day. It gives no score if it has fewer than three or they are equal.
+    A baseline has one value per day. It gives no score with fewer than three, or if all are equal.
     """
     baseline = Window.partitionBy("city_name", F.pmod("event_hour", F.lit(24)))
     compared = mean_temperatures(readings, event_hour()).withColumns(

@@ -83,7 +83,7 @@ def pressure_tendency(
     """Each observation's pressure change since the station's last one at least three hours older.
 
     An earlier observation that is older still by more than the slack is not used. Stations are
-    cut into slices of time, and the end of each slice is copied into the next to be looked up there.
+    cut into slices of time, and each slice's end is copied into the next to be looked up there.
     """
     station = ["city_id", "station_id"]
     observations = (

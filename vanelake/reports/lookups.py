@@ -44,7 +44,7 @@ def with_event_time(readings: DataFrame) -> DataFrame:
 
 
 def as_of(readings: DataFrame, instant: datetime) -> DataFrame:
-    """The table as it stood at an instant. It only ever grows, so this is the batches until then."""
+    """The table as it stood at an instant. It only grows, so this is the batches until then."""
     return readings.where(F.col("processing_timestamp") <= F.lit(instant))
 
 

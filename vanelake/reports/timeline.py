@@ -70,7 +70,8 @@ def degree_days(readings: DataFrame, base: float = DEGREE_DAY_BASE) -> DataFrame
         .where(F.col("held_ms") > 0)
     )
     days, excess = F.col("held_ms") / DAY_MS, F.col("value") - base
-    return periods.groupBy("city_name", (day_bucket("ms") + F.col("days_on")).alias("event_day")).agg(
+    day = (day_bucket("ms") + F.col("days_on")).alias("event_day")
+    return periods.groupBy("city_name", day).agg(
         F.sum("held_ms").alias("covered_ms"),
         F.sum(days * F.greatest(F.lit(0.0), -excess)).alias("heating_degree_days"),
         F.sum(days * F.greatest(F.lit(0.0), excess)).alias("cooling_degree_days"),

@@ -22,6 +22,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of tasks after a shuffle, for work that must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,9 +1,9 @@
 """Appending rows that came from the topic, so that doing it again adds nothing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanelake.operators.joins import without_matches
+from vanelake.operators.joins import without_copies
 from vanelake.schemas import POSITION, READING_COLUMNS
 from vanelake.sinks.tables import FileSize, Table
 
@@ -19,9 +19,9 @@ def append_once(
     Rows are recognised by their position in the topic, or else as readings of the same micro-batch.
     A caller that knows there was no earlier attempt saves the lookup with ``replayed=False``.
     """
-    rows = table.as_stored(rows)
     if replayed and table.exists(rows.sparkSession):
         table.recover(rows.sparkSession)
+        rows = table.as_stored(rows)
         if set(POSITION) <= set(rows.columns):
             rows = table.missing(rows, POSITION, _OFFSET_STEP)
         else:
@@ -36,10 +36,4 @@ def _rest_of_batch(table: Table, readings: DataFrame) -> DataFrame:
     same_batch = F.col("processing_timestamp") == F.timestamp_micros(F.lit(first[0]))
     stored = table.read(readings.sparkSession).where(same_batch)
     # Equal readings are separate rows, so it matters how many of them were stored.
-    identity = [*READING_COLUMNS, "_copy"]
-    return without_matches(_number_copies(readings), _number_copies(stored), identity).drop("_copy")
-
-
-def _number_copies(readings: DataFrame) -> DataFrame:
-    copies = Window.partitionBy(*READING_COLUMNS).orderBy(*readings.columns)
-    return readings.withColumn("_copy", F.row_number().over(copies))
+    return without_copies(readings, stored, READING_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from vanelake.functions.columns import exact_column
 from vanelake.operators.joins import overlapping, without_matches
-from vanelake.session import session_settings
+from vanelake.session import cores, session_settings
 from vanelake.storage import path_exists
 
 # Partition layouts, as column names and types.
@@ -87,8 +87,7 @@ class Table:
         The files are listed right away by a few tasks per core, instead of by one task per folder.
         """
         rows = self.read(spark)
-        tasks = 2 * spark.sparkContext.defaultParallelism
-        with session_settings(spark, {_LISTING_TASKS: tasks}):
+        with session_settings(spark, {_LISTING_TASKS: 2 * cores(spark)}):
             rows.rdd.getNumPartitions()
         return rows
 
@@ -115,7 +114,7 @@ class Table:
         """
         settings = file_size.settings() if file_size else {}
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = self.as_stored(rows).hint("rebalance", *self.partition_by)
             # Opening files dominates a small write, so even a few rows are worth every core.
             settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = 1
         with session_settings(rows.sparkSession, settings):

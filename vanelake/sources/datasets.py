@@ -1,5 +1,7 @@
 """A data folder: one Parquet file or folder, ``NAME.parquet``, for each dataset."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vanelake.schemas import CURATED_SCHEMA, MESSAGE_SCHEMA
@@ -65,6 +67,13 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "weather_readings")
 
 
+def readings_view(spark: SparkSession, data_dir: str) -> str:
+    """The name of a new view of the stored readings, for queries that take a table's name."""
+    name = f"readings_{uuid.uuid4().hex}"
+    readings(spark, data_dir).createTempView(name)
+    return name
+
+
 def directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's list of places."""
     return read(spark, data_dir, "city_directory")

@@ -4,16 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vanelake.session import cores
+
 _MAX_TASKS_PER_SPLIT = 16
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a Parquet folder, or replay a single file, as a stream."""
+    """Follow a Parquet folder, or replay a single file, as a stream.
+
+    A backlog is worked off in batches that suit the cluster's size, each of them checkpointed.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", cores(spark) * _BATCH_BYTES_PER_CORE)
     # A plain path has to be a folder, whereas a pattern may also match one file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -29,14 +37,16 @@ def read_evolved(spark: SparkSession, paths: Sequence[str], schema: str | None =
     return reader.parquet(*paths)
 
 
-def spread(rows: DataFrame, scan: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Share ``rows`` among more tasks if their ``scan`` would leave most cores idle.
+def spread(
+    rows: DataFrame, scan: DataFrame, by: Sequence[str], splits_per_core: float = 0.5
+) -> DataFrame:
+    """Share ``rows`` among more tasks unless their ``scan`` has over ``splits_per_core`` splits.
 
     JSON compresses so well that one split can hold seconds of parsing. Input with enough splits
     is returned as it is, so large inputs are never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    available = cores(scan.sparkSession)
     splits = max(scan.rdd.getNumPartitions(), 1)
-    if 2 * splits > cores:
+    if splits > splits_per_core * available:
         return rows
-    return rows.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT), *by)
+    return rows.repartition(min(available, splits * _MAX_TASKS_PER_SPLIT), *by)

@@ -10,10 +10,11 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanelake.schemas import MESSAGE_SCHEMA, POSITION, struct_of
+from vanelake.session import cores
 from vanelake.sources.files import spread, stream_parquet
 
 DEFAULT_TOPIC = "observations"
@@ -27,6 +28,8 @@ PRODUCER_OPTIONS = {
     "kafka.batch.size": "16384",
 }
 
+_BATCH_MESSAGES_PER_CORE = 1_000_000
+
 _KAFKA_COLUMNS = {
     "partition": "msg_partition",
     "offset": "msg_offset",
@@ -40,8 +43,8 @@ _KAFKA_COLUMNS = {
 class Topic(Protocol):
     """A log of keyed messages."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All retained messages."""
+    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        """All retained messages, or those for which ``where`` holds."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, which begins with the earliest unless it has a checkpoint."""
@@ -62,9 +65,12 @@ class FolderTopic:
         if not self.path or not self.name:
             raise ValueError("a folder topic needs a path and a name")
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
         scan = self._scan(spark)
-        return spread(scan, scan, POSITION)
+        if where is None:
+            return spread(scan, scan, POSITION)
+        # The files are in order of arrival, so a selection may lie in only a few of their splits.
+        return spread(scan.where(where), scan, POSITION, splits_per_core=2)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
@@ -98,27 +104,35 @@ class KafkaTopic:
         if not self.servers or not self.name:
             raise ValueError("a Kafka topic needs bootstrap servers and a name")
 
-    @property
-    def reader_options(self) -> dict[str, str]:
-        """What the connector is told when reading."""
-        subscription = {"subscribe": self.name, "startingOffsets": "earliest"}
-        return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
+    def reader_options(self, spark: SparkSession) -> dict[str, str]:
+        """What the connector is told when reading.
+
+        A busy partition is split among tasks, and a backlog among batches.
+        """
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "minPartitions": str(cores(spark)),
+            "maxOffsetsPerTrigger": str(cores(spark) * _BATCH_MESSAGES_PER_CORE),
+            **self.options,
+        }
 
-    @property
     def writer_options(self) -> dict[str, str]:
         """What the connector is told when publishing."""
         destination = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         return {**destination, **PRODUCER_OPTIONS, **self.options}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self.reader_options).load())
+    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        messages = from_kafka(spark.read.load(format="kafka", **self.reader_options(spark)))
+        return messages if where is None else messages.where(where)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.format("kafka").options(**self.reader_options).load())
+        return from_kafka(spark.readStream.load(format="kafka", **self.reader_options(spark)))
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self.writer_options).save()
+        records.write.save(format="kafka", **self.writer_options())
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

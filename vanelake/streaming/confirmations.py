@@ -64,7 +64,8 @@ class SendConfirmations:
             self._sightings.append(_with_period(_first_and_last(seen)))
 
             listed = self.unconfirmed.read(events.sparkSession, through=batch.number - 1)
-            reopened = listed.join(seen.select("fingerprint").distinct(), "fingerprint", "left_semi")
+            arrived = seen.select("fingerprint").distinct()
+            reopened = listed.join(arrived, "fingerprint", "left_semi")
             sends = events.where(F.col("seen_us").isNull()).drop("seen_us")
             with cached(sends.unionByName(reopened)) as waiting:
                 self.unconfirmed.revise(reopened, self._unanswered(waiting), batch.number)

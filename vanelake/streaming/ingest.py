@@ -74,7 +74,7 @@ def start_deduplicated_ingest(messages: DataFrame, table: Table, run: StreamRun)
     """Append each fitting, stamped message once, however often a producer's retries sent it.
 
     The table itself remembers what was seen, so there is no state to outgrow and no limit on how
-    late a copy may come. Copies share their stamp, so a batch is checked only against its own hours.
+    late a copy may come. Copies share their stamp, so only a batch's own hours are looked up.
     """
     identity = ["fingerprint", "event_hour"]
     readings = with_processing_time(
