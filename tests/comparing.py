@@ -1,6 +1,7 @@
 """Looking at Spark results and comparing them with DuckDB's."""
 
 import io
+import json
 import math
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from vanelake.sources.datasets import SCHEMAS
@@ -24,6 +26,20 @@ def duckdb_result(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def records(data_dir: str, name: str) -> list[dict]:
+    """A dataset's rows, for working a result out in plain Python."""
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
+def python_object(text: str | bytes | None) -> dict | None:
+    """The JSON object that Python reads from a text or from UTF-8 bytes, if there is one."""
+    try:
+        document = json.loads(text.decode() if isinstance(text, bytes) else text or "")
+    except ValueError:
+        return None
+    return document if isinstance(document, dict) else None
+
+
 def physical_plan(result: DataFrame) -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:

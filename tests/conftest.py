@@ -1,4 +1,5 @@
 import os
+import sys
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,6 +10,12 @@ from vanelake.plans.workspace import Workspace
 from vanelake.session import build_session
 from vanelake.sinks.tables import Table
 
+# Tiny jobs spend their time on compiling and on the processes that Hadoop starts for local files.
+SMALL_JOB_JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +27,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": SMALL_JOB_JAVA_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Nothing may depend on the session's zone, so the tests use an unusual one.

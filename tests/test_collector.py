@@ -10,11 +10,11 @@ import pytest
 
 from tests.awkward_data import instant
 from tests.building import frame
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, python_object, records, rows_of
+from vanelake.functions.times import epoch_ms
 from vanelake.jobs.collector import fetch, poll
 from vanelake.plans.collection.queries import collect_and_publish
 from vanelake.schemas import MESSAGE_SCHEMA, POSITION, struct_of
-from vanelake.sources import datasets
 from vanelake.sources.service import HttpService
 from vanelake.sources.topic import FolderTopic, from_kafka, topic_at
 
@@ -96,17 +96,29 @@ def test_a_location_list_is_checked_before_any_call(spark):
 
 
 def test_published_payloads_are_logged_bodies_with_only_the_stamp_changed(spark, awkward_data):
-    def unstamped(text):
-        return {**json.loads(text), "ingestion_timestamp_ms": None}
+    keyed = {row["target_id"] for row in records(awkward_data, "poll_targets") if row["api_key"]}
+    expected = {}
+    for call in records(awkward_data, "api_responses"):
+        body, status = python_object(call["body"]), call["http_status"]
+        if body and call["target_id"] in keyed and status is not None and status < 400:
+            stamp = epoch_ms(call["requested_at"]) + call["elapsed_ms"]
+            expected[call["response_id"]] = {**body, "ingestion_timestamp_ms": stamp}
+
+    def canonical(documents):
+        return sorted(json.dumps(document, sort_keys=True) for document in documents)
+
+    def parsed(text):
+        # How a number is written is free, so 80.0 may come back as 80.
+        return json.loads(text, parse_int=float)
 
-    calls = datasets.calls(spark, awkward_data).where("json_object_keys(body) IS NOT NULL")
-    bodies = [unstamped(body) for body, in rows_of(calls.select("body"))]
     published = rows_of(collect_and_publish(spark, awkward_data).select("payload"))
-    assert published and all(unstamped(text) in bodies for text, in published)
+    wanted = canonical(parsed(json.dumps(body)) for body in expected.values())
+    assert wanted and canonical(parsed(text) for (text,) in published) == wanted
 
 
 def test_a_folder_topic_gives_every_message_its_own_position(spark, work):
-    topic, batch = work.topic(), frame(spark, "msg_key BINARY, msg_value BINARY", [(None, b"x")] * 9)
+    topic = work.topic()
+    batch = frame(spark, "msg_key BINARY, msg_value BINARY", [(None, b"x")] * 9)
     topic.publish(batch)
     topic.publish(batch)
     assert len(set(rows_of(topic.read(spark).select(*POSITION)))) == 18
@@ -119,7 +131,8 @@ def test_an_address_names_a_folder_or_a_broker(spark):
     assert reading["kafka.bootstrap.servers"] == "one.invalid:9092,two.invalid:9092"
     assert (reading["subscribe"], reading["startingOffsets"]) == ("weather", "earliest")
     assert reading["minPartitions"] == "99"
-    assert [writing[key] for key in ("topic", "kafka.acks", "kafka.retries")] == ["weather", "all", "3"]
+    required = {"topic": "weather", "kafka.acks": "all", "kafka.retries": "3"}
+    assert writing.items() >= required.items()
     with pytest.raises(ValueError, match="needs bootstrap servers and a name"):
         topic_at("kafka://one.invalid:9092")
 

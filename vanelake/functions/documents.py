@@ -37,7 +37,7 @@ def is_json_object(text: ColumnOrName) -> Column:
 
 def has_members(text: ColumnOrName) -> Column:
     """Whether the text is a JSON object with at least one member. Never null."""
-    return as_column(text).rlike(r'\A\s*\{\s*"') & is_json(text)
+    return as_column(text).rlike(r'\A\s*\{\s*"') & is_json_object(text)
 
 
 def json_object(text: ColumnOrName) -> Column:

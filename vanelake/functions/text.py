@@ -1,5 +1,7 @@
 """Conversions between message bytes and text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 
 def mentions(text: ColumnOrName, word: str) -> Column:
-    """Whether the text contains ``word`` in any case; null for null text."""
-    return F.lower(text).contains(word.lower())
+    """Whether the text contains the ASCII ``word`` in any case; null for null text."""
+    return as_column(text).rlike(f"(?i){re.escape(word)}")
 
 
 def fingerprint(*parts: ColumnOrName) -> Column:

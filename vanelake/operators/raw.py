@@ -2,10 +2,11 @@
 
 import re
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
-from vanelake.functions.documents import UNCONVERTED
+from vanelake.functions.documents import UNCONVERTED, json_object, number_at
 from vanelake.functions.times import hour_bucket
 from vanelake.operators.inference import storable
 from vanelake.operators.parsing import decode_messages
@@ -24,6 +25,19 @@ def raw_rows(parsed: DataFrame) -> DataFrame:
     return rows.withColumn("ingestion_hour", hour_bucket(STAMP))
 
 
+def raw_number(raw: DataFrame, path: str) -> Column:
+    """The number at a path such as ``wind.gust`` in each payload of the raw table.
+
+    It is parsed from the text only if the payloads that shaped the table gave it no such column.
+    """
+    kind = raw.schema
+    for name in path.split("."):
+        kind = kind[name].dataType if isinstance(kind, StructType) and name in kind.names else None
+    if kind == DoubleType():
+        return F.col(path)
+    return number_at(json_object("json_value"), f"$.{path}")
+
+
 def payload_columns(schema: StructType) -> StructType:
     """The fields of ``schema`` that can stand for payload members in a raw table of any catalog."""
     plain = (field for field in schema if re.fullmatch(r"\w{1,128}", field.name, re.ASCII))

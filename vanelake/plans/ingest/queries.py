@@ -5,14 +5,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanelake.functions.documents import member, read_json
 from vanelake.functions.text import empty_to_null, utf8_text
 from vanelake.jobs import recovery
 from vanelake.jobs.auto_load import column_report, load_payloads
 from vanelake.jobs.validation import store_validated
 from vanelake.operators.parsing import classify, split_valid
+from vanelake.operators.raw import raw_number
 from vanelake.plans.workspace import Workspace
-from vanelake.schemas import CURATED_COLUMNS, POSITION, READING_COLUMNS, STAMP, struct_of
+from vanelake.schemas import CURATED_COLUMNS, POSITION, READING_COLUMNS, STAMP
 from vanelake.sources import datasets
 from vanelake.streaming.ingest import (
     BY_EVENT_HOUR,
@@ -65,9 +65,8 @@ def land_raw_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     sink = work.raw_sink()
     sink.start(datasets.topic(data_dir).stream(spark), work.run()).awaitTermination()
-    # An undeclared member has a column only if the first batch had it, so it is read from the text.
-    gusts = read_json("json_value", struct_of("wind STRUCT<gust: DOUBLE>"))
-    return sink.table.read_whole(spark).select(
+    raw = sink.table.read_whole(spark)
+    return raw.select(
         *POSITION,
         F.coalesce("city", empty_to_null(utf8_text("msg_key"))).alias("city"),
         "ingestion_hour",
@@ -75,7 +74,7 @@ def land_raw_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("name").alias("payload_name"),
         "main.temp",
         "dt",
-        member(gusts, "wind.gust").alias("wind_gust"),
+        raw_number(raw, "wind.gust").alias("wind_gust"),
     )
 
 

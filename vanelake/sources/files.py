@@ -49,4 +49,6 @@ def spread(
     splits = max(scan.rdd.getNumPartitions(), 1)
     if splits > splits_per_core * available:
         return rows
-    return rows.repartition(min(available, splits * _MAX_TASKS_PER_SPLIT), *by)
+    # A stream keeps this choice while its input grows, so it gets every core from the start.
+    tasks = available if rows.isStreaming else min(available, splits * _MAX_TASKS_PER_SPLIT)
+    return rows.repartition(tasks, *by)

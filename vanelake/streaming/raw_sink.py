@@ -70,16 +70,22 @@ class RawSink:
 
     def _members(self, accepted: DataFrame) -> StructType:
         spark = accepted.sparkSession
-        known = struct_of(PAYLOAD_SCHEMA)
-        if self.table.exists(spark):
-            known = payload_columns(self.table.read(spark).schema)
-            if not self.evolve:
-                return known
-        try:
-            return extend(known, payload_columns(infer_schema(json_objects(accepted))))
-        except TooManyMembers as error:
-            _log.warning("%s; undeclared ones stay in the payload text only", error)
-            return known
+        if not self.table.exists(spark):
+            return _with_found_members(struct_of(PAYLOAD_SCHEMA), accepted)
+        stored = payload_columns(self.table.read(spark).schema)
+        if not self.evolve:
+            return stored
+        # A stored column cannot change its type, not even by gaining a member.
+        added = _with_found_members(stored, accepted).fields[len(stored) :]
+        return StructType(stored.fields + added)
+
+
+def _with_found_members(known: StructType, accepted: DataFrame) -> StructType:
+    try:
+        return extend(known, payload_columns(infer_schema(json_objects(accepted))))
+    except TooManyMembers as error:
+        _log.warning("%s; undeclared ones stay in the payload text only", error)
+        return known
 
 
 def _log_entries(rejected: DataFrame) -> DataFrame:
