@@ -29,3 +29,8 @@ def test_plan_matches_its_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     unstated = assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
     assert unstated == OPEN_COLUMNS.get(name, [])
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_returns_nothing_for_empty_datasets(spark, empty_data, name):
+    assert PLANS[name](spark, empty_data).collect() == []

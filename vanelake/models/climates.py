@@ -83,7 +83,8 @@ def climate_clusters(
         for name, (mean, deviation) in zip(features, scales)
     ]
     with cached(cities.withColumn("features", array_to_vector(F.array(*standardised)))) as points:
-        trainer = KMeans(k=clusters, maxIter=100, predictionCol="cluster_id")
+        # The default solver fails when there are fewer different points than clusters.
+        trainer = KMeans(k=clusters, maxIter=100, predictionCol="cluster_id", solver="row")
         models = (trainer.setSeed(seed).fit(points) for seed in range(starts))
         best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -70,6 +70,11 @@ class Table:
         if self.exists(spark):
             raise ValueError(f"table {self.name} already exists")
 
+    def require_existing(self, spark: SparkSession) -> None:
+        """Raise ``ValueError`` unless the table can be read by name."""
+        if not self.exists(spark):
+            raise ValueError(f"there is no table {self.name}")
+
     def sibling(self, suffix: str, partition_by: Mapping[str, str] | None = None) -> "Table":
         """A table next to this one, for a job's own bookkeeping."""
         location = self.location and f"{self.location.rstrip('/')}_{suffix}"
@@ -148,8 +153,10 @@ class Table:
         spark = rows.sparkSession
         if not self.exists(spark):
             return rows
-        stored = overlapping(self.read(spark), rows, identity[-1], step)
-        return without_matches(rows, stored, identity)
+        stored = self.read(spark)
+        if identity[-1] not in stored.columns:
+            return rows
+        return without_matches(rows, overlapping(stored, rows, identity[-1], step), identity)
 
     def recover(self, spark: SparkSession) -> None:
         """Register the partitions of a write that died between storing and announcing them."""
