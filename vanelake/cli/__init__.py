@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from vanelake.cli import flow, queries, upkeep
+from vanelake.cli import flow, live, queries, upkeep
 from vanelake.session import build_session
 
 
@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vanelake")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for prepare, options in (*flow.COMMANDS, *upkeep.COMMANDS, *queries.COMMANDS):
+    for prepare, options in (*flow.COMMANDS, *live.COMMANDS, *upkeep.COMMANDS, *queries.COMMANDS):
         summary = prepare.__doc__
         command = commands.add_parser(prepare.__name__, help=summary, description=summary)
         command.set_defaults(prepare=prepare)

@@ -32,7 +32,13 @@ from vanelake.schemas import POSITION
 from vanelake.sinks.tables import BY_CITY_AND_HOUR
 from vanelake.sources.service import HttpService
 from vanelake.sources.topic import topic_at
-from vanelake.streaming.ingest import start_ingest, start_ingest_from_commits, start_mixed_ingest
+from vanelake.streaming.ingest import (
+    BY_EVENT_HOUR,
+    start_deduplicated_ingest,
+    start_ingest,
+    start_ingest_from_commits,
+    start_mixed_ingest,
+)
 from vanelake.streaming.raw_sink import RawSink
 from vanelake.streaming.routing import start_routing
 
@@ -132,6 +138,17 @@ def resume(args: Namespace) -> Job:
     return job
 
 
+@command(TOPIC, table_option("--table", "the readings without retries"), FORMAT, *STREAM)
+def unique(args: Namespace) -> Job:
+    """Stream the topic into a table that holds each message once, however often it was sent."""
+    topic, table, run = topic_at(args.topic), table_of(args, "table", BY_EVENT_HOUR), run_of(args)
+
+    def job(spark: SparkSession) -> None:
+        start_deduplicated_ingest(topic.stream(spark), table, run).awaitTermination()
+
+    return job
+
+
 @command(
     TOPIC,
     table_option("--table", "the raw table"),
@@ -176,4 +193,4 @@ def load(args: Namespace) -> Job:
     return lambda spark: load_payloads(topic.read(spark), table, args.number)
 
 
-COMMANDS = (poll, publish, republish, ingest, resume, land, route, validate, load)
+COMMANDS = (poll, publish, republish, ingest, resume, unique, land, route, validate, load)

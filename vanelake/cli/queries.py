@@ -8,6 +8,7 @@ from vanelake.cli.options import (
     CURATED,
     FORMAT,
     RESULT,
+    TOPIC,
     Job,
     command,
     curated_of,
@@ -17,10 +18,13 @@ from vanelake.cli.options import (
     table_of,
     table_option,
 )
+from vanelake.operators.inference import infer_paths
+from vanelake.operators.parsing import json_objects
 from vanelake.plans.index import all_plans
 from vanelake.reports.inventory import partition_inventory
 from vanelake.reports.lookups import latest_readings, raw_time_range
 from vanelake.sinks.tables import BY_CITY_AND_HOUR
+from vanelake.sources.topic import topic_at
 
 _CITY = option("--city", required=True, help="the exact name")
 
@@ -31,13 +35,24 @@ def latest(args: Namespace) -> Job:
     table = curated_of(args)
 
     def job(spark: SparkSession) -> DataFrame:
-        if not table.exists(spark):
-            raise SystemExit(f"there is no table {table.name}")
+        table.require_existing(spark)
         return latest_readings(spark, table.name, args.city, args.count)
 
     return job
 
 
+@command(*CURATED, option("statement", help="a query in Spark SQL"), *RESULT)
+def sql(args: Namespace) -> Job:
+    """Run SQL that refers to the curated table by its name."""
+    table = curated_of(args)
+
+    def job(spark: SparkSession) -> DataFrame:
+        table.require_existing(spark)
+        return spark.sql(args.statement)
+
+    return job
+
+
 @command(
     table_option("--table", "the raw table"),
     FORMAT,
@@ -59,6 +74,13 @@ def partitions(args: Namespace) -> Job:
     return lambda spark: partition_inventory(table.read_whole(spark)).orderBy("city_name")
 
 
+@command(TOPIC, *RESULT)
+def crawl(args: Namespace) -> Job:
+    """List the paths and types of the topic's payloads."""
+    topic = topic_at(args.topic)
+    return lambda spark: infer_paths(json_objects(topic.read(spark))).orderBy("path")
+
+
 def _plans(parser: ArgumentParser) -> None:
     plans = parser.add_subparsers(required=True, metavar="PLAN")
     for name, plan in all_plans().items():
@@ -75,4 +97,4 @@ def run(args: Namespace) -> Job:
     return lambda spark: args.plan(spark, args.data)
 
 
-COMMANDS = (latest, payloads, partitions, run)
+COMMANDS = (latest, sql, payloads, partitions, crawl, run)
