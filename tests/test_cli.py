@@ -54,8 +54,9 @@ def sizes(spark, work):
     return lambda *labels: [work.table(label).read(spark).count() for label in labels]
 
 
-def test_the_topic_is_ingested_and_queried(work, vanelake, answer, capsys):
-    vanelake("ingest --topic /topic --table @curated --checkpoint /progress")
+@pytest.mark.parametrize("layout", ["", "--unpartitioned --format orc"])
+def test_the_topic_is_ingested_and_queried(work, vanelake, answer, capsys, layout):
+    vanelake(f"ingest --topic /topic --table @curated {layout} --checkpoint /progress")
     vanelake("latest --table @curated --city London --count 1")
     assert "|-2.0 " in capsys.readouterr().out
 

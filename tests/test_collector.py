@@ -12,9 +12,10 @@ from tests.awkward_data import instant
 from tests.building import frame
 from tests.comparing import assert_same_rows, python_object, records, rows_of
 from vanelake.functions.times import epoch_ms
-from vanelake.jobs.collector import fetch, poll
+from vanelake.jobs.collector import fetch, poll, publish_calls
 from vanelake.plans.collection.queries import collect_and_publish
 from vanelake.schemas import MESSAGE_SCHEMA, POSITION, struct_of
+from vanelake.sources.datasets import SCHEMAS
 from vanelake.sources.service import HttpService
 from vanelake.sources.topic import FolderTopic, from_kafka, topic_at
 
@@ -116,6 +117,13 @@ def test_published_payloads_are_logged_bodies_with_only_the_stamp_changed(spark,
     assert wanted and canonical(parsed(text) for (text,) in published) == wanted
 
 
+def test_a_body_that_cannot_be_stamped_is_not_published(spark, work):
+    body = '{"name": "a", "name": "b", "ingestion_timestamp_ms": 1}'
+    calls = frame(spark, SCHEMAS["api_responses"], [(1, 1, "Oslo", instant(5), 7, 200, body)])
+    publish_calls(calls, work.topic())
+    assert work.topic().read(spark).isEmpty()
+
+
 def test_a_folder_topic_gives_every_message_its_own_position(spark, work):
     topic = work.topic()
     batch = frame(spark, "msg_key BINARY, msg_value BINARY", [(None, b"x")] * 9)

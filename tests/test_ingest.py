@@ -131,6 +131,13 @@ def test_raw_payloads_land_whole_under_their_key_and_hour(spark, work, caplog):
     assert "rejected 1 messages as invalid_utf8" in caplog.text
 
 
+def test_dead_letters_can_be_published_with_their_bytes(spark, work):
+    sink = replace(work.raw_sink(), dead_letter_topic=work.topic())
+    sink.land(messages(spark, [payload(), *BAD_VALUES]))
+    published = work.topic().read(spark).select("msg_key", "msg_value")
+    assert_same_rows(published, [(b"London", value) for value in BAD_VALUES])
+
+
 def test_a_crashed_raw_sink_lands_nothing_twice(spark, work, crash):
     sink = work.raw_sink()
     stream = deliver(work.topic(), messages(spark, [payload()] * 3 + [b"broken"] * 2))

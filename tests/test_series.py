@@ -8,9 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from vanelake.functions.times import floor_div
-from vanelake.operators.series import runs, trailing_figures, with_next, with_running
+from vanelake.operators.series import (
+    runs,
+    trailing_figures,
+    with_even_slices,
+    with_next,
+    with_running,
+)
+from vanelake.session import session_settings
 
 SCHEMA = "key STRING, t BIGINT, value BIGINT"
 
@@ -71,6 +78,15 @@ def test_runs_are_joined_across_slices(points, width, shortest):
     assert_same_rows(found.select("key", "value", "start", "end", "n", next_start), expected)
 
 
+def test_even_slices_split_a_busy_series_without_changing_its_runs(spark, points):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        sliced = with_even_slices(points, ["key"], "t")
+        largest = max(count for _, count in rows_of(sliced.groupBy("slice").count()))
+        assert largest < len(SERIES["busy"]) / 4
+        found = runs(sliced, ["key"], "t", F.col("slice"), "value")
+        assert_same_rows(found, runs(points, ["key"], "t", F.lit(0), "value"))
+
+
 @pytest.mark.parametrize("span", [4, 24, 400])
 def test_trailing_windows_hold_ties_and_exclude_their_start(spark, span):
     rng = random.Random(span)

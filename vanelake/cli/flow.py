@@ -157,12 +157,14 @@ def unique(args: Namespace) -> Job:
     *STREAM,
     FILE_BYTES,
     option("--evolve", action="store_true", help="add columns for members that appear later"),
+    option("--dead-letter-topic", type=topic_at, help="publish rejected messages here as well"),
 )
 def land(args: Namespace) -> Job:
     """Stream whole payloads into the raw table, setting bad records aside."""
     topic, run = topic_at(args.topic), run_of(args)
     raw, dead_letters = table_of(args, "table", BY_CITY_AND_HOUR), table_of(args, "dead_letters")
-    sink = RawSink(raw, dead_letters, dead_letters.sibling("log"), args.file_bytes, args.evolve)
+    log = dead_letters.sibling("log")
+    sink = RawSink(raw, dead_letters, log, args.file_bytes, args.evolve, args.dead_letter_topic)
     return lambda spark: sink.start(topic.stream(spark), run).awaitTermination()
 
 

@@ -56,7 +56,7 @@ def table_of(args: Namespace, name: str, partition_by: Mapping[str, str] | None
 
 def curated_of(args: Namespace) -> Table:
     """The table that was given for ``CURATED``."""
-    return table_of(args, "table", BY_CITY)
+    return table_of(args, "table", None if args.unpartitioned else BY_CITY)
 
 
 def run_of(args: Namespace) -> StreamRun:
@@ -79,7 +79,11 @@ def instant(text: str) -> datetime:
 
 TOPIC = option("--topic", required=True, help="kafka://host:port/name, or a folder")
 FORMAT = option("--format", default="parquet", help="the tables' format (default: %(default)s)")
-CURATED = (table_option("--table", "the curated table"), FORMAT)
+CURATED = (
+    table_option("--table", "the curated table"),
+    option("--unpartitioned", action="store_true", help="that table is not laid out by city"),
+    FORMAT,
+)
 DEAD_LETTERS = table_option("--dead-letters", "the table of rejected messages")
 FILE_BYTES = option(
     "--file-bytes", type=positive, default=TARGET_FILE_BYTES, help="the target file size"

@@ -18,15 +18,19 @@ _MAX_RANGES = 32
 _COPIES_PER_STEP = 10_000
 
 
+def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure stored rows and mark them for broadcast, or else leave them to an ordinary join."""
+    size = stored.agg(F.sum(row_bytes(stored.schema))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
 def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute ``rows`` once, and mark them for broadcast if they prove to be small.
 
     The optimizer sizes an aggregate by its input, so it would shuffle the other side of a join
-    before learning that this side is tiny. More than ``max_bytes`` are left to an ordinary join.
+    before learning that this side is tiny.
     """
-    stored = materialize(rows)
-    size = stored.agg(F.sum(row_bytes(stored.schema))).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return broadcast_if_small(materialize(rows), max_bytes)
 
 
 def overlapping(stored: DataFrame, rows: DataFrame, column: str, step: int) -> DataFrame:

@@ -25,6 +25,14 @@ def time_slice(ms: ColumnOrName) -> Column:
     return floor_div(ms, SLICE_MS)
 
 
+def with_even_slices(points: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add a ``slice`` for series in which no span of ``order`` is known to hold few rows.
+
+    At the price of a shuffle, the slices are ranges of about equal size however the rows cluster.
+    """
+    return points.repartitionByRange(*keys, order).withColumn("slice", F.spark_partition_id())
+
+
 def with_next(points: DataFrame, keys: Sequence[str], order: str, slice_of: Column) -> DataFrame:
     """Add ``next``, a struct with the columns of the series' following row, or null at its end.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vanelake.functions.ranges import if_plausible
 from vanelake.functions.times import DAY_MS, SECOND_MS, floor_div
+from vanelake.operators.joins import broadcast_if_small
 from vanelake.operators.ranking import top_per_key
 from vanelake.operators.readings import (
     event_day,
@@ -23,7 +24,7 @@ _QUANTILE_ACCURACY = 1_000
 
 def local_daily_summary(readings: DataFrame, directory: DataFrame) -> DataFrame:
     """Each city's weather by its own calendar day. An unknown UTC offset counts as 0."""
-    offsets = directory.select("city_name", "utc_offset_seconds")
+    offsets = broadcast_if_small(directory.select("city_name", "utc_offset_seconds"))
     local_seconds = floor_div("event_timestamp_ms", SECOND_MS) + F.coalesce(
         "utc_offset_seconds", F.lit(0)
     )

@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanelake.functions.times import MINUTE_MS, floor_div
 from vanelake.operators.quantiles import percentile, with_ranks
-from vanelake.operators.series import runs
+from vanelake.operators.series import runs, with_even_slices
 from vanelake.sources.service import call_succeeded, call_timed_out, status_is_ok
 
 _OUTCOMES = ("n_timeouts", "n_unreachable", "n_http_errors", "n_usable", "n_unusable")
 
-# Calls may share a millisecond, so their slices are kept shorter than those of readings.
-_CALL_SLICE_MS = 15 * MINUTE_MS
-
 
 def collector_health(calls: DataFrame, targets: DataFrame) -> DataFrame:
     """Each collector's calls by outcome, with the mean and exact 95th percentile of their duration.
@@ -52,9 +48,10 @@ def failure_streaks(calls: DataFrame, min_failures: int = 3) -> DataFrame:
     """Each target's unbroken series of failed calls, and when it next succeeded."""
     call = F.struct("requested_at", "response_id", "http_status").alias("call")
     outcomes = calls.select("target_id", call, call_succeeded().alias("succeeded")).distinct()
-    slice_of = floor_div(F.unix_millis("call.requested_at"), _CALL_SLICE_MS)
+    # Any number of calls may share an instant, so slices of time would not bound a task's share.
+    sliced = with_even_slices(outcomes, ["target_id"], "call")
     is_streak = ~F.col("succeeded") & (F.col("n") >= min_failures)
-    return runs(outcomes, ["target_id"], "call", slice_of, "succeeded", where=is_streak).select(
+    return runs(sliced, ["target_id"], "call", F.col("slice"), "succeeded", where=is_streak).select(
         "target_id",
         F.col("start.response_id").alias("first_response_id"),
         F.col("n").alias("n_failures"),

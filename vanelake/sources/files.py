@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vanelake.session import cores
 
 _MAX_TASKS_PER_SPLIT = 16
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+
+# Compressed payloads of this size are about a gigabyte of text, which a core can keep cached.
+_BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
 def stream_parquet(

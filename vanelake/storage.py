@@ -7,6 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vanelake.session import session_settings
+
+# A cache here lives for a few reads, which do not repay compressing it. Small batches keep long
+# payloads from piling up in one buffer, and a cached plan is adapted to its data like any other.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": False,
+    "spark.sql.inMemoryColumnarStorage.batchSize": 1_000,
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -43,7 +53,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that uses them more than once. Lost blocks are recomputed."""
-    rows.persist()
+    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -15,6 +15,7 @@ from vanelake.operators.raw import extend, payload_columns, raw_rows
 from vanelake.schemas import PAYLOAD_SCHEMA, POSITION, struct_of
 from vanelake.sinks.once import append_once
 from vanelake.sinks.tables import TARGET_FILE_BYTES, FileSize, Table
+from vanelake.sources.topic import Topic
 from vanelake.storage import cached
 from vanelake.streaming.batches import StreamRun
 
@@ -31,7 +32,8 @@ class RawSink:
     ``table`` gets each payload twice: as its exact text in ``json_value``, and as one typed column
     per top-level member for queries. Those columns are derived from the first batch; with
     ``evolve``, every batch may add more, at the price of one more pass over it. Rejected messages
-    go to ``dead_letters`` with their bytes and to ``error_log`` in readable form.
+    go to ``dead_letters`` with their bytes and to ``error_log`` in readable form. They are also
+    published to ``dead_letter_topic`` if there is one, where a crash may leave them twice.
     """
 
     table: Table
@@ -39,6 +41,7 @@ class RawSink:
     error_log: Table
     file_bytes: int = TARGET_FILE_BYTES
     evolve: bool = False
+    dead_letter_topic: Topic | None = None
 
     def __post_init__(self) -> None:
         if self.file_bytes < 1:
@@ -65,6 +68,8 @@ class RawSink:
             append_once(self.table, rows, replayed, file_size)
             append_once(self.dead_letters, rejected, replayed)
             append_once(self.error_log, _log_entries(rejected), replayed)
+            if outcomes and self.dead_letter_topic:
+                self.dead_letter_topic.publish(rejected)
         for reason, (count, _) in outcomes.items():
             _log.warning("rejected %d messages as %s; see %s", count, reason, self.error_log.name)
 

@@ -13,10 +13,11 @@ from vanelake.functions.ranges import is_plausible
 from vanelake.functions.text import empty_to_null
 from vanelake.functions.times import MINUTE_MS, POLL_INTERVAL_MS, floor_div
 from vanelake.operators.curation import curate_fitting
+from vanelake.operators.joins import broadcast_if_small
 from vanelake.operators.parsing import attempt_payloads, fitting_payloads, payload_fits
 from vanelake.operators.readings import event_hour, temperature_figures, timed, with_temperature
 from vanelake.schemas import POSITION, STAMP
-from vanelake.session import session_settings
+from vanelake.session import cores, session_settings, shuffle_partitions
 from vanelake.sinks.keyed import KeyedTable
 from vanelake.streaming.batches import StreamRun
 
@@ -33,12 +34,17 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 
+# A checkpoint keeps its number of state partitions, so a cluster that starts small gets this many.
+_MIN_STATE_PARTITIONS = 16
+
 
 def start_summary(summary: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Keep ``table`` equal to the streaming aggregation ``summary``."""
     spark = summary.sparkSession
     run.claim(spark, table, summary.schema)
-    with session_settings(spark, _STATE_SETTINGS):
+    # Each state partition is committed in every batch, so more than the cores only adds delay.
+    partitions = min(shuffle_partitions(spark), max(cores(spark), _MIN_STATE_PARTITIONS))
+    with session_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
         return run.start(summary, lambda batch: table.upsert(batch.rows, batch.number), "update")
 
 
@@ -76,7 +82,7 @@ def sliding_wind(
     )
     windows = (
         winds.where(F.col("slide").isNotNull() & is_plausible("wind_speed_mps"))
-        .join(directory.select("city_name", "country"), "city_name", "left")
+        .join(broadcast_if_small(directory.select("city_name", "country")), "city_name", "left")
         .withColumn("slide", F.explode(F.sequence(F.col("slide") - (slides - 1), "slide")))
         .withColumn("window_start_ms", F.try_multiply("slide", F.lit(slide_ms)))
     )
