@@ -120,7 +120,7 @@ def test_raw_payloads_land_whole_under_their_key_and_hour(spark, work, caplog):
     landed = sink.table.read(spark)
     assert_same_rows(
         landed.select("json_value", "name", "wind.gust", "uv"),
-        [(good[0].decode(), "Soho", 9.5, 3), (good[1].decode(), "London", None, None)],
+        [(good[0].decode(), "Soho", 9.5, 3.0), (good[1].decode(), "London", None, None)],
     )
     folders = {tuple(file.split("/")[-3:-1]) for file in landed.inputFiles()}
     assert ("city=London", f"ingestion_hour={MARCH_15 // HOUR}") in folders and len(folders) == 2
@@ -131,6 +131,14 @@ def test_raw_payloads_land_whole_under_their_key_and_hour(spark, work, caplog):
     assert "rejected 1 messages as invalid_utf8" in caplog.text
 
 
+def test_an_undeclared_number_may_gain_a_fraction(spark, work):
+    sink = work.raw_sink()
+    for offset, gust in enumerate([9, 9.5, "10"]):
+        sink.land(messages(spark, [payload(wind={"gust": gust, "speed": 1})], offset))
+    landed = sink.table.read(spark).select("wind.gust", "wind.speed")
+    assert_same_rows(landed, [(9.0, 1.0), (9.5, 1.0), (None, 1.0)])
+
+
 def test_dead_letters_can_be_published_with_their_bytes(spark, work):
     sink = replace(work.raw_sink(), dead_letter_topic=work.topic())
     sink.land(messages(spark, [payload(), *BAD_VALUES]))

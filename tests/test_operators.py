@@ -2,9 +2,9 @@
 
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 from itertools import product
-from statistics import median
 
 import pytest
 
@@ -19,7 +19,7 @@ from vanelake.operators.joins import (
     without_matches,
 )
 from vanelake.operators.neighbours import nearby_grid_nodes, nearby_pairs
-from vanelake.operators.quantiles import group_median, percentile, with_ranks
+from vanelake.operators.quantiles import median, percentile, with_ranks
 from vanelake.session import session_settings
 
 PLACE_SCHEMA = "city_name STRING, latitude DOUBLE, longitude DOUBLE"
@@ -57,7 +57,8 @@ def test_nulls_match_nulls(spark):
 def test_each_copy_cancels_one_row(spark):
     mine = Counter({None: 25_003, "a": 2, "b": 1, "c": 3})
     theirs = Counter({None: 5_002, "a": 2, "b": 4, "d": 1})
-    rows = frame(spark, "n INT, key STRING", [(n % 2, key) for n, key in enumerate(mine.elements())])
+    numbered = [(n % 2, key) for n, key in enumerate(mine.elements())]
+    rows = frame(spark, "n INT, key STRING", numbered)
     others = frame(spark, "key STRING", zip(theirs.elements()))
     left = without_copies(rows, others, ["key"]).groupBy("key").count()
     assert dict(rows_of(left)) == mine - theirs
@@ -68,10 +69,12 @@ def test_quantiles_from_counts_are_exact(spark):
     groups = {size: sorted(rng.randrange(9) for _ in range(size)) for size in (1, 2, 20, 21, 60)}
     rows = frame(spark, "key INT, value INT", [(k, v) for k in groups for v in groups[k]])
     counts = rows.groupBy("key", "value").count().withColumnRenamed("count", "n")
-    ranked = with_ranks(counts, ["key"], "value")
-    found = ranked.withColumn("median", group_median(["key"], "value")).groupBy("key", "median")
-    expected = [(n, float(median(v)), v[math.ceil(n * 95 / 100) - 1]) for n, v in groups.items()]
-    assert_same_rows(found.agg(percentile("value", 95)), expected)
+    ranked = with_ranks(counts, ["key"], "value").groupBy("key")
+    expected = [
+        (size, float(statistics.median(values)), values[math.ceil(size * 95 / 100) - 1])
+        for size, values in groups.items()
+    ]
+    assert_same_rows(ranked.agg(median("value"), percentile("value", 95)), expected)
 
 
 def distance(a: tuple[float, float], b: tuple[float, float]) -> float:
@@ -92,7 +95,7 @@ def scattered_places(count: int) -> dict[str, tuple[float, float]]:
 def test_neighbours_are_found_at_the_poles_and_across_longitude_180(spark):
     places = scattered_places(120)
     invalid = [("north", 90.5, 0.0), ("unknown", None, 0.0), ("nan", 0.0, float("nan"))]
-    directory = frame(spark, PLACE_SCHEMA, [*((name, *at) for name, at in places.items()), *invalid])
+    directory = frame(spark, PLACE_SCHEMA, [(name, *at) for name, at in places.items()] + invalid)
     expected = [(a, b) for a, b in product(places, places) if distance(places[a], places[b]) <= 150]
     assert_same_rows(nearby_pairs(directory, 150), expected)
 

@@ -17,7 +17,6 @@ from pyspark.sql.types import (
 
 from vanelake.functions.columns import exact_column
 from vanelake.functions.documents import read_json
-from vanelake.functions.text import utf8_text
 from vanelake.operators.inference import infer_schema, storable
 from vanelake.operators.parsing import json_objects, only_objects
 from vanelake.sinks.tables import Table
@@ -51,7 +50,8 @@ def load_payloads(messages: DataFrame, table: Table, load_number: int) -> None:
         if name == RESCUED or not all(_holds(types[name], found.dataType) for found in members)
     }
 
-    objects, values = _read_columns(only_objects(messages), spellings, types, "value")
+    objects = only_objects(messages).select(F.col("msg_value").cast("string").alias("json_value"))
+    objects, values = _read_columns(objects, spellings, types, "value")
     objects, texts = _read_columns(objects, spellings, at_risk, "text")
     for name in texts.keys() & values.keys():
         if not isinstance(types[name], StructType | ArrayType):
@@ -97,7 +97,7 @@ def _read_columns(
         return objects, {}
     members = [StructField(found.name, types[name]) for name in types for found in spellings[name]]
     aliases = {field.name: f"{prefix}_{place}" for place, field in enumerate(members)}
-    parsed = F.inline(F.array(read_json(utf8_text("msg_value"), StructType(members))))
+    parsed = F.inline(F.array(read_json("json_value", StructType(members))))
     columns = {name: F.coalesce(*(aliases[f.name] for f in spellings[name])) for name in types}
     return objects.select("*", parsed.alias(*aliases.values())), columns
 

@@ -24,8 +24,7 @@ def percentile(value: str, percent: int) -> Column:
     return F.min(F.when(F.col("n_through") * 100 >= F.col("n_group") * percent, F.col(value)))
 
 
-def group_median(keys: Sequence[str], value: str) -> Column:
-    """The median of each ranked count's group: for an even size, the mean of the middle two."""
-    group = Window.partitionBy(*keys)
+def median(value: str) -> Column:
+    """Aggregates ranked counts to their median: for an even size, the mean of the middle two."""
     upper = F.min(F.when(F.col("n_through") * 2 > F.col("n_group"), F.col(value)))
-    return (percentile(value, 50).over(group) + upper.over(group)) / 2
+    return (percentile(value, 50) + upper) / 2

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType
 
 from vanelake.functions.documents import UNCONVERTED, json_object, number_at
 from vanelake.functions.times import hour_bucket
@@ -45,7 +45,10 @@ def payload_columns(schema: StructType) -> StructType:
 
 
 def extend(known: DataType, found: DataType) -> DataType:
-    """``known`` with the members that only ``found`` has. Known names and types always win."""
+    """``known`` with the members that only ``found`` has. Known names and types always win.
+
+    New numbers become doubles, since a measurement that has been whole so far may not stay so.
+    """
     if isinstance(known, ArrayType) and isinstance(found, ArrayType):
         return ArrayType(extend(known.elementType, found.elementType))
     if not (isinstance(known, StructType) and isinstance(found, StructType)):
@@ -54,8 +57,16 @@ def extend(known: DataType, found: DataType) -> DataType:
     for field in found:
         same = fields.get(field.name.lower())
         if same is None:
-            fields[field.name.lower()] = StructField(field.name, storable(field.dataType))
+            fields[field.name.lower()] = StructField(field.name, _widened(storable(field.dataType)))
         elif same.name == field.name:
             kind = extend(same.dataType, field.dataType)
             fields[field.name.lower()] = StructField(field.name, kind)
     return StructType(list(fields.values()))
+
+
+def _widened(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_widened(kind.elementType))
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _widened(field.dataType)) for field in kind])
+    return DoubleType() if kind == LongType() else kind

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from vanelake.functions.columns import merge_all
 from vanelake.functions.documents import number_at, string_at
 from vanelake.operators.inference import ELEMENT, count_shapes, members_of, path_of
-from vanelake.operators.parsing import json_objects
+from vanelake.operators.parsing import json_objects, parse_payloads
 from vanelake.schemas import PAYLOAD_SCHEMA, POSITION, struct_of
 
 
@@ -28,18 +28,21 @@ def error_summary(dead_letters: DataFrame) -> DataFrame:
 
 
 def undeclared_fields(messages: DataFrame) -> DataFrame:
-    """Gusts, precipitation, UV and alerts, for each message that reports any of them."""
-    alerts = F.try_variant_get("document", "$.alerts", "array<variant>")
+    """Gusts, precipitation, UV and alerts, for each message that reports any of them.
+
+    Their members are read as variants, which assume no type, and all others are skipped.
+    """
+    members = struct_of("wind VARIANT, rain VARIANT, snow VARIANT, uv VARIANT, alerts VARIANT")
     fields = {
-        "wind_gust": number_at("document", "$.wind.gust"),
-        "rain_1h": number_at("document", "$.rain.1h"),
-        "snow_1h": number_at("document", "$.snow.1h"),
-        "uv_index": F.coalesce(number_at("document", "$.uv"), number_at("document", "$.uv.index")),
-        "alert_count": F.array_size(alerts),
-        "first_alert_text": string_at("document", "$.alerts[0].text"),
+        "wind_gust": number_at("payload.wind", "$.gust"),
+        "rain_1h": number_at("payload.rain", "$.1h"),
+        "snow_1h": number_at("payload.snow", "$.1h"),
+        "uv_index": F.coalesce(number_at("payload.uv", "$"), number_at("payload.uv", "$.index")),
+        "alert_count": F.array_size(F.col("payload.alerts").try_cast("array<variant>")),
+        "first_alert_text": string_at("payload.alerts", "$[0].text"),
     }
     found = F.struct(*(value.alias(name) for name, value in fields.items()))
-    extracted = json_objects(messages).select(*POSITION, F.inline(F.array(found)))
+    extracted = parse_payloads(messages, members).select(*POSITION, F.inline(F.array(found)))
     return extracted.dropna(how="all", subset=list(fields))
 
 

@@ -12,7 +12,8 @@ from vanelake.functions.times import (
     floor_div,
     unix_millis_up,
 )
-from vanelake.operators.quantiles import group_median, with_ranks
+from vanelake.operators.joins import lookup_side
+from vanelake.operators.quantiles import median, with_ranks
 from vanelake.operators.readings import timed, with_temperature
 from vanelake.operators.series import runs, time_slice
 from vanelake.schemas import READING_COLUMNS
@@ -82,20 +83,23 @@ def temperature_spikes(
     """Readings more than ``degrees`` from the median of their city's block of time.
 
     A block needs three readings for its median to mean anything. Medians come from counts per
-    temperature, and only the few outlying temperatures are traced back to their readings.
+    temperature and are then brought to the readings, so the readings themselves stay in place.
     """
     temperature = "temperature_celsius"
     group = ["city_name", "block"]
     used = with_temperature(readings).withColumn("block", floor_div("event_timestamp_ms", block_ms))
     counts = used.groupBy(*group, temperature).agg(F.count("*").alias("n"))
-    outlying = (
+    uneven = (F.sum("n") >= 3) & (F.max(temperature) - F.min(temperature) > degrees)
+    medians = (
         with_ranks(counts, group, temperature)
-        .withColumn("block_median", group_median(group, temperature))
+        .groupBy(*group)
+        .agg(median(temperature).alias("block_median"), uneven.alias("uneven"))
+        .where("uneven")
+    )
+    return (
+        used.join(lookup_side(medians), group)
         .withColumn("deviation", F.col(temperature) - F.col("block_median"))
-        .where((F.col("n_group") >= 3) & (F.abs("deviation") > degrees))
-        .where(F.round(F.abs("deviation"), 6) > degrees)
+        .where((F.abs("deviation") > degrees) & (F.round(F.abs("deviation"), 6) > degrees))
+        .select("city_name", "event_timestamp_ms", temperature, "block_median", "deviation")
+        .distinct()
     )
-    spikes = used.join(outlying, [*group, temperature])
-    return spikes.select(
-        "city_name", "event_timestamp_ms", temperature, "block_median", "deviation"
-    ).distinct()

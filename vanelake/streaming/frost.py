@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vanelake.operators.joins import overlapping
+from vanelake.operators.joins import broadcast_if_small, overlapping
 from vanelake.operators.readings import event_day, with_temperature
 from vanelake.operators.series import runs, short_runs, time_slice
 from vanelake.schemas import struct_of
 from vanelake.sinks.keyed import KeyedTable
 from vanelake.sinks.tables import Table
-from vanelake.storage import cached
+from vanelake.storage import cached, materialize
 from vanelake.streaming.batches import Batch, StreamRun
 
 ALERT_KEY = ("city_name", "opened_ms")
@@ -61,25 +61,26 @@ class FrostAlerts:
         return KeyedTable(self.alerts.changes.sibling("stretches"), (*_SLICE, "since_ms"))
 
     def _update(self, batch: Batch) -> None:
-        with cached(batch.rows), cached(batch.rows.select(*_SLICE, "event_day").distinct()) as hit:
+        with cached(batch.rows):
             # Repeats have no effect on a minimum, so a replayed batch may simply be added again.
             self._history.append(batch.rows)
-            self._update_stretches(hit, batch.number)
-            self._update_alerts(hit.select("city_name").distinct(), batch.number)
+            slices = materialize(batch.rows.select(*_SLICE, "event_day").distinct())
+        self._update_stretches(slices, batch.number)
+        self._update_alerts(broadcast_if_small(slices.select("city_name").distinct()), batch.number)
 
     def _update_stretches(self, slices: DataFrame, version: int) -> None:
         spark = slices.sparkSession
-        lowest = F.col("min_temp")
+        lowest, touched = F.col("min_temp"), broadcast_if_small(slices)
         decisive = (
             overlapping(self._history.read(spark), slices, "event_day", 1)
-            .join(slices, _SLICE, "left_semi")
+            .join(touched, _SLICE, "left_semi")
             .groupBy(*_SLICE, "event_timestamp_ms")
             .agg(F.min(lowest).alias("min_temp"))
             .where((lowest <= self.freezing) | (lowest > self.thawed))
             .withColumn("frozen", lowest <= self.freezing)
         )
         new = short_runs(decisive, _SLICE, "event_timestamp_ms", "frozen", {"min_temp": F.min})
-        old = self._stretches.read(spark, through=version - 1).join(slices, _SLICE, "left_semi")
+        old = self._stretches.read(spark, through=version - 1).join(touched, _SLICE, "left_semi")
         columns = [*_SLICE, F.col("start").alias("since_ms"), "frozen", "min_temp"]
         self._stretches.revise(old, new.select(*columns), version)
 
