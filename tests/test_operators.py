@@ -108,11 +108,14 @@ def test_grid_nodes_are_found_at_the_poles_and_across_longitude_180(spark):
     assert_same_rows(nearby_grid_nodes(directory, 200).drop("distance_km"), expected)
 
 
-def test_components_of_a_chain_a_hub_and_a_ring(spark):
-    chain, hub, ring = range(0, 200), range(200, 400), range(400, 403)
+@pytest.mark.parametrize("batch_size", [1, 10_000], ids=["many shares", "one share"])
+def test_components_of_a_chain_a_hub_and_a_ring(spark, batch_size):
+    chain, hub, ring = range(0, 1_000), range(1_000, 2_000), range(2_000, 2_003)
     edges = [*zip(chain, chain[1:]), *((hub[0], n) for n in hub), *product(ring, ring), (999, 999)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        labels = connected_components(frame(spark, "a INT, b INT", edges))
     members = defaultdict(set)
-    for node, component in rows_of(connected_components(frame(spark, "a INT, b INT", edges))):
+    for node, component in rows_of(labels):
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(chain), set(hub), set(ring)]
     assert all(component in nodes for component, nodes in members.items())

@@ -1,31 +1,42 @@
 """Connected components by repeated contraction.
 
-This follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+This follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020),
+except that each task first connects all that its own edges allow.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanelake.storage import materialize
 
-_SHORTCUTS = 2
+# A task holds this many Arrow batches of edges at a time: a million edges by default.
+_BATCHES_IN_MEMORY = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with its ``component``, one of its nodes.
 
-    ``edges`` has the columns ``a`` and ``b``. In each pass every node merges into the neighbour
-    with the lowest hash, which shrinks the graph by a constant factor whatever its shape. So the
-    passes are logarithmic in number and the total work is linear. Nodes choose by aggregation,
-    and no list of a hub's neighbours is ever built.
+    ``edges`` has the text or integer columns ``a`` and ``b``. In each pass every node merges into
+    the node with the lowest hash that any task found connected to it, which shrinks the graph by a
+    constant factor whatever its shape. So the passes are logarithmic in number and the total work
+    is linear. Nodes choose by aggregation, and no list of a hub's neighbours is ever built.
     """
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        merges.append(_choose_leaders(edges, salt=len(merges)))
-        edges = _simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
+        stars = materialize(_local_stars(edges, salt=len(merges)))
+        lowest = F.min_by("b", F.struct(F.xxhash64(F.lit(len(merges)), "b"), "b"))
+        leaders = stars.groupBy(F.col("a").alias("node")).agg(lowest.alias("component"))
+        merges.append(materialize(leaders))
+        edges = _simplified(_relabel(_relabel(stars, "a", merges[-1]), "b", merges[-1]))
 
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         labels = _relabel(merge, "component", labels)
     return labels
@@ -41,18 +52,27 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
-    lower_end = F.least(
-        *(
-            F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("a", "b")
-        )
+def _local_stars(edges: DataFrame, salt: int) -> DataFrame:
+    """Within each share of the edges, link every node ``a`` to the lowest hash ``b`` it reaches."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while share := list(islice(batches, _BATCHES_IN_MEMORY)):
+            ends = pa.Table.from_struct_array(pc.list_flatten(pa.Table.from_batches(share)["ends"]))
+            nodes = ends.sort_by("hash")["node"].unique()
+            a, b = pc.index_in(ends["node"], nodes).to_numpy().reshape(-1, 2).T
+            roots = np.arange(len(nodes))
+            while (a != b).any():
+                np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                a, b = roots[a], roots[b]
+            yield pa.record_batch({"a": nodes, "b": nodes.take(roots)})
+
+    hashed = (
+        F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("node"))
+        for end in ("a", "b")
     )
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    leaders = offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
-    for _ in range(_SHORTCUTS):
-        leaders = _relabel(leaders, "component", leaders)
-    return materialize(leaders)
+    return edges.select(F.array(*hashed).alias("ends")).mapInArrow(connect, edges.schema)
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

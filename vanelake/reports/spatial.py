@@ -129,7 +129,7 @@ def rain_systems(
         cells.withColumn("streak", streak)
         .groupBy("city_name", "streak")
         .agg(F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour"))
-        .select("city_name", F.struct("first_hour", "city_name").alias("shower"), "last_hour")
+        .withColumn("shower", F.concat_ws(" ", "first_hour", "city_name"))
     )
     edges = (
         _hours_of(showers, margin=1)
@@ -141,8 +141,8 @@ def rain_systems(
     )
     members = materialize(with_component(showers, "shower", connected_components(edges)))
     systems = members.groupBy("component").agg(
-        F.min("shower").alias("origin"),
-        F.sum(F.col("last_hour") - F.col("shower.first_hour") + 1).alias("system_cells"),
+        F.min(F.struct("first_hour", "city_name")).alias("origin"),
+        F.sum(F.col("last_hour") - F.col("first_hour") + 1).alias("system_cells"),
         F.count_distinct("city_name").alias("system_cities"),
     )
     return _hours_of(members.join(systems, "component")).select(
@@ -162,5 +162,5 @@ def _pairs_among(cities: DataFrame, directory: DataFrame, radius_km: float) -> D
 
 
 def _hours_of(showers: DataFrame, margin: int = 0) -> DataFrame:
-    hours = F.sequence(F.col("shower.first_hour") - margin, F.col("last_hour") + margin)
+    hours = F.sequence(F.col("first_hour") - margin, F.col("last_hour") + margin)
     return showers.withColumn("event_hour", F.explode(hours))
