@@ -1,5 +1,4 @@
 import os
-import sys
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,11 +9,8 @@ from vanelake.plans.workspace import Workspace
 from vanelake.session import build_session
 from vanelake.sinks.tables import Table
 
-# Tiny jobs spend their time on compiling and on the processes that Hadoop starts for local files.
-SMALL_JOB_JAVA_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
-)
+# Tiny jobs end before the optimising compiler could repay its work.
+SMALL_JOB_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,9 @@
 """The commands, chained as an operator would. All payloads, keys and addresses are made up."""
 
+import json
 import shlex
 import uuid
+from dataclasses import asdict
 
 import pytest
 
@@ -10,6 +12,7 @@ from tests.building import deliver, messages, payload
 from tests.comparing import rows_of
 from vanelake import cli
 from vanelake.cli.flow import API_KEY_VARIABLE
+from vanelake.operators.curation import SECOND_SHAPE
 from vanelake.plans.collection.queries import collect_and_publish
 from vanelake.sources import datasets
 
@@ -66,6 +69,14 @@ def test_the_topic_is_ingested_and_queried(work, vanelake, answer, capsys, layou
     assert rows_of(answer(f"sql --table @curated '{statement}'")) == [(3.0,)]
 
 
+def test_another_service_is_ingested_through_a_mapping_file(spark, work, vanelake, tmp_path):
+    deliver(work.topic(), messages(spark, [b'{"place": {"name": "Bergen"}}'], first_offset=9))
+    mapping = tmp_path / "shape.json"
+    mapping.write_text(json.dumps(asdict(SECOND_SHAPE)))
+    vanelake(f"ingest --topic /topic --table @curated --checkpoint /progress --shape {mapping}")
+    assert rows_of(work.table("curated").read(spark).select("city_name").dropna()) == [("Bergen",)]
+
+
 def test_payloads_are_landed_and_dead_letters_replayed(vanelake, answer, sizes):
     vanelake("land --topic /topic --table @raw --dead-letters @dead --checkpoint /progress")
     vanelake("replay --dead-letters @dead --table @curated")
@@ -112,6 +123,12 @@ def test_a_call_log_is_published(spark, work, vanelake, awkward_data):
     assert spark.read.parquet(work.path("published")).count() == expected
 
 
+def test_a_missing_table_is_reported_in_one_line(vanelake, capsys):
+    with pytest.raises(SystemExit):
+        vanelake("latest --table absent --city Oslo")
+    assert capsys.readouterr().err == "vanelake: error: there is no table absent\n"
+
+
 def test_a_plan_runs_by_name(answer, awkward_data):
     assert answer(f"run latest_city_readings --data {awkward_data}").count() == 5
 
@@ -123,6 +140,7 @@ def test_a_plan_runs_by_name(answer, awkward_data):
         ("poll --service-url weather.invalid --targets list --topic t", "service URL"),
         ("ingest --topic kafka://broker.invalid --table t --checkpoint c", "and a name"),
         ("ingest --topic t --table 'a b' --checkpoint c", "not a table name"),
+        ("ingest --topic t --table t --checkpoint c --shape absent.json", "no payload shape"),
         ("watch wind --topic t --table t --checkpoint c", "needs --directory"),
         ("latest --table t --city Oslo --count 0", "positive"),
     ],

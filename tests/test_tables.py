@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -56,6 +57,12 @@ def test_files_are_taken_over_by_a_catalog_that_forgot_them(spark, work):
     assert rows_of(again.read(spark)) == rows_of(table.read(spark))
 
 
+def test_a_relative_folder_lies_below_the_working_directory(spark, work):
+    table = work.table("pairs")
+    replace(table, location=os.path.relpath(table.location)).append(frame(spark, PAIRS, [("a", 1)]))
+    assert len(data_files(table)) == 1
+
+
 def test_a_table_name_cannot_inject_sql():
     with pytest.raises(ValueError, match="not a table name"):
         Table("readings; DROP TABLE readings")

@@ -17,7 +17,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    result = job(build_session())
+    try:
+        result = job(build_session())
+    except ValueError as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

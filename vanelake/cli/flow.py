@@ -19,6 +19,7 @@ from vanelake.cli.options import (
     curated_of,
     one_of,
     option,
+    payload_shape,
     positive,
     run_of,
     table_of,
@@ -101,13 +102,14 @@ def republish(args: Namespace) -> Job:
     *CURATED,
     *STREAM,
     option("--positions", action="store_true", help="store partition and offset too"),
+    option("--shape", type=payload_shape, default=DECLARED_SHAPE, help="a JSON field mapping"),
     option("--both-shapes", action="store_true", help="map the second service's payloads too"),
     option("--add-column", nargs=2, action="append", default=[], metavar=("NAME", "PAYLOAD_PATH")),
 )
 def ingest(args: Namespace) -> Job:
     """Stream the topic into the curated table."""
     topic, table, run = topic_at(args.topic), curated_of(args), run_of(args)
-    shape = DECLARED_SHAPE.with_fields(**dict(args.add_column))
+    shape = args.shape.with_fields(**dict(args.add_column))
 
     def job(spark: SparkSession) -> None:
         messages = topic.stream(spark)

@@ -1,12 +1,16 @@
 """How commands are declared, and the options that several of them share."""
 
+import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vanelake.operators.curation import PayloadShape
+from vanelake.schemas import READING_COLUMNS
 from vanelake.sinks.tables import BY_CITY, TARGET_FILE_BYTES, Table
 from vanelake.streaming.batches import StreamRun
 
@@ -77,6 +81,17 @@ def instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def payload_shape(path: str) -> PayloadShape:
+    """The shape in a JSON file that has the attributes of ``PayloadShape``."""
+    try:
+        shape = PayloadShape(**json.loads(Path(path).read_text("utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise ArgumentTypeError(f"no payload shape in {path}: {error}") from error
+    if unmapped := [name for name in READING_COLUMNS if name not in shape.fields]:
+        raise ArgumentTypeError(f"{path} does not map {', '.join(unmapped)}")
+    return shape
+
+
 TOPIC = option("--topic", required=True, help="kafka://host:port/name, or a folder")
 FORMAT = option("--format", default="parquet", help="the tables' format (default: %(default)s)")
 CURATED = (

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from vanelake.functions.columns import exact_column
 from vanelake.operators.joins import overlapping, without_matches
 from vanelake.session import cores, session_settings
-from vanelake.storage import path_exists
+from vanelake.storage import is_folder, make_folder
 
 # Partition layouts, as column names and types.
 BY_CITY = {"city_name": "STRING"}
@@ -171,14 +171,15 @@ class Table:
             layout = ", ".join(f"{name} {kind}" for name, kind in self.partition_by.items())
             statement += f" PARTITIONED BY ({layout})"
         if self.location:
-            escaped = self.location.replace("\\", "\\\\").replace("'", "\\'")
+            # The catalog would take a relative folder to lie inside its warehouse.
+            escaped = make_folder(spark, self.location).replace("\\", "\\\\").replace("'", "\\'")
             statement += f" LOCATION '{escaped}'"
         _run_ddl(spark, statement)
 
     def _adopt_files(self, spark: SparkSession) -> bool:
         if self.format not in _FILE_FORMATS or not self.location:
             return False
-        if not path_exists(spark, self.location):
+        if not is_folder(spark, self.location):
             return False
         try:
             files = spark.read.format(self.format).option("mergeSchema", True).load(self.location)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vanelake.session import cores
+from vanelake.storage import is_folder
 
 _MAX_TASKS_PER_SPLIT = 16
 
@@ -24,6 +25,8 @@ def stream_parquet(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", cores(spark) * _BATCH_BYTES_PER_CORE)
+    if is_folder(spark, path):
+        return reader.parquet(path)
     # A plain path has to be a folder, whereas a pattern may also match one file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

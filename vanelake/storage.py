@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from vanelake.session import session_settings
@@ -62,15 +63,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder on any Hadoop file system; none if it is missing."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if not file_system.exists(path):
+    """The names directly inside a folder; none if it is missing."""
+    if not is_folder(spark, folder):
         return []
+    file_system, path = _on_file_system(spark, folder)
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists on any Hadoop file system."""
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at a location on any Hadoop file system."""
+    file_system, path = _on_file_system(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
+
+
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder if it is missing, and return its full location."""
+    file_system, path = _on_file_system(spark, location)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
+def _on_file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
