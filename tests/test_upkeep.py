@@ -54,6 +54,14 @@ def test_a_rewrite_never_adds_to_an_existing_table(spark, work):
     assert rows_of(target.read(spark).select("copies")) == [(1,), (1,), (2,)]
 
 
+def test_a_rewrite_that_stored_nothing_can_be_run_again(spark, work, crash):
+    rows, target = readings(spark, [reading()] * 2), work.curated_table()
+    with crash(target, rows=0):
+        deduplicate(rows, target)
+    deduplicate(rows, target)
+    assert rows_of(target.read(spark).select("copies")) == [(2,)]
+
+
 def test_a_second_backfill_inserts_nothing(spark, work):
     curated = work.curated_table()
     curated.append(readings(spark, [reading(temp=1.0)] * 2))

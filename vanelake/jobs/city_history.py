@@ -20,7 +20,7 @@ def write_city_history(messages: DataFrame, target: Table) -> None:
     Periods run by observation time, from ``valid_from`` to the next version's start, and the
     current one has no ``valid_to``. Where messages disagree about a moment, the last one counts.
     """
-    target.require_new(messages.sparkSession)
+    target.require_empty(messages.sparkSession)
     reported = fitting_payloads(messages, ["sys.country"]).select(
         *POSITION,
         F.col("payload.id").alias("city_id"),

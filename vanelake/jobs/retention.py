@@ -23,7 +23,7 @@ def deduplicate(readings: DataFrame, target: Table) -> None:
 
     Rows without a stamp cannot be recognised as retries, so each of them stays.
     """
-    target.require_new(readings.sparkSession)
+    target.require_empty(readings.sparkSession)
     values = [name for name in readings.columns if name != "processing_timestamp"]
     stamped = F.col("event_timestamp_ms").isNotNull()
     merged = (

@@ -51,7 +51,7 @@ class KeyedTable:
 
     def compact_into(self, spark: SparkSession, target: Table) -> "KeyedTable":
         """Copy the table without its superseded changes. Its writer can carry on in the copy."""
-        target.require_new(spark)
+        target.require_empty(spark)
         target.append(self._winners(spark, None))
         return KeyedTable(target, self.key)
 

@@ -65,10 +65,14 @@ class Table:
         """Whether the table can be read by name."""
         return spark.catalog.tableExists(self.name) or self._adopt_files(spark)
 
-    def require_new(self, spark: SparkSession) -> None:
-        """Raise ``ValueError`` if the table exists, for jobs that write a whole table."""
-        if self.exists(spark):
-            raise ValueError(f"table {self.name} already exists")
+    def require_empty(self, spark: SparkSession) -> None:
+        """Raise ``ValueError`` if the table has rows, for jobs that write a whole table.
+
+        An empty one is what such a job leaves when it fails, and must not block the next attempt.
+        """
+        self.recover(spark)
+        if self.exists(spark) and not self.read(spark).isEmpty():
+            raise ValueError(f"table {self.name} already exists and has rows")
 
     def require_existing(self, spark: SparkSession) -> None:
         """Raise ``ValueError`` unless the table can be read by name."""
