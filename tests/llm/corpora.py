@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 # Names that the operators use for results or along the way.
-CLASHING = "doc _doc _result _found _salt _turn _copy bucket word id start kind weight fold".split()
+CLASHING = """
+    doc _doc _result _found _salt _turn _copy bucket word id start kind weight fold
+""".split()
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\0\0 \0", "😀 é ß 日本語", "a b c d", "12 34"]
 

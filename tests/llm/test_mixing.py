@@ -34,7 +34,8 @@ def test_expected_tokens_meet_the_domain_and_source_targets(spark, classifier):
     rng = random.Random(19)
     langs = ["aa"] * 7 + ["bb"] * 2 + ["cc"]
     texts = [" ".join(prose(rng, 20, lang) for lang in rng.choices(langs, k=2)) for _ in range(900)]
-    docs = sourced(spark, [(i, rng.choice(["hot", "hot", "a", None]), t) for i, t in enumerate(texts)])
+    sources = ["hot", "hot", "a", None]
+    docs = sourced(spark, [(i, rng.choice(sources), text) for i, text in enumerate(texts)])
     assert dominant_sources(docs, 0.4) == ["hot"]
     mixed = mix_documents(docs, classifier, Mixture(WEIGHTS, {"hot": 0.25}, token_share=0.8))
     rows, budget = mixed.collect(), 0.8 * 900 * 40

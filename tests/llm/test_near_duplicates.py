@@ -63,7 +63,8 @@ def tangled_corpus():
     texts += [f"{prose(rng, rng.randrange(1, 14))} {passage}" for _ in range(60)]
     chain = [f"w{i}" for i in range(400)]
     texts += [" ".join(chain[start : start + 94]) for start in range(0, 300, 10)]
-    texts += [" ".join(f"{name}{i}" for i in range(n)) for name, n in zip("ppqq", (84, 104, 83, 104))]
+    at_and_below_threshold = [("p", 84), ("p", 104), ("q", 83), ("q", 104)]
+    texts += [" ".join(f"{name}{i}" for i in range(n)) for name, n in at_and_below_threshold]
     rng.shuffle(texts)
     rows = [(3 * i - 50, text) for i, text in enumerate(texts)]
     return [*rows, *rows[:8], (None, crowd), (None, "without an id"), (rows[0][0], "same id")]
@@ -77,8 +78,8 @@ def tangled_corpus():
 def test_groups_and_link_counts_equal_those_of_all_pairs(spark, options):
     rows = tangled_corpus()
     result = group_near_duplicates(with_clashes(documents(spark, rows), "size"), **options)
-    expected = grouped_by_hand(rows, options.get("shingle_words", 5), options.get("min_percent", 80))
-    assert bag(result.collect()) == bag(expected)
+    width, percent = options.get("shingle_words", 5), options.get("min_percent", 80)
+    assert bag(result.collect()) == bag(grouped_by_hand(rows, width, percent))
 
 
 def test_the_sample_corpus_equals_all_pairs(spark, sample_data):
@@ -89,7 +90,8 @@ def test_the_sample_corpus_equals_all_pairs(spark, sample_data):
 def test_exactly_one_row_of_each_group_stays(spark):
     rng = random.Random(5)
     a, b, c = (prose(rng, 200) for _ in range(3))
-    rows = [(7, a), (3, edited(rng, a, 1)), (None, a), (5, b), (5, b), (None, c), (8, ""), (9, None)]
+    rows = [(7, a), (3, edited(rng, a, 1)), (None, a), (5, b), (5, b), (None, c)]
+    rows += [(8, ""), (9, None)]
     docs = with_clashes(documents(spark, rows)).withColumn("tags", F.create_map(F.lit(1), "doc_id"))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -45,7 +45,7 @@ def test_sequences_hold_exactly_the_tokens_of_odd_and_long_rows(spark, name):
     docs = with_clashes(documents(spark, rows), "ids", "offset")
     packed = pack_documents(docs, tokenizer_file(name), sequence_length=64, open_bins=4)
     pieces = packed.collect()
-    assert bag((*piece[:4], bytes(piece.ids)) for piece in pieces) == bag(cut_by_hand(rows, 64, name))
+    assert bag((*p[:4], bytes(p.ids)) for p in pieces) == bag(cut_by_hand(rows, 64, name))
     assert max(sequence_sizes(pieces)) == 64
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert all(sequences[p.sequence_id][4 * p.offset :].startswith(p.ids) for p in pieces)

@@ -49,7 +49,8 @@ def test_few_or_no_candidates(spark):
 
 def test_most_blocks_of_clustered_vectors_are_never_scored():
     rng = np.random.default_rng(10)
-    rows = np.eye(16, dtype=int)[rng.integers(16, size=4096)] * 200 + rng.integers(9, size=(4096, 16))
+    centres = 200 * np.eye(16, dtype=int)
+    rows = centres[rng.integers(16, size=4096)] + rng.integers(9, size=(4096, 16))
     index = BlockIndex(np.arange(4096), rows, block_size=32)
     _, _, scores = index.search(np.full(50, -1), rows[:50], 5)
     assert (scores.reshape(50, 5) == np.sort(rows[:50] @ rows.T)[:, :-6:-1]).all()

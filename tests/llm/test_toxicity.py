@@ -27,7 +27,8 @@ def remark(rng, toxic):
 @pytest.fixture(scope="module")
 def model(spark):
     rng, known = random.Random(15), [(i, int(i % 4 == 0)) for i in range(500)]
-    docs = with_clashes(documents(spark, [(i, remark(rng, toxic)) for i, toxic in known] * 2), "toxic")
+    rows = [(i, remark(rng, toxic)) for i, toxic in known]
+    docs = with_clashes(documents(spark, rows * 2), "toxic")
     return train_toxicity_model(docs, labels(spark, [*known, (None, 1), (1, None)]), max_rows=400)
 
 
