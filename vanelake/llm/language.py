@@ -4,13 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanelake.llm.batches import text_slices
 from vanelake.llm.byte_network import WINDOW_BYTES, ByteNetwork, cut_windows, train_network
-from vanelake.llm.columns import text_or_empty, with_fields
-from vanelake.session import session_settings
+from vanelake.llm.columns import store, text_or_empty, with_fields
 from vanelake.shipping import ship_package
 
 UNDETERMINED = "und"
@@ -42,25 +41,26 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn languages from the ``text`` and ``lang`` of a sample of rows.
 
-    The sample is at most ``max_windows`` windows of 128 bytes, each from anywhere in one text, and
-    shared evenly among the languages. It depends on the rows alone, not on their order. Rows with
-    a null language or without a letter are left out, and copies count once. If no row is left, the
-    model knows no language.
+    The sample is at most ``max_windows`` windows of 128 bytes, each from anywhere in one text. A
+    text's chance is inverse to the size of its language, so all languages get about equal shares,
+    and it comes from a hash, so the order of the rows plays no part. Rows with a null language or
+    without a letter are left out, and copies count once. If no row is left, the model knows no
+    language.
     """
     text = text_or_empty()
-    draw = F.xxhash64(text)
-    start = F.pmod(draw, F.greatest(F.octet_length(text) - WINDOW_BYTES, F.lit(0)) + 1)
-    windows = labelled.where(F.col("lang").isNotNull() & text.rlike(_LETTER)).select(
-        F.col("lang").cast("string"),
-        draw.alias("draw"),
+    known = labelled.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
+    # A sample of this size cannot hold more languages, and the limit bounds their broadcast.
+    sizes = store(known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_windows))
+    draw = F.pmod(F.xxhash64(text), F.lit(2**52))
+    start = draw % (F.greatest(F.octet_length(text) - WINDOW_BYTES, F.lit(0)) + 1)
+    readable = known.where(text.rlike(_LETTER))
+    windows = readable.join(F.broadcast(sizes), "lang").select(
+        "lang",
+        (draw / 2**52 * F.col("count")).alias("turn"),
         F.substring(text.cast("binary"), start.cast("int") + 1, WINDOW_BYTES).alias("window"),
     )
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = windows.distinct().withColumn("turn", turn).where(F.col("turn") <= max_windows)
-    # With this setting each task sends on only its own first rows of a language.
-    settings = {"spark.sql.optimizer.windowGroupLimitThreshold": max_windows}
-    with session_settings(labelled.sparkSession, settings):
-        sample = ranked.orderBy("turn", "lang").limit(max_windows).collect()
+    early = windows.where(F.col("turn") < max_windows).distinct()
+    sample = early.orderBy("turn", "lang").limit(max_windows).collect()
     if not sample:
         return LanguageModel()
     languages = sorted({row.lang for row in sample})
