@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vanelake.functions.columns import exact_column
 from vanelake.llm.columns import document_id, document_key, store, text_or_empty, unused_name
 from vanelake.llm.set_trie import SetTrie, TokenSet
-from vanelake.llm.shingles import TOKEN, describe_sets, merge_tokens, shared_tokens
+from vanelake.llm.shingles import TOKEN, describe_sets, shared_tokens
 from vanelake.llm.skew import HotHashes, salted_join
 from vanelake.operators.components import connected_components, with_component
 from vanelake.session import shuffle_partitions
@@ -134,12 +134,11 @@ def _candidates(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
 
     def describe(row: dict) -> dict:
-        tokens = merge_tokens(row.pop("parts"))
+        tokens = np.frombuffer(row["tokens"], TOKEN)
         names, weights = tokens["token"].view(np.int64), tokens["weight"]
         remaining = np.cumsum(weights[::-1], dtype=np.int64)[::-1]
         draws = (tokens["token"] + 1.0) / 2**64
         return row | {
-            "tokens": tokens.tobytes(),
             "prefix": names[100 * remaining >= percent * row["size"]],
             "anchor": names[np.argmax(np.log(draws) / weights)],
             "load": len(tokens) + _SET_LOAD,
@@ -156,7 +155,7 @@ def _candidates(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return (
         shared.join(sets, "set_id")
         .where(100 * F.col("n_shared") >= percent * F.col("size"))
-        .select("set_id", "size", "copies", "parts")
+        .select("set_id", "size", "copies", "tokens")
         .mapInArrow(order, schema)
     )
 

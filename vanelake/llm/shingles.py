@@ -6,6 +6,7 @@ shingles, and the same overlap. Tokens are ordered by how many sets have them, r
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ TOKEN = np.dtype([("frequency", "u4"), ("token", "u8"), ("weight", "u4")])
 
 _SET_ID = np.dtype("V16")
 _SHINGLES_PER_BUCKET = 2_000_000
+_PARCEL_SCHEMA = "bucket INT, set_ids BINARY, counts BINARY, items BINARY"
 
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -68,41 +70,88 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def shared_tokens(texts: DataFrame, width: int, hot: HotHashes, n_shingles: int) -> DataFrame:
-    """For each ``set_id`` that shares any shingle: ``n_shared`` of them, and their ``parts``.
+    """For each ``set_id`` that shares any shingle: ``n_shared`` of them, and its ``tokens``.
 
-    The parts are packed ``TOKEN`` records for ``merge_tokens``. Shingles travel in packed arrays,
-    at about ten bytes each. A hot one is taken as shared and stays a token of its own, so its
-    occurrences need not meet.
+    The tokens are ``TOKEN`` records in the global order. Shingles meet by their hash and return to
+    their sets as tokens, both ways in packed arrays. A hot shingle is taken as shared and stays a
+    token of its own, so its occurrences need not meet.
     """
     n_buckets = bucket_count(texts, n_shingles, _SHINGLES_PER_BUCKET)
     hot_list = texts.sparkSession.sparkContext.broadcast(hot)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            sets = shingle_sets(batch["text"], width)
-            if rows := list(_postings(sets, hot_list.value, n_buckets)):
-                yield pa.RecordBatch.from_pylist(rows)
-
-    def compare(postings: pa.Table) -> pa.Table:
-        return _bucket_tokens(postings, hot_list.value)
-
-    schema = "bucket INT, set_ids BINARY, counts BINARY, shingles BINARY"
-    return (
-        by_bucket(texts.select("text").mapInArrow(post, schema), n_buckets)
-        .applyInArrow(compare, "set_id BINARY, n_shared BIGINT, part BINARY")
-        .groupBy("set_id")
-        .agg(F.sum("n_shared").alias("n_shared"), F.collect_list("part").alias("parts"))
-    )
-
-
-def merge_tokens(parts: list[bytes]) -> np.ndarray:
-    """One set's ``TOKEN`` records in the global order, each token once with its whole weight."""
-    records = np.frombuffer(b"".join(parts), TOKEN)
-    records = records[np.lexsort((records["token"], records["frequency"]))]
-    starts, _ = runs(records["token"])
-    merged = records[starts]
-    merged["weight"] = np.add.reduceat(records["weight"], starts)
-    return merged
+            shingles = _Holdings.of(shingle_sets(batch["text"], width))
+            is_hot = hot_list.value.count(shingles.items) > 0
+            addresses = np.where(is_hot, shingles.set_hashes(), shingles.items)
+            yield from shingles.packed(addresses, n_buckets).to_batches()
+
+    def compare(parcels: pa.Table) -> pa.Table:
+        tokens = _tokens(_Holdings.unpacked(parcels, "u8", distinct=True), hot_list.value)
+        return tokens.packed(tokens.set_hashes(), n_buckets)
+
+    def gather(parcels: pa.Table) -> pa.Table:
+        set_ids, owners, tokens = _merged(_Holdings.unpacked(parcels, TOKEN, distinct=False))
+        starts, lengths = runs(owners)
+        parts = (tokens[start : start + n].tobytes() for start, n in zip(starts, lengths))
+        return pa.table(
+            {
+                "set_id": pa.array(set_ids.tolist(), pa.binary()),
+                "n_shared": np.add.reduceat(tokens["weight"], starts, dtype=np.int64),
+                "tokens": pa.array(parts, pa.binary()),
+            }
+        )
+
+    posted = texts.select("text").mapInArrow(post, _PARCEL_SCHEMA)
+    returned = by_bucket(posted, n_buckets).applyInArrow(compare, _PARCEL_SCHEMA)
+    schema = "set_id BINARY, n_shared BIGINT, tokens BINARY"
+    return by_bucket(returned, n_buckets).applyInArrow(gather, schema)
+
+
+class _Holdings(NamedTuple):
+    """Shingles or tokens, each with the position among ``set_ids`` of the set that holds it."""
+
+    set_ids: np.ndarray
+    owners: np.ndarray
+    items: np.ndarray
+
+    @classmethod
+    def of(cls, sets: list[np.ndarray]) -> "_Holdings":
+        by_id = {xxh3_128_digest(shingles): shingles for shingles in sets}
+        owners = np.repeat(np.arange(len(by_id), dtype=np.int32), list(map(len, by_id.values())))
+        items = np.concatenate(list(by_id.values()))
+        return cls(np.frombuffer(b"".join(by_id), _SET_ID), owners, items)
+
+    @classmethod
+    def unpacked(cls, parcels: pa.Table, dtype: np.dtype | str, distinct: bool) -> "_Holdings":
+        """With ``distinct``, a set that several parcels bring is a copy, and counts once."""
+        set_ids, first, numbers = np.unique(
+            unpack(parcels["set_ids"], _SET_ID), return_index=True, return_inverse=True
+        )
+        counts, items = unpack(parcels["counts"], "u4"), unpack(parcels["items"], dtype)
+        if distinct:
+            is_first = first[numbers] == np.arange(len(numbers))
+            counts, items = counts * is_first, items[is_first.repeat(counts)]
+        return cls(set_ids, numbers.astype(np.int32).repeat(counts), items)
+
+    def packed(self, addresses: np.ndarray, n_buckets: int) -> pa.Table:
+        """One parcel for each bucket. The items must be in the order of their owners."""
+        buckets, set_ids, counts, items = [], [], [], []
+        for bucket, at in deal(addresses, n_buckets):
+            starts, lengths = runs(self.owners[at])
+            buckets.append(bucket)
+            set_ids.append(self.set_ids[self.owners[at[starts]]].tobytes())
+            counts.append(lengths.astype("u4").tobytes())
+            items.append(self.items[at].tobytes())
+        contents = (pa.array(column, pa.binary()) for column in (set_ids, counts, items))
+        names = ["bucket", "set_ids", "counts", "items"]
+        return pa.table([pa.array(buckets, pa.int32()), *contents], names)
+
+    def set_hashes(self) -> np.ndarray:
+        return self.set_ids.view(np.uint64)[::2][self.owners]
+
+    def take(self, positions: np.ndarray) -> "_Holdings":
+        return _Holdings(self.set_ids, self.owners[positions], self.items[positions])
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:
@@ -110,60 +159,27 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def _set_hashes(set_ids: np.ndarray) -> np.ndarray:
-    return set_ids.view(np.uint64)[::2]
-
+def _tokens(shingles: _Holdings, hot: HotHashes) -> _Holdings:
+    """The tokens for a bucket's shingles, leaving out those that only one set has."""
+    shingles = shingles.take(np.argsort(shingles.items))
+    twins = shingles.items[1:] == shingles.items[:-1]
+    has_twin = np.append(twins, False) | np.append(False, twins)
+    shared = shingles.take(has_twin | (hot.count(shingles.items) > 0))
 
-def _postings(sets: list[np.ndarray], hot: HotHashes, n_buckets: int) -> Iterator[dict]:
-    by_id = {xxh3_128_digest(shingles): shingles for shingles in sets}
-    set_ids = np.frombuffer(b"".join(by_id), _SET_ID)
-    shingles = np.concatenate(list(by_id.values()))
-    owners = np.repeat(np.arange(len(by_id)), list(map(len, by_id.values())))
-    addresses = np.where(hot.count(shingles) > 0, _set_hashes(set_ids)[owners], shingles)
-    for bucket, at in deal(addresses, n_buckets):
-        starts, counts = runs(owners[at])
-        yield {
-            "bucket": np.int32(bucket),
-            "set_ids": set_ids[owners[at[starts]]].tobytes(),
-            "counts": counts.astype("u4").tobytes(),
-            "shingles": shingles[at].tobytes(),
-        }
-
-
-def _bucket_tokens(postings: pa.Table, hot: HotHashes) -> pa.Table:
-    set_ids, owners, shingles = _distinct_postings(postings)
-    starts, n_sets = runs(shingles)
-    hot_counts = hot.count(shingles[starts])
+    starts, n_sets = runs(shared.items)
+    hot_counts = hot.count(shared.items[starts])
     # The sum of the hashes of a shingle's sets is the same for all shingles of those very sets.
-    signatures = np.add.reduceat(_set_hashes(set_ids)[owners], starts)
-    shared = (n_sets > 1) | (hot_counts > 0)
-    records = np.zeros(shared.sum(), TOKEN)
-    records["token"] = np.where(hot_counts > 0, shingles[starts], signatures)[shared]
-    records["frequency"] = np.where(hot_counts > 0, hot_counts, n_sets)[shared].clip(0, 2**32 - 1)
-
-    records, owners = records.repeat(n_sets[shared]), owners[shared.repeat(n_sets)]
-    order = np.lexsort((records["token"], owners))
-    firsts, weights = runs(owners[order], records["token"][order])
-    records, owners = records[order[firsts]], owners[order[firsts]]
-    records["weight"] = weights
-    starts, lengths = runs(owners)
-    parts = (records[start : start + n].tobytes() for start, n in zip(starts, lengths))
-    return pa.table(
-        {
-            "set_id": pa.array(set_ids[owners[starts]].tolist(), pa.binary()),
-            "n_shared": np.add.reduceat(weights, starts),
-            "part": pa.array(parts, pa.binary()),
-        }
-    )
-
-
-def _distinct_postings(postings: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A bucket's sets, and its sorted shingles with their set's number. Copies count once."""
-    set_ids, first, numbers = np.unique(
-        unpack(postings["set_ids"], _SET_ID), return_index=True, return_inverse=True
-    )
-    counts = unpack(postings["counts"], "u4")
-    is_first = first[numbers] == np.arange(len(numbers))
-    shingles = unpack(postings["shingles"], "u8")[is_first.repeat(counts)]
-    order = np.argsort(shingles)
-    return set_ids, numbers[is_first].repeat(counts[is_first])[order], shingles[order]
+    signatures = np.add.reduceat(shared.set_hashes(), starts)
+    tokens = np.ones(len(starts), TOKEN)
+    tokens["token"] = np.where(hot_counts > 0, shared.items[starts], signatures)
+    tokens["frequency"] = np.where(hot_counts > 0, hot_counts, n_sets).clip(0, 2**32 - 1)
+    return _merged(shared._replace(items=tokens.repeat(n_sets)))
+
+
+def _merged(tokens: _Holdings) -> _Holdings:
+    """Each set's tokens in the global order, each once with its whole weight."""
+    order = np.lexsort((tokens.items["token"], tokens.items["frequency"], tokens.owners))
+    starts, _ = runs(tokens.owners[order], tokens.items["token"][order])
+    merged = tokens.take(order[starts])
+    merged.items["weight"] = np.add.reduceat(tokens.items["weight"][order], starts)
+    return merged
