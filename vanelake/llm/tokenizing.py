@@ -1,48 +1,60 @@
 """Turning texts into token ids inside tasks."""
 
+import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-# These bound the cache of words at about 150 MB in each Python worker.
-_MAX_CACHED_WORDS = 1_000_000
+# These bound the cache of words at about 100 MB in each Python worker.
+_MAX_CACHED_WORDS = 600_000
 _MAX_CACHED_WORD_BYTES = 64
 
-_PROBE = "It's a  probe:\n12 naïve words,\tsplit . Apart\r\nagain"
+_WORD_AND_MARKS = re.compile(rb"(.*[A-Za-z])([,.;:!?]+)")
+_PROBE = "It's a  Probe:\n12 naïve WORDS,\tsplit . Apart?!\r\nagain; zzyzxq.".encode()
 
 
 class TextEncoder(dict[bytes, bytes]):
     """Encodes UTF-8 texts as unsigned 32-bit ids, without the tokenizer's own special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words. These are remembered,
-    which is some ten times faster. Any other tokenizer is given each text whole.
+    Some tokenizers drop white space and case, and never join a word with the marks after it. For
+    those, which a probe recognises, a text's ids are put together from remembered words. That is
+    some ten times faster. Any other tokenizer is given each text whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole text."""
-        if self._by_word:
-            return b"".join(map(self.__getitem__, text.split()))
-        return self._ids(text.decode(errors="replace"))
+        by_word = self._by_word(_PROBE) == self._whole(_PROBE)
+        self.encode: Callable[[bytes], bytes] = self._by_word if by_word else self._whole
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word.decode(errors="replace"))
-        if len(word) <= _MAX_CACHED_WORD_BYTES:
-            if len(self) == _MAX_CACHED_WORDS:
-                self.clear()
-            self[word] = ids
+        if len(word) > _MAX_CACHED_WORD_BYTES:
+            return self._whole(word)
+        if word.isalpha() and word.islower():
+            tokens = self._tokenizer.model.tokenize(word.decode())
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        elif word.isalpha():
+            ids = self[word.lower()]
+        elif parts := _WORD_AND_MARKS.fullmatch(word):
+            ids = self[parts[1]] + self[parts[2]]
+        else:
+            ids = self._whole(word)
+        if len(self) >= _MAX_CACHED_WORDS:
+            self.clear()
+        self[word] = ids
         return ids
 
-    def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _by_word(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def _whole(self, text: bytes) -> bytes:
+        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
 
 @lru_cache(maxsize=1)
