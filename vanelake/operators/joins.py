@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,30 +38,41 @@ def overlapping(stored: DataFrame, rows: DataFrame, column: str, step: int) -> D
     """The part of ``stored`` that could match ``rows`` on the integer ``column``.
 
     The filter is a few ranges of constants, so it prunes partitions and row groups. Several ranges
-    are used because one stray value would make a single range cover everything. Values that are too
-    scattered to list give no filter at all.
+    are used because one stray value would make a single range cover everything.
     """
-    spans = (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(floor_div(column, step))
-        .agg(F.min(column).alias("low"), F.max(column).alias("high"))
-        .select("low", "high")
-        .take(_MAX_SPANS + 1)
-    )
-    if len(spans) > _MAX_SPANS:
-        return stored
-    tests = [F.col(column).between(*bounds) for bounds in covering_ranges(spans, _MAX_RANGES)]
+    return within_spans(stored, column, rows.select(column, column).toDF("low", "high"), step)
+
+
+def within_spans(stored: DataFrame, column: str, spans: DataFrame, step: int = 1) -> DataFrame:
+    """Like ``overlapping``, for all values of ``column`` from each span's ``low`` to its ``high``.
+
+    Spans that start within one ``step`` are listed as one. If that leaves too many, the step grows.
+    """
+    while True:
+        listed = (
+            spans.where(F.col("low").isNotNull())
+            .groupBy(floor_div("low", step))
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+            .select("low", "high")
+            .take(_MAX_SPANS + 1)
+        )
+        if len(listed) <= _MAX_SPANS:
+            break
+        step *= _MAX_SPANS // _MAX_RANGES
+    tests = [F.col(column).between(*bounds) for bounds in covering_ranges(listed, _MAX_RANGES)]
     return stored.where(reduce(operator.or_, tests, F.lit(False)))
 
 
 def covering_ranges(spans: Sequence[tuple[int, int]], count: int) -> list[tuple[int, int]]:
-    """Cover disjoint spans with at most ``count`` ranges, leaving out the widest gaps."""
-    spans = sorted(spans)
+    """Cover spans with at most ``count`` ranges, leaving out the widest gaps."""
     if not spans:
         return []
-    widest_first = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])
-    cuts = [0, *sorted(widest_first[: count - 1]), len(spans)]
-    return [(spans[start][0], spans[end - 1][1]) for start, end in zip(cuts, cuts[1:])]
+    lows, highs = zip(*sorted(spans))
+    reached = list(accumulate(highs, max))
+    gaps = [i for i in range(1, len(lows)) if lows[i] > reached[i - 1]]
+    widest_first = sorted(gaps, key=lambda i: reached[i - 1] - lows[i])
+    cuts = [0, *sorted(widest_first[: count - 1]), len(lows)]
+    return [(lows[start], reached[end - 1]) for start, end in zip(cuts, cuts[1:])]
 
 
 def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:

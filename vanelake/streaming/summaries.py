@@ -17,7 +17,7 @@ from vanelake.operators.joins import broadcast_if_small
 from vanelake.operators.parsing import attempt_payloads, fitting_payloads, payload_fits
 from vanelake.operators.readings import event_hour, temperature_figures, timed, with_temperature
 from vanelake.schemas import POSITION, STAMP
-from vanelake.session import cores, session_settings, shuffle_partitions
+from vanelake.session import session_settings
 from vanelake.sinks.keyed import KeyedTable
 from vanelake.streaming.batches import StreamRun
 
@@ -34,17 +34,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 
-# A checkpoint keeps its number of state partitions, so a cluster that starts small gets this many.
-_MIN_STATE_PARTITIONS = 16
-
 
 def start_summary(summary: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
-    """Keep ``table`` equal to the streaming aggregation ``summary``."""
+    """Keep ``table`` equal to the streaming aggregation ``summary``.
+
+    The state gets the session's number of shuffle partitions, and the checkpoint keeps it for good.
+    """
     spark = summary.sparkSession
     run.claim(spark, table, summary.schema)
-    # Each state partition is committed in every batch, so more than the cores only adds delay.
-    partitions = min(shuffle_partitions(spark), max(cores(spark), _MIN_STATE_PARTITIONS))
-    with session_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
+    with session_settings(spark, _STATE_SETTINGS):
         return run.start(summary, lambda batch: table.upsert(batch.rows, batch.number), "update")
 
 
