@@ -86,6 +86,16 @@ def test_stamping_replaces_only_the_top_level_stamp(evaluate):
         assert len(json.loads(text, object_pairs_hook=list)) == len(expected)
 
 
+def test_an_old_stamp_is_replaced_without_touching_other_text(evaluate):
+    around = (
+        '{"a": 80.0, "b": [1e400, {"ingestion_timestamp_ms": 1}], "c": "ingestion_timestamp_ms",'
+        ' "d": "é\\"},", "ingestion_timestamp_ms"%s, "e": -0.10}'
+    )
+    bodies = [around % old for old in (":1", ' : {"x": [1, "}"]}', ':"a,b"', ": null ")]
+    texts = evaluate(stamped("body", F.lit(5)), "body STRING", zip(bodies))
+    assert texts == [around % ": 5"] * len(bodies)
+
+
 def test_distances_cross_longitude_180(evaluate):
     places = [(0.0, 179.5, 0.0, -179.5), (90.0, 0.0, -90.0, 10.0), (5.0, 5.0, 5.0, 5.0)]
     found = evaluate(distance_km(*"abcd"), "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE", places)

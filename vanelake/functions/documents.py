@@ -1,5 +1,7 @@
 """Expressions on JSON text and on payloads parsed from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
@@ -17,12 +19,25 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+# A JSON text falls into strings, brackets, commas and the stretches between them.
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],]|[^"{}\[\],]++'
+
+# The stamp's name in quotes, with any of its letters written as an escape.
+_STAMP_NAME = r'\A"' + "".join(rf"({c}|\\u(?i:{ord(c):04x}))" for c in STAMP) + r'"\z'
+
 
 def read_json(text: ColumnOrName, schema: DataType) -> Column:
     """Parse standard JSON by a schema. A member of the wrong type reads as null."""
     return F.from_json(text, schema, _STRICT_JSON)
 
 
+def read_members(text: ColumnOrName, names: Sequence[str], kind: DataType) -> Column:
+    """Parse the top-level members ``names``, which may be any texts, all as one type."""
+    schema = StructType([StructField(name, kind) for name in names])
+    unused = "_" * (max(map(len, names), default=0) + 1)
+    return F.from_json(text, schema, _STRICT_JSON | {"columnNameOfCorruptRecord": unused})
+
+
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is valid JSON of any kind. Never null."""
     return F.try_parse_json(text).isNotNull()
@@ -59,6 +74,12 @@ def string_at(document: ColumnOrName, path: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def boolean_at(document: ColumnOrName, path: str) -> Column:
+    """The JSON boolean at a variant's ``path``; null for anything else."""
+    value = F.try_variant_get(document, path, "variant")
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
 def member(payload: ColumnOrName, path: str) -> Column:
     """The value at a path such as ``weather[0].description`` in a parsed payload.
 
@@ -76,8 +97,8 @@ def member(payload: ColumnOrName, path: str) -> Column:
 def stamped(body: ColumnOrName, at_ms: ColumnOrName | None = None) -> Column:
     """A non-empty JSON object with its stamp set to ``at_ms``, by default the current time.
 
-    The stamp is normally spliced in after the opening brace, which leaves the service's text as it
-    was. Only a body that already has a stamp is taken apart and written anew.
+    The stamp is spliced in after the opening brace, or in place of an old one's value. All the
+    rest of the service's text stays as it was.
     """
     body = as_column(body)
     at_ms = F.unix_millis(F.current_timestamp()) if at_ms is None else as_column(at_ms)
@@ -87,14 +108,35 @@ def stamped(body: ColumnOrName, at_ms: ColumnOrName | None = None) -> Column:
         F.lit(", "),
         F.substr(body, F.instr(body, "{") + 1),
     )
-    members = F.try_parse_json(body).try_cast("map<string, variant>")
-    rewritten = F.to_json(
-        F.map_concat(
-            F.map_filter(members, lambda name, _: name != STAMP),
-            F.create_map(F.lit(STAMP), at_ms.cast("variant")),
-        )
-    )
     # Searching the text is far cheaper than parsing it, and only an escape could hide the name.
     may_have_stamp = body.contains(STAMP) | body.contains("\\u00")
     has_stamp = may_have_stamp & F.array_contains(F.json_object_keys(body), STAMP)
-    return F.when(has_stamp, rewritten).otherwise(spliced)
+    return F.when(has_stamp, _restamped(body, at_ms)).otherwise(spliced)
+
+
+def _restamped(body: Column, at_ms: Column) -> Column:
+    """Walk the tokens to where the top-level stamp's value starts and ends, and replace that."""
+
+    def state(at: Column, depth: Column, named: Column, start: Column, end: Column) -> Column:
+        fields = {"at": at, "depth": depth, "named": named, "start": start, "end": end}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def visit(before: Column, token: Column) -> Column:
+        at, on_top = before["at"], before["depth"] == 1
+        opens_value = before["named"] & token.contains(":")
+        closes_value = on_top & before["start"].isNotNull() & token.isin(",", "}")
+        return state(
+            at + F.length(token),
+            before["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int"),
+            on_top & token.rlike(_STAMP_NAME),
+            F.coalesce(before["start"], F.when(opens_value, at)),
+            F.coalesce(before["end"], F.when(closes_value, at)),
+        )
+
+    def replaced(found: Column) -> Column:
+        rest = F.substr(body, found["end"] + 1)
+        return F.concat(F.left(body, found["start"]), F.lit(": "), at_ms.cast("string"), rest)
+
+    nowhere = F.lit(None).cast("int")
+    start = state(F.lit(0), F.lit(0), F.lit(False), nowhere, nowhere)
+    return F.aggregate(F.regexp_extract_all(body, F.lit(_JSON_TOKEN), 0), start, visit, replaced)
