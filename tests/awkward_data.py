@@ -83,7 +83,7 @@ _PLACES = [
     ("Unplaced", "XD", None, float("nan"), 0),
     *((f"Chain {n}", "XA", 51.5 - 1.2 * n, -0.1, 0) for n in range(1, 5)),
 ]
-_CITIES = [*["London"] * 6, *(place[0] for place in _PLACES[:10]), "Unlisted", "  ", None]
+_CITIES = [*["London"] * 6, *(place[0] for place in _PLACES[:10]), "町" * 90, "  ", None]
 _SKIES = ["steady rain", "Steady RAIN", " fine rain ", "snow", "clear", "clear", "", " ", None]
 _WILD_TIMES = [None, 0, -1, -DAY - 1, MARCH_8 // 1_000, 2**63 - 1, -(2**63), 253_402_300_800_000]
 

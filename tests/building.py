@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from tests.awkward_data import MARCH_15, instant
 from vanelake.schemas import CURATED_SCHEMA, MESSAGE_SCHEMA, struct_of
 from vanelake.sources.topic import FolderTopic
 
+# Names that no folder can have: too long, too long once escaped, and with a NUL.
+UNFILEABLE = ["町" * 90, "/" * 100, "a\0b"]
+
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """Rows under a DDL schema. Going through Arrow keeps them in the JVM, which is much faster."""
@@ -40,6 +44,15 @@ def deliver(topic: FolderTopic, arrivals: DataFrame) -> DataFrame:
     return topic.stream(arrivals.sparkSession)
 
 
+def ruin(files: Iterable[Path]) -> dict[Path, bytes]:
+    """Deliberately corrupt files, so that reading one would fail. Returns what they held."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"not parquet")
+    return contents
+
+
 def reading(city="London", temp=7.5, ms=MARCH_15, stored_ms=MARCH_15, sky="clear") -> tuple:
     return city, temp, 80, 3.5, sky, ms, instant(stored_ms)
 

@@ -1,11 +1,13 @@
 import json
+from dataclasses import replace
+from functools import reduce
 
 import pytest
 
 from tests.building import messages
 from tests.comparing import assert_same_rows
 from vanelake.jobs.auto_load import column_report, load_payloads
-from vanelake.operators.inference import TooManyMembers, infer_paths, infer_schema
+from vanelake.operators.inference import infer_paths
 from vanelake.operators.parsing import json_objects
 
 
@@ -37,28 +39,42 @@ def test_paths_get_one_type_for_all_their_values(spark):
     assert_same_rows(infer_paths(json_objects(documents)), list(expected.items()))
 
 
-def test_too_wide_a_schema_keeps_its_deepest_level_as_text(spark):
-    documents = json_objects(as_messages(spark, {"a": 1, "wide": dict.fromkeys("uvwxyz", 1)}))
-    assert infer_schema(documents, max_members=4).simpleString() == "struct<a:bigint,wide:string>"
-    with pytest.raises(TooManyMembers):
-        infer_schema(documents, max_members=1)
-
-
-def test_a_later_load_adds_columns_and_loses_no_value(spark, work):
-    table = work.table("payloads")
-    load_payloads(as_messages(spark, {"id": 1, "Name": "a", "name": None}), table, 1)
-    load_payloads(as_messages(spark, {"id": "two", "NAME": "b", "uv": 2.5}, "no object"), table, 2)
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_later_load_adds_columns_and_keeps_every_kind_of_value(spark, work, file_format):
+    table = replace(work.table("payloads"), format=file_format)
+    load_payloads(as_messages(spark, {"id": 1, "v": 1, "Name": "a", "name": None}), table, 1)
+    later = {"id": "two", "v": 2.5, "NAME": "b", "uv": {"index": []}}
+    load_payloads(as_messages(spark, later, "no object", {"v": None}), table, 2)
 
+    stored = table.read(spark)
     assert_same_rows(
-        table.read(spark).select("id", "name", "uv", "_rescued"),
-        [(1, "a", None, []), (None, "b", 2.5, [("id", "two")])],
+        stored.select([stored[name].cast("string") for name in ("id", "v", "name", "uv")]),
+        [("1", "1", "a", None), ("two", "2.5", "b", '{"index":[]}'), (None,) * 4],
     )
-    report = [("id", 1, 2, 2), ("name", 1, 2, 2), ("uv", 2, 1, 2)]
+    report = [("id", 1, 2, 3), ("v", 1, 2, 3), ("name", 1, 2, 3), ("uv", 2, 1, 3)]
     assert_same_rows(column_report(spark, table), report)
 
 
-def test_member_names_cannot_inject_sql(spark, work):
-    names = ["a` int) using csv --", "${system:user.name}", "a.b"]
+def test_wide_and_deep_payloads_load_and_harm_no_other_column(spark, work):
+    wide = {f"m{number}": number for number in range(2_001)}
+    deep = reduce(lambda inner, _: {"a": inner}, range(12), 7)
+    table = work.table("payloads")
+    load_payloads(as_messages(spark, wide, deep, {"main": {"temp": 1.5}, "inner": wide}), table, 1)
+    found = ["m2000::int", "inner:m2000::int", f"a:a{'.a' * 10}::int", "main:temp::double"]
+    totals = table.read(spark).selectExpr([f"sum({value})" for value in found])
+    assert totals.first() == (2_000, 2_000, 7, 1.5)
+
+
+def test_empty_objects_are_rows_too(spark, work):
+    table = work.table("payloads")
+    for number, document in enumerate([{}, {"a": 1}, {}], 1):
+        load_payloads(as_messages(spark, document), table, number)
+    assert_same_rows(column_report(spark, table), [("a", 2, 1, 3)])
+
+
+def test_any_member_name_gets_a_column_and_none_can_inject_sql(spark, work):
+    names = ["a` int) using csv --", "${system:user.name}", "a.b", "", "温度", "οδος"]
+    names += ["_rescued", "__unconverted__", "json_value", "member_1", "_metadata"]
     table = work.table("payloads")
     load_payloads(as_messages(spark, dict.fromkeys(names, 1)), table, 1)
     assert_same_rows(column_report(spark, table), [(name, 1, 1, 1) for name in names])

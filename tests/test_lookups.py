@@ -1,20 +1,22 @@
 """Lookups return rows in order and open only the files they need. The payloads are made up."""
 
+import hashlib
 import re
 from pathlib import Path
 
+import pytest
+
 from tests.awkward_data import HOUR, MARCH_15, instant
-from tests.building import messages, payload, reading, readings
+from tests.building import UNFILEABLE, messages, payload, reading, readings, ruin
 from tests.comparing import physical_plan, rows_of
 from vanelake.plans.lookups.queries import latest_city_readings, raw_city_time_range
-from vanelake.reports.lookups import latest_per_city, latest_readings
+from vanelake.reports.lookups import for_city, latest_per_city, latest_readings, run_sql
 
 
 def ruin_files(table, except_in):
-    """Deliberately corrupt every file outside some partitions, so that reading one would fail."""
-    for file in Path(table.location).rglob("*.parquet"):
-        if str(file.parent.relative_to(table.location)) not in except_in:
-            file.write_bytes(b"not parquet")
+    """Ruin every file outside some partitions."""
+    files = Path(table.location).rglob("*.parquet")
+    ruin(file for file in files if str(file.parent.relative_to(table.location)) not in except_in)
 
 
 def test_latest_readings_come_newest_first_from_one_partition(spark, work):
@@ -28,6 +30,29 @@ def test_latest_readings_come_newest_first_from_one_partition(spark, work):
     assert [row.temperature_celsius for row in latest.collect()] == [t for _, t in newest_first]
 
 
+@pytest.mark.parametrize("city", ["London", *UNFILEABLE], ids=["usual", "long", "slashes", "NUL"])
+def test_any_name_is_found_by_reading_its_own_partition_only(spark, work, city):
+    curated, sink = work.curated_table(), work.raw_sink()
+    curated.append(readings(spark, map(reading, ["London", *UNFILEABLE])))
+    sink.land(messages(spark, [payload()], 0, city.encode()).union(messages(spark, [b"{}"], 1)))
+    folder = city if city == "London" else f"sha256-{hashlib.sha256(city.encode()).hexdigest()}"
+    ruin_files(curated, except_in=[f"city_name={folder}"])
+    ruin_files(sink.table, except_in=[f"city={folder}/ingestion_hour={MARCH_15 // HOUR}"])
+
+    lookups = [
+        latest_readings(spark, curated.name, city),
+        for_city(curated.read(spark), city),
+        run_sql(spark, curated.name, f"SELECT * FROM {curated.name} WHERE city_name = '{city}'"),
+    ]
+    assert [rows_of(found.select("city_name")) for found in lookups] == [[(city,)]] * 3
+    hour = instant(MARCH_15), instant(MARCH_15 + HOUR)
+    assert len(rows_of(raw_city_time_range(spark, "", city, *hour, sink.table.name))) == 1
+
+
+def test_a_key_is_compared_by_the_topic_scan(spark, sample_data):
+    assert "EqualTo(msg_key," in physical_plan(raw_city_time_range(spark, sample_data))
+
+
 def test_the_latest_readings_need_no_shuffle_and_four_columns(spark, sample_data):
     plan = physical_plan(latest_city_readings(spark, sample_data))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame, reading, readings
+from tests.building import UNFILEABLE, frame, reading, readings
 from tests.comparing import assert_same_rows, rows_of
+from vanelake.reports.inventory import describe_table, partition_inventory
+from vanelake.schemas import CURATED_COLUMNS
 from vanelake.session import session_settings
 from vanelake.sinks.tables import FileSize, Table
 from vanelake.sources.files import read_evolved
@@ -32,13 +34,30 @@ def test_a_large_partition_is_split_at_the_file_size(spark, work):
     assert len(data_files(table)) >= 4 and table.read(spark).count() == 100
 
 
-def test_names_survive_partitioning_unless_no_folder_can_hold_them(spark, work):
-    kept = ["London", "london", " a/b ", "é", "é", "007", "..", "50%", "x" * 245]
-    unstorable = ["", None, "x" * 246, "/" * 100, "a\0b"]
+def test_every_name_but_the_empty_one_survives_partitioning(spark, work):
+    names = ["London", "london", " a/b ", "\u00e9", "e\u0301", "007", "..", "50%", None]
+    names += ["x" * 245, "x" * 246, *UNFILEABLE, "sha256-0", "__HIVE_DEFAULT_PARTITION__"]
     table = work.curated_table()
-    table.append(readings(spark, map(reading, kept + unstorable)))
-    expected = kept + [None] * len(unstorable)
-    assert_same_rows(table.read(spark).select("city_name"), list(zip(expected)))
+    table.append(readings(spark, map(reading, [*names, ""])))
+    adopted = replace(table, name=f"{table.name}_again")
+    for stored in (table.read(spark), adopted.read(spark)):
+        assert set(stored.columns) == set(CURATED_COLUMNS)
+        assert_same_rows(stored.select("city_name"), list(zip([*names, None])))
+    listed = partition_inventory(table.read_with_files(spark)).select("city_name")
+    assert_same_rows(listed, list(zip(names)))
+
+
+def test_properties_reach_the_catalog_and_options_every_append(spark, work):
+    properties = {"format-version": "2", "it's": "a \\ ${env:HOME}"}
+    table = replace(work.curated_table(), properties=properties)
+    for count, codec in enumerate(["gzip", "none", "zstd"], 1):
+        options = {"compression": codec, "unknown": "ignored"}
+        replace(table, options=options).append(readings(spark, [reading()] * count))
+
+    described = describe_table(spark, table).collect()
+    assert {row.name: row.value for row in described if row.kind == "property"} == properties
+    codecs = {row.name: row.n_rows for row in described if row.kind == "compression"}
+    assert codecs == {"gzip": 1, "uncompressed": 2, "zstd": 3}
 
 
 def test_columns_are_added_without_rewriting_files(spark, work):

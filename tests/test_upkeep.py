@@ -1,11 +1,13 @@
 """Jobs that repair, rewrite or summarise tables can be repeated. All payloads are made up."""
 
 import random
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from tests.awkward_data import DAY, HOUR, MARCH_8, MARCH_15, instant
-from tests.building import messages, payload, reading, readings
+from tests.building import UNFILEABLE, deliver, messages, payload, reading, readings
 from tests.comparing import assert_same_rows, rows_of
 from vanelake.jobs.compaction import compact
 from vanelake.jobs.daily_summary import DailySummary
@@ -15,7 +17,10 @@ from vanelake.jobs.validation import store_validated
 from vanelake.operators.parsing import classify
 from vanelake.plans.upkeep.queries import compact_to_target_size
 from vanelake.reports.inventory import partition_inventory
-from vanelake.schemas import CURATED_COLUMNS
+from vanelake.schemas import CURATED_COLUMNS, POSITION
+from vanelake.sinks.tables import BY_CITY_AND_HOUR
+from vanelake.storage import materialize
+from vanelake.streaming.ingest import start_ingest
 
 
 def assert_well_sized(inventory, target):
@@ -28,13 +33,51 @@ def assert_well_sized(inventory, target):
 def test_compaction_sizes_files_however_well_a_city_compresses(spark, work):
     rng, target = random.Random(0), 32_768
     noisy = [reading("Noisy", rng.random(), sky=rng.randbytes(40).hex()) for _ in range(5_000)]
-    rows = readings(spark, [*noisy, *[reading("Constant")] * 20_000, reading(None)])
+    odd_names = map(reading, [None, "a b%2F/{é}", *UNFILEABLE])
+    rows = readings(spark, [*noisy, *[reading("Constant")] * 20_000, *odd_names])
     rows.write.parquet(work.path("input"))
     compacted = work.curated_table()
     compact(spark.read.parquet(work.path("input")), compacted, target)
 
     assert_same_rows(compacted.read(spark).select(*CURATED_COLUMNS), rows)
-    assert_well_sized(partition_inventory(compacted.read(spark)), target)
+    assert_well_sized(partition_inventory(compacted.read_with_files(spark)), target)
+    assert not list(Path(compacted.location).glob("_*"))
+
+
+def test_a_few_heavy_rows_do_not_push_a_file_over_the_limit(spark, work):
+    rng, target, rows = random.Random(1), 262_144, []
+    for city in map(str, range(20)):
+        rows += [reading(city, rng.random(), ms=ms) for ms in range(3_000)]
+        rows += [reading(city, ms=1_500, sky=rng.randbytes(100_000).hex()) for _ in range(6)]
+    compacted = work.curated_table()
+    compact(materialize(readings(spark, rows)), compacted, target)
+
+    inventory = partition_inventory(compacted.read_with_files(spark))
+    assert rows_of(inventory.select("n_rows")) == [(3_006,)] * 20
+    assert_well_sized(inventory, target)
+
+
+def test_a_row_larger_than_the_limit_gets_a_file_of_its_own(spark, work):
+    huge = reading(ms=50, sky=random.Random(2).randbytes(100_000).hex())
+    compacted, rows = work.curated_table(), [huge, *(reading(ms=ms) for ms in range(100))]
+    compact(materialize(readings(spark, rows)), compacted, 32_768)
+    files = compacted.read_with_files(spark).groupBy("_file").count().select("count")
+    assert rows_of(files) == [(1,), (100,)]
+
+
+def test_a_raw_stream_carries_on_in_the_compacted_copy_of_its_table(spark, work):
+    def run(sink, offset):
+        stream = deliver(work.topic(), messages(spark, [payload(uv=offset), b"{}"], offset))
+        sink.start(stream, work.run()).awaitTermination()
+
+    sink, merged = work.raw_sink(), work.table("merged", BY_CITY_AND_HOUR)
+    run(sink, 0)
+    run(sink, 2)
+    compact(sink.table.read(spark), merged)
+    assert [len(table.read(spark).inputFiles()) for table in (sink.table, merged)] == [4, 2]
+    assert_same_rows(merged.read(spark), sink.table.read(spark))
+    run(replace(sink, table=merged), 4)
+    assert rows_of(merged.read(spark).select("msg_offset")) == list(zip(range(6)))
 
 
 def test_stored_readings_are_compacted_to_a_small_target(spark, sample_data):
@@ -66,10 +109,22 @@ def test_a_second_backfill_inserts_nothing(spark, work):
     curated = work.curated_table()
     curated.append(readings(spark, [reading(temp=1.0)] * 2))
     topic = messages(spark, [payload(temp=2), payload("Oslo", 3), payload("Oslo", 4), payload("")])
+    topic = topic.union(messages(spark, [payload(name, 5) for name in UNFILEABLE], first_offset=4))
     for _ in range(2):
         backfill(topic, curated)
     stored = curated.read(spark).select("city_name", "temperature_celsius")
-    assert rows_of(stored) == [("London", 1.0), ("London", 1.0), ("Oslo", 3.0)]
+    usual = [("London", 1.0), ("London", 1.0), ("Oslo", 3.0)]
+    assert_same_rows(stored, usual + [(name, 5.0) for name in UNFILEABLE])
+
+
+def test_a_replay_repairs_a_message_that_the_ingest_stored_incomplete(spark, work):
+    curated, arrivals = work.curated_table(), messages(spark, [payload(temp="2.5")])
+    stream = deliver(work.topic(), arrivals)
+    start_ingest(stream, curated, work.run(), keep=POSITION).awaitTermination()
+    for _ in range(2):
+        replay_dead_letters(classify(arrivals), curated, work.table("still_rejected"))
+    stored = curated.read(spark).select("temperature_celsius", "repaired")
+    assert_same_rows(stored, [(None, None), (2.5, True)])
 
 
 def test_a_second_replay_adds_nothing(spark, work):

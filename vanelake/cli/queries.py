@@ -22,7 +22,7 @@ from vanelake.operators.inference import infer_paths
 from vanelake.operators.parsing import json_objects
 from vanelake.plans.index import all_plans
 from vanelake.reports.inventory import partition_inventory
-from vanelake.reports.lookups import latest_readings, raw_time_range
+from vanelake.reports.lookups import latest_readings, raw_time_range, run_sql
 from vanelake.sinks.tables import BY_CITY_AND_HOUR
 from vanelake.sources.topic import topic_at
 
@@ -48,7 +48,7 @@ def sql(args: Namespace) -> Job:
 
     def job(spark: SparkSession) -> DataFrame:
         table.require_existing(spark)
-        return spark.sql(args.statement)
+        return run_sql(spark, table.name, args.statement)
 
     return job
 
@@ -71,7 +71,7 @@ def payloads(args: Namespace) -> Job:
 def partitions(args: Namespace) -> Job:
     """List the curated table's partitions."""
     table = curated_of(args)
-    return lambda spark: partition_inventory(table.read_whole(spark)).orderBy("city_name")
+    return lambda spark: partition_inventory(table.read_with_files(spark)).orderBy("city_name")
 
 
 @command(TOPIC, *RESULT)

@@ -21,7 +21,7 @@ from vanelake.cli.options import (
 )
 from vanelake.jobs import compaction, recovery, retention
 from vanelake.jobs.daily_summary import DailySummary
-from vanelake.sinks.tables import BY_CITY
+from vanelake.sinks.tables import BY_CITY, BY_CITY_AND_HOUR
 from vanelake.sources.topic import topic_at
 
 _INTO = table_option("--into", "the new curated table")
@@ -48,10 +48,13 @@ def replay(args: Namespace) -> Job:
     )
 
 
-@command(*CURATED, _INTO, FILE_BYTES)
+@command(
+    *CURATED, _INTO, FILE_BYTES, option("--raw", action="store_true", help="both are raw tables")
+)
 def compact(args: Namespace) -> Job:
-    """Copy the curated table into a new one with files near a target size."""
-    table, target = curated_of(args), table_of(args, "into", BY_CITY)
+    """Copy the curated or raw table into a new one with files near a target size."""
+    table = table_of(args, "table", BY_CITY_AND_HOUR) if args.raw else curated_of(args)
+    target = table_of(args, "into", BY_CITY_AND_HOUR if args.raw else BY_CITY)
     return lambda spark: compaction.compact(table.read(spark), target, args.file_bytes)
 
 

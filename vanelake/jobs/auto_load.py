@@ -1,67 +1,54 @@
 """Loading JSON payloads into a table that nobody has declared."""
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    LongType,
-    NullType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import VariantType
 
 from vanelake.functions.columns import exact_column
-from vanelake.functions.documents import read_json
-from vanelake.operators.inference import infer_schema, storable
-from vanelake.operators.parsing import json_objects, only_objects
+from vanelake.functions.documents import read_members
+from vanelake.operators.members import distinct_names, merge_spellings, unpack_members
+from vanelake.operators.parsing import only_objects
+from vanelake.session import session_settings
 from vanelake.sinks.tables import Table
 
-# Maps a column's name to the JSON text of a value that the column's type could not hold in full.
-RESCUED = "_rescued"
-
 _ORIGIN = "first seen in load "
 
+# A table needs a column, even if all its payloads so far are empty objects.
+_PLACEHOLDER = "_no_members"
+
+_VARIANT_SETTINGS = {
+    # A value must not be lost because some object inside it names a member twice.
+    "spark.sql.variant.allowDuplicateKeys": True,
+    # Splitting values into typed columns would make each file's layout depend on its first rows.
+    "spark.sql.variant.writeShredding.enabled": False,
+}
+
 
 def load_payloads(messages: DataFrame, table: Table, load_number: int) -> None:
     """Append one row per JSON object, creating the table or new columns as the payloads require.
 
     Each top-level member is a column named in lower case; of members that differ only in case,
-    the first with a value wins. A column keeps the type that it was created with, since changing it
-    would mean rewriting the table. Later values that don't suit it are kept in ``_rescued``.
+    the first with a value wins. Columns are variants, so they hold values of any kind, width or
+    depth that a later load may bring, and are read as in ``main:temp::double``. ORC has no variants
+    and gets them as text.
     """
     spark = messages.sparkSession
-    spellings = defaultdict(list)
-    for found in infer_schema(json_objects(messages)):
-        spellings[found.name.lower()].append(found)
-    stored = {f.name: f.dataType for f in table.read(spark).schema} if table.exists(spark) else {}
-    types = {
-        name: stored.get(name, _column_type(members))
-        for name, members in spellings.items()
-        if name != RESCUED
-    }
-    at_risk = {
-        name: StringType()
-        for name, members in spellings.items()
-        if name == RESCUED or not all(_holds(types[name], found.dataType) for found in members)
-    }
-
     objects = only_objects(messages).select(F.col("msg_value").cast("string").alias("json_value"))
-    objects, values = _read_columns(objects, spellings, types, "value")
-    objects, texts = _read_columns(objects, spellings, at_risk, "text")
-    for name in texts.keys() & values.keys():
-        if not isinstance(types[name], StructType | ArrayType):
-            texts[name] = F.when(values[name].isNull(), texts[name])
-    entries = F.create_map(*(part for name, text in texts.items() for part in (F.lit(name), text)))
-    rescued = F.map_filter(entries.cast("map<string, string>"), lambda _, text: text.isNotNull())
+    names = distinct_names(objects, F.json_object_keys("json_value"))
+    parsed = read_members("json_value", names, VariantType())
+    objects, unpacked = unpack_members(objects, parsed, names)
+
+    def value(column: str) -> Column:
+        variant = F.when(~F.is_variant_null(column), F.col(column))
+        return variant.cast("string") if table.format == "orc" else variant
 
+    stored = table.read(spark).columns if table.exists(spark) else []
+    values = merge_spellings({name: value(column) for name, column in unpacked.items()}, stored)
     origin = {"comment": f"{_ORIGIN}{load_number}"}
     columns = [value.alias(name, metadata=origin) for name, value in values.items()]
-    table.append(objects.select(rescued.alias(RESCUED), *columns))
+    blank = F.lit(None).alias(stored[0]) if stored else F.lit(True).alias(_PLACEHOLDER)
+    with session_settings(spark, _VARIANT_SETTINGS):
+        table.append(objects.select(columns or blank))
 
 
 def column_report(spark: SparkSession, table: Table) -> DataFrame:
@@ -71,9 +58,7 @@ def column_report(spark: SparkSession, table: Table) -> DataFrame:
         F.struct(
             F.lit(column.name),
             F.lit(int(column.metadata["comment"].removeprefix(_ORIGIN))),
-            F.count_if(
-                exact_column(column.name).isNotNull() | F.map_contains_key(RESCUED, column.name)
-            ),
+            F.count(exact_column(column.name)),
             F.count("*"),
         )
         for column in stored.schema
@@ -84,37 +69,3 @@ def column_report(spark: SparkSession, table: Table) -> DataFrame:
         F.array(*entries).cast(f"array<struct<{entry}>>").alias("entries")
     )
     return report.select(F.inline("entries"))
-
-
-def _read_columns(
-    objects: DataFrame,
-    spellings: dict[str, list[StructField]],
-    types: dict[str, DataType],
-    prefix: str,
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Parse the given columns under all their spellings, which can only be told apart by place."""
-    if not types:
-        return objects, {}
-    members = [StructField(found.name, types[name]) for name in types for found in spellings[name]]
-    aliases = {field.name: f"{prefix}_{place}" for place, field in enumerate(members)}
-    parsed = F.inline(F.array(read_json("json_value", StructType(members))))
-    columns = {name: F.coalesce(*(aliases[f.name] for f in spellings[name])) for name in types}
-    return objects.select("*", parsed.alias(*aliases.values())), columns
-
-
-def _column_type(members: list[StructField]) -> DataType:
-    kinds = {found.dataType for found in members} - {NullType()}
-    return storable(kinds.pop()) if len(kinds) == 1 else StringType()
-
-
-def _holds(column: DataType, found: DataType) -> bool:
-    """Whether every value of the inferred type ``found`` can be read as ``column``."""
-    if isinstance(column, ArrayType) and isinstance(found, ArrayType):
-        return _holds(column.elementType, found.elementType)
-    if isinstance(column, StructType) and isinstance(found, StructType):
-        return all(
-            field.name in column.names and _holds(column[field.name].dataType, field.dataType)
-            for field in found
-        )
-    widens = (column, found) == (DoubleType(), LongType())
-    return widens or column in (found, StringType()) or found == NullType()

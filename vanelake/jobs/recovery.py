@@ -17,7 +17,7 @@ from vanelake.operators.ranking import first_per_key
 from vanelake.operators.readings import timed
 from vanelake.operators.repair import unquote_numbers
 from vanelake.schemas import POSITION, READING_IDENTITY
-from vanelake.sinks.once import append_once
+from vanelake.sinks.once import OFFSET_STEP, append_once
 from vanelake.sinks.tables import Table
 from vanelake.storage import cached
 
@@ -25,13 +25,17 @@ from vanelake.storage import cached
 def replay_dead_letters(dead_letters: DataFrame, curated: Table, still_rejected: Table) -> None:
     """Retry the dead letters with a type mismatch, reading quoted numbers as numbers.
 
-    Those that now fit are appended to ``curated``. The rest go to ``still_rejected`` with their
-    original bytes. Both tables record positions, so a second replay adds nothing.
+    Those that now fit are appended to ``curated`` and marked as ``repaired``, which tells them from
+    the incomplete rows that the ingest stored for the same messages. The rest go to
+    ``still_rejected`` with their original bytes. Both record positions, so a second replay adds
+    nothing.
     """
     with cached(unquote_numbers(dead_letters.where(F.col("reason") == TYPE_MISMATCH))) as retried:
         fits = F.col("payload").isNotNull()
         recovered = to_readings(retried.where(fits), DECLARED_SHAPE, POSITION)
-        append_once(curated, with_processing_time(recovered))
+        marked = with_processing_time(recovered).withColumn("repaired", F.lit(True))
+        curated.recover(dead_letters.sparkSession)
+        curated.append(curated.missing(marked, ["repaired", *POSITION], OFFSET_STEP))
         append_once(still_rejected, retried.where(~fits).drop("payload"))
 
 

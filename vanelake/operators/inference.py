@@ -6,22 +6,10 @@ before the shuffle, and only the distinct ones are taken apart into members.
 A member is located by its *trail*: ``[".weather", "[]", ".id"]`` for the path ``weather[].id``.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    NullType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from vanelake.functions.columns import Merge, merge_all
 from vanelake.operators.parsing import with_computed
@@ -30,10 +18,6 @@ from vanelake.storage import materialize
 
 ELEMENT = "[]"
 
-# A table gets at most this many members, this deep. Values below that are kept as JSON text.
-MAX_MEMBERS = 2_000
-MAX_DEPTH = 8
-
 # A shape reads like OBJECT<name: STRING, rain: OBJECT<`1h`: DECIMAL(2,1)>, zones: ARRAY<BIGINT>>.
 _TOKEN = r"(?:(?:(?:`[^`]*+`)++|\w++): )?[A-Z]++<?|>"
 _KINDS = {
@@ -47,21 +31,11 @@ _KINDS = {
     "VOID": "null",
     "VARIANT": "mixed",
 }
-_SCALAR_TYPES = {
-    "boolean": BooleanType(),
-    "bigint": LongType(),
-    "double": DoubleType(),
-    "null": NullType(),
-}
 
 # Otherwise Spark takes {"A": 1} and {"a": 1} in one array for the same member.
 _EXACT_NAMES = {"spark.sql.caseSensitive": True}
 
 
-class TooManyMembers(ValueError):
-    """The documents have more top-level members than a table can have columns."""
-
-
 def count_shapes(documents: DataFrame, figures: Mapping[str, Merge] | None = None) -> DataFrame:
     """Each ``shape`` of the variant column ``document``, with its ``n`` rows and their figures."""
 
@@ -126,48 +100,6 @@ def infer_paths(documents: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(documents: DataFrame, max_members: int = MAX_MEMBERS) -> StructType:
-    """A type that reads every object in the variant column ``document`` without losing a value.
-
-    If there are more than ``max_members``, the deepest levels are read as JSON text instead.
-    Members that are always null have the null type; see ``storable``.
-    """
-    kinds = _members(documents).where(F.size("trail") <= MAX_DEPTH).groupBy("trail")
-    with session_settings(documents.sparkSession, _EXACT_NAMES):
-        members = kinds.agg(_common_kind()).orderBy(F.size("trail"), "trail").take(max_members + 1)
-    if len(members) > max_members:
-        incomplete_depth = len(members[-1].trail)
-        if incomplete_depth == 1:
-            raise TooManyMembers(f"the payloads have over {max_members} top-level members")
-        members = [found for found in members if len(found.trail) < incomplete_depth]
-
-    children = defaultdict(dict)
-    for trail, kind in members:
-        children[tuple(trail[:-1])][trail[-1]] = kind
-
-    def build(trail: tuple[str, ...], kind: str) -> DataType:
-        below = {step: build((*trail, step), inner) for step, inner in children[trail].items()}
-        if kind == "object" and (below or not trail):
-            return StructType([StructField(step[1:], inner) for step, inner in below.items()])
-        if kind == "array" and below:
-            return ArrayType(below[ELEMENT])
-        return _SCALAR_TYPES.get(kind, StringType())
-
-    return build((), "object")
-
-
-def storable(kind: DataType) -> DataType:
-    """An inferred type as a table can hold it.
-
-    Text stands in for the null type and for objects with members that differ only in case.
-    """
-    if isinstance(kind, ArrayType):
-        return ArrayType(storable(kind.elementType))
-    if isinstance(kind, StructType) and len({name.lower() for name in kind.names}) == len(kind):
-        return StructType([StructField(field.name, storable(field.dataType)) for field in kind])
-    return StringType() if isinstance(kind, StructType | NullType) else kind
-
-
 def _members(documents: DataFrame) -> DataFrame:
     return count_shapes(documents).select(F.inline(members_of("shape")))
 

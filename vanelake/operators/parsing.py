@@ -81,6 +81,11 @@ def classify(messages: DataFrame, schema: str = PAYLOAD_SCHEMA) -> DataFrame:
 
     A message that fits is parsed once; only the others are looked at again.
     """
+    return parse_and_classify(messages, _without_text(struct_of(schema))).drop("payload")
+
+
+def parse_and_classify(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``classify``, with the ``payload`` that the same parse gave the messages that fit."""
     value, text = F.col("msg_value"), utf8_text("msg_value")
     reason = (
         F.when(payload_fits(), None)
@@ -89,8 +94,7 @@ def classify(messages: DataFrame, schema: str = PAYLOAD_SCHEMA) -> DataFrame:
         .when(is_json_object(text), TYPE_MISMATCH)
         .otherwise(MALFORMED_JSON)
     )
-    attempts = attempt_payloads(messages, schema=schema)
-    return with_computed(attempts, "reason", reason).drop("payload")
+    return with_computed(_attempt(messages, schema), "reason", reason)
 
 
 def split_valid(classified: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,72 +1,103 @@
-"""The rows of the raw table, which keeps each payload whole."""
+"""The rows of the raw table, which keeps each payload whole.
 
-import re
+Beside its exact text, a payload fills one column for each top-level member. A declared member has
+its declared type. Any other is text, and a value that is no string is its JSON text there. So a
+column never depends on which values happened to come first.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from vanelake.functions.documents import UNCONVERTED, json_object, number_at
+from vanelake.functions.documents import UNCONVERTED, member, read_json, read_members
 from vanelake.functions.times import hour_bucket
-from vanelake.operators.inference import storable
-from vanelake.operators.parsing import decode_messages
+from vanelake.operators.members import column_key, distinct_names, merge_spellings, unpack_members
+from vanelake.operators.parsing import decode_messages, parse_and_classify
 from vanelake.schemas import POSITION, STAMP
 
 _MESSAGE_COLUMNS = (*POSITION, "msg_timestamp", "msg_key", "city", "json_value")
-_RESERVED_NAMES = (*_MESSAGE_COLUMNS, "ingestion_hour", UNCONVERTED)
-
-
-def raw_rows(parsed: DataFrame) -> DataFrame:
-    """Each message with its exact text, and with one column per member of its parsed ``payload``.
-
-    The ``city`` is the key, not the payload's name.
-    """
-    rows = decode_messages(parsed).select(*_MESSAGE_COLUMNS, "payload.*").drop(UNCONVERTED)
-    return rows.withColumn("ingestion_hour", hour_bucket(STAMP))
+_OWN_KEYS = {column_key(name) for name in (*_MESSAGE_COLUMNS, STAMP, "ingestion_hour")}
+_STAMP_FIELD = StructField(STAMP, LongType())
+
+# This goes before the name of a member if the table uses that name for something else.
+_CLASH_PREFIX = "payload_"
+
+
+@dataclass(frozen=True)
+class RawLayout:
+    """The ``declared`` members, which a payload must fit, and the columns ``stored`` so far."""
+
+    declared: StructType
+    stored: Sequence[str]
+
+    def parse(self, messages: DataFrame) -> DataFrame:
+        """Add each message's ``reason`` for rejection, its ``payload`` and its ``new_members``.
+
+        One parse gives the verdict and every column that the table has. The members that it lacks
+        are found by skimming the names, which builds no value.
+        """
+        undeclared = (name for name in self.stored if not self._is_taken(name))
+        schema = StructType([*self.declared, *(StructField(n, StringType()) for n in undeclared)])
+        names = F.json_object_keys(F.col("msg_value").cast("string"))
+        new = F.when(F.col("reason").isNull(), F.array_except(names, F.lit([STAMP, *schema.names])))
+        return parse_and_classify(messages, schema).withColumn("new_members", new)
+
+    def rows(self, accepted: DataFrame) -> DataFrame:
+        """The table's rows for parsed messages. Only those with new members are parsed again.
+
+        The ``city`` is the key, not the payload's name.
+        """
+        new = distinct_names(accepted, F.col("new_members"))
+        known = accepted.schema["payload"].dataType.names
+        rows, first = unpack_members(decode_messages(accepted), F.col("payload"), known)
+        again = F.when(F.size("new_members") > 0, read_members("json_value", new, StringType()))
+        rows, second = unpack_members(rows, again, new)
+        del first[UNCONVERTED]
+        values = {name: F.col(column) for name, column in (first | second).items()}
+
+        if _STAMP_FIELD in self.declared.fields:
+            stamp = values.pop(STAMP)
+        else:
+            stamp = read_json("json_value", StructType([_STAMP_FIELD]))[STAMP]
+        typed = {_declared_name(n): values.pop(n) for n in self.declared.names if n in values}
+        columns = typed | {STAMP: stamp} | merge_spellings(values, self.stored, self._column_name)
+        rows = rows.select(*_MESSAGE_COLUMNS, *(v.alias(name) for name, v in columns.items()))
+        return rows.withColumn("ingestion_hour", hour_bucket(STAMP))
+
+    def _is_taken(self, name: str) -> bool:
+        declared = {column_key(_declared_name(own)) for own in self.declared.names}
+        return _is_own(name) or column_key(name) in declared
+
+    def _column_name(self, spelling: str) -> str:
+        name = spelling.lower()
+        while self._is_taken(name):
+            name = _CLASH_PREFIX + name
+        return name
 
 
 def raw_number(raw: DataFrame, path: str) -> Column:
     """The number at a path such as ``wind.gust`` in each payload of the raw table.
 
-    It is parsed from the text only if the payloads that shaped the table gave it no such column.
+    It is parsed from the text only if it is not declared as a fraction.
     """
     kind = raw.schema
     for name in path.split("."):
         kind = kind[name].dataType if isinstance(kind, StructType) and name in kind.names else None
     if kind == DoubleType():
         return F.col(path)
-    return number_at(json_object("json_value"), f"$.{path}")
-
+    only_that = DoubleType()
+    for name in reversed(path.split(".")):
+        only_that = StructType([StructField(name, only_that)])
+    return member(read_json("json_value", only_that), path)
 
-def payload_columns(schema: StructType) -> StructType:
-    """The fields of ``schema`` that can stand for payload members in a raw table of any catalog."""
-    plain = (field for field in schema if re.fullmatch(r"\w{1,128}", field.name, re.ASCII))
-    return StructType([field for field in plain if field.name.lower() not in _RESERVED_NAMES])
 
+def _is_own(name: str) -> bool:
+    """Whether the table needs a name. Those with a leading underscore serve its upkeep."""
+    return column_key(name) in _OWN_KEYS or name.startswith("_")
 
-def extend(known: DataType, found: DataType) -> DataType:
-    """``known`` with the members that only ``found`` has. Known names and types always win.
 
-    New numbers become doubles, since a measurement that has been whole so far may not stay so.
-    """
-    if isinstance(known, ArrayType) and isinstance(found, ArrayType):
-        return ArrayType(extend(known.elementType, found.elementType))
-    if not (isinstance(known, StructType) and isinstance(found, StructType)):
-        return known
-    fields = {field.name.lower(): field for field in known}
-    for field in found:
-        same = fields.get(field.name.lower())
-        if same is None:
-            fields[field.name.lower()] = StructField(field.name, _widened(storable(field.dataType)))
-        elif same.name == field.name:
-            kind = extend(same.dataType, field.dataType)
-            fields[field.name.lower()] = StructField(field.name, kind)
-    return StructType(list(fields.values()))
-
-
-def _widened(kind: DataType) -> DataType:
-    if isinstance(kind, ArrayType):
-        return ArrayType(_widened(kind.elementType))
-    if isinstance(kind, StructType):
-        return StructType([StructField(field.name, _widened(field.dataType)) for field in kind])
-    return DoubleType() if kind == LongType() else kind
+def _declared_name(name: str) -> str:
+    return _CLASH_PREFIX + name if _is_own(name) else name

@@ -3,11 +3,12 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vanelake.functions.times import hour_bucket
 from vanelake.operators.parsing import fitting_payloads
-from vanelake.operators.raw import raw_rows
 from vanelake.reports.lookups import as_of, latest_per_city, latest_readings, raw_time_range, scan
-from vanelake.schemas import CURATED_SCHEMA, PAYLOAD_SCHEMA, POSITION, STAMP, struct_of
+from vanelake.schemas import CURATED_SCHEMA, POSITION, STAMP
 from vanelake.sources import datasets
 from vanelake.sources.files import read_evolved
 
@@ -62,8 +63,9 @@ def raw_city_time_range(
     if table_name:
         raw = scan(spark, table_name)
     else:
-        members = struct_of(PAYLOAD_SCHEMA).names
-        raw = raw_rows(fitting_payloads(datasets.messages(spark, data_dir), members))
+        keyed = datasets.topic(data_dir).read(spark, F.col("msg_key") == city.encode())
+        members = fitting_payloads(keyed).select(*POSITION, "payload.*")
+        raw = members.withColumns({"city": F.lit(city), "ingestion_hour": hour_bucket(STAMP)})
     return raw_time_range(raw, city, start, end).select(
         *POSITION, STAMP, "ingestion_hour", "dt", "main.temp", "main.pressure", "visibility"
     )

@@ -3,6 +3,7 @@
 Copies that must keep every value are not partitioned by city, since that turns empty names null.
 """
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +16,41 @@ from vanelake.jobs.recovery import backfill
 from vanelake.jobs.retention import deduplicate, expire, read_archive
 from vanelake.plans.lookups.queries import read_evolved_table
 from vanelake.plans.workspace import Workspace
-from vanelake.reports.inventory import partition_inventory
+from vanelake.reports.inventory import describe_table, partition_inventory
 from vanelake.schemas import CURATED_COLUMNS
+from vanelake.sinks.tables import TARGET_FILE_BYTES, Table
 from vanelake.sources import datasets
+from vanelake.streaming.loading import start_load
 
 _FIRST_REFRESH = datetime(2025, 3, 8, 12, tzinfo=timezone.utc)
 _RETAIN_FROM = datetime(2025, 3, 8, tzinfo=timezone.utc)
 
+# Settings that a transactional table format understands. Plain Parquet uses only the compression.
+_TABLE_PROPERTIES = {
+    "format-version": "2",
+    "write.format.default": "parquet",
+    "write.target-file-size-bytes": str(TARGET_FILE_BYTES),
+}
+_WRITER_OPTIONS = {"fanout-enabled": "true", "compression": "gzip"}
+
+
+def load_table_with_properties(
+    spark: SparkSession, data_dir: str, table: Table | None = None
+) -> DataFrame:
+    """Stream the readings into a table with properties and writer options, and describe it."""
+    work = Workspace(spark)
+    usual = replace(work.curated_table(), properties=_TABLE_PROPERTIES, options=_WRITER_OPTIONS)
+    table, readings = table or usual, datasets.stream(spark, data_dir, "weather_readings")
+    start_load(readings, table, work.run()).awaitTermination()
+    asked_for = (F.col("kind") != "property") | F.col("name").isin(list(table.properties))
+    return describe_table(spark, table).where(asked_for)
+
 
 def verify_city_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings by city, and list each partition's rows, time span and files."""
     curated = Workspace(spark).curated_table()
     curated.append(datasets.readings(spark, data_dir))
-    return partition_inventory(curated.read_whole(spark)).drop("total_bytes", "max_file_bytes")
+    return partition_inventory(curated.read_with_files(spark)).drop("total_bytes", "max_file_bytes")
 
 
 def compact_to_target_size(
@@ -36,7 +59,8 @@ def compact_to_target_size(
     """Rewrite the readings into files of about ``file_bytes``, and measure each partition."""
     compacted = Workspace(spark).curated_table("compacted")
     compact(datasets.readings(spark, data_dir), compacted, file_bytes)
-    return partition_inventory(compacted.read_whole(spark)).drop("min_event_ms", "max_event_ms")
+    inventory = partition_inventory(compacted.read_with_files(spark))
+    return inventory.drop("min_event_ms", "max_event_ms")
 
 
 def backfill_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vanelake.functions.times import HOUR_MS, epoch_ms, event_time
 from vanelake.operators.ranking import top_per_key
 from vanelake.schemas import STAMP
+from vanelake.sinks.folders import with_exact_names
 
 _SHOWN = ("temperature_celsius", "weather_description")
 
@@ -16,7 +17,17 @@ _SHOWN = ("temperature_celsius", "weather_description")
 def scan(spark: SparkSession, table_name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     """The chosen columns of a table or view, with all that has been appended to it so far."""
     spark.catalog.refreshTable(table_name)
-    return spark.table(table_name).select(*columns)
+    return with_exact_names(spark.table(table_name)).select(*columns)
+
+
+def run_sql(spark: SparkSession, table_name: str, statement: str) -> DataFrame:
+    """Run a query in which the last part of a table's name stands for its ``scan``."""
+    view = table_name.rpartition(".")[2]
+    scan(spark, table_name).createTempView(view)
+    try:
+        return spark.sql(statement)
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def for_city(readings: DataFrame, city: str) -> DataFrame:

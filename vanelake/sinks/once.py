@@ -8,7 +8,7 @@ from vanelake.schemas import POSITION, READING_COLUMNS
 from vanelake.sinks.tables import FileSize, Table
 
 # Offsets this close together are looked up in a table as one range.
-_OFFSET_STEP = 1_000_000
+OFFSET_STEP = 1_000_000
 
 
 def append_once(
@@ -23,7 +23,7 @@ def append_once(
         table.recover(rows.sparkSession)
         rows = table.as_stored(rows)
         if set(POSITION) <= set(rows.columns):
-            rows = table.missing(rows, POSITION, _OFFSET_STEP)
+            rows = table.missing(rows, POSITION, OFFSET_STEP)
         else:
             rows = _rest_of_batch(table, rows)
     table.append(rows, file_size)

@@ -1,22 +1,26 @@
 """Named catalog tables that are created on first use and gain columns as the data does."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vanelake.functions.columns import exact_column
+from vanelake.functions.text import empty_to_null
 from vanelake.operators.joins import overlapping, without_matches
 from vanelake.session import cores, session_settings
+from vanelake.sinks.folders import with_exact_names, with_folder_names
 from vanelake.storage import is_folder, make_folder
 
 # Partition layouts, as column names and types.
 BY_CITY = {"city_name": "STRING"}
 BY_CITY_AND_HOUR = {"city": "STRING", "ingestion_hour": "BIGINT"}
+BY_EVENT_DAY = {"event_day": "BIGINT"}
 
 # The size that data files should approach: 512 MiB.
 TARGET_FILE_BYTES = 536_870_912
@@ -24,10 +28,6 @@ TARGET_FILE_BYTES = 536_870_912
 _FILE_FORMATS = ("parquet", "orc", "json")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# The longest folder name on HDFS and local disks, and the characters that Spark writes as %XX.
-_MAX_FOLDER_BYTES = 255
-_ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
-
 
 @dataclass(frozen=True)
 class FileSize:
@@ -50,17 +50,26 @@ class Table:
 
     Without a ``location`` the catalog chooses one. With it, files that an earlier session left
     there are taken over, so jobs can be restarted even on a catalog that forgets its tables.
+    The catalog records ``properties`` when it creates the table, and every write gets ``options``.
+    Both are passed on as they are, for the format to use or ignore.
     """
 
     name: str
     location: str | None = None
     partition_by: Mapping[str, str] = field(default_factory=dict)
     format: str = "parquet"
+    properties: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if not all(part.isidentifier() for part in self.name.split(".")):
             raise ValueError(f"{self.name!r} is not a table name like catalog.database.table")
 
+    @property
+    def has_folders(self) -> bool:
+        """Whether the table is plain files in a folder for each partition."""
+        return bool(self.partition_by) and self.format in _FILE_FORMATS
+
     def exists(self, spark: SparkSession) -> bool:
         """Whether the table can be read by name."""
         return spark.catalog.tableExists(self.name) or self._adopt_files(spark)
@@ -86,19 +95,18 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows, including those that other sessions have just added."""
-        if self.exists(spark):
-            spark.catalog.refreshTable(self.name)
-        return spark.table(self.name)
+        return with_exact_names(self._scan(spark))
 
     def read_whole(self, spark: SparkSession) -> DataFrame:
-        """Like ``read``, for a caller that will scan every partition.
+        """Like ``read``, for a caller that will scan every partition."""
+        return _listed(self.read(spark))
 
-        The files are listed right away by a few tasks per core, instead of by one task per folder.
-        """
-        rows = self.read(spark)
-        with session_settings(spark, {_LISTING_TASKS: 2 * cores(spark)}):
-            rows.rdd.getNumPartitions()
-        return rows
+    def read_with_files(self, spark: SparkSession) -> DataFrame:
+        """Like ``read_whole``, with each row's ``_file``: its ``file_path`` and ``file_size``."""
+        scan = self._scan(spark)
+        origin = scan.metadataColumn("_metadata")
+        file = F.struct(*(origin[name].alias(name) for name in ("file_path", "file_size")))
+        return _listed(with_exact_names(scan.withColumn("_file", file)))
 
     def prepare(self, spark: SparkSession, schema: StructType) -> StructType:
         """Create the table or add the columns it lacks, and return its schema.
@@ -107,13 +115,13 @@ class Table:
         """
         if not self.exists(spark):
             self._create(spark, schema)
-        stored = self.read(spark).schema
+        stored = self._scan(spark).schema
         known = {name.lower() for name in stored.names}
         added = StructType([column for column in schema if column.name.lower() not in known])
         if not added.fields:
             return stored
-        _run_ddl(spark, f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
-        return self.read(spark).schema
+        _run(spark, f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
+        return self._scan(spark).schema
 
     def append(self, rows: DataFrame, file_size: FileSize | None = None) -> None:
         """Add rows, in any order, matching columns by name.
@@ -131,22 +139,30 @@ class Table:
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows as they are distributed now, for callers that have laid out the files."""
-        present = {name.lower() for name in rows.columns}
-        columns = [
-            exact_column(f.name) if f.name.lower() in present else F.lit(None).cast(f.dataType)
-            for f in self.prepare(rows.sparkSession, rows.schema)
-        ]
-        rows.select(*columns).write.insertInto(self.name)
+        rows = self.as_written(rows)
+        if not self.options:
+            rows.write.insertInto(self.name)
+            return
+        # The writer would withhold its options from a table of files, which SQL does not.
+        options = _listing(self.options).replace("{", "{{").replace("}", "}}")
+        _run(rows.sparkSession, f"INSERT INTO {self.name} WITH {options} TABLE {{rows}}", rows=rows)
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with null for each partition value that cannot name a folder.
+        """``rows`` as they will read back. A folder cannot tell empty text from null."""
+        return rows.withColumns({name: empty_to_null(name) for name in self._folder_texts})
 
-        Spark does this to empty text by itself. Overlong text, or a NUL, would fail the write.
-        """
-        if self.format not in _FILE_FORMATS:
-            return rows
-        texts = [name for name, kind in self.partition_by.items() if kind == "STRING"]
-        return rows.withColumns({name: F.when(_names_folder(name), F.col(name)) for name in texts})
+    def as_written(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns of the table's files and folders, for which it is prepared."""
+        rows = with_folder_names(self.as_stored(rows), self._folder_texts)
+        present = {name.lower() for name in rows.columns}
+        return rows.select(
+            [
+                exact_column(column.name)
+                if column.name.lower() in present
+                else F.lit(None).cast(column.dataType).alias(column.name)
+                for column in self.prepare(rows.sparkSession, rows.schema)
+            ]
+        )
 
     def missing(self, rows: DataFrame, identity: Sequence[str], step: int = 1) -> DataFrame:
         """Those of ``rows`` whose ``identity`` the table lacks, null being equal to null.
@@ -158,15 +174,30 @@ class Table:
         if not self.exists(spark):
             return rows
         stored = self.read(spark)
-        if identity[-1] not in stored.columns:
+        if not set(identity) <= set(stored.columns):
             return rows
         return without_matches(rows, overlapping(stored, rows, identity[-1], step), identity)
 
     def recover(self, spark: SparkSession) -> None:
         """Register the partitions of a write that died between storing and announcing them."""
-        if self.partition_by and self.format in _FILE_FORMATS and self.exists(spark):
+        if self.has_folders and self.exists(spark):
             spark.catalog.recoverPartitions(self.name)
 
+    def folder(self, spark: SparkSession) -> str:
+        """Where the catalog keeps the files of this existing table."""
+        description = spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
+        return json.loads(description)["location"]
+
+    @property
+    def _folder_texts(self) -> list[str]:
+        texts = [name for name, kind in self.partition_by.items() if kind == "STRING"]
+        return texts if self.has_folders else []
+
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        if self.exists(spark):
+            spark.catalog.refreshTable(self.name)
+        return spark.table(self.name)
+
     def _create(self, spark: SparkSession, schema: StructType) -> None:
         data = StructType([column for column in schema if column.name not in self.partition_by])
         statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({data.toNullable().toDDL()})"
@@ -176,9 +207,10 @@ class Table:
             statement += f" PARTITIONED BY ({layout})"
         if self.location:
             # The catalog would take a relative folder to lie inside its warehouse.
-            escaped = make_folder(spark, self.location).replace("\\", "\\\\").replace("'", "\\'")
-            statement += f" LOCATION '{escaped}'"
-        _run_ddl(spark, statement)
+            statement += f" LOCATION {_quoted(make_folder(spark, self.location))}"
+        if self.properties:
+            statement += f" TBLPROPERTIES {_listing(self.properties)}"
+        _run(spark, statement)
 
     def _adopt_files(self, spark: SparkSession) -> bool:
         if self.format not in _FILE_FORMATS or not self.location:
@@ -196,15 +228,23 @@ class Table:
         return True
 
 
-def _names_folder(column: str) -> Column:
-    room = _MAX_FOLDER_BYTES - len(f"{column}=")
-    size = F.octet_length(column)
-    escaped_size = size + 2 * F.regexp_count(column, F.lit(_ESCAPED_IN_FOLDERS))
-    fits = (3 * size <= room) | (escaped_size <= room)
-    return (size > 0) & fits & ~F.col(column).contains("\0")
+def _listed(rows: DataFrame) -> DataFrame:
+    """List a scan's files right away with a few tasks per core, not with one task per folder."""
+    with session_settings(rows.sparkSession, {_LISTING_TASKS: 2 * cores(rows.sparkSession)}):
+        rows.rdd.getNumPartitions()
+    return rows
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _listing(settings: Mapping[str, str]) -> str:
+    pairs = (f"{_quoted(key)} = {_quoted(value)}" for key, value in settings.items())
+    return f"({', '.join(pairs)})"
 
 
-def _run_ddl(spark: SparkSession, statement: str) -> None:
+def _run(spark: SparkSession, statement: str, **frames: DataFrame) -> None:
     # Column names can come from payloads, and "${env:...}" in one must not be expanded.
     with session_settings(spark, {"spark.sql.variable.substitute": False}):
-        spark.sql(statement)
+        spark.sql(statement, **frames)

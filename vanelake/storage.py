@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -91,6 +91,30 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> str:
     return file_system.makeQualified(path).toString()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder for the length of a block. Readers of ``parent`` do not see into it."""
+    location = make_folder(spark, f"{parent}/_scratch-{uuid.uuid4().hex}")
+    try:
+        yield location
+    finally:
+        file_system, path = _on_file_system(spark, location)
+        file_system.delete(path, True)
+
+
+def move_files(spark: SparkSession, places: Mapping[str, str]) -> None:
+    """Move each file to its new place on the same file system, creating folders as needed."""
+    if not places:
+        return
+    file_system, _ = _on_file_system(spark, next(iter(places)))
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    for source, place in places.items():
+        destination = to_path(place)
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(to_path(source), destination):
+            raise OSError(f"cannot move {source} to {place}")
+
+
 def _on_file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

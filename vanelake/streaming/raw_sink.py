@@ -1,17 +1,15 @@
 """The raw sink: whole payloads by city and ingestion hour, with dead letters on the side."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vanelake.functions.documents import read_json
-from vanelake.operators.inference import TooManyMembers, infer_schema
-from vanelake.operators.parsing import classify, json_objects, split_valid, with_computed
-from vanelake.operators.raw import extend, payload_columns, raw_rows
+from vanelake.operators.parsing import split_valid
+from vanelake.operators.raw import RawLayout
 from vanelake.schemas import PAYLOAD_SCHEMA, POSITION, struct_of
 from vanelake.sinks.once import append_once
 from vanelake.sinks.tables import TARGET_FILE_BYTES, FileSize, Table
@@ -24,14 +22,25 @@ _log = logging.getLogger(__name__)
 # JSON text is about four times as large as the Parquet that holds it.
 _TEXT_PER_STORED_BYTE = 4
 
+# A quiet city's files hold a few rows, so what each file costs by itself is kept low.
+_WRITER_OPTIONS = {
+    # Payload texts are all different, and their extremes would only swell every footer.
+    "parquet.column.statistics.enabled#json_value": "false",
+    "parquet.enable.dictionary#json_value": "false",
+    "parquet.size.statistics.enabled": "false",
+    # Pages carry their own checksums, so mounted folders need no second file for that.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class RawSink:
-    """Lands the messages that fit the declared schema, and never stops on one that doesn't.
+    """Lands the messages that fit ``schema``, and never stops on one that doesn't.
 
-    ``table`` gets each payload twice: as its exact text in ``json_value``, and as one typed column
-    per top-level member for queries. Those columns are derived from the first batch; with
-    ``evolve``, every batch may add more, at the price of one more pass over it. Rejected messages
+    Without a schema every JSON object lands. ``table`` gets each payload twice: as its exact text
+    in ``json_value``, and as one column per top-level member for queries. Any batch adds the
+    columns that it needs, so they don't depend on how the messages were batched. Rejected messages
     go to ``dead_letters`` with their bytes and to ``error_log`` in readable form. They are also
     published to ``dead_letter_topic`` if there is one, where a crash may leave them twice.
     """
@@ -40,7 +49,7 @@ class RawSink:
     dead_letters: Table
     error_log: Table
     file_bytes: int = TARGET_FILE_BYTES
-    evolve: bool = False
+    schema: str | None = PAYLOAD_SCHEMA
     dead_letter_topic: Topic | None = None
 
     def __post_init__(self) -> None:
@@ -49,23 +58,28 @@ class RawSink:
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Land a stream of messages."""
-        return run.start(classify(messages), lambda batch: self._land(batch.rows, batch.replayed))
+        return run.start(messages, lambda batch: self._land(batch.rows, batch.replayed))
 
     def land(self, messages: DataFrame) -> None:
         """Land a batch of messages, skipping those that are there already."""
-        self._land(classify(messages), replayed=True)
-
-    def _land(self, classified: DataFrame, replayed: bool) -> None:
-        with cached(classified):
-            sizes = classified.groupBy("reason").agg(F.count("*"), F.avg(F.length("msg_value")))
+        self._land(messages, replayed=True)
+
+    def _land(self, messages: DataFrame, replayed: bool) -> None:
+        spark = messages.sparkSession
+        table = replace(self.table, options={**_WRITER_OPTIONS, **self.table.options})
+        layout = RawLayout(
+            declared=struct_of(self.schema) if self.schema else StructType(),
+            stored=table.read(spark).columns if table.exists(spark) else [],
+        )
+        with cached(layout.parse(messages)) as parsed:
+            sizes = parsed.groupBy("reason").agg(F.count("*"), F.avg(F.length("msg_value")))
             outcomes = {reason: (count, size) for reason, count, size in sizes.collect()}
             _, text_bytes = outcomes.pop(None, (0, 1))
-            accepted, rejected = split_valid(classified)
+            accepted, rejected = split_valid(parsed)
+            rejected = rejected.select(*messages.columns, "reason")
 
-            payload = read_json(F.col("msg_value").cast("string"), self._members(accepted))
-            rows = raw_rows(with_computed(accepted, "payload", payload))
             file_size = FileSize(self.file_bytes, row_bytes=text_bytes / _TEXT_PER_STORED_BYTE)
-            append_once(self.table, rows, replayed, file_size)
+            append_once(table, layout.rows(accepted), replayed, file_size)
             append_once(self.dead_letters, rejected, replayed)
             append_once(self.error_log, _log_entries(rejected), replayed)
             if outcomes and self.dead_letter_topic:
@@ -73,25 +87,6 @@ class RawSink:
         for reason, (count, _) in outcomes.items():
             _log.warning("rejected %d messages as %s; see %s", count, reason, self.error_log.name)
 
-    def _members(self, accepted: DataFrame) -> StructType:
-        spark = accepted.sparkSession
-        if not self.table.exists(spark):
-            return _with_found_members(struct_of(PAYLOAD_SCHEMA), accepted)
-        stored = payload_columns(self.table.read(spark).schema)
-        if not self.evolve:
-            return stored
-        # A stored column cannot change its type, not even by gaining a member.
-        added = _with_found_members(stored, accepted).fields[len(stored) :]
-        return StructType(stored.fields + added)
-
-
-def _with_found_members(known: StructType, accepted: DataFrame) -> StructType:
-    try:
-        return extend(known, payload_columns(infer_schema(json_objects(accepted))))
-    except TooManyMembers as error:
-        _log.warning("%s; undeclared ones stay in the payload text only", error)
-        return known
-
 
 def _log_entries(rejected: DataFrame) -> DataFrame:
     return rejected.select(
