@@ -6,17 +6,19 @@ for all rows at once.
 """
 
 import random
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward_data import HOUR, MARCH_15, MINUTE
-from tests.building import deliver, messages, payload, reading, readings
+from tests.awkward_data import DAY, HOUR, MARCH_15, MINUTE, instant
+from tests.building import deliver, frame, messages, payload, reading, readings, ruin
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from vanelake.plans.index import sql_for
 from vanelake.plans.live import queries
 from vanelake.schemas import CURATED_SCHEMA, POSITION, READING_COLUMNS
+from vanelake.session import session_settings
 from vanelake.sources import datasets
 from vanelake.sources.files import stream_parquet
 from vanelake.streaming import summaries
@@ -164,6 +166,78 @@ def test_an_alert_stays_open_around_zero_until_a_late_thaw_splits_it(spark, work
     assert_same_rows(alerts.read(spark), split)
 
 
+@contextmanager
+def only_readable(work, *partitions):
+    """A block in which no table's file can be read, unless it lies in one of these partitions."""
+    files = Path(work.path("")).glob("live*/**/*.parquet")
+    contents = ruin(file for file in files if file.parent.name not in partitions)
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def days(*offsets):
+    return [f"event_day={MARCH_15 // DAY + offset}" for offset in offsets]
+
+
+def test_a_shower_extends_an_episode_of_days_without_reading_its_past(spark, work, arrive):
+    episodes, now = work.keyed_table("live", EPISODE_KEY), MARCH_15 + 12 * HOUR
+    times = [now - 40 * DAY, *range(now - 3 * DAY, now, HOUR)]
+    stream = arrive(*(reading(ms=ms, sky="rain") for ms in times))
+    start_rain_episodes(stream, episodes, work.run()).awaitTermination()
+    with only_readable(work, *days(0)):
+        stream = arrive(reading(ms=now, sky="rain"), reading(ms=now // 1_000, sky="rain"))
+        start_rain_episodes(stream, episodes, work.run()).awaitTermination()
+    expected = [(now // 1_000, 1), (times[0], 1), (times[1], 73)]
+    assert_same_rows(episodes.read(spark).select("start_ms", "n"), expected)
+
+
+def test_frost_reads_only_between_the_nearest_thaws_and_leaves_no_stages(spark, work, arrive):
+    def run(temperatures):
+        rows = (reading(temp=temp, ms=MARCH_15 + day * DAY) for day, temp in temperatures.items())
+        FrostAlerts(alerts).start(arrive(*rows), work.run()).awaitTermination()
+
+    def stages():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("stage-*"))
+
+    alerts, stages_before = work.keyed_table("live", ALERT_KEY), stages()
+    run({-200: -1, -199: 5, -101: 5, -99: 5, -60: -2, -59: 5, -20: 5, -19: -3, -1: -1})
+    with only_readable(work, *days(-101, -99, -20, -19, -1)):
+        run({-100: -7, 0: 9})
+    expected = [(-200, -199, -1.0), (-100, -99, -7.0), (-60, -59, -2.0), (-19, 0, -3.0)]
+    assert_same_rows(
+        alerts.read(spark).drop("city_name"),
+        [(MARCH_15 + first * DAY, MARCH_15 + last * DAY, low) for first, last, low in expected],
+    )
+    assert stages() == stages_before
+
+
+def test_a_late_message_confirms_its_send_without_reading_other_periods(spark, work):
+    def run(sent, published):
+        sends = [(n, 1, "t", None, b"x", instant(ms)) for n, ms in sent.items()]
+        seen = [(0, ms, "t", None, b"x", instant(ms), 0) for ms in published]
+        streams = []
+        for name, rows in (("producer_sends", sends), ("topic_messages", seen)):
+            folder = datasets.path(work.path("input"), name)
+            frame(spark, datasets.SCHEMAS[name], rows).write.mode("append").parquet(folder)
+            streams.append(datasets.stream(spark, work.path("input"), name))
+        SendConfirmations(unconfirmed).start(*streams, work.run()).awaitTermination()
+
+    unconfirmed, period = work.keyed_table("live", SEND_KEY), MARCH_15 // (2 * HOUR)
+    run({1: MARCH_15 - DAY, 2: MARCH_15 - 1, 3: MARCH_15 + DAY}, [MARCH_15 - 2 * DAY])
+    with only_readable(work, f"period={period - 1}"):
+        run({4: MARCH_15 + 2 * DAY}, [MARCH_15 + MINUTE])
+    assert rows_of(unconfirmed.read(spark).select("send_id")) == [(1,), (3,), (4,)]
+
+
+def test_state_gets_as_many_partitions_as_the_session_asks_for(spark, work):
+    table = work.keyed_table("rates", summaries.REJECTION_KEY)
+    rates = summaries.rejection_rate(deliver(work.topic(), messages(spark, [payload()])))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 400}):
+        summaries.start_summary(rates, table, work.run()).awaitTermination()
+    assert len(list(Path(work.run().checkpoint, "state", "0").glob("[0-9]*"))) == 400
+
+
 def test_a_table_cannot_be_continued_under_a_new_checkpoint(spark, work):
     table = work.keyed_table("hours", summaries.HOURLY_KEY)
     arrivals = messages(spark, [payload()])

@@ -21,25 +21,27 @@ from vanelake.sinks.keyed import KeyedTable
 from vanelake.sources.datasets import SCHEMAS
 from vanelake.sources.files import stream_parquet
 from vanelake.sources.topic import topic_at
-from vanelake.streaming import summaries
-from vanelake.streaming.confirmations import SEND_KEY, SendConfirmations
-from vanelake.streaming.frost import ALERT_KEY, FrostAlerts
-from vanelake.streaming.rain import EPISODE_KEY, start_rain_episodes
+from vanelake.streaming import confirmations, frost, rain, summaries
 
 _KEYS = {
     "hourly": summaries.HOURLY_KEY,
     "current": summaries.CURRENT_KEY,
     "rejections": summaries.REJECTION_KEY,
     "wind": summaries.WIND_KEY,
-    "rain": EPISODE_KEY,
-    "frost": ALERT_KEY,
-    "unconfirmed": SEND_KEY,
+    "rain": rain.EPISODE_KEY,
+    "frost": frost.ALERT_KEY,
+    "unconfirmed": confirmations.SEND_KEY,
 }
 _SUMMARIES = {
     "hourly": summaries.hourly_temperatures,
     "current": summaries.current_conditions,
     "rejections": summaries.rejection_rate,
 }
+_SIDE_TABLES = {
+    "rain": rain.side_tables,
+    "frost": frost.side_tables,
+    "unconfirmed": confirmations.side_tables,
+}
 _LIVE_TABLE = (
     option("subject", choices=_KEYS, help="what the table is about"),
     table_option("--table", "the live table"),
@@ -65,12 +67,12 @@ def watch(args: Namespace) -> Job:
         messages = topic.stream(spark)
         match args.subject:
             case "rain":
-                query = start_rain_episodes(curate(messages), table, run)
+                query = rain.start_rain_episodes(curate(messages), table, run)
             case "frost":
-                query = FrostAlerts(table).start(curate(messages), run)
+                query = frost.FrostAlerts(table).start(curate(messages), run)
             case "unconfirmed":
                 sends = stream_parquet(spark, args.sends, SCHEMAS["producer_sends"])
-                query = SendConfirmations(table).start(sends, messages, run)
+                query = confirmations.SendConfirmations(table).start(sends, messages, run)
             case "wind":
                 winds = summaries.sliding_wind(messages, spark.read.parquet(args.directory))
                 query = summaries.start_summary(winds, table, run)
@@ -91,9 +93,15 @@ def state(args: Namespace) -> Job:
 def squash(args: Namespace) -> Job:
     """Copy a stopped live table without its superseded rows. Watching can go on in the copy."""
     table, target = _live_table(args), table_of(args, "into")
+    side_tables = _SIDE_TABLES.get(args.subject, lambda _: ())
 
     def job(spark: SparkSession) -> None:
-        table.compact_into(spark, target)
+        copy = table.compact_into(spark, target)
+        for old, new in zip(side_tables(table), side_tables(copy)):
+            if isinstance(old, KeyedTable):
+                old.compact_into(spark, new.changes)
+            elif old.exists(spark):
+                new.append(old.read(spark))
 
     return job
 

@@ -33,7 +33,14 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, through: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood after version ``through``."""
-        return self._winners(spark, through).drop(_VERSION, _DELETED)
+        return self.resolve(self.changes.read(spark), through)
+
+    def resolve(self, changes: DataFrame, through: int | None = None) -> DataFrame:
+        """Like ``read``, from a part of the changes that has all or none of those to each key.
+
+        Narrowing the changes first, to some partitions and keys, makes a lookup cost what it finds.
+        """
+        return self._winners(changes, through).drop(_VERSION, _DELETED)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert ``rows``, replacing stored rows of the same key."""
@@ -52,14 +59,13 @@ class KeyedTable:
     def compact_into(self, spark: SparkSession, target: Table) -> "KeyedTable":
         """Copy the table without its superseded changes. Its writer can carry on in the copy."""
         target.require_empty(spark)
-        target.append(self._winners(spark, None))
+        target.append(self._winners(self.changes.read(spark), None))
         return KeyedTable(target, self.key)
 
     def _record(self, changes: DataFrame, version: int) -> None:
         self.changes.append(changes.withColumn(_VERSION, F.lit(version).cast("long")))
 
-    def _winners(self, spark: SparkSession, through: int | None) -> DataFrame:
-        changes = self.changes.read(spark)
+    def _winners(self, changes: DataFrame, through: int | None) -> DataFrame:
         if through is not None:
             changes = changes.where(F.col(_VERSION) <= through)
         latest = first_per_key(changes, self.key, [F.desc(_VERSION), F.asc(_DELETED)])

@@ -58,8 +58,8 @@ class StreamRun:
 
     def claim(self, spark: SparkSession, table: KeyedTable, schema: StructType) -> None:
         """Prepare a keyed table whose versions will be this checkpoint's batch numbers."""
-        filled = table.changes.exists(spark) and not table.changes.read(spark).isEmpty()
-        if filled and not self.batches_begun(spark):
+        is_new = not self.batches_begun(spark)
+        if is_new and table.changes.exists(spark) and not table.changes.read(spark).isEmpty():
             raise ValueError(f"table {table.changes.name} was filled under another checkpoint")
         table.prepare(spark, schema)
 

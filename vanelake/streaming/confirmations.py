@@ -16,6 +16,7 @@ from vanelake.streaming.batches import Batch, StreamRun
 
 SEND_KEY = ("send_id",)
 
+_BY_PERIOD = {"period": "BIGINT"}
 _SLOTS_PER_PERIOD = 24
 _SIGHTING = ["fingerprint", "slot"]
 
@@ -29,7 +30,8 @@ class SendConfirmations:
 
     Equal messages are reduced to their first and last time per slot of ``patience_ms``. A send's
     wait covers the end of its own slot and the start of the next, so two lookups decide it however
-    many copies there are.
+    many copies there are. Sightings and waiting sends lie in side tables by period, and a batch
+    reads only the periods that its own times touch.
     """
 
     unconfirmed: KeyedTable
@@ -42,18 +44,17 @@ class SendConfirmations:
             "send_id", "collector_id", "sent_at", utf8_text("msg_key").alias("city"), content
         )
         seen = messages.select(content, F.unix_micros("msg_timestamp").alias("seen_us"))
+        _, waiting = side_tables(self.unconfirmed)
         run.claim(sends.sparkSession, self.unconfirmed, sent.schema)
+        run.claim(sends.sparkSession, waiting, sent.schema)
         return run.start(sent.unionByName(seen, allowMissingColumns=True), self._update)
 
     @property
     def _patience_us(self) -> int:
         return self.patience_ms * 1_000
 
-    @property
-    def _sightings(self) -> Table:
-        return self.unconfirmed.changes.sibling("sightings", {"period": "BIGINT"})
-
     def _update(self, batch: Batch) -> None:
+        sightings, waiting = side_tables(self.unconfirmed)
         with cached(batch.rows) as events:
             seen = events.where(F.col("seen_us").isNotNull()).select(
                 "fingerprint",
@@ -61,25 +62,42 @@ class SendConfirmations:
                 F.col("seen_us").alias("first_us"),
                 F.col("seen_us").alias("last_us"),
             )
-            self._sightings.append(_with_period(_first_and_last(seen)))
+            sightings.append(_with_period(_first_and_last(seen)))
 
-            listed = self.unconfirmed.read(events.sparkSession, through=batch.number - 1)
-            arrived = seen.select("fingerprint").distinct()
-            reopened = listed.join(arrived, "fingerprint", "left_semi")
+            answerable = _with_neighbour(seen.select(_SIGHTING), -1)
+            nearby = overlapping(waiting.changes.read(events.sparkSession), answerable, "period", 1)
+            touched = nearby.join(seen.select("fingerprint").distinct(), "fingerprint", "left_semi")
+            reopened = waiting.resolve(touched, through=batch.number - 1).drop("period")
             sends = events.where(F.col("seen_us").isNull()).drop("seen_us")
-            with cached(sends.unionByName(reopened)) as waiting:
-                self.unconfirmed.revise(reopened, self._unanswered(waiting), batch.number)
+            with cached(sends.unionByName(reopened)) as due, cached(self._unanswered(due)) as left:
+                self.unconfirmed.revise(reopened, left, batch.number)
+                old, new = (_with_period(self._with_slot(rows)) for rows in (reopened, left))
+                waiting.revise(old, new.drop("slot"), batch.number)
+
+    def _with_slot(self, sends: DataFrame) -> DataFrame:
+        return sends.withColumn("slot", floor_div(F.unix_micros("sent_at"), self._patience_us))
 
     def _unanswered(self, sends: DataFrame) -> DataFrame:
-        sent_us = F.unix_micros("sent_at")
-        slot = floor_div(sent_us, self._patience_us)
-        lookups = _with_period(sends.withColumn("slot", F.explode(F.array(slot, slot + 1))))
-        sightings = overlapping(self._sightings.read(sends.sparkSession), lookups, "period", 1)
+        sent_us, (sightings, _) = F.unix_micros("sent_at"), side_tables(self.unconfirmed)
+        lookups = _with_neighbour(self._with_slot(sends), 1)
+        nearby = overlapping(sightings.read(sends.sparkSession), lookups, "period", 1)
         in_time = (F.col("last_us") >= sent_us) & (F.col("first_us") <= sent_us + self._patience_us)
-        confirmed = lookups.join(_first_and_last(sightings), _SIGHTING, "left").where(in_time)
+        confirmed = lookups.join(_first_and_last(nearby), _SIGHTING, "left").where(in_time)
         return sends.join(confirmed, "send_id", "left_anti")
 
 
+def side_tables(unconfirmed: KeyedTable) -> tuple[Table, KeyedTable]:
+    """The tables in which the stream remembers sightings and waiting sends by period."""
+    sightings = unconfirmed.changes.sibling("sightings", _BY_PERIOD)
+    return sightings, KeyedTable(unconfirmed.changes.sibling("waiting", _BY_PERIOD), SEND_KEY)
+
+
+def _with_neighbour(rows: DataFrame, offset: int) -> DataFrame:
+    """Each row in its own slot and in one beside it, with their periods."""
+    slot = F.col("slot")
+    return _with_period(rows.withColumn("slot", F.explode(F.array(slot, slot + offset))))
+
+
 def _first_and_last(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*_SIGHTING).agg(
         F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us")

@@ -1,25 +1,29 @@
 """Frost alerts, kept current as readings arrive."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vanelake.operators.joins import broadcast_if_small, overlapping
+from vanelake.operators.joins import broadcast_if_small, overlapping, within_spans
 from vanelake.operators.readings import event_day, with_temperature
 from vanelake.operators.series import runs, short_runs, time_slice
 from vanelake.schemas import struct_of
 from vanelake.sinks.keyed import KeyedTable
-from vanelake.sinks.tables import Table
-from vanelake.storage import cached, materialize
+from vanelake.sinks.tables import BY_EVENT_DAY, Table
+from vanelake.storage import cached
 from vanelake.streaming.batches import Batch, StreamRun
 
 ALERT_KEY = ("city_name", "opened_ms")
 
 _ALERT_SCHEMA = "city_name STRING, opened_ms BIGINT, closed_ms BIGINT, min_temp DOUBLE"
 _STRETCH_SCHEMA = "city_name STRING, slice BIGINT, since_ms BIGINT, frozen BOOLEAN, min_temp DOUBLE"
-_SLICE = ["city_name", "slice"]
+_SLICE = ["city_name", "event_day", "slice"]
+
+# How many days the search for a thaw goes out, step by step. The last step covers all time.
+_SEARCH_DAYS = (1, 32, 2**40)
 
 
 @dataclass(frozen=True)
@@ -28,7 +32,8 @@ class FrostAlerts:
 
     A late reading can open, split or join past alerts, so two side tables remember the past: every
     reading's temperature, and for each six-hour slice its stretches of frost and thaw. A batch
-    re-reads only the slices that it touches, and derives its cities' alerts from the stretches.
+    re-reads only the slices that it touches, and the stretches from the last thaw before its
+    readings to the first one after them. No alert beyond those can have changed.
     """
 
     alerts: KeyedTable
@@ -41,8 +46,9 @@ class FrostAlerts:
 
     def start(self, readings: DataFrame, run: StreamRun) -> StreamingQuery:
         """Follow a stream of curated readings."""
+        _, stretches = side_tables(self.alerts)
         run.claim(readings.sparkSession, self.alerts, struct_of(_ALERT_SCHEMA))
-        run.claim(readings.sparkSession, self._stretches, struct_of(_STRETCH_SCHEMA))
+        run.claim(readings.sparkSession, stretches, struct_of(_STRETCH_SCHEMA))
         points = with_temperature(readings).select(
             "city_name",
             event_day(),
@@ -52,49 +58,90 @@ class FrostAlerts:
         )
         return run.start(points, self._update)
 
-    @property
-    def _history(self) -> Table:
-        return self.alerts.changes.sibling("history", {"event_day": "BIGINT"})
-
-    @property
-    def _stretches(self) -> KeyedTable:
-        return KeyedTable(self.alerts.changes.sibling("stretches"), (*_SLICE, "since_ms"))
-
     def _update(self, batch: Batch) -> None:
-        with cached(batch.rows):
+        spark, version = batch.rows.sparkSession, batch.number
+        history, stretches = side_tables(self.alerts)
+        with ExitStack() as caches:
+            points = caches.enter_context(cached(batch.rows))
             # Repeats have no effect on a minimum, so a replayed batch may simply be added again.
-            self._history.append(batch.rows)
-            slices = materialize(batch.rows.select(*_SLICE, "event_day").distinct())
-        self._update_stretches(slices, batch.number)
-        self._update_alerts(broadcast_if_small(slices.select("city_name").distinct()), batch.number)
+            history.append(points)
+            slices = caches.enter_context(cached(points.select(_SLICE).distinct()))
+            self._update_stretches(slices, version)
+
+            changes = stretches.changes.read(spark)
+            spans = caches.enter_context(cached(_touched_days(points)))
+            # Before the first batch there is nothing to search.
+            for days in _SEARCH_DAYS if version else ():
+                found = stretches.resolve(_during(changes, spans))
+                spans = caches.enter_context(cached(_widened(spans, found, days)))
+            # Alerts that the spans cut off come out alike before and after, and so are not written.
+            around = _during(changes, spans)
+            old, new = (_alerts(stretches.resolve(around, v)) for v in (version - 1, version))
+            self.alerts.revise(old, new, version)
 
     def _update_stretches(self, slices: DataFrame, version: int) -> None:
-        spark = slices.sparkSession
-        lowest, touched = F.col("min_temp"), broadcast_if_small(slices)
+        history, stretches = side_tables(self.alerts)
+        lowest, wanted = F.col("min_temp"), broadcast_if_small(slices)
+
+        def touched(table: Table) -> DataFrame:
+            days = overlapping(table.read(slices.sparkSession), slices, "event_day", 1)
+            return days.join(wanted, _SLICE, "left_semi")
+
         decisive = (
-            overlapping(self._history.read(spark), slices, "event_day", 1)
-            .join(touched, _SLICE, "left_semi")
+            touched(history)
             .groupBy(*_SLICE, "event_timestamp_ms")
             .agg(F.min(lowest).alias("min_temp"))
             .where((lowest <= self.freezing) | (lowest > self.thawed))
             .withColumn("frozen", lowest <= self.freezing)
         )
         new = short_runs(decisive, _SLICE, "event_timestamp_ms", "frozen", {"min_temp": F.min})
-        old = self._stretches.read(spark, through=version - 1).join(touched, _SLICE, "left_semi")
+        old = stretches.resolve(touched(stretches.changes), through=version - 1)
         columns = [*_SLICE, F.col("start").alias("since_ms"), "frozen", "min_temp"]
-        self._stretches.revise(old, new.select(*columns), version)
+        stretches.revise(old, new.select(*columns), version)
 
-    def _update_alerts(self, cities: DataFrame, version: int) -> None:
-        spark = cities.sparkSession
-        stretches = self._stretches.read(spark).join(cities, "city_name", "left_semi")
-        periods = runs(
-            stretches, ["city_name"], "since_ms", F.col("slice"), "frozen", {"min_temp": F.min}
-        )
-        new = periods.where("frozen").select(
-            "city_name",
-            F.col("start").alias("opened_ms"),
-            F.col("next.start").alias("closed_ms"),
-            "min_temp",
-        )
-        old = self.alerts.read(spark, through=version - 1).join(cities, "city_name", "left_semi")
-        self.alerts.revise(old, new, version)
+
+def side_tables(alerts: KeyedTable) -> tuple[Table, KeyedTable]:
+    """The tables in which the stream remembers temperatures and stretches by day."""
+    stretches = alerts.changes.sibling("stretches", BY_EVENT_DAY)
+    history = alerts.changes.sibling("history", BY_EVENT_DAY)
+    return history, KeyedTable(stretches, (*_SLICE, "since_ms"))
+
+
+def _touched_days(points: DataFrame) -> DataFrame:
+    """A span of days from ``low`` to ``high`` for each ``city`` and ``day`` with new readings."""
+    time = F.col("event_timestamp_ms")
+    days = points.groupBy(F.col("city_name").alias("city"), F.col("event_day").alias("day"))
+    spans = days.agg(F.min(time).alias("first_ms"), F.max(time).alias("last_ms"))
+    return spans.withColumns({"low": F.col("day"), "high": F.col("day")})
+
+
+def _in_span() -> Column:
+    return F.expr("city_name = city AND event_day BETWEEN low AND high")
+
+
+def _during(changes: DataFrame, spans: DataFrame) -> DataFrame:
+    days = within_spans(changes, "event_day", spans)
+    return days.join(broadcast_if_small(spans), _in_span(), "left_semi")
+
+
+def _widened(spans: DataFrame, stretches: DataFrame, days: int) -> DataFrame:
+    """Let each span reach ``days`` out on every side on which it has no thaw yet."""
+    since, day = F.col("since_ms"), F.col("day")
+    low = F.when(F.min(since) < F.col("first_ms"), F.min("low")).otherwise(day - days)
+    high = F.when(F.max(since) > F.col("last_ms"), F.max("high")).otherwise(day + days)
+    return (
+        spans.join(stretches.where(~F.col("frozen")), _in_span(), "left")
+        .groupBy("city", "day", "first_ms", "last_ms")
+        .agg(low.alias("low"), high.alias("high"))
+    )
+
+
+def _alerts(stretches: DataFrame) -> DataFrame:
+    lowest = {"min_temp": F.min}
+    periods = runs(stretches, ["city_name"], "since_ms", F.col("slice"), "frozen", lowest)
+    return periods.where("frozen").select(
+        "city_name",
+        F.col("start").alias("opened_ms"),
+        F.col("next.start").alias("closed_ms"),
+        "min_temp",
+    )

@@ -1,19 +1,22 @@
 """Rain episodes, kept current as readings arrive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vanelake.functions.times import MAX_PAUSE_MS, elapsed, floor_div
+from vanelake.functions.times import DAY_MS, MAX_PAUSE_MS, day_bucket, elapsed, floor_div
+from vanelake.operators.joins import broadcast_if_small, overlapping
 from vanelake.operators.readings import rainy
 from vanelake.schemas import struct_of
 from vanelake.sinks.keyed import KeyedTable
+from vanelake.sinks.tables import BY_EVENT_DAY
 from vanelake.storage import cached
 from vanelake.streaming.batches import Batch, StreamRun
 
 EPISODE_KEY = ("city_name", "start_ms")
 
 _EPISODE_SCHEMA = "city_name STRING, start_ms BIGINT, end_ms BIGINT, n BIGINT"
+_CITY_DAY = ["city_name", "event_day"]
 
 
 def start_rain_episodes(
@@ -21,9 +24,11 @@ def start_rain_episodes(
 ) -> StreamingQuery:
     """Group each city's rainy readings into episodes that end after a pause of over ``pause_ms``.
 
-    A session window would need a watermark and drop late readings. Here the stored episodes are the
-    state, so a reading of any age can extend one or join two.
+    A session window would need a watermark and drop late readings. Here stored episodes are the
+    state, so a reading of any age can extend one or join two. A side table files each episode under
+    every day that it lasts, and a batch reads only the days within a pause of its own readings.
     """
+    [calendar] = side_tables(episodes)
 
     def update(batch: Batch) -> None:
         # Readings in one slot of that length belong together, so each slot can be one row.
@@ -32,17 +37,36 @@ def start_rain_episodes(
             F.max("event_timestamp_ms").alias("end_ms"),
             F.count("*").alias("n"),
         )
-        stored = episodes.read(batch.rows.sparkSession, through=batch.number - 1)
-        with cached(slots.select(*stored.columns)) as showers:
-            earliest = showers.groupBy("city_name").agg(F.min("start_ms").alias("earliest_ms"))
-            in_reach = elapsed("end_ms", "earliest_ms") <= pause_ms
-            affected = stored.join(earliest, "city_name").where(in_reach).drop("earliest_ms")
-            episodes.revise(affected, _merge(affected.unionByName(showers), pause_ms), batch.number)
+        with cached(slots.select(struct_of(_EPISODE_SCHEMA).names)) as showers:
+            days = _by_day(showers, pause_ms).select(_CITY_DAY).distinct()
+            nearby = overlapping(calendar.changes.read(days.sparkSession), days, "event_day", 1)
+            touched = nearby.join(broadcast_if_small(days), _CITY_DAY, "left_semi")
+            old = calendar.resolve(touched, batch.number - 1).select(showers.columns).distinct()
+            new = _merge(old.unionByName(showers), pause_ms)
+            episodes.revise(old, new, batch.number)
+            calendar.revise(_by_day(old), _by_day(new), batch.number)
 
     run.claim(readings.sparkSession, episodes, struct_of(_EPISODE_SCHEMA))
+    run.claim(readings.sparkSession, calendar, struct_of(_EPISODE_SCHEMA))
     return run.start(rainy(readings).select("city_name", "event_timestamp_ms"), update)
 
 
+def side_tables(episodes: KeyedTable) -> tuple[KeyedTable]:
+    """The table in which the stream remembers episodes by day."""
+    calendar = episodes.changes.sibling("calendar", BY_EVENT_DAY)
+    return (KeyedTable(calendar, (*EPISODE_KEY, "event_day")),)
+
+
+def _by_day(periods: DataFrame, margin_ms: int = 0) -> DataFrame:
+    """Each period once for every ``event_day`` that comes within ``margin_ms`` of it."""
+
+    def day(column: str, shift_ms: int) -> Column:
+        return day_bucket(column) + day_bucket(F.pmod(column, F.lit(DAY_MS)) + shift_ms)
+
+    days = F.sequence(day("start_ms", -margin_ms), day("end_ms", margin_ms))
+    return periods.withColumn("event_day", F.explode(days))
+
+
 def _merge(periods: DataFrame, pause_ms: int) -> DataFrame:
     in_order = Window.partitionBy("city_name").orderBy("start_ms", "end_ms", "n")
     reached = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
