@@ -40,10 +40,10 @@ def python_object(text: str | bytes | None) -> dict | None:
     return document if isinstance(document, dict) else None
 
 
-def physical_plan(result: DataFrame) -> str:
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from itertools import product
@@ -10,6 +11,7 @@ import pytest
 
 from tests.building import frame
 from tests.comparing import assert_same_rows, physical_plan, rows_of
+from vanelake.operators.bloom import possibly_among
 from vanelake.operators.components import connected_components
 from vanelake.operators.joins import (
     covering_ranges,
@@ -20,7 +22,9 @@ from vanelake.operators.joins import (
 )
 from vanelake.operators.neighbours import nearby_grid_nodes, nearby_pairs
 from vanelake.operators.quantiles import median, percentile, with_ranks
+from vanelake.plans.monitoring.queries import delivery_report
 from vanelake.session import session_settings
+from vanelake.storage import materialize
 
 PLACE_SCHEMA = "city_name STRING, latitude DOUBLE, longitude DOUBLE"
 
@@ -39,6 +43,7 @@ def test_ranges_leave_out_the_widest_gaps():
     assert covering_ranges(spans, 1) == [(0, 101)]
     assert covering_ranges(spans, 3) == [(0, 4), (50, 50), (100, 101)]
     assert covering_ranges([], 3) == []
+    assert covering_ranges([(0, 9), (2, 3), (5, 6), (20, 21)], 3) == [(0, 9), (20, 21)]
 
 
 def test_a_stray_value_does_not_widen_the_overlap(spark):
@@ -48,6 +53,25 @@ def test_a_stray_value_does_not_widen_the_overlap(spark):
     )
 
 
+def test_very_many_spans_still_give_the_scan_a_filter(spark):
+    wanted = spark.range(50_000, 100_000, 2)
+    found = overlapping(materialize(spark.range(200_000)), wanted, "id", 1)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,", physical_plan(found, "formatted"))
+    assert wanted.subtract(found).isEmpty() and found.count() < 50_000
+
+
+def test_a_bloom_filter_keeps_every_match_and_few_strangers(spark):
+    rows, others = spark.range(100_000), spark.range(0, 100_000, 10)
+    kept = possibly_among(rows, others, "id")
+    assert others.subtract(kept).isEmpty() and kept.count() < 12_000
+
+
+def test_messages_are_thinned_before_the_shuffle_and_never_sorted(spark, sample_data):
+    plan = physical_plan(delivery_report(spark, sample_data))
+    assert "Sort" not in plan
+    assert plan.index("Exchange hashpartitioning(content") < plan.index("BroadcastHashJoin")
+
+
 def test_nulls_match_nulls(spark):
     rows = frame(spark, "a INT, b INT", [(1, None), (1, 2), (None, None), (1, 2)])
     others = frame(spark, "a INT, b INT", [(1, None), (None, None), (None, None)])

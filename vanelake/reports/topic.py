@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vanelake.functions.text import fingerprint, utf8_text
 from vanelake.functions.times import HOUR_MS, floor_div, hour_bucket
+from vanelake.operators.bloom import possibly_among
 from vanelake.operators.curation import curate
 from vanelake.operators.joins import lookup_side, overlapping
 from vanelake.operators.offsets import committed_positions
@@ -24,22 +25,25 @@ def delivery_report(sends: DataFrame, messages: DataFrame) -> DataFrame:
     """How many sends were delivered to each partition, at which offsets, and how many failed.
 
     A send is delivered if the topic has a message with the same bytes, and is counted at the first
-    such message. Sends and messages meet in one aggregation, so copies are never paired up.
+    such message. Messages that match no send are mostly dropped where they are read. The others
+    meet the sends in one hash aggregation, so copies are neither sorted nor paired up.
     """
     content = fingerprint("msg_key", "msg_value").alias("content")
     sent = sends.select("topic", content, F.lit(1).alias("sends"))
-    received = messages.select("topic", content, F.struct(*POSITION).alias("copy"))
+    wanted = possibly_among(messages, sends, "topic", "msg_key", "msg_value")
+    # One number that orders positions: an offset has at most 19 digits.
+    place = F.expr(f"CAST(msg_partition AS DECIMAL(19, 0)) * {10**19} + msg_offset")
     matched = (
-        sent.unionByName(received, allowMissingColumns=True)
+        sent.unionByName(wanted.select("topic", content, *POSITION), allowMissingColumns=True)
         .groupBy("content", "topic")
-        .agg(F.sum("sends").alias("sends"), F.min("copy").alias("copy"))
+        .agg(F.sum("sends").alias("sends"), *(F.min_by(c, place).alias(c) for c in POSITION))
         .where(F.col("sends") > 0)
     )
-    status = F.when(F.col("copy").isNull(), "failed").otherwise("delivered").alias("status")
-    return matched.groupBy("topic", "copy.msg_partition", status).agg(
+    status = F.when(F.col("msg_offset").isNull(), "failed").otherwise("delivered").alias("status")
+    return matched.groupBy("topic", "msg_partition", status).agg(
         F.sum("sends").alias("n"),
-        F.min("copy.msg_offset").alias("min_offset"),
-        F.max("copy.msg_offset").alias("max_offset"),
+        F.min("msg_offset").alias("min_offset"),
+        F.max("msg_offset").alias("max_offset"),
     )
 
 
