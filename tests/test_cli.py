@@ -4,17 +4,20 @@ import json
 import shlex
 import uuid
 from dataclasses import asdict
+from functools import partial
 
 import pytest
 
 from tests.awkward_data import MARCH_8, MARCH_15
 from tests.building import deliver, messages, payload
 from tests.comparing import rows_of
+from tests.test_collector import KEY, URL, unreliable_service
 from vanelake import cli
 from vanelake.cli.flow import API_KEY_VARIABLE
 from vanelake.operators.curation import SECOND_SHAPE
 from vanelake.plans.collection.queries import collect_and_publish
 from vanelake.sources import datasets
+from vanelake.sources.service import HttpService
 
 VALUES = [
     payload(temp=1, ms=MARCH_8 - 1),
@@ -77,6 +80,33 @@ def test_another_service_is_ingested_through_a_mapping_file(spark, work, vanelak
     assert rows_of(work.table("curated").read(spark).select("city_name").dropna()) == [("Bergen",)]
 
 
+def test_the_raw_path_checks_another_schema_or_none(spark, work, vanelake, sizes, tmp_path):
+    deliver(work.topic(), messages(spark, [b'{"now": {"temp_c": 2}}', b'{"now": 1}'], 9))
+    mapping = tmp_path / "shape.json"
+    mapping.write_text(json.dumps(asdict(SECOND_SHAPE)))
+    second = f"--topic /topic --shape {mapping}"
+    vanelake(f"land {second} --table @raw --dead-letters @dead --checkpoint /landed")
+    vanelake(f"route {second} --table @fit --dead-letters @unfit --checkpoint /routed")
+    vanelake("land --topic /topic --any-object --table @all --dead-letters @none --checkpoint /any")
+    vanelake("compact --raw --table @raw --into @merged --table-property tier cold")
+    assert sizes("merged", "dead", "fit", "unfit", "all", "none") == [6, 1, 6, 1, 7, 0]
+    merged = work.table("merged")
+    assert rows_of(merged.read(spark).select("now.temp_c").dropna()) == [(2.0,)]
+    assert rows_of(spark.sql(f"SHOW TBLPROPERTIES {merged.name}")) == [("tier", "cold")]
+
+
+def test_a_poll_can_name_the_locations_that_it_skipped(answer, monkeypatch):
+    monkeypatch.setenv(API_KEY_VARIABLE, KEY)
+    monkeypatch.setattr(cli.flow, "HttpService", partial(HttpService, get=unreliable_service))
+    cities = "Oslo slow refused empty"
+    failed = answer(f"poll --service-url {URL} --cities {cities} --topic /polled --list-failed")
+    assert rows_of(failed) == [
+        (1, "slow", "timeout"),
+        (2, "refused", "unauthorized"),
+        (3, "empty", "unusable_body"),
+    ]
+
+
 def test_payloads_are_landed_and_dead_letters_replayed(vanelake, answer, sizes):
     vanelake("land --topic /topic --table @raw --dead-letters @dead --checkpoint /progress")
     vanelake("replay --dead-letters @dead --table @curated")
@@ -116,6 +146,17 @@ def test_a_live_table_is_watched_squashed_and_shown(vanelake, answer, empty_data
     assert answer(f"state {subject} --table @squashed").count() == rows
 
 
+@pytest.mark.parametrize(("subject", "figure"), [("rain", 2), ("frost", -5.0)])
+def test_watching_goes_on_in_a_squashed_table(spark, work, vanelake, answer, subject, figure):
+    vanelake(f"watch {subject} --table @live --topic /topic --checkpoint /progress")
+    vanelake(f"squash {subject} --table @live --into @squashed")
+    later = payload(temp=-5, ms=MARCH_15 + 1, weather=[{"description": "rain"}])
+    deliver(work.topic(), messages(spark, [later], first_offset=9))
+    vanelake(f"watch {subject} --table @squashed --topic /topic --checkpoint /progress")
+    [(_, began, _, found)] = rows_of(answer(f"state {subject} --table @squashed"))
+    assert (began, found) == (MARCH_15, figure)
+
+
 def test_a_call_log_is_published(spark, work, vanelake, awkward_data):
     calls, targets = (datasets.path(awkward_data, n) for n in ("api_responses", "poll_targets"))
     vanelake(f"publish --calls {calls} --targets {targets} --topic /published")

@@ -1,18 +1,19 @@
 """The collector, against stand-ins for the service. All keys and addresses are made up."""
 
 import json
-import threading
 import time
+from collections import Counter
 from urllib.error import URLError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from tests.awkward_data import instant
-from tests.building import frame
-from tests.comparing import assert_same_rows, python_object, records, rows_of
+from tests.building import frame, messages, payload
+from tests.comparing import assert_same_rows, physical_plan, python_object, records, rows_of
 from vanelake.functions.times import epoch_ms
-from vanelake.jobs.collector import fetch, poll, publish_calls
+from vanelake.jobs.collector import fetch, fetch_or_recall, poll, publish_calls
 from vanelake.plans.collection.queries import collect_and_publish
 from vanelake.schemas import MESSAGE_SCHEMA, POSITION, struct_of
 from vanelake.sources.datasets import SCHEMAS
@@ -21,7 +22,7 @@ from vanelake.sources.topic import FolderTopic, from_kafka, topic_at
 
 URL, KEY = "https://weather.invalid/now", "made-up-key"
 
-_in_flight = set()
+_calls = Counter()
 
 
 def unreliable_service(url: str, timeout: float) -> tuple[int, bytes]:
@@ -41,12 +42,17 @@ def unreliable_service(url: str, timeout: float) -> tuple[int, bytes]:
     return outcome or (200, json.dumps(echo).encode())
 
 
-def counting_service(url: str, timeout: float) -> tuple[int, bytes]:
-    _in_flight.add(threading.get_ident())
-    time.sleep(0.02)
-    count = len(_in_flight)
-    _in_flight.remove(threading.get_ident())
-    return 200, str(count).encode()
+def timing_service(url: str, timeout: float) -> tuple[int, bytes]:
+    started = time.time()
+    time.sleep(0.1)
+    return 200, json.dumps([started, time.time(), TaskContext.get().partitionId()]).encode()
+
+
+def recovering_service(url: str, timeout: float) -> tuple[int, bytes]:
+    """Gives the statuses that the city's name lists, one for each call."""
+    statuses = dict(parse_qsl(urlsplit(url).query))["q"].split()
+    _calls[url] += 1
+    return int(statuses[_calls[url] - 1]), b'{"fresh": true}'
 
 
 def targets(spark, cities, keys=None):
@@ -79,10 +85,25 @@ def test_a_target_without_a_key_is_not_asked_for(spark):
     assert rows_of(outcomes.select("payload", "error")) == [(None, "missing_key")] * 2
 
 
-def test_requests_overlap_but_stay_within_the_limit(spark):
-    service = HttpService(URL, max_in_flight=3, get=counting_service)
-    answers = fetch(targets(spark, ["Oslo"] * 30), service).select("payload")
-    assert 1 < max(int(count) for count, in rows_of(answers)) <= 3
+@pytest.mark.parametrize("limit", [3, HttpService.max_in_flight])
+def test_requests_overlap_in_several_tasks_but_stay_within_the_limit(spark, limit):
+    outcomes = fetch(targets(spark, ["Oslo"] * 60), HttpService(URL, limit, get=timing_service))
+    assert "SinglePartition" not in physical_plan(outcomes)
+    calls = [json.loads(text) for (text,) in rows_of(outcomes.select("payload"))]
+    in_flight = [sum(start <= now < end for start, end, _ in calls) for now, _, _ in calls]
+    assert 1 < max(in_flight) <= limit and len({task for _, _, task in calls}) > 1
+
+
+def test_only_failures_that_may_pass_are_retried_before_falling_back(spark):
+    outcomes = {
+        "503 429 200": (3, "service", '{"fresh": true}'),
+        "500 500 500 200": (3, "last_known", payload().decode()),
+        "404 200": (1, "none", None),
+    }
+    service = HttpService(URL, get=recovering_service, backoff_ms=1)
+    published = messages(spark, [payload(temp=1), payload(), b"{}"], key=b"500 500 500 200")
+    served = fetch_or_recall(targets(spark, list(outcomes)), service, published, retries=2)
+    assert {row.city: row[2:] for row in served.collect()} == outcomes
 
 
 @pytest.mark.parametrize("url", ["file:///etc/hosts", "weather.invalid", f"{URL}?key={KEY}"])
@@ -108,13 +129,9 @@ def test_published_payloads_are_logged_bodies_with_only_the_stamp_changed(spark,
     def canonical(documents):
         return sorted(json.dumps(document, sort_keys=True) for document in documents)
 
-    def parsed(text):
-        # How a number is written is free, so 80.0 may come back as 80.
-        return json.loads(text, parse_int=float)
-
     published = rows_of(collect_and_publish(spark, awkward_data).select("payload"))
-    wanted = canonical(parsed(json.dumps(body)) for body in expected.values())
-    assert wanted and canonical(parsed(text) for (text,) in published) == wanted
+    wanted = canonical(expected.values())
+    assert wanted and canonical(json.loads(text) for (text,) in published) == wanted
 
 
 def test_a_body_that_cannot_be_stamped_is_not_published(spark, work):
@@ -139,6 +156,8 @@ def test_an_address_names_a_folder_or_a_broker(spark):
     assert reading["kafka.bootstrap.servers"] == "one.invalid:9092,two.invalid:9092"
     assert (reading["subscribe"], reading["startingOffsets"]) == ("weather", "earliest")
     assert reading["minPartitions"] == "99"
+    starts = json.loads(topic.starting_offsets({1: 41}, n_partitions=3))
+    assert starts == {"weather": {"0": -2, "1": 42, "2": -2}}
     required = {"topic": "weather", "kafka.acks": "all", "kafka.retries": "3"}
     assert writing.items() >= required.items()
     with pytest.raises(ValueError, match="needs bootstrap servers and a name"):

@@ -1,16 +1,18 @@
 """The streams from the topic into tables, across restarts and crashes. All payloads are made up."""
 
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import DAY, HOUR, MARCH_15, instant
-from tests.building import deliver, frame, messages, payload
+from tests.building import UNFILEABLE, deliver, frame, messages, payload
 from tests.comparing import assert_same_rows, rows_of
 from vanelake.operators.curation import DECLARED_SHAPE
-from vanelake.operators.raw import raw_number
-from vanelake.schemas import CURATED_COLUMNS, POSITION
+from vanelake.operators.raw import RawLayout, raw_number
+from vanelake.schemas import CURATED_COLUMNS, PAYLOAD_SCHEMA, POSITION, struct_of
+from vanelake.sinks.tables import BY_CITY_AND_HOUR
 from vanelake.sources.datasets import SCHEMAS
 from vanelake.streaming.ingest import (
     BY_EVENT_HOUR,
@@ -59,11 +61,13 @@ def test_a_running_stream_picks_up_later_messages(spark, work):
 @pytest.mark.parametrize("stored_rows", [2, None], ids=["partly stored", "wholly stored"])
 def test_a_batch_replayed_after_a_crash_is_stored_once(spark, work, crash, keep, stored_rows):
     table = work.curated_table()
-    stream = deliver(work.topic(), messages(spark, [payload()] * 3 + [b"broken"] * 3))
+    values = [payload(UNFILEABLE[0]), payload(), b"broken"] * 3
+    stream = deliver(work.topic(), messages(spark, values))
     with crash(table, stored_rows):
         start_ingest(stream, table, work.run(), keep=keep).awaitTermination()
     start_ingest(stream, table, work.run(), keep=keep).awaitTermination()
-    assert_same_rows(table.read(spark).groupBy("city_name").count(), [("London", 3), (None, 3)])
+    expected = [(UNFILEABLE[0], 3), ("London", 3), (None, 3)]
+    assert_same_rows(table.read(spark).groupBy("city_name").count(), expected)
 
 
 def test_a_restart_can_add_a_column(spark, work):
@@ -78,12 +82,28 @@ def test_a_restart_can_add_a_column(spark, work):
 def test_a_lost_checkpoint_is_replaced_by_the_latest_commit(spark, work):
     rewound = [(1, "stream", 0, 3, instant(1)), (2, "stream", 0, 1, instant(2))]
     commits = frame(spark, SCHEMAS["offset_commits"], [*rewound, (3, "other", 0, 9, instant(3))])
-    table, stream = work.curated_table(), deliver(work.topic(), messages(spark, [payload()] * 4))
+    table, topic = work.curated_table(), work.topic()
+    deliver(topic, messages(spark, [payload()] * 4))
     for _ in range(2):
-        start_ingest_from_commits(stream, commits, "stream", table, work.run()).awaitTermination()
+        start_ingest_from_commits(topic, commits, "stream", table, work.run()).awaitTermination()
     assert rows_of(table.read(spark).select("msg_offset")) == [(2,), (3,)]
 
 
+@pytest.mark.parametrize("n_partitions", [3, 300])
+def test_consumed_offsets_are_left_out_by_the_scan(spark, work, capsys, n_partitions):
+    partitions = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_partitions)))
+    deliver(work.topic(), messages(spark, [b"{}"] * 7).withColumn("msg_partition", partitions))
+    after = {partition: partition % 7 for partition in range(n_partitions)}
+    writer = work.topic().stream(spark, after).writeStream.trigger(availableNow=True)
+    query = writer.start(work.path("unread"), checkpointLocation=work.run().checkpoint)
+    query.awaitTermination()
+
+    query.explain()
+    assert re.search(r"PushedFilters: \[[^\]]*msg_partition.*msg_offset", capsys.readouterr().out)
+    unread = [(p, o) for p in range(n_partitions + 1) for o in range(after.get(p, -1) + 1, 7)]
+    assert_same_rows(spark.read.parquet(work.path("unread")).select(*POSITION), unread)
+
+
 def test_retries_are_recognised_after_a_restart_and_after_a_crash(spark, work, crash):
     table, topic = work.table("unique", BY_EVENT_HOUR), work.topic()
     old, new = payload(ms=MARCH_15 - 30 * DAY), payload()
@@ -119,8 +139,8 @@ def test_raw_payloads_land_whole_under_their_key_and_hour(spark, work, caplog):
 
     landed = sink.table.read(spark)
     assert_same_rows(
-        landed.select("json_value", "name", "wind.gust", "uv"),
-        [(good[0].decode(), "Soho", 9.5, 3.0), (good[1].decode(), "London", None, None)],
+        landed.select("json_value", "name", raw_number(landed, "wind.gust"), "uv"),
+        [(good[0].decode(), "Soho", 9.5, "3"), (good[1].decode(), "London", None, None)],
     )
     folders = {tuple(file.split("/")[-3:-1]) for file in landed.inputFiles()}
     assert ("city=London", f"ingestion_hour={MARCH_15 // HOUR}") in folders and len(folders) == 2
@@ -135,8 +155,9 @@ def test_an_undeclared_number_may_gain_a_fraction(spark, work):
     sink = work.raw_sink()
     for offset, gust in enumerate([9, 9.5, "10"]):
         sink.land(messages(spark, [payload(wind={"gust": gust, "speed": 1})], offset))
-    landed = sink.table.read(spark).select("wind.gust", "wind.speed")
-    assert_same_rows(landed, [(9.0, 1.0), (9.5, 1.0), (None, 1.0)])
+    landed = sink.table.read(spark)
+    winds = landed.select(raw_number(landed, "wind.gust"), raw_number(landed, "wind.speed"))
+    assert_same_rows(winds, [(9.0, 1.0), (9.5, 1.0), (None, 1.0)])
 
 
 def test_dead_letters_can_be_published_with_their_bytes(spark, work):
@@ -159,14 +180,33 @@ def test_a_crashed_raw_sink_lands_nothing_twice(spark, work, crash):
     assert offsets == [[(0,), (1,), (2,)], [(3,), (4,)], [(3,), (4,)]]
 
 
-@pytest.mark.parametrize("evolve", [False, True])
-def test_later_members_never_stop_the_raw_sink(spark, work, evolve):
-    sink = replace(work.raw_sink(), evolve=evolve)
-    later = payload(wind={"speed": 2, "gust": 4}, uv={"index": 1}, rain={"1h": 0.5})
-    sink.land(messages(spark, [payload(uv=3)]))
-    sink.land(messages(spark, [later], first_offset=1))
-
-    landed = sink.table.read(spark).where(F.col("msg_offset") == 1)
-    members = landed.select("json_value", "wind.speed", raw_number(landed, "wind.gust"))
-    assert rows_of(members) == [(later.decode(), 2.0, 4.0)]
-    assert ("rain" in landed.columns) == evolve
+@pytest.mark.parametrize("schema", [PAYLOAD_SCHEMA, None], ids=["declared", "no schema"])
+def test_the_raw_table_does_not_depend_on_how_messages_were_batched(spark, work, schema):
+    odd = {"温度 `a.b`": 1, "x" * 200: 2, "city": 3, "Name": 4, "__unconverted__": 5, "": 6}
+    values = [payload(uv=3), payload(UV={"index": 1}, rain={"1h": 0.5}), payload(uv=4, UV=5, **odd)]
+    at_once = replace(work.raw_sink(), schema=schema)
+    at_once.land(messages(spark, values))
+    singly = replace(at_once, table=work.table("singly", BY_CITY_AND_HOUR))
+    for offset in (1, 2, 0):
+        singly.land(messages(spark, [values[offset]], offset))
+
+    landed = at_once.table.read(spark)
+    assert sorted(landed.dtypes) == sorted(singly.table.read(spark).dtypes)
+    rows = [row.asDict() for row in landed.orderBy("msg_offset").collect()]
+    assert rows == [row.asDict() for row in singly.table.read(spark).sort("msg_offset").collect()]
+    assert [row["uv"] for row in rows] == ["3", '{"index":1}', "5"]
+    names = ["温度 `a.b`", "x" * 200, "payload_city", "payload___unconverted__", "", "city"]
+    assert [rows[2][name] for name in names] == ["1", "2", "3", "5", "6", "London"]
+
+
+def test_a_wide_payload_removes_no_raw_column(spark, work):
+    sink, wide = work.raw_sink(), {f"m{number}": number for number in range(2_001)}
+    sink.land(messages(spark, [payload(uv=3), payload(**wide)]))
+    landed = sink.table.read(spark).select("uv", "m2000", "main.temp")
+    assert_same_rows(landed, [("3", None, 7.5), (None, "2000", 7.5)])
+
+
+def test_only_payloads_with_new_members_are_parsed_again(spark):
+    layout = RawLayout(struct_of(PAYLOAD_SCHEMA), stored=["uv"])
+    parsed = layout.parse(messages(spark, [payload(), payload(uv=1), payload(uv=1, snow=2)]))
+    assert rows_of(parsed.select("msg_offset", "new_members")) == [(0, []), (1, []), (2, ["snow"])]

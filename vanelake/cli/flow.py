@@ -12,6 +12,7 @@ from vanelake.cli.options import (
     FILE_BYTES,
     FORMAT,
     RESULT,
+    SHAPE,
     STREAM,
     TOPIC,
     Job,
@@ -19,7 +20,6 @@ from vanelake.cli.options import (
     curated_of,
     one_of,
     option,
-    payload_shape,
     positive,
     run_of,
     table_of,
@@ -28,7 +28,7 @@ from vanelake.cli.options import (
 from vanelake.jobs import collector
 from vanelake.jobs.auto_load import load_payloads
 from vanelake.jobs.validation import store_validated
-from vanelake.operators.curation import DECLARED_SHAPE, encode_readings
+from vanelake.operators.curation import encode_readings
 from vanelake.schemas import POSITION
 from vanelake.sinks.tables import BY_CITY_AND_HOUR
 from vanelake.sources.service import HttpService
@@ -55,6 +55,7 @@ API_KEY_VARIABLE = "VANELAKE_API_KEY"
         required=True,
     ),
     option("--max-in-flight", type=positive, default=HttpService.max_in_flight),
+    option("--list-failed", action="store_true", help="name the skipped locations, with the cause"),
     TOPIC,
     *RESULT,
 )
@@ -71,8 +72,10 @@ def poll(args: Namespace) -> Job:
             targets = spark.createDataFrame(rows, "target_id BIGINT, city STRING, api_key STRING")
         else:
             targets = spark.read.parquet(args.targets)
-        outcome = F.coalesce("error", F.lit("answered")).alias("outcome")
-        return collector.poll(targets, service, topic).groupBy(outcome).count()
+        outcomes = collector.poll(targets, service, topic)
+        if args.list_failed:
+            return outcomes.select("target_id", "city", "cause").dropna(subset="cause")
+        return outcomes.groupBy(F.coalesce("cause", F.lit("published")).alias("outcome")).count()
 
     return job
 
@@ -102,7 +105,7 @@ def republish(args: Namespace) -> Job:
     *CURATED,
     *STREAM,
     option("--positions", action="store_true", help="store partition and offset too"),
-    option("--shape", type=payload_shape, default=DECLARED_SHAPE, help="a JSON field mapping"),
+    SHAPE,
     option("--both-shapes", action="store_true", help="map the second service's payloads too"),
     option("--add-column", nargs=2, action="append", default=[], metavar=("NAME", "PAYLOAD_PATH")),
 )
@@ -134,8 +137,8 @@ def resume(args: Namespace) -> Job:
     topic, table, run = topic_at(args.topic), curated_of(args), run_of(args)
 
     def job(spark: SparkSession) -> None:
-        messages, commits = topic.stream(spark), spark.read.parquet(args.commits)
-        start_ingest_from_commits(messages, commits, args.consumer, table, run).awaitTermination()
+        commits = spark.read.parquet(args.commits)
+        start_ingest_from_commits(topic, commits, args.consumer, table, run).awaitTermination()
 
     return job
 
@@ -158,24 +161,30 @@ def unique(args: Namespace) -> Job:
     FORMAT,
     *STREAM,
     FILE_BYTES,
-    option("--evolve", action="store_true", help="add columns for members that appear later"),
+    one_of(SHAPE, option("--any-object", action="store_true", help="check no schema at all")),
     option("--dead-letter-topic", type=topic_at, help="publish rejected messages here as well"),
 )
 def land(args: Namespace) -> Job:
     """Stream whole payloads into the raw table, setting bad records aside."""
     topic, run = topic_at(args.topic), run_of(args)
     raw, dead_letters = table_of(args, "table", BY_CITY_AND_HOUR), table_of(args, "dead_letters")
-    log = dead_letters.sibling("log")
-    sink = RawSink(raw, dead_letters, log, args.file_bytes, args.evolve, args.dead_letter_topic)
+    log, schema = dead_letters.sibling("log"), None if args.any_object else args.shape.schema
+    sink = RawSink(raw, dead_letters, log, args.file_bytes, schema, args.dead_letter_topic)
     return lambda spark: sink.start(topic.stream(spark), run).awaitTermination()
 
 
-@command(TOPIC, table_option("--table", "the accepted messages"), DEAD_LETTERS, FORMAT, *STREAM)
+@command(
+    TOPIC, table_option("--table", "the accepted messages"), DEAD_LETTERS, FORMAT, *STREAM, SHAPE
+)
 def route(args: Namespace) -> Job:
     """Stream each message, bytes intact, into the accepted ones or the dead letters."""
     topic, run = topic_at(args.topic), run_of(args)
     tables = table_of(args, "table"), table_of(args, "dead_letters")
-    return lambda spark: start_routing(topic.stream(spark), *tables, run).awaitTermination()
+
+    def job(spark: SparkSession) -> None:
+        start_routing(topic.stream(spark), *tables, run, args.shape.schema).awaitTermination()
+
+    return job
 
 
 @command(TOPIC, *CURATED, table_option("--quarantine", "the messages that break a rule"))

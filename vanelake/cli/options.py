@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vanelake.operators.curation import PayloadShape
+from vanelake.operators.curation import DECLARED_SHAPE, PayloadShape
 from vanelake.schemas import READING_COLUMNS
 from vanelake.sinks.tables import BY_CITY, TARGET_FILE_BYTES, Table
 from vanelake.streaming.batches import StreamRun
@@ -55,7 +55,8 @@ def table_option(flag: str, purpose: str) -> Option:
 def table_of(args: Namespace, name: str, partition_by: Mapping[str, str] | None = None) -> Table:
     """The table that was given for the ``table_option`` called ``name``."""
     table_name, _, location = getattr(args, name).partition("=")
-    return Table(table_name, location or None, partition_by or {}, args.format)
+    settings = dict(args.table_property), dict(args.write_option)
+    return Table(table_name, location or None, partition_by or {}, args.format, *settings)
 
 
 def curated_of(args: Namespace) -> Table:
@@ -92,8 +93,16 @@ def payload_shape(path: str) -> PayloadShape:
     return shape
 
 
+def _storage(parser: ArgumentParser) -> None:
+    pairs = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+    parser.add_argument("--format", default="parquet", help="of the tables (default: %(default)s)")
+    parser.add_argument("--table-property", **pairs, help="recorded for each new table")
+    parser.add_argument("--write-option", **pairs, help="passed to each write")
+
+
 TOPIC = option("--topic", required=True, help="kafka://host:port/name, or a folder")
-FORMAT = option("--format", default="parquet", help="the tables' format (default: %(default)s)")
+FORMAT = _storage
+SHAPE = option("--shape", type=payload_shape, default=DECLARED_SHAPE, help="a JSON field mapping")
 CURATED = (
     table_option("--table", "the curated table"),
     option("--unpartitioned", action="store_true", help="that table is not laid out by city"),

@@ -3,13 +3,23 @@
 One call of ``poll`` is one cycle. Repeating it every five minutes is left to a scheduler.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanelake.functions.documents import has_members, is_json, stamped
 from vanelake.operators.curation import encode_messages
-from vanelake.operators.parsing import with_computed
-from vanelake.sources.service import Service, call_answered_ms, call_succeeded, status_is_ok
+from vanelake.operators.joins import lookup_side
+from vanelake.operators.parsing import decode_messages, with_computed
+from vanelake.operators.ranking import first_per_key
+from vanelake.schemas import POSITION
+from vanelake.sinks.tables import Table
+from vanelake.sources.service import (
+    Service,
+    call_answered_ms,
+    call_succeeded,
+    call_timed_out,
+    status_is_ok,
+)
 from vanelake.sources.topic import Topic
 from vanelake.storage import materialize
 
@@ -24,8 +34,8 @@ _TARGET_COLUMNS = ("target_id", "city", "api_key")
 def fetch(targets: DataFrame, service: Service) -> DataFrame:
     """Ask the service once for each target that has a key. No failure stops the job.
 
-    Every target gets one row, with the ``payload`` as it came or the class of its ``error``, and
-    the time ``answered_ms``.
+    Every target gets one row, with the ``payload`` as it came or the class of its ``error``, the
+    time ``answered_ms``, and the precise ``cause`` if there is nothing to publish.
     """
     targets = _checked(targets)
     error = F.when(F.col("timed_out"), TIMEOUT).when(
@@ -33,9 +43,42 @@ def fetch(targets: DataFrame, service: Service) -> DataFrame:
     )
     answers = with_computed(service.answer(targets.where(_has_key())), "error", error)
     payload = F.when(F.col("error").isNull(), F.col("body")).alias("payload")
-    keyless = targets.where(~_has_key()).drop("api_key").withColumn("error", F.lit(MISSING_KEY))
-    return answers.select("target_id", "city", payload, "error", "answered_ms").unionByName(
-        keyless, allowMissingColumns=True
+    cause = _failure_cause(F.col("timed_out"))
+    keyless = targets.where(~_has_key()).drop("api_key")
+    return answers.select("target_id", "city", payload, "error", "answered_ms", cause).unionByName(
+        keyless.withColumns(dict.fromkeys(["error", "cause"], F.lit(MISSING_KEY))),
+        allowMissingColumns=True,
+    )
+
+
+def fetch_or_recall(
+    targets: DataFrame, service: Service, messages: DataFrame, retries: int = 3
+) -> DataFrame:
+    """Keep every target served through an outage, with a stale payload if need be.
+
+    Failures that may pass are retried. Each target gets its ``attempts``, a ``payload`` and its
+    ``source``: the ``service``, the ``last_known`` usable one of ``messages`` that has the city as
+    its key, or ``none``. Only the messages of cities that failed are parsed.
+    """
+    if retries < 0:
+        raise ValueError("the number of retries cannot be negative")
+    targets = _checked(targets)
+    answers = service.answer_with_retries(targets.where(_has_key()), retries).select(
+        "target_id", "city", "attempts", F.when(call_succeeded(), F.col("body")).alias("fresh")
+    )
+    keyless = targets.where(~_has_key()).select("target_id", "city", F.lit(0).alias("attempts"))
+    outcomes = materialize(answers.unionByName(keyless, allowMissingColumns=True))
+
+    unserved = lookup_side(outcomes.where(F.col("fresh").isNull()).select("city").distinct())
+    published = decode_messages(messages).join(unserved, "city", "left_semi")
+    usable = with_computed(published, "usable", has_members("json_value")).where("usable")
+    newest = first_per_key(usable, ["city"], [*map(F.desc, ("msg_timestamp", *POSITION))])
+    recalled = lookup_side(newest.select("city", F.col("json_value").alias("stale")))
+    source = F.when(F.col("fresh").isNotNull(), "service").when(F.col("stale").isNull(), "none")
+    return outcomes.join(recalled, "city", "left").select(
+        *("target_id", "city", "attempts"),
+        source.otherwise("last_known").alias("source"),
+        F.coalesce("fresh", "stale").alias("payload"),
     )
 
 
@@ -43,7 +86,7 @@ def poll(targets: DataFrame, service: Service, topic: Topic) -> DataFrame:
     """Fetch all targets, publish the usable answers, and return the outcome for each target."""
     # Stored first, so that neither a retried publish nor reading the outcomes calls again.
     outcomes = materialize(fetch(targets, service))
-    topic.publish(to_messages(outcomes.where(has_members("payload"))))
+    topic.publish(to_messages(outcomes.where(F.col("cause").isNull())))
     return outcomes
 
 
@@ -59,18 +102,47 @@ def publish_calls(calls: DataFrame, topic: Topic, targets: DataFrame | None = No
     topic.publish(to_messages(answers))
 
 
+def publish_and_record(calls: DataFrame, topic: Topic, targets: DataFrame, failures: Table) -> None:
+    """Like ``publish_calls``, and append the ``failed_locations`` to ``failures``."""
+    publish_calls(calls, topic, targets)
+    failures.append(failed_locations(calls, targets))
+
+
+def failed_locations(calls: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each listed target that was skipped, once for every ``cause``, without its key.
+
+    A row has its number of failed polls, the time of the last, and whether the target has
+    ``recovered`` since. A target without a key is never polled, whatever the log holds.
+    """
+    # Bodies are judged where they are read, so that only the verdicts are shuffled.
+    verdict = _failure_cause(call_timed_out())
+    polls = calls.select("target_id", "response_id", "requested_at", verdict)
+    last, cause = F.col("last_failed_at"), F.col("cause")
+    last_success = F.max(F.when(cause.isNull(), last)).over(Window.partitionBy("target_id"))
+    failures = (
+        polls.distinct()
+        .groupBy("target_id", "cause")
+        .agg(F.count("*").alias("n_failed"), F.max("requested_at").alias("last_failed_at"))
+        .withColumn("recovered", F.coalesce(last_success > last, F.lit(False)))
+        .where(cause.isNotNull())
+    )
+    unasked = {"cause": F.lit(MISSING_KEY), "n_failed": F.lit(0), "recovered": F.lit(False)}
+    keyless = targets.where(~_has_key()).withColumns(unasked)
+    listed = targets.where(_has_key()).join(failures, "target_id")
+    return listed.unionByName(keyless, allowMissingColumns=True).drop("api_key")
+
+
 def usable_answers(calls: DataFrame) -> DataFrame:
     """Each logged call that brought a payload, once. Errors and empty objects are dropped."""
-    answers = calls.select(
+    answers = calls.where(status_is_ok()).select(
         "response_id",
         "target_id",
         "city",
-        "http_status",
-        "body",
+        F.col("body").alias("payload"),
         call_answered_ms().alias("answered_ms"),
-    ).distinct()
-    usable = with_computed(answers, "usable", call_succeeded()).where("usable")
-    return usable.drop("http_status", "usable").withColumnRenamed("body", "payload")
+    )
+    checked = with_computed(answers.distinct(), "usable", has_members("payload"))
+    return checked.where("usable").drop("usable")
 
 
 def to_messages(answers: DataFrame) -> DataFrame:
@@ -78,6 +150,18 @@ def to_messages(answers: DataFrame) -> DataFrame:
     return encode_messages(answers, F.col("city"), stamped("payload", "answered_ms"))
 
 
+def _failure_cause(timed_out: Column) -> Column:
+    status = F.col("http_status")
+    return (
+        F.when(timed_out, TIMEOUT)
+        .when(status.isNull(), "unreachable")
+        .when(status == 401, "unauthorized")
+        .when(~status_is_ok(), "http_error")
+        .when(~has_members("body"), "unusable_body")
+        .alias("cause")
+    )
+
+
 def _has_key() -> Column:
     return F.col("api_key").isNotNull() & (F.col("api_key") != "")
 

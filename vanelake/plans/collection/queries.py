@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanelake.functions.documents import string_at
-from vanelake.jobs.collector import fetch, publish_calls
+from vanelake.jobs.collector import fetch, fetch_or_recall, publish_and_record, publish_calls
 from vanelake.operators.curation import DECLARED_SHAPE, encode_readings
 from vanelake.operators.parsing import decode_messages, json_objects, parse_payloads
 from vanelake.plans.workspace import Workspace
@@ -24,7 +24,27 @@ def fetch_locations(
     The call log answers for the service unless an ``HttpService`` is passed.
     """
     service = service or RecordedService(datasets.read(spark, data_dir, "api_responses"))
-    return fetch(datasets.read(spark, data_dir, "poll_targets"), service).drop("answered_ms")
+    outcomes = fetch(datasets.read(spark, data_dir, "poll_targets"), service)
+    return outcomes.select("target_id", "city", "payload", "error")
+
+
+def poll_with_retry_and_fallback(
+    spark: SparkSession, data_dir: str, retries: int = 3, service: Service | None = None
+) -> DataFrame:
+    """Each target's payload after retries, or else the last one published for its city."""
+    service = service or RecordedService(datasets.read(spark, data_dir, "api_responses"))
+    targets = datasets.read(spark, data_dir, "poll_targets")
+    return fetch_or_recall(targets, service, datasets.messages(spark, data_dir), retries)
+
+
+def poll_and_list_failed_locations(
+    spark: SparkSession, data_dir: str, topic: Topic | None = None
+) -> DataFrame:
+    """Publish the logged answers, and name each location that was skipped and why."""
+    work = Workspace(spark)
+    failures, targets = work.table("failures"), datasets.read(spark, data_dir, "poll_targets")
+    publish_and_record(datasets.calls(spark, data_dir), topic or work.topic(), targets, failures)
+    return failures.read(spark)
 
 
 def collect_and_publish(

@@ -1,15 +1,16 @@
 """From the topic into the curated table, the raw table and their side tables."""
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanelake.functions.text import empty_to_null, utf8_text
+from vanelake.functions.documents import boolean_at, json_object, number_at, string_at
 from vanelake.jobs import recovery
 from vanelake.jobs.auto_load import column_report, load_payloads
 from vanelake.jobs.validation import store_validated
-from vanelake.operators.parsing import classify, split_valid
+from vanelake.operators.parsing import classify, split_valid, with_computed
 from vanelake.operators.raw import raw_number
 from vanelake.plans.workspace import Workspace
 from vanelake.schemas import CURATED_COLUMNS, POSITION, READING_COLUMNS, STAMP
@@ -46,9 +47,9 @@ def resume_from_committed_offsets(
 ) -> DataFrame:
     """Ingest what lies beyond the offsets that the stream reported before losing its checkpoint."""
     work = Workspace(spark)
-    curated, messages = work.curated_table(), datasets.topic(data_dir).stream(spark)
+    curated, topic = work.curated_table(), datasets.topic(data_dir)
     commits = datasets.read(spark, data_dir, "offset_commits")
-    start_ingest_from_commits(messages, commits, consumer, curated, work.run()).awaitTermination()
+    start_ingest_from_commits(topic, commits, consumer, curated, work.run()).awaitTermination()
     return curated.read_whole(spark).select(*POSITION, *READING_COLUMNS)
 
 
@@ -68,7 +69,7 @@ def land_raw_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = sink.table.read_whole(spark)
     return raw.select(
         *POSITION,
-        F.coalesce("city", empty_to_null(utf8_text("msg_key"))).alias("city"),
+        "city",
         "ingestion_hour",
         STAMP,
         F.col("name").alias("payload_name"),
@@ -78,6 +79,26 @@ def land_raw_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def land_raw_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every JSON object, whichever service sent it, and show members of two shapes."""
+    work = Workspace(spark)
+    sink = replace(work.raw_sink(), schema=None)
+    sink.start(datasets.topic(data_dir).stream(spark), work.run()).awaitTermination()
+    values = F.map_values(F.from_json("json_value", "map<string, string>"))
+    return with_computed(sink.table.read_whole(spark), "doc", json_object("json_value")).select(
+        *POSITION,
+        "city",
+        "ingestion_hour",
+        F.array_size(F.array_compact(values)).alias("n_members"),
+        string_at("doc", "$.place.name").alias("place_name"),
+        string_at("doc", "$.now.sky.text").alias("sky_text"),
+        number_at("doc", "$.now.temp_c").alias("now_temp_c"),
+        boolean_at("doc", "$.now.is_day").alias("is_day"),
+        number_at("doc", "$.main.temp").alias("main_temp"),
+        string_at("doc", "$.main.temp").alias("main_temp_text"),
+    )
+
+
 def auto_create_and_append(
     spark: SparkSession, data_dir: str, second_load_from: datetime = _SECOND_LOAD_FROM
 ) -> DataFrame:

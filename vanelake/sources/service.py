@@ -10,12 +10,14 @@ from urllib.parse import urlencode, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanelake.functions.documents import has_members
 from vanelake.functions.times import SECOND_MS
 from vanelake.operators.ranking import first_per_key
+from vanelake.session import cores
+from vanelake.shipping import ship_package
 
 # The service's query parameters, and how long to wait for its answer.
 KEY_PARAMETER = "key"
@@ -25,7 +27,7 @@ TIMEOUT_MS = 10 * SECOND_MS
 
 _ANSWER_SCHEMA = """
     target_id BIGINT, city STRING, http_status INT, timed_out BOOLEAN, body STRING,
-    answered_ms BIGINT
+    answered_ms BIGINT, attempts INT
 """
 _ARROW_ANSWER_SCHEMA = pa.schema(
     {
@@ -35,9 +37,14 @@ _ARROW_ANSWER_SCHEMA = pa.schema(
         "timed_out": pa.bool_(),
         "body": pa.string(),
         "answered_ms": pa.int64(),
+        "attempts": pa.int32(),
     }
 )
-_THREADS_PER_TASK = 16
+_MAX_THREADS_PER_TASK = 16
+
+# Beside no status at all, these may pass: too many requests, and all server errors.
+_TOO_MANY_REQUESTS = 429
+_FIRST_SERVER_ERROR = 500
 
 
 class Service(Protocol):
@@ -50,6 +57,12 @@ class Service(Protocol):
         ``body`` and ``answered_ms``. It holds neither the key nor any error text.
         """
 
+    def answer_with_retries(self, requests: DataFrame, retries: int) -> DataFrame:
+        """Like ``answer``, asking again up to ``retries`` times after a failure that may pass.
+
+        The answer is the last one, with the number of ``attempts``.
+        """
+
 
 def status_is_ok() -> Column:
     """Whether a call got an HTTP status that is no error. Never null."""
@@ -80,13 +93,29 @@ class RecordedService:
     def answer(self, requests: DataFrame) -> DataFrame:
         newest_first = [F.desc("requested_at"), F.desc("response_id")]
         latest = first_per_key(self.calls.drop("city"), ["target_id"], newest_first)
-        return requests.join(latest, "target_id", "left").select(
+        return self._answers(requests, latest)
+
+    def answer_with_retries(self, requests: DataFrame, retries: int) -> DataFrame:
+        """Here a target's logged calls answer its successive attempts, from the first."""
+        in_order = Window.partitionBy("target_id").orderBy("requested_at", "response_id")
+        numbered = self.calls.drop("city").withColumn("attempts", F.dense_rank().over(in_order))
+        status, attempts = F.col("http_status"), F.col("attempts")
+        is_final = (status != _TOO_MANY_REQUESTS) & (status < _FIRST_SERVER_ERROR)
+        first_final_or_last = [F.when(is_final, attempts).asc_nulls_last(), attempts.desc()]
+        allowed = numbered.where(attempts <= retries + 1)
+        last = first_per_key(allowed, ["target_id"], first_final_or_last)
+        return self._answers(requests, last, F.zeroifnull(attempts).alias("attempts"))
+
+    @staticmethod
+    def _answers(requests: DataFrame, calls: DataFrame, *more: Column) -> DataFrame:
+        return requests.join(calls, "target_id", "left").select(
             "target_id",
             "city",
             "http_status",
             (F.col("response_id").isNull() | call_timed_out()).alias("timed_out"),
             "body",
             call_answered_ms().alias("answered_ms"),
+            *more,
         )
 
 
@@ -102,12 +131,17 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, bytes]:
 
 @dataclass(frozen=True)
 class HttpService:
-    """Calls the service from the executors, at most ``max_in_flight`` requests at a time."""
+    """Calls the service from the executors, at most ``max_in_flight`` requests at a time.
+
+    That limit is shared among as many tasks as can run, so a lost executor repeats few calls. The
+    first retry waits for ``backoff_ms``, and each further one twice as long.
+    """
 
     url: str
     max_in_flight: int = 16
     timeout_ms: int = TIMEOUT_MS
     get: Callable[[str, float], tuple[int, bytes]] = http_get
+    backoff_ms: int = SECOND_MS
 
     def __post_init__(self) -> None:
         parts = urlsplit(self.url)
@@ -117,13 +151,27 @@ class HttpService:
             raise ValueError("max_in_flight and timeout_ms must be positive")
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        tasks = -(-self.max_in_flight // _THREADS_PER_TASK)
-        threads = self.max_in_flight // tasks
+        return self.answer_with_retries(requests, 0).drop("attempts")
+
+    def answer_with_retries(self, requests: DataFrame, retries: int) -> DataFrame:
+        ship_package(requests.sparkSession)
+        threads = min(-(-self.max_in_flight // cores(requests.sparkSession)), _MAX_THREADS_PER_TASK)
+        tasks = self.max_in_flight // threads
+
+        def insist(request: dict) -> dict:
+            for attempts in range(1, retries + 2):
+                answer = self._call(request)
+                status = answer.get("http_status", _FIRST_SERVER_ERROR)
+                is_final = status != _TOO_MANY_REQUESTS and status < _FIRST_SERVER_ERROR
+                if is_final or attempts > retries:
+                    break
+                time.sleep(2 ** (attempts - 1) * self.backoff_ms / SECOND_MS)
+            return answer | {"attempts": attempts}
 
         def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(threads) as pool:
                 for batch in batches:
-                    answers = list(pool.map(self._call, batch.to_pylist()))
+                    answers = list(pool.map(insist, batch.to_pylist()))
                     yield pa.RecordBatch.from_pylist(answers, _ARROW_ANSWER_SCHEMA)
 
         shares = requests.select("target_id", "city", "api_key").repartition(tasks, "target_id")

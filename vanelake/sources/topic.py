@@ -4,15 +4,19 @@ Both kinds are read with the columns of ``MESSAGE_SCHEMA`` and publish ``msg_key
 ``msg_value``, so no job needs to know which one it has.
 """
 
+import json
+import math
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vanelake.operators.joins import broadcast_if_small
 from vanelake.schemas import MESSAGE_SCHEMA, POSITION, struct_of
 from vanelake.session import cores
 from vanelake.sources.files import spread, stream_parquet
@@ -30,6 +34,12 @@ PRODUCER_OPTIONS = {
 
 _BATCH_MESSAGES_PER_CORE = 1_000_000
 
+# The connector's offset for the start of a partition.
+_EARLIEST = -2
+
+# A longer filter costs a file scan more than it saves.
+_MAX_PUSHED_RANGES = 128
+
 _KAFKA_COLUMNS = {
     "partition": "msg_partition",
     "offset": "msg_offset",
@@ -46,8 +56,12 @@ class Topic(Protocol):
     def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
         """All retained messages, or those for which ``where`` holds."""
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, which begins with the earliest unless it has a checkpoint."""
+    def stream(self, spark: SparkSession, after: Mapping[int, int] | None = None) -> DataFrame:
+        """The messages as a stream, which begins with the earliest unless it has a checkpoint.
+
+        ``after`` gives the last offset of some partitions that is not wanted. The source skips what
+        it can of those messages without reading them.
+        """
 
     def publish(self, messages: DataFrame) -> None:
         """Append one message for each row's ``msg_key`` and ``msg_value``."""
@@ -72,8 +86,10 @@ class FolderTopic:
         # The files are in order of arrival, so a selection may lie in only a few of their splits.
         return spread(scan.where(where), scan, POSITION, splits_per_core=2)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, after: Mapping[int, int] | None = None) -> DataFrame:
         messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
+        if after:
+            messages = _beyond(messages, after)
         return spread(messages, self._scan(spark), POSITION)
 
     def publish(self, messages: DataFrame) -> None:
@@ -127,14 +143,43 @@ class KafkaTopic:
         messages = from_kafka(spark.read.load(format="kafka", **self.reader_options(spark)))
         return messages if where is None else messages.where(where)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.load(format="kafka", **self.reader_options(spark)))
+    def stream(self, spark: SparkSession, after: Mapping[int, int] | None = None) -> DataFrame:
+        options = self.reader_options(spark)
+        if after:
+            # Unsplit, a read plans one task for each partition, without fetching any message.
+            whole = spark.read.load(format="kafka", **options | {"minPartitions": "1"})
+            options["startingOffsets"] = self.starting_offsets(after, whole.rdd.getNumPartitions())
+        return from_kafka(spark.readStream.load(format="kafka", **options))
+
+    def starting_offsets(self, after: Mapping[int, int], n_partitions: int) -> str:
+        """Where the connector starts to read. It must be told for every partition."""
+        starts = dict.fromkeys(range(n_partitions), _EARLIEST)
+        return json.dumps({self.name: starts | {key: last + 1 for key, last in after.items()}})
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.save(format="kafka", **self.writer_options())
 
 
+def _beyond(messages: DataFrame, after: Mapping[int, int]) -> DataFrame:
+    """Filter by constants that the file scan can compare with each row group's statistics.
+
+    With very many partitions, those at similar offsets share a constant, and a join does the rest.
+    """
+    partitions = sorted(after, key=after.get)
+    size = math.ceil(len(partitions) / _MAX_PUSHED_RANGES)
+    for first in range(0, len(partitions), size):
+        consumed = F.col("msg_offset") <= after[partitions[first]]
+        among = F.col("msg_partition").isin(partitions[first : first + size])
+        messages = messages.where(~(among & consumed))
+    if size == 1:
+        return messages
+    positions = pa.table({"_partition": list(after), "_last": list(after.values())})
+    known = broadcast_if_small(messages.sparkSession.createDataFrame(positions))
+    is_consumed = F.expr("msg_partition = _partition AND msg_offset <= _last")
+    return messages.join(known, is_consumed, "left_anti")
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """The Kafka connector's records with this library's column names and types."""
     renamed = records.withColumnsRenamed(_KAFKA_COLUMNS)

@@ -16,12 +16,12 @@ from vanelake.operators.curation import (
     curate_shapes,
     with_processing_time,
 )
-from vanelake.operators.joins import lookup_side
 from vanelake.operators.offsets import committed_positions
 from vanelake.operators.ranking import first_per_key
 from vanelake.operators.readings import event_hour
 from vanelake.schemas import POSITION, READING_COLUMNS
 from vanelake.sinks.tables import Table
+from vanelake.sources.topic import Topic
 from vanelake.storage import cached
 from vanelake.streaming.batches import Batch, StreamRun, start_append
 
@@ -56,17 +56,15 @@ def start_mixed_ingest(
 
 
 def start_ingest_from_commits(
-    messages: DataFrame, commits: DataFrame, consumer: str, table: Table, run: StreamRun
+    topic: Topic, commits: DataFrame, consumer: str, table: Table, run: StreamRun
 ) -> StreamingQuery:
     """Carry on after the loss of a checkpoint, behind the offsets that ``consumer`` last reported.
 
-    A partition without a report is read from its start. The positions are fixed when the job
-    starts, and ``run`` becomes the new checkpoint.
+    A partition without a report is read from its start. The positions, one for each partition, are
+    handed to the source when the job starts, and ``run`` becomes the new checkpoint.
     """
     positions = committed_positions(commits.where(F.col("consumer") == consumer)).drop("consumer")
-    unread = messages.join(lookup_side(positions), "msg_partition", "left").where(
-        F.col("committed_offset").isNull() | (F.col("msg_offset") > F.col("committed_offset"))
-    )
+    unread = topic.stream(commits.sparkSession, after=dict(positions.collect()))
     return start_ingest(unread, table, run, keep=POSITION)
 
 
