@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import DAY, HOUR, MARCH_8, instant
 from tests.building import reading, readings
-from tests.comparing import assert_same_rows, duckdb_result, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_result, rows_of
 from vanelake.functions.times import epoch_ms, hour_bucket
 from vanelake.models.climates import climate_clusters, daily_cycles
 from vanelake.models.forecast import forecast_hourly
@@ -21,6 +21,56 @@ from vanelake.sources import datasets
 TRAINED_UNTIL = epoch_ms(datetime(2025, 3, 11, tzinfo=timezone.utc))
 FEATURES = ["mean_temp", "sd_temp", "mean_humidity", "mean_wind"]
 
+USABLE = """
+    WITH named AS (
+        SELECT *, event_timestamp_ms AS ms, ms // 3600000 - (ms % 3600000 < 0)::INT AS event_hour,
+            humidity_percent BETWEEN 0 AND 100 AS humid,
+            humid AND wind_speed_mps BETWEEN 0 AND 120 AS measured
+        FROM weather_readings
+        WHERE city_name IS NOT NULL AND temperature_celsius BETWEEN -90 AND 60
+    ), timed AS (
+        SELECT * FROM named WHERE ms IS NOT NULL
+    ), hours AS (
+        SELECT city_name, event_hour, avg(temperature_celsius) AS temp FROM timed GROUP BY ALL
+    )
+"""
+
+# For each model's own column: the plan, and the rows and other columns that it must return.
+FIXED_PARTS = {
+    "forecast_temp": (
+        queries.forecast_temperature,
+        f"""SELECT a.city_name, a.event_hour, b.temp AS origin_temp, a.temp AS actual_temp
+        FROM hours a JOIN hours b ON a.city_name = b.city_name AND a.event_hour = b.event_hour + 6
+        WHERE a.event_hour >= {TRAINED_UNTIL // HOUR}""",
+    ),
+    "wet_probability": (
+        queries.classify_wet_readings,
+        f"""SELECT city_name, event_timestamp_ms, temperature_celsius, humidity_percent,
+            wind_speed_mps, regexp_matches(weather_description, '(?i)rain|snow') AS is_wet
+        FROM timed WHERE measured AND (is_wet IS NULL OR ms >= {TRAINED_UNTIL})""",
+    ),
+    "estimated_humidity": (
+        queries.impute_humidity,
+        """SELECT city_name, event_timestamp_ms, temperature_celsius,
+            CASE WHEN humid THEN humidity_percent END AS known_humidity
+        FROM timed WHERE event_hour % 10 = 0 OR known_humidity IS NULL""",
+    ),
+    "cluster_id": (
+        queries.cluster_city_climates,
+        """SELECT city_name, avg(temperature_celsius) AS mean_temp,
+            stddev_pop(temperature_celsius) AS sd_temp, avg(humidity_percent) AS mean_humidity,
+            avg(wind_speed_mps) AS mean_wind
+        FROM named WHERE measured GROUP BY ALL HAVING count(*) >= 48""",
+    ),
+}
+
+
+@pytest.mark.parametrize("folder", ["sample_data", "awkward_data"])
+@pytest.mark.parametrize("column", FIXED_PARTS)
+def test_a_model_answers_for_exactly_the_right_rows(spark, request, column, folder):
+    (plan, statement), data_dir = FIXED_PARTS[column], request.getfixturevalue(folder)
+    assert assert_matches_sql(plan(spark, data_dir), data_dir, USABLE + statement) == [column]
+
 
 def test_forecasts_beat_repeating_the_origin(spark, sample_data):
     hours = queries.forecast_temperature(spark, sample_data).toPandas()

@@ -1,9 +1,13 @@
 """Every plan that has SQL beside it must return what that SQL does."""
 
+import json
+
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, python_object, records, rows_of
+from vanelake.functions.times import epoch_ms
 from vanelake.plans.index import all_plans, sql_for
+from vanelake.schemas import STAMP
 
 PLANS = all_plans()
 STATEMENTS = {name: sql for name, plan in PLANS.items() if (sql := sql_for(plan))}
@@ -31,6 +35,28 @@ def test_plan_matches_its_sql(spark, request, name, folder):
     assert unstated == OPEN_COLUMNS.get(name, [])
 
 
-@pytest.mark.parametrize("name", PLANS)
+@pytest.mark.parametrize("name", sorted(PLANS.keys() - {"load_table_with_properties"}))
 def test_plan_returns_nothing_for_empty_datasets(spark, empty_data, name):
     assert PLANS[name](spark, empty_data).collect() == []
+
+
+def test_a_table_without_rows_is_still_described(spark, empty_data):
+    name = "load_table_with_properties"
+    assert_matches_sql(PLANS[name](spark, empty_data), empty_data, STATEMENTS[name])
+
+
+def test_encoded_values_decode_to_the_stamped_bodies(spark, awkward_data):
+    def canonical(key, document):
+        return key, json.dumps(document, sort_keys=True)
+
+    expected = {}
+    for call in records(awkward_data, "api_responses"):
+        body, status = python_object(call["body"]), call["http_status"]
+        if body and status is not None and status < 400:
+            stamp = epoch_ms(call["requested_at"]) + call["elapsed_ms"]
+            expected[call["response_id"]] = canonical(call["city"], {**body, STAMP: stamp})
+    decoded = [
+        canonical(key and bytes.fromhex(key).decode(), python_object(bytes.fromhex(value)))
+        for key, value in rows_of(PLANS["encoded_messages"](spark, awkward_data))
+    ]
+    assert_same_rows(decoded, list(expected.values()))

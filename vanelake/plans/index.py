@@ -4,7 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import import_module
-from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,9 +40,10 @@ def sql_for(plan: Plan) -> str | None:
     """The plan's result as one DuckDB statement over the datasets, if it can be stated exactly.
 
     Columns that are not fixed by the input, such as clock times and file sizes, are left out. The
-    shared definitions in ``views/`` that the statement mentions are put in front of it.
+    shared definitions in ``views/`` that the statement mentions are put in front of it. The
+    statements serve the tests, so they are in the source tree only and are not installed.
     """
-    source = files(plan.__module__.rpartition(".")[0]) / f"{plan.__name__}.sql"
+    source = Path(inspect.getfile(plan)).with_name(f"{plan.__name__}.sql")
     if not source.is_file():
         return None
     statement = source.read_text("utf-8")
@@ -53,7 +54,7 @@ def sql_for(plan: Plan) -> str | None:
 def _views_for(statement: str) -> dict[str, str]:
     needed = {}
     for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement):
-        view = files(__package__) / "views" / f"{name}.sql"
+        view = Path(__file__).parent / "views" / f"{name}.sql"
         if view.is_file():
             text = view.read_text("utf-8")
             needed |= _views_for(text) | {name: text}

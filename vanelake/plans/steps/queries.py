@@ -56,7 +56,7 @@ def message_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hour under which the raw table would file each message."""
+    """The hour of each message's stamp, also where the rest of its payload would be rejected."""
     stamp = member("payload", STAMP)
     return _parsed(spark, data_dir, STAMP).select(
         *POSITION, stamp.alias(STAMP), hour_bucket(stamp).alias("ingestion_hour")
