@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from vanelake.llm.columns import store
-from vanelake.llm.skew import SURVEY_STEP, HotHashes, salted_join
+from vanelake.llm.skew import TALLY_STEP, HotHashes, salted_join
 from vanelake.session import session_settings
 
 
@@ -23,7 +23,7 @@ def test_a_key_with_half_of_all_rows_is_joined_in_many_tasks(spark):
 
 
 def test_only_frequent_hashes_are_hot(spark):
-    surveyed = spark.createDataFrame([([-1, 5, 7],), ([-1, 5],), ([],)], "survey ARRAY<BIGINT>")
-    hot = HotHashes.gather(surveyed, min_count=2 * SURVEY_STEP)
+    tallied = spark.createDataFrame([([-1, 5, 7],), ([-1, 5],), ([],)], "tally ARRAY<BIGINT>")
+    hot = HotHashes.gather(tallied, min_count=2 * TALLY_STEP)
     counts = hot.count(np.array([0, 5, 7, 2**64 - 1], np.uint64))
-    assert counts.tolist() == [0, 2 * SURVEY_STEP, 0, 2 * SURVEY_STEP]
+    assert counts.tolist() == [0, 2 * TALLY_STEP, 0, 2 * TALLY_STEP]

@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 # The arrays derived from a text take some twenty times its size, so texts are taken in slices.
 SLICE_BYTES = 4 * 2**20
 
+# An odd number with well-mixed bits: 2**64 divided by the golden ratio.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Words:

@@ -16,13 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from vanelake.llm.batches import runs
+from vanelake.llm.batches import HASH_MULTIPLIER, runs
 
 HASHED_BYTES = 8
 
-# An odd number with well-mixed bits: 2**64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 @dataclass(frozen=True)
 class Corpus:
@@ -54,7 +51,7 @@ def find_triggers(corpus: Corpus, width: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     n_hashes, span = len(corpus.content) - HASHED_BYTES + 1, width - HASHED_BYTES + 1
     rolling = np.ndarray(n_hashes, "<u8", corpus.content, strides=(1,))
-    hashes = lowest = ((rolling * _MULTIPLIER) >> 32).astype(np.uint32)
+    hashes = lowest = ((rolling * HASH_MULTIPLIER) >> 32).astype(np.uint32)
     covered = 1
     while covered < span:
         step = min(covered, span - covered)

@@ -22,10 +22,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from vanelake.llm.batches import deal, ranges, runs, sliced, unpack, weighted_slices
+from vanelake.llm.batches import (
+    HASH_MULTIPLIER,
+    deal,
+    ranges,
+    runs,
+    sliced,
+    unpack,
+    weighted_slices,
+)
 from vanelake.llm.columns import attach, document_key, store, text_or_empty, uncovered
 from vanelake.llm.prefix_free import HASHED_BYTES, Corpus, find_triggers, suffix_order
-from vanelake.llm.skew import SURVEY_STEP, HotHashes, bucket_count, by_bucket
+from vanelake.llm.skew import TALLY_STEP, HotHashes, bucket_count, by_bucket
 from vanelake.shipping import ship_package
 
 _PLACE = [("id", "i8"), ("check", "i4"), ("start", "i4"), ("length", "i4")]
@@ -108,18 +116,18 @@ def _compare_fingerprints(
 ) -> DataFrame:
     """The stretches that are ``repeated`` as a whole, or ``contested`` by a different one."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             corpus = Corpus.of(batch["text"].to_pylist())
             triggers = find_triggers(corpus, min_bytes // 2)
-            chosen = triggers[::SURVEY_STEP]
+            chosen = triggers[::TALLY_STEP]
             hashes = _hashes(corpus, chosen, chosen + min_bytes // 2).view(np.int64)
-            yield pa.record_batch({"n_triggers": [len(triggers)], "survey": [hashes]})
+            yield pa.record_batch({"n_triggers": [len(triggers)], "tally": [hashes]})
 
-    surveyed = store(texts.mapInArrow(survey, "n_triggers BIGINT, survey ARRAY<BIGINT>"))
-    n_triggers = surveyed.agg(F.sum("n_triggers")).first()[0] or 0
+    tallied = store(texts.mapInArrow(tally, "n_triggers BIGINT, tally ARRAY<BIGINT>"))
+    n_triggers = tallied.agg(F.sum("n_triggers")).first()[0] or 0
     n_buckets = bucket_count(texts, n_triggers, _STRETCHES_PER_BUCKET)
-    hot = texts.sparkSession.sparkContext.broadcast(HotHashes.gather(surveyed, hot_count))
+    hot = texts.sparkSession.sparkContext.broadcast(HotHashes.gather(tallied, hot_count))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -163,8 +171,9 @@ def _stretches(
     stretches["start"], stretches["length"] = starts - corpus.starts[owners], ends - starts
     stretches["trigger"], stretches["crowded"] = trigger_hashes, hot.count(trigger_hashes) > 0
     stretches["fingerprint"] = _hashes(corpus, starts, ends)
-    in_turn = np.arange(len(triggers), dtype=np.uint64) << 32
-    return stretches, trigger_hashes + in_turn * stretches["crowded"]
+    # A hot trigger's stretches go by their place, which is the same when a task is run again.
+    places = (stretches["id"] + stretches["check"] + stretches["start"]).astype(np.uint64)
+    return stretches, np.where(stretches["crowded"], places * HASH_MULTIPLIER, trigger_hashes)
 
 
 def _judge_stretches(stretches: np.ndarray, crowd_size: int) -> pa.Table:

@@ -18,12 +18,12 @@ from vanelake.shipping import ship_package
 
 _LONG = np.iinfo(np.int64)
 
-# Each round scores this many times as many of a query's blocks as all earlier rounds.
-_ROUND_GROWTH = 4
+# Each wave scores this many times as many of a query's blocks as all earlier waves.
+_WAVE_GROWTH = 4
 
 # A split of rows that is more uneven than this is replaced by halves, which bounds the depth.
 _MOST_UNEVEN_SPLIT = 16
-_SPLIT_ROUNDS = 4
+_SPLIT_STEPS = 4
 
 
 class BlockIndex:
@@ -42,7 +42,7 @@ class BlockIndex:
         """Each query's ``k`` best rows with another id, as its position, their id and their score.
 
         A query visits the blocks by falling bound, until a bound is below its k-th score. Queries
-        advance in rounds, so that all those that are due at a block share one matrix product.
+        advance in waves, so that all those that are due at a block share one matrix product.
         """
         signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
         bounds = _products(self._extremes, signed)
@@ -68,7 +68,7 @@ class BlockIndex:
                     np.hstack([ids[due], new_ids]),
                     k,
                 )
-            first, last = last, last * _ROUND_GROWTH
+            first, last = last, last * _WAVE_GROWTH
         return np.nonzero(found)[0], ids[found], scores[found]
 
 
@@ -172,7 +172,7 @@ def _similar_ranges(vectors: np.ndarray, rows: np.ndarray, size: int) -> Iterato
     centred = vectors[rows] - vectors[rows].mean(axis=0)
     direction = centred[np.abs(centred).sum(axis=1).argmax()]
     middle = 0.0
-    for _ in range(_SPLIT_ROUNDS):
+    for _ in range(_SPLIT_STEPS):
         side = centred @ direction > middle
         if min(side.sum(), (~side).sum()) <= len(rows) // _MOST_UNEVEN_SPLIT:
             side = np.argsort(np.argsort(centred @ direction)) < len(rows) // 2

@@ -12,11 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from vanelake.llm.batches import deal, runs, sliced, split_words, unpack
-from vanelake.llm.skew import SURVEY_STEP, HotHashes, bucket_count, by_bucket
+from vanelake.llm.batches import HASH_MULTIPLIER, deal, runs, sliced, split_words, unpack
+from vanelake.llm.skew import TALLY_STEP, HotHashes, bucket_count, by_bucket
 
 TOKEN = np.dtype([("frequency", "u4"), ("token", "u8"), ("weight", "u4")])
 
@@ -24,9 +23,6 @@ _SET_ID = np.dtype("V16")
 _SHINGLES_PER_BUCKET = 2_000_000
 _PARCEL_SCHEMA = "bucket INT, set_ids BINARY, counts BINARY, items BINARY"
 
-# An odd number with well-mixed bits: 2**64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's shingles, with A-Z in lower case.
@@ -41,7 +37,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     padded[np.arange(len(words.codes)) + words.owners * width] = word_hashes[words.codes]
     hashes = np.zeros(len(padded) - width + 1, np.uint64)
     for offset in range(width):
-        hashes = (hashes + padded[offset : offset + len(hashes)]) * _MULTIPLIER
+        hashes = (hashes + padded[offset : offset + len(hashes)]) * HASH_MULTIPLIER
     starts = np.cumsum(words.counts + width) - words.counts - width
     counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
     return [_distinct(hashes[start : start + n]) for start, n in zip(starts, counts)]
@@ -54,18 +50,18 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
         for batch in sliced(batches):
             sets = shingle_sets(batch["text"], width)
             ids = list(map(xxh3_128_digest, sets))
-            survey = [s[i[0] % SURVEY_STEP :: SURVEY_STEP].view("i8") for s, i in zip(sets, ids)]
+            tally = [s[i[0] % TALLY_STEP :: TALLY_STEP].view("i8") for s, i in zip(sets, ids)]
             yield pa.record_batch(
                 {
                     "doc": batch["doc"],
                     "set_id": ids,
                     "size": list(map(len, sets)),
-                    "survey": pa.array(survey, pa.list_(pa.int64())),
+                    "tally": pa.array(tally, pa.list_(pa.int64())),
                 }
             )
 
     key_type = texts.schema["doc"].dataType.simpleString()
-    schema = f"doc {key_type}, set_id BINARY, size BIGINT, survey ARRAY<BIGINT>"
+    schema = f"doc {key_type}, set_id BINARY, size BIGINT, tally ARRAY<BIGINT>"
     return texts.mapInArrow(describe, schema)
 
 
@@ -108,6 +104,12 @@ def shared_tokens(texts: DataFrame, width: int, hot: HotHashes, n_shingles: int)
     return by_bucket(returned, n_buckets).applyInArrow(gather, schema)
 
 
+def min_hashes(tokens: np.ndarray, count: int) -> np.ndarray:
+    """The first tokens in an order that all sets agree on, and that favours the heavy ones."""
+    draws = (tokens["token"] + 1.0) / 2**64
+    return tokens["token"][np.argsort(-np.log(draws) / tokens["weight"])[:count]]
+
+
 class _Holdings(NamedTuple):
     """Shingles or tokens, each with the position among ``set_ids`` of the set that holds it."""
 

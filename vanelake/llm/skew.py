@@ -11,7 +11,7 @@ from vanelake.session import shuffle_partitions
 
 # One in this many occurrences is counted to find the hot hashes. A prime avoids keeping step with
 # periodic text.
-SURVEY_STEP = 251
+TALLY_STEP = 251
 
 # The most hashes that are treated as hot, which bounds their broadcast at 16 MiB.
 _MAX_HOT_HASHES = 2**20
@@ -28,12 +28,12 @@ class HotHashes:
     counts: np.ndarray
 
     @classmethod
-    def gather(cls, surveyed: DataFrame, min_count: int) -> "HotHashes":
-        """Count the arrays ``survey``, which hold one in ``SURVEY_STEP`` of all occurrences."""
+    def gather(cls, tallied: DataFrame, min_count: int) -> "HotHashes":
+        """Count the arrays ``tally``, which hold one in ``TALLY_STEP`` of all occurrences."""
         totals = (
-            surveyed.select(F.explode("survey").alias("hash"))
+            tallied.select(F.explode("tally").alias("hash"))
             .groupBy("hash")
-            .agg((F.count("*") * SURVEY_STEP).alias("n"))
+            .agg((F.count("*") * TALLY_STEP).alias("n"))
             .where(F.col("n") >= min_count)
         )
         table = totals.orderBy(F.desc("n"), "hash").limit(_MAX_HOT_HASHES).toArrow()
