@@ -96,7 +96,8 @@ def attach(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     found_key, holder = unused_name(docs, "_doc"), unused_name(docs, "_found")
     values = F.struct(*(name for name in results.columns if name != "doc"))
     found = store(results).select(F.col("doc").alias(found_key), values.alias(holder))
-    joined = docs.join(found, key == F.col(found_key), "left")
+    # With the key in a column of its own, a text that nobody asks for is not shuffled.
+    joined = docs.withColumn(found_key, key).join(found, found_key, "left")
     return with_fields(joined, F.col(holder)).drop(found_key, holder)
 
 
