@@ -18,6 +18,7 @@ from tests.llm.corpora import (
     sample_rows,
     with_clashes,
 )
+from vanelake.llm import near_duplicates
 from vanelake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from vanelake.llm.queries import near_duplicate_groups
 from vanelake.llm.set_trie import SetTrie, TokenSet
@@ -100,6 +101,24 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert all(map(kept_clashes, found))
 
 
+def test_dropping_through_cliques_keeps_the_first_of_each_component(spark):
+    rows = tangled_corpus()[:-11]
+    kept = drop_near_duplicates(documents(spark, rows), block_load=3_000).select("doc_id")
+    assert bag(kept.collect()) == bag({(leader,) for _, _, leader, _ in grouped_by_hand(rows)})
+
+
+def test_a_large_group_of_close_copies_is_counted_without_being_compared(spark, monkeypatch):
+    def watched(*arguments):
+        tiles.append(make_tiles(*arguments))
+        return tiles[-1]
+
+    tiles, make_tiles, text = [], near_duplicates._tiles, prose(random.Random(23), 150).split()
+    monkeypatch.setattr(near_duplicates, "_tiles", watched)
+    texts = [" ".join([*text[: i % 150], f"own{i}", *text[i % 150 + 1 :]]) for i in range(3_000)]
+    groups = group_near_duplicates(documents(spark, texts)).select("component_id", "n_links")
+    assert bag(groups.collect()) == {(0, 2_999): 3_000} and tiles[0].isEmpty()
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 

@@ -4,6 +4,7 @@
 2. Each set is reduced to the tokens it shares. One that shares too little cannot have a link.
 3. The others are dealt into bounded *blocks* of like sets.
 4. Similar sets share one of their rarest tokens, which names the pairs of blocks that must meet.
+   The blocks of one clique, a large group whose links follow from a bound, need not.
 5. A task stores one block in a tree and probes it with its partners. It reports counts and a
    spanning forest, never the pairs.
 """
@@ -16,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanelake.functions.columns import exact_column
+from vanelake.llm.cliques import NO_CLIQUE, clique_links, with_cliques
 from vanelake.llm.columns import document_id, document_key, store, text_or_empty, unused_name
 from vanelake.llm.set_trie import SetTrie, TokenSet
-from vanelake.llm.shingles import TOKEN, describe_sets, shared_tokens
+from vanelake.llm.shingles import TOKEN, describe_sets, min_hashes, shared_tokens
 from vanelake.llm.skew import HotHashes, salted_join
 from vanelake.operators.components import connected_components, with_component
 from vanelake.session import shuffle_partitions
@@ -42,14 +44,14 @@ def group_near_duplicates(
 
     Shingles are compared by 64-bit hashes, and no candidate is ever dropped. ``block_load`` (tokens
     in a tree) and ``hot_count`` (sets from which a shingle is spread over tasks) shape only the
-    work. That work is quadratic in a group of texts that are all similar and all different, but is
-    split into tasks of bounded size.
+    work. That is linear in a group of copies or of close near copies. Counting the links among near
+    copies that only partly reach the threshold is quadratic, in tasks of bounded size.
 
     A null text or one without words has no shingle and no link. A repeated row is linked to its
     twin. A row with a null id takes part, and its component is null if no linked row has an id.
     Other columns are ignored.
     """
-    groups = _groups(docs, shingle_words, min_percent, block_load, hot_count)
+    groups = _groups(docs, shingle_words, min_percent, block_load, hot_count, count_links=True)
     return groups.select(
         document_id(F.col("doc")).alias("doc_id"),
         F.col("size").alias("n_shingles"),
@@ -68,9 +70,9 @@ def drop_near_duplicates(
     """One unchanged row for each group of ``group_near_duplicates``: that with the smallest id.
 
     Among rows that repeat id and text, the other columns decide. A row without an id stays only if
-    its group has none with one.
+    its group has none with one. No link is counted, so all near copies of one text are linear work.
     """
-    groups = _groups(docs, shingle_words, min_percent, block_load, hot_count)
+    groups = _groups(docs, shingle_words, min_percent, block_load, hot_count, count_links=False)
     key, turn = unused_name(docs, "_doc"), unused_name(docs, "_turn")
     leaders = groups.where(F.col("doc") == F.col("leader")).select(F.col("doc").alias(key))
     details = F.struct(*(exact_column(name) for name in docs.columns if name != "text"))
@@ -85,9 +87,9 @@ def drop_near_duplicates(
 
 
 def _groups(
-    docs: DataFrame, width: int, percent: int, block_load: int, hot_count: int
+    docs: DataFrame, width: int, percent: int, block_load: int, hot_count: int, count_links: bool
 ) -> DataFrame:
-    """For each row, its key ``doc``, its set's ``size``, its group's ``leader`` and ``n_links``."""
+    """Each row's key ``doc``, set ``size``, group ``leader`` and, if counted, ``n_links``."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
     ship_package(docs.sparkSession)
@@ -95,18 +97,20 @@ def _groups(
     described = store(describe_sets(texts, width))
     worded = described.where(F.col("size") > 0)
     sets = store(
-        worded.groupBy("set_id", "size", "survey").agg(
+        worded.groupBy("set_id", "size", "tally").agg(
             F.count("*").alias("copies"), _first_document("doc").alias("leader")
         )
     )
     n_shingles = worded.agg(F.sum("size")).first()[0] or 0
     shared = shared_tokens(texts, width, HotHashes.gather(sets, hot_count), n_shingles)
-    blocks = _blocks(store(_candidates(shared, sets, percent)), block_load)
-    links = store(_probe(blocks, _tiles(blocks, percent, block_load), percent))
+    candidates = store(_candidates(shared, sets, percent))
+    blocks = _blocks(with_cliques(candidates, percent, block_load, count_links), block_load)
+    probed = _probe(blocks, _tiles(blocks, percent, block_load), percent)
+    links = store(probed.unionByName(clique_links(blocks)))
 
     labels = connected_components(links.select("set_id", "root").toDF("a", "b"))
     counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    labelled = with_component(sets.drop("size", "survey"), "set_id", labels)
+    labelled = with_component(sets.drop("size", "tally"), "set_id", labels)
     labelled = store(labelled.join(counts, "set_id", "left"))
     leaders = labelled.groupBy("component").agg(
         _first_document("leader").alias("leader"), F.count("*").alias("n_sets")
@@ -119,7 +123,8 @@ def _groups(
         {"leader": F.col("doc"), "n_links": F.lit(0)}
     )
     columns = ["doc", "size", "leader", "n_links"]
-    return linked.select(columns).unionByName(alone.select(columns))
+    groups = linked.select(columns).unionByName(alone.select(columns))
+    return groups if count_links else groups.drop("n_links")
 
 
 def _first_document(key: str) -> Column:
@@ -135,12 +140,10 @@ def _candidates(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def describe(row: dict) -> dict:
         tokens = np.frombuffer(row["tokens"], TOKEN)
-        names, weights = tokens["token"].view(np.int64), tokens["weight"]
-        remaining = np.cumsum(weights[::-1], dtype=np.int64)[::-1]
-        draws = (tokens["token"] + 1.0) / 2**64
+        remaining = np.cumsum(tokens["weight"][::-1], dtype=np.int64)[::-1]
         return row | {
-            "prefix": names[100 * remaining >= percent * row["size"]],
-            "anchor": names[np.argmax(np.log(draws) / weights)],
+            "prefix": tokens["token"][100 * remaining >= percent * row["size"]].view(np.int64),
+            "anchor": min_hashes(tokens, 1).view(np.int64)[0],
             "load": len(tokens) + _SET_LOAD,
         }
 
@@ -161,7 +164,10 @@ def _candidates(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _blocks(candidates: DataFrame, block_load: int) -> DataFrame:
-    """Give each set its ``block``: the sets of its anchor, or a share of them if they are many."""
+    """Give each set its ``block``: the sets of its clique or else anchor, or a share of them."""
+    in_clique = F.col("clique") != NO_CLIQUE
+    anchor = F.when(in_clique, F.col("clique")).otherwise(F.col("anchor"))
+    candidates = candidates.withColumn("anchor", anchor)
     anchors = store(candidates.groupBy("anchor").agg(F.sum("load").alias("anchor_load")))
     n_shares = F.ceil(F.col("anchor_load") / block_load)
     placed = salted_join(candidates, anchors, "anchor", "anchor_load", "set_id").withColumns(
@@ -179,13 +185,17 @@ def _tiles(blocks: DataFrame, percent: int, block_load: int) -> DataFrame:
     Of two blocks that must meet, the lighter goes to the heavier, along with other light ones.
     """
     prefixes = (
-        blocks.select("block", "load", "size", F.explode("prefix").alias("token"))
-        .groupBy("token", "block", "load")
+        blocks.select("clique", "block", "load", "size", F.explode("prefix").alias("token"))
+        .groupBy("token", "clique", "block", "load")
         .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("n"))
     )
+    # Cliques are paired before their blocks, so the pairs within one are never even listed.
+    guests = prefixes.withColumnRenamed("clique", "other")
     meetings = (
-        prefixes.alias("home")
-        .join(prefixes.alias("guest"), "token")
+        prefixes.join(guests.select("token", "other").distinct(), "token")
+        .where((F.col("other") != F.col("clique")) | (F.col("other") == NO_CLIQUE))
+        .alias("home")
+        .join(guests.alias("guest"), ["token", "other"])
         .where("(guest.load, guest.block) <= (home.load, home.block)")
         .where("guest.block != home.block OR home.n > 1")
         .where(100 * F.col("guest.most") >= percent * F.col("home.least"))

@@ -68,12 +68,12 @@ class SetTrie:
             overlap = overlap + (below[node.stops] - below[node.starts]).sum(axis=0)[alive]
             remaining = (below[-1] - below[node.stops[-1]])[alive]
             best = overlap + np.minimum(remaining, node.most_remaining)
-            hopeful = _similar(best, sizes[alive] + node.smallest_size, percent)
+            hopeful = is_similar(best, sizes[alive] + node.smallest_size, percent)
             alive, overlap = alive[hopeful], overlap[hopeful]
             if not len(alive):
                 continue
             for member in node.members:
-                hits = alive[_similar(overlap, sizes[alive] + self._sizes[member], percent)]
+                hits = alive[is_similar(overlap, sizes[alive] + self._sizes[member], percent)]
                 if len(hits):
                     yield member, hits
             pending.extend((child, alive, overlap) for child in node.children)
@@ -115,7 +115,8 @@ class SetTrie:
         return roots
 
 
-def _similar(overlap: np.ndarray, both_sizes: np.ndarray, percent: int) -> np.ndarray:
+def is_similar(overlap: np.ndarray, both_sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets with this overlap and sum of sizes reach a Jaccard similarity."""
     return 100 * overlap >= percent * (both_sizes - overlap)
 
 
