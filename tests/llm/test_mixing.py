@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import bag, is_native, kept_clashes, prose, sample_rows, with_clashes
-from vanelake.llm.domains import train_domain_classifier
+from vanelake.llm.domains import MAX_DOMAINS, train_domain_classifier
 from vanelake.llm.mixing import Mixture, dominant_sources, fit_rates, mix_documents, resample
 from vanelake.llm.queries import LOW_QUALITY, mixing_rates
 
@@ -69,10 +69,15 @@ def test_odd_rows_and_an_absent_domain(spark, classifier):
 def test_no_labels_give_even_rates_and_no_documents_no_rows(spark):
     untrained, half = classifier_for(spark, []), Mixture({}, token_share=0.5)
     row = mix_documents(sourced(spark, [(1, "s", "two words")]), untrained, half).first()
-    assert (row.domain, row.rate) == ("unknown", 0.5)
+    assert (row.domain, row.rate) == ("other", 0.5)
     assert mix_documents(sourced(spark, []), untrained, half).collect() == []
 
 
+def test_the_smallest_of_very_many_domains_are_learned_as_one(spark):
+    many = classifier_for(spark, [(f"word{i}", f"domain{i}") for i in range(2 * MAX_DOMAINS)])
+    assert len(many.domains) == MAX_DOMAINS + 1 and many.priors["other"] == 0.5
+
+
 def test_unreachable_targets_end_at_the_constrained_optimum(spark):
     shares = np.array([[1, 0], [0.8, 0.2], [0.3, 0.7], [0, 1]])
     weights, targets = np.array([50, 30, 15, 5]), np.array([20.0, 80.0])

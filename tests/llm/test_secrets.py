@@ -35,7 +35,7 @@ def test_the_report_equals_a_plain_scan_of_odd_and_long_texts(spark, tmp_path):
     pieces += [HEX, HEX[1:], "AKIA" + "Q7" * 8, "AKIA" + "Q" * 15, "token=token = abcdefg"]
     pieces += ["ſecret"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(300)]
-    rows = list(enumerate([*texts, *ODD_TEXTS, f"é secret: {HEX} " * 20_000]))
+    rows = list(enumerate([*texts, *ODD_TEXTS, f"é secret: {HEX} " * 20_000, "a" * 3_000_000]))
     rows += [*rows[:20], (None, texts[0]), (1, f"x {HEX}")]
     docs = documents(spark, rows).withColumn("source", F.lit(None).cast("string"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))

@@ -47,7 +47,8 @@ class ByteNetwork(NamedTuple):
         patches, responses = self._convolve(windows)
         peaks, rows = responses.argmax(axis=0), np.arange(len(windows))[:, None]
         features, probabilities = self._classify(responses.max(axis=0))
-        d_scores = (probabilities - np.eye(len(self.output_bias), dtype="f4")[labels]) / len(labels)
+        truth = labels[:, None] == np.arange(len(self.output_bias))
+        d_scores = (probabilities - truth) / len(labels)
         d_pooled = (d_scores @ self.output.T) * (features > 0)
         d_patches = (d_pooled[:, :, None] * self.filters.T).reshape(-1, _EMBEDDING_SIZE)
         seen = sliding_window_view(windows, _REACH, axis=1)[rows, peaks].ravel()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vanelake.llm.columns import let, store, text_or_empty, words_of
 
-UNKNOWN = "unknown"
+OTHER = "other"
 
 # Together these bound the broadcast of a classifier's weights at about 32 MiB.
 MAX_DOMAINS = 64
@@ -35,13 +35,15 @@ class DomainClassifier:
 def train_domain_classifier(labelled: DataFrame) -> DomainClassifier:
     """Count the hashed words of each ``domain`` in the column ``text``.
 
-    Rows with a null domain are left out. If none is left, the only domain is ``unknown``.
+    Rows with a null domain are left out. Beyond the ``MAX_DOMAINS`` largest, domains are learned
+    together as ``other``, which is also the only domain if there are no rows.
     """
     known = labelled.select(F.col("domain").cast("string"), text_or_empty().alias("text")).dropna()
-    sizes = dict(known.groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1))
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"a classifier tells at most {MAX_DOMAINS} domains apart")
-    priors = {name: size / sum(sizes.values()) for name, size in sizes.items()} or {UNKNOWN: 1.0}
+    largest = known.groupBy("domain").count().orderBy(F.desc("count"), "domain").take(MAX_DOMAINS)
+    is_large = F.col("domain").isin([row.domain for row in largest])
+    known = known.withColumn("domain", F.when(is_large, F.col("domain")).otherwise(OTHER))
+    sizes = dict(sorted(known.groupBy("domain").count().collect()))
+    priors = {name: size / sum(sizes.values()) for name, size in sizes.items()} or {OTHER: 1.0}
 
     per_domain = F.array(*(F.count_if(F.col("domain") == name) for name in priors))
     counts = store(

@@ -4,6 +4,7 @@ A value that many unrelated owners have is an example from some manual. One that
 has, and that looks random, is probably real. Only digests of values are ever shuffled or stored.
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -157,7 +158,8 @@ def _matches_of(text: Column, kind: SecretKind) -> Column:
 
 
 def _looks_random(value: Column) -> Column:
-    variety = F.size(F.array_distinct(F.split(value, "")))
+    unused = F.call_function("translate", F.lit(string.printable), value, F.lit(""))
+    variety = len(string.printable) - F.length(unused)
     varied = variety >= F.least(F.length(value) / 2, F.lit(_MIN_VARIETY))
     return varied & value.rlike(r"\d|^AKIA") & ~value.rlike(_PLACEHOLDER)
 
