@@ -102,7 +102,7 @@ def _groups(
         )
     )
     n_shingles = worded.agg(F.sum("size")).first()[0] or 0
-    shared = shared_tokens(texts, width, HotHashes.gather(sets, hot_count), n_shingles)
+    shared = store(shared_tokens(texts, width, HotHashes.gather(sets, hot_count), n_shingles))
     candidates = store(_candidates(shared, sets, percent))
     blocks = _blocks(with_cliques(candidates, percent, block_load, count_links), block_load)
     probed = _probe(blocks, _tiles(blocks, percent, block_load), percent)
