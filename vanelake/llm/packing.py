@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vanelake.llm.batches import sliced
 from vanelake.llm.columns import text_or_empty
-from vanelake.llm.tokenizing import ID_BYTES, TextEncoder, encoder_for
+from vanelake.llm.tokenizing import ID_BYTES, TextEncoder
 from vanelake.shipping import ship_package
 
 _PLACED = """
@@ -99,7 +99,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(sequence_length, open_bins, TaskContext.get().partitionId() << 32)
-        pieces = _pieces(batches, encoder_for(definition.value), separator, sequence_length)
+        pieces = _pieces(batches, TextEncoder(definition.value), separator, sequence_length)
         while waiting := sorted(islice(pieces, open_bins), key=lambda piece: -piece.length):
             columns = zip(*((*piece, *bins.place(piece.length)) for piece in waiting))
             arrays = list(map(pa.array, columns, _PLACED_TYPES))

@@ -2,14 +2,13 @@
 
 import re
 from array import array
-from collections.abc import Callable
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-# These bound the cache of words at about 100 MB in each Python worker.
+# These bound the cache of words at about 100 MB, for the length of a task.
 _MAX_CACHED_WORDS = 600_000
 _MAX_CACHED_WORD_BYTES = 64
 
@@ -26,11 +25,12 @@ class TextEncoder(dict[bytes, bytes]):
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        by_word = self._by_word(_PROBE) == self._whole(_PROBE)
-        self.encode: Callable[[bytes], bytes] = self._by_word if by_word else self._whole
+        self._tokenizer = _tokenizer_for(definition)
+        self._is_wordwise = self._by_word(_PROBE) == self._whole(_PROBE)
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a whole text."""
+        return self._by_word(text) if self._is_wordwise else self._whole(text)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(word) > _MAX_CACHED_WORD_BYTES:
@@ -58,6 +58,9 @@ class TextEncoder(dict[bytes, bytes]):
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer's JSON, which keeps its words from task to task."""
-    return TextEncoder(definition)
+def _tokenizer_for(definition: str) -> Tokenizer:
+    """One tokenizer for all of a worker's tasks, since each new one leaves memory behind."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
