@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_same_rows, physical_plan, rows_of
@@ -21,7 +22,7 @@ from vanelake.operators.joins import (
     without_matches,
 )
 from vanelake.operators.neighbours import nearby_grid_nodes, nearby_pairs
-from vanelake.operators.quantiles import median, percentile, with_ranks
+from vanelake.operators.quantiles import medians, percentile, with_ranks
 from vanelake.plans.monitoring.queries import delivery_report
 from vanelake.session import session_settings
 from vanelake.storage import materialize
@@ -98,7 +99,17 @@ def test_quantiles_from_counts_are_exact(spark):
         (size, float(statistics.median(values)), values[math.ceil(size * 95 / 100) - 1])
         for size, values in groups.items()
     ]
-    assert_same_rows(ranked.agg(median("value"), percentile("value", 95)), expected)
+    middles = medians(rows, ["key"], "value", resolution=1, wanted=F.lit(True))
+    assert_same_rows(middles.join(ranked.agg(percentile("value", 95)), "key"), expected)
+
+
+def test_medians_are_exact_far_below_the_usual_resolution(spark):
+    rng = random.Random(2)
+    widths = {20_000: 10, 5_001: 1e-3, 4_000: 1e-9, 2: 1e-14}
+    groups = {n: [0.0, 7.004, *(7 + w * rng.random() for _ in range(n))] for n, w in widths.items()}
+    rows = frame(spark, "key INT, value DOUBLE", [(k, v) for k in groups for v in groups[k]])
+    found = medians(rows, ["key"], "value", resolution=0.01, wanted=F.col("spread") > 7)
+    assert dict(rows_of(found)) == {key: statistics.median(groups[key]) for key in groups}
 
 
 def distance(a: tuple[float, float], b: tuple[float, float]) -> float:

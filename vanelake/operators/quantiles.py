@@ -1,10 +1,15 @@
-"""Exact quantiles from counts per distinct value, so that no group's rows meet in one task."""
+"""Exact quantiles from counts per value or bin, so that no group's rows meet in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vanelake.operators.joins import broadcast_if_small
+from vanelake.storage import materialize
+
+_FINER_BINS = 4_096
+
 
 def with_ranks(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``n_through`` and ``n_group`` to rows that count ``n`` occurrences of each ``value``.
@@ -24,7 +29,37 @@ def percentile(value: str, percent: int) -> Column:
     return F.min(F.when(F.col("n_through") * 100 >= F.col("n_group") * percent, F.col(value)))
 
 
-def median(value: str) -> Column:
-    """Aggregates ranked counts to their median: for an even size, the mean of the middle two."""
-    upper = F.min(F.when(F.col("n_through") * 2 > F.col("n_group"), F.col(value)))
-    return (percentile(value, 50) + upper) / 2
+def medians(
+    rows: DataFrame, keys: Sequence[str], value: str, resolution: float, wanted: Column
+) -> DataFrame:
+    """The exact ``median`` of each group that is ``wanted`` by its ``n_group`` and ``spread``.
+
+    Values are counted in bins as wide as their usual ``resolution``, which normally settles it. A
+    middle bin that holds different values is cut into finer bins until it doesn't, so not even a
+    group's distinct values meet in one task. An even group has the mean of its middle two.
+    """
+    figures = F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")
+    group = Window.partitionBy(*keys)
+
+    def bin_of_rank(ranked: DataFrame) -> DataFrame:
+        within = ranked.withColumn("rank", F.expr("rank - n_through + n"))
+        found = within.where(F.col("rank").between(1, F.col("n")))
+        return materialize(found.select(*keys, "side", "rank", "low", "high"))
+
+    coarse = rows.groupBy(*keys, F.floor(F.col(value) / resolution)).agg(*figures)
+    middle_ranks = F.expr("array((n_group + 1) div 2, n_group div 2 + 1)")
+    found = narrowest = bin_of_rank(
+        with_ranks(coarse, keys, "low")
+        .withColumn("spread", F.max("high").over(group) - F.min("low").over(group))
+        .where(wanted)
+        .select("*", F.posexplode(middle_ranks).alias("side", "rank"))
+    )
+    while not (unsettled := narrowest.where("low < high")).isEmpty():
+        low, high = F.col("low"), F.col("high")
+        placed = rows.join(broadcast_if_small(unsettled), [*keys])
+        inside = placed.where(F.col(value).between(low, high))
+        finer = F.floor((F.col(value) - low) / (high - low) * _FINER_BINS)
+        bins = inside.groupBy(*keys, "side", "rank", finer).agg(*figures)
+        narrowest = bin_of_rank(with_ranks(bins, [*keys, "side"], "low"))
+        found = found.union(narrowest)
+    return found.where("low = high").groupBy(*keys).agg(F.avg("low").alias("median"))

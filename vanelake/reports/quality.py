@@ -13,7 +13,7 @@ from vanelake.functions.times import (
     unix_millis_up,
 )
 from vanelake.operators.joins import lookup_side
-from vanelake.operators.quantiles import median, with_ranks
+from vanelake.operators.quantiles import medians
 from vanelake.operators.readings import timed, with_temperature
 from vanelake.operators.series import runs, time_slice
 from vanelake.schemas import READING_COLUMNS
@@ -88,16 +88,11 @@ def temperature_spikes(
     temperature = "temperature_celsius"
     group = ["city_name", "block"]
     used = with_temperature(readings).withColumn("block", floor_div("event_timestamp_ms", block_ms))
-    counts = used.groupBy(*group, temperature).agg(F.count("*").alias("n"))
-    uneven = (F.sum("n") >= 3) & (F.max(temperature) - F.min(temperature) > degrees)
-    medians = (
-        with_ranks(counts, group, temperature)
-        .groupBy(*group)
-        .agg(median(temperature).alias("block_median"), uneven.alias("uneven"))
-        .where("uneven")
-    )
+    uneven = (F.col("n_group") >= 3) & (F.col("spread") > degrees)
+    # Services report hundredths of a degree at most.
+    middles = medians(used, group, temperature, resolution=1 / 128, wanted=uneven)
     return (
-        used.join(lookup_side(medians), group)
+        used.join(lookup_side(middles.withColumnRenamed("median", "block_median")), group)
         .withColumn("deviation", F.col(temperature) - F.col("block_median"))
         .where((F.abs("deviation") > degrees) & (F.round(F.abs("deviation"), 6) > degrees))
         .select("city_name", "event_timestamp_ms", temperature, "block_median", "deviation")
