@@ -7,19 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import DAY, HOUR, MARCH_15, instant
-from tests.building import UNFILEABLE, deliver, frame, messages, payload
+from tests.building import UNFILEABLE, deliver, frame, messages, payload, reading, readings
 from tests.comparing import assert_same_rows, rows_of
 from vanelake.operators.curation import DECLARED_SHAPE
 from vanelake.operators.raw import RawLayout, raw_number
-from vanelake.schemas import CURATED_COLUMNS, PAYLOAD_SCHEMA, POSITION, struct_of
+from vanelake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, PAYLOAD_SCHEMA, POSITION, struct_of
 from vanelake.sinks.tables import BY_CITY_AND_HOUR
 from vanelake.sources.datasets import SCHEMAS
+from vanelake.sources.files import stream_parquet
 from vanelake.streaming.ingest import (
     BY_EVENT_HOUR,
     start_deduplicated_ingest,
     start_ingest,
     start_ingest_from_commits,
 )
+from vanelake.streaming.loading import start_load
 from vanelake.streaming.routing import start_routing
 
 # Deliberately corrupted values, with the reason for which each is rejected.
@@ -70,6 +72,23 @@ def test_a_batch_replayed_after_a_crash_is_stored_once(spark, work, crash, keep,
     assert_same_rows(table.read(spark).groupBy("city_name").count(), expected)
 
 
+def test_a_load_keeps_equal_rows_of_other_batches_when_it_is_replayed(spark, work, crash):
+    table, rows = work.curated_table(), [reading()] * 2 + [reading(""), reading(stored_ms=0)]
+
+    def run():
+        stream = stream_parquet(spark, work.path("input"), CURATED_SCHEMA)
+        start_load(stream, table, work.run()).awaitTermination()
+
+    for _ in range(2):
+        readings(spark, rows).write.mode("append").parquet(work.path("input"))
+        with crash(table, rows=2):
+            run()
+        run()
+    run()
+    expected = [reading()] * 2 + [reading(None), reading(stored_ms=0)]
+    assert_same_rows(table.read(spark).select(*CURATED_COLUMNS), expected * 2)
+
+
 def test_a_restart_can_add_a_column(spark, work):
     table = work.curated_table()
     shapes = (DECLARED_SHAPE, DECLARED_SHAPE.with_fields(pressure_hpa="main.pressure"))

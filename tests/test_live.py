@@ -212,6 +212,28 @@ def test_frost_reads_only_between_the_nearest_thaws_and_leaves_no_stages(spark,
     assert stages() == stages_before
 
 
+def test_frost_alerts_are_right_for_sparse_readings_in_any_order(spark, work, arrive):
+    rng, alerts, lowest = random.Random(1), work.keyed_table("alerts", ALERT_KEY), {}
+    for _ in range(3):
+        rows = []
+        for city in [*range(150)] * 4:
+            ms = MARCH_15 + rng.randrange([12, 40, 400, 4_000][city % 4]) * 5 * HOUR
+            rows.append(reading(str(city), rng.choice([-3, -1, 1, 5]), ms))
+            lowest[str(city), ms] = min(rows[-1][1], lowest.get((str(city), ms), 5))
+        FrostAlerts(alerts).start(arrive(*rows), work.run()).awaitTermination()
+
+    expected, opened = [], {}
+    for (city, ms), temp in sorted(lowest.items()):
+        if temp <= 0:
+            since, least = opened.get(city, (ms, temp))
+            opened[city] = since, float(min(least, temp))
+        elif temp > 2 and city in opened:
+            since, least = opened.pop(city)
+            expected.append((city, since, ms, least))
+    expected += [(city, since, None, least) for city, (since, least) in opened.items()]
+    assert_same_rows(alerts.read(spark), expected)
+
+
 def test_a_late_message_confirms_its_send_without_reading_other_periods(spark, work):
     def run(sent, published):
         sends = [(n, 1, "t", None, b"x", instant(ms)) for n, ms in sent.items()]
