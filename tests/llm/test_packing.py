@@ -5,20 +5,34 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, sample_rows, with_clashes
 from vanelake.llm.packing import OpenBins, assemble_sequences, pack_documents
 from vanelake.llm.queries import TOKENIZER, packing_plan
+from vanelake.llm.tokenizing import TextEncoder
+
+TRICKY = st.sampled_from([*"aZsÉİΣ\u0301'.,!7 \n\xa0", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"])
 
 
 def tokenizer_file(name=TOKENIZER):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_file(tokenizer_file())
+
+
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return TextEncoder(tokenizer.to_str())
+
+
 def cut_by_hand(rows, limit, name=TOKENIZER):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     for doc_id, text in rows:
@@ -60,6 +74,14 @@ def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spar
     assert max(sizes) <= 2048 and len(sizes) <= 1.005 * math.ceil(sum(sizes) / 2048)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.characters(codec="utf-8") | TRICKY).map("".join)))
+def test_remembered_words_give_the_ids_of_the_whole_text(encoder, tokenizer, texts):
+    found = encoder.encode(pa.array(texts, pa.string()))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
 def test_an_empty_table_needs_no_sequence(spark):
     assert pack_documents(documents(spark, []), tokenizer_file()).collect() == []
 

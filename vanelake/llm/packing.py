@@ -105,7 +105,8 @@ def pack_documents(
             arrays = list(map(pa.array, columns, _PLACED_TYPES))
             yield pa.record_batch(arrays, [*Piece._fields, "sequence_id", "offset"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), text)
     # In a fixed order, a task that is run again fills the same sequences.
     return texts.sortWithinPartitions(F.xxhash64("doc_id"), "text").mapInArrow(pack, _PLACED)
 
@@ -132,8 +133,8 @@ def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, separator: bytes, limit: int
 ) -> Iterator[Piece]:
     for batch in sliced(batches):
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = encoder.encode(text) + separator
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            ids += separator
             for number, start in enumerate(range(0, len(ids) // ID_BYTES, limit)):
                 part = ids[start * ID_BYTES : (start + limit) * ID_BYTES]
                 yield Piece(doc_id, number, start, len(part) // ID_BYTES, part)

@@ -1,60 +1,72 @@
 """Turning texts into token ids inside tasks."""
 
-import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from vanelake.llm.batches import split_words
+
 ID_BYTES = 4
 
 # These bound the cache of words at about 100 MB, for the length of a task.
 _MAX_CACHED_WORDS = 600_000
-_MAX_CACHED_WORD_BYTES = 64
+_MAX_CACHED_WORD_CHARS = 64
 
-_WORD_AND_MARKS = re.compile(rb"(.*[A-Za-z])([,.;:!?]+)")
-_PROBE = "It's a  Probe:\n12 naïve WORDS,\tsplit . Apart?!\r\nagain; zzyzxq.".encode()
+_LETTER_AND_MARK = r"[A-Za-z][,.;:!?]"
+_PROBE = "It's a  Probe:\n12 Naïve WORDS,\tsplit . Apart?!\r\nagain; zzyzxq. Why? No!"
 
 
-class TextEncoder(dict[bytes, bytes]):
-    """Encodes UTF-8 texts as unsigned 32-bit ids, without the tokenizer's own special tokens.
+class TextEncoder(dict[str, bytes]):
+    """Encodes texts as unsigned 32-bit ids, without adding the tokenizer's own special tokens.
 
-    Some tokenizers drop white space and case, and never join a word with the marks after it. For
+    Some tokenizers drop white space and case, and never join a word with the mark after it. For
     those, which a probe recognises, a text's ids are put together from remembered words. That is
-    some ten times faster. Any other tokenizer is given each text whole.
+    many times faster. Any other tokenizer is given each text whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = _tokenizer_for(definition)
-        self._is_wordwise = self._by_word(_PROBE) == self._whole(_PROBE)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole text."""
-        return self._by_word(text) if self._is_wordwise else self._whole(text)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(word) > _MAX_CACHED_WORD_BYTES:
-            return self._whole(word)
-        if word.isalpha() and word.islower():
-            tokens = self._tokenizer.model.tokenize(word.decode())
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        elif word.isalpha():
-            ids = self[word.lower()]
-        elif parts := _WORD_AND_MARKS.fullmatch(word):
-            ids = self[parts[1]] + self[parts[2]]
+        self._is_wordwise = self._by_word(pa.array([_PROBE])) == [self._whole(_PROBE)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each whole text."""
+        if self._is_wordwise:
+            return self._by_word(texts)
+        return list(map(self._whole, texts.to_pylist()))
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            ids = array("I", [token.id for token in self._tokenizer.model.tokenize(word)]).tobytes()
         else:
             ids = self._whole(word)
         if len(self) >= _MAX_CACHED_WORDS:
             self.clear()
-        self[word] = ids
+        if len(word) <= _MAX_CACHED_WORD_CHARS:
+            self[word] = ids
         return ids
 
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
+        words, cut = split_words(texts), pc.utf8_slice_codeunits
+        has_mark = pc.match_substring_regex(cut(words.vocabulary, -2), _LETTER_AND_MARK)
+        marks = pc.if_else(has_mark, cut(words.vocabulary, -1), "")
+        bare = pc.if_else(has_mark, cut(words.vocabulary, 0, -1), words.vocabulary)
+        bare = pc.if_else(pc.utf8_is_alpha(bare), pc.ascii_lower(bare), bare)
+        ids = pc.binary_join_element_wise(self._look_up(bare), self._look_up(marks), b"")
+        offsets = np.append(0, words.counts.cumsum())
+        by_text = pa.ListArray.from_arrays(offsets, ids.take(words.codes))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        encoded = words.dictionary_encode()
+        ids = list(map(self.__getitem__, encoded.dictionary.to_numpy(zero_copy_only=False)))
+        return pa.array(ids, pa.binary()).take(encoded.indices)
 
-    def _whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=1)
