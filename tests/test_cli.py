@@ -192,3 +192,20 @@ def test_wrong_settings_are_refused_before_spark_starts(monkeypatch, capsys, lin
     with pytest.raises(SystemExit):
         cli.main(shlex.split(line))
     assert complaint in capsys.readouterr().err
+
+
+def test_stored_readings_are_corrected_merged_and_rebuilt(spark, work, vanelake):
+    def stored(column):
+        return sorted(row[0] for row in rows_of(table.read_with_files(spark).selectExpr(column)))
+
+    table = work.curated_table()
+    vanelake("ingest --topic /topic --table @curated --checkpoint /ingest")
+    deliver(work.topic(), messages(spark, [payload(temp=273.15)], len(VALUES)))
+    vanelake("ingest --topic /topic --table @curated --checkpoint /ingest")
+    vanelake("merge --table @curated")
+    assert len(set(stored("_file.file_path"))) == 2
+
+    vanelake("land --topic /topic --table @raw --dead-letters @dead --checkpoint /land")
+    vanelake("rebuild --table @curated --raw-table @raw --start 2025-03-14 --end 2025-03-16")
+    vanelake("correct --table @curated")
+    assert stored("temperature_celsius") == [-2, 0, 1, 3, 3]

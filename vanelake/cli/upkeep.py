@@ -1,4 +1,4 @@
-"""Commands that repair, rewrite or summarise the curated table. None changes a stored row."""
+"""Commands that repair, rewrite or summarise the curated table. None removes a stored file."""
 
 from argparse import Namespace
 
@@ -10,6 +10,7 @@ from vanelake.cli.options import (
     DEAD_LETTERS,
     FILE_BYTES,
     RESULT,
+    SHAPE,
     TOPIC,
     Job,
     command,
@@ -19,7 +20,7 @@ from vanelake.cli.options import (
     table_of,
     table_option,
 )
-from vanelake.jobs import compaction, recovery, retention
+from vanelake.jobs import compaction, corrections, recovery, retention
 from vanelake.jobs.daily_summary import DailySummary
 from vanelake.sinks.tables import BY_CITY, BY_CITY_AND_HOUR
 from vanelake.sources.topic import topic_at
@@ -48,6 +49,34 @@ def replay(args: Namespace) -> Job:
     )
 
 
+@command(*CURATED)
+def correct(args: Namespace) -> Job:
+    """Convert kelvin and stamps in seconds, and blank impossible values, keeping the originals."""
+    table = curated_of(args)
+    return lambda spark: corrections.correct_readings(spark, table)
+
+
+@command(
+    *CURATED,
+    table_option("--raw-table", "the table of whole payloads"),
+    option("--start", type=instant, required=True, help="the period's first instant"),
+    option("--end", type=instant, required=True, help="the first instant after it"),
+    SHAPE,
+)
+def rebuild(args: Namespace) -> Job:
+    """Replace a period of the curated table with readings derived anew from the raw table."""
+    tables = table_of(args, "raw_table", BY_CITY_AND_HOUR), curated_of(args)
+    period = args.start, args.end
+    return lambda spark: corrections.rebuild_period(spark, *tables, *period, args.shape)
+
+
+@command(*CURATED, FILE_BYTES, option("--raw", action="store_true", help="it is a raw table"))
+def merge(args: Namespace) -> Job:
+    """Merge small files within the curated or raw table, in the partitions that need it."""
+    table = table_of(args, "table", BY_CITY_AND_HOUR) if args.raw else curated_of(args)
+    return lambda spark: compaction.merge_files(spark, table, args.file_bytes)
+
+
 @command(
     *CURATED, _INTO, FILE_BYTES, option("--raw", action="store_true", help="both are raw tables")
 )
@@ -85,4 +114,4 @@ def refresh(args: Namespace) -> Job:
     return lambda spark: summary.refresh(table.read(spark))
 
 
-COMMANDS = (backfill, replay, compact, deduplicate, expire, refresh)
+COMMANDS = (backfill, replay, correct, rebuild, merge, compact, deduplicate, expire, refresh)

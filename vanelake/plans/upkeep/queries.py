@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 
 from vanelake.jobs.city_history import write_city_history
 from vanelake.jobs.compaction import compact
+from vanelake.jobs.corrections import correct_readings, rebuild_period
 from vanelake.jobs.daily_summary import DailySummary
 from vanelake.jobs.recovery import backfill
 from vanelake.jobs.retention import deduplicate, expire, read_archive
 from vanelake.plans.lookups.queries import read_evolved_table
 from vanelake.plans.workspace import Workspace
 from vanelake.reports.inventory import describe_table, partition_inventory
-from vanelake.schemas import CURATED_COLUMNS
+from vanelake.schemas import CURATED_COLUMNS, READING_COLUMNS
 from vanelake.sinks.tables import TARGET_FILE_BYTES, Table
 from vanelake.sources import datasets
 from vanelake.streaming.loading import start_load
 
 _FIRST_REFRESH = datetime(2025, 3, 8, 12, tzinfo=timezone.utc)
 _RETAIN_FROM = datetime(2025, 3, 8, tzinfo=timezone.utc)
+_REBUILD_FROM = datetime(2025, 3, 14, 21, tzinfo=timezone.utc)
+_REBUILD_UNTIL = datetime(2025, 3, 15, 3, tzinfo=timezone.utc)
 
 # Settings that a transactional table format understands. Plain Parquet uses only the compression.
 _TABLE_PROPERTIES = {
@@ -71,6 +74,31 @@ def backfill_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated.read(spark).where(F.col("processing_timestamp") == F.lit(merged_at))
 
 
+def correct_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend wrong units and impossible values in a copy of the curated table, and mark the rows."""
+    curated = Workspace(spark).curated_table()
+    curated.append(datasets.readings(spark, data_dir))
+    correct_readings(spark, curated)
+    corrected = F.col("original").isNotNull().alias("corrected")
+    return curated.read_whole(spark).select(*CURATED_COLUMNS, corrected)
+
+
+def rebuild_period_from_raw(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = _REBUILD_FROM,
+    end: datetime = _REBUILD_UNTIL,
+) -> DataFrame:
+    """Land the topic, and replace a period in a copy of the curated table with its readings."""
+    work = Workspace(spark)
+    sink, curated = work.raw_sink(), work.curated_table()
+    sink.start(datasets.topic(data_dir).stream(spark), work.run()).awaitTermination()
+    curated.append(datasets.readings(spark, data_dir))
+    rebuild_period(spark, sink.table, curated, start, end)
+    rebuilt = F.col("rebuilt").isNotNull().alias("rebuilt")
+    return curated.read_whole(spark).select(*READING_COLUMNS, rebuilt)
+
+
 def refresh_daily_summary(
     spark: SparkSession, data_dir: str, first_refresh: datetime = _FIRST_REFRESH
 ) -> DataFrame:

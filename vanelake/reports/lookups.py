@@ -60,12 +60,16 @@ def as_of(readings: DataFrame, instant: datetime) -> DataFrame:
 
 
 def raw_time_range(raw: DataFrame, city: str, start: datetime, end: datetime) -> DataFrame:
-    """One key's raw rows stamped from ``start`` until just before ``end``."""
+    """One key's part of a ``raw_period``."""
+    return raw_period(raw, start, end).where(F.col("city") == city)
+
+
+def raw_period(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The raw rows stamped from ``start`` until just before ``end``."""
     first_ms, last_ms = epoch_ms(start), epoch_ms(end) - 1
     # The test on the hour adds nothing to the one on the stamp, but it is what prunes partitions.
     return raw.where(
-        (F.col("city") == city)
-        & F.col("ingestion_hour").between(first_ms // HOUR_MS, last_ms // HOUR_MS)
+        F.col("ingestion_hour").between(first_ms // HOUR_MS, last_ms // HOUR_MS)
         & F.col(STAMP).between(first_ms, last_ms)
     )
 

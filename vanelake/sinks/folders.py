@@ -17,7 +17,7 @@ _DIGEST_PREFIX = "sha256-"
 # name that it gives the folder for null.
 _MAX_FOLDER_BYTES = 255
 _ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def with_folder_names(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -54,5 +54,5 @@ def _names_folder(column: str) -> Column:
     size = F.octet_length(value)
     escaped_size = size + 2 * F.regexp_count(value, F.lit(_ESCAPED_IN_FOLDERS))
     fits = (size <= room // 3) | (escaped_size <= room)
-    mistakable = value.startswith(_DIGEST_PREFIX) | (value == _NULL_FOLDER)
+    mistakable = value.startswith(_DIGEST_PREFIX) | (value == NULL_FOLDER)
     return fits & F.is_valid_utf8(value) & ~value.contains("\0") & ~mistakable

@@ -15,6 +15,8 @@ from vanelake.functions.text import empty_to_null
 from vanelake.operators.joins import overlapping, without_matches
 from vanelake.session import cores, session_settings
 from vanelake.sinks.folders import with_exact_names, with_folder_names
+from vanelake.sinks.partitions import register_partitions, rewrite_folders
+from vanelake.sinks.statements import quoted, run_statement
 from vanelake.storage import is_folder, make_folder
 
 # Partition layouts, as column names and types.
@@ -120,7 +122,7 @@ class Table:
         added = StructType([column for column in schema if column.name.lower() not in known])
         if not added.fields:
             return stored
-        _run(spark, f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
+        run_statement(spark, f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
         return self._scan(spark).schema
 
     def append(self, rows: DataFrame, file_size: FileSize | None = None) -> None:
@@ -145,15 +147,20 @@ class Table:
             return
         # The writer would withhold its options from a table of files, which SQL does not.
         options = _listing(self.options).replace("{", "{{").replace("}", "}}")
-        _run(rows.sparkSession, f"INSERT INTO {self.name} WITH {options} TABLE {{rows}}", rows=rows)
+        statement = f"INSERT INTO {self.name} WITH {options} TABLE {{rows}}"
+        run_statement(rows.sparkSession, statement, rows=rows)
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` as they will read back. A folder cannot tell empty text from null."""
         return rows.withColumns({name: empty_to_null(name) for name in self._folder_texts})
 
+    def as_filed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the values that their folders are named after."""
+        return with_folder_names(self.as_stored(rows), self._folder_texts)
+
     def as_written(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the columns of the table's files and folders, for which it is prepared."""
-        rows = with_folder_names(self.as_stored(rows), self._folder_texts)
+        rows = self.as_filed(rows)
         present = {name.lower() for name in rows.columns}
         return rows.select(
             [
@@ -181,7 +188,7 @@ class Table:
     def recover(self, spark: SparkSession) -> None:
         """Register the partitions of a write that died between storing and announcing them."""
         if self.has_folders and self.exists(spark):
-            spark.catalog.recoverPartitions(self.name)
+            register_partitions(spark, self.name, self.folder(spark), len(self.partition_by))
 
     def folder(self, spark: SparkSession) -> str:
         """Where the catalog keeps the files of this existing table."""
@@ -207,25 +214,34 @@ class Table:
             statement += f" PARTITIONED BY ({layout})"
         if self.location:
             # The catalog would take a relative folder to lie inside its warehouse.
-            statement += f" LOCATION {_quoted(make_folder(spark, self.location))}"
+            statement += f" LOCATION {quoted(make_folder(spark, self.location))}"
         if self.properties:
             statement += f" TBLPROPERTIES {_listing(self.properties)}"
-        _run(spark, statement)
+        run_statement(spark, statement)
 
     def _adopt_files(self, spark: SparkSession) -> bool:
         if self.format not in _FILE_FORMATS or not self.location:
             return False
         if not is_folder(spark, self.location):
             return False
+        rewrites = rewrite_folders(spark, self.location)
+        found = (self._schema_of_files(spark, folder) for folder in (self.location, *rewrites))
+        schemas = list(filter(None, found))
+        if not schemas:
+            return False
+        self._create(spark, schemas[0])
+        for schema in schemas[1:]:
+            self.prepare(spark, schema)
+        self.recover(spark)
+        return True
+
+    def _schema_of_files(self, spark: SparkSession, folder: str) -> StructType | None:
         try:
-            files = spark.read.format(self.format).option("mergeSchema", True).load(self.location)
+            return spark.read.format(self.format).option("mergeSchema", True).load(folder).schema
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return False
+                return None
             raise
-        self._create(spark, files.schema)
-        self.recover(spark)
-        return True
 
 
 def _listed(rows: DataFrame) -> DataFrame:
@@ -235,16 +251,6 @@ def _listed(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _listing(settings: Mapping[str, str]) -> str:
-    pairs = (f"{_quoted(key)} = {_quoted(value)}" for key, value in settings.items())
+    pairs = (f"{quoted(key)} = {quoted(value)}" for key, value in settings.items())
     return f"({', '.join(pairs)})"
-
-
-def _run(spark: SparkSession, statement: str, **frames: DataFrame) -> None:
-    # Column names can come from payloads, and "${env:...}" in one must not be expanded.
-    with session_settings(spark, {"spark.sql.variable.substitute": False}):
-        spark.sql(statement, **frames)
