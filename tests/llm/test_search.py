@@ -3,9 +3,11 @@ import random
 from importlib.resources import files
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, run_sql, with_clashes
+from vanelake.llm import skew
 from vanelake.llm.queries import nearest_embeddings
 from vanelake.llm.search import BlockIndex, quantized, top_k_search
 
@@ -24,7 +26,9 @@ def searched_by_hand(rows, queries, k):
         yield from ((query_id, rank, i, -score) for rank, (score, i) in enumerate(best, 1))
 
 
-def test_tiles_and_pruning_find_what_scoring_every_row_finds(spark):
+@pytest.mark.parametrize("max_tasks", [2, 100])
+def test_tiles_and_pruning_find_what_scoring_every_row_finds(spark, monkeypatch, max_tasks):
+    monkeypatch.setattr(skew, "_MAX_TASKS", max_tasks)
     rng = random.Random(9)
     rows = [(i - 50, [rng.randint(-2, 2) for _ in range(4)]) for i in range(400)]
     rows += [(1000 + i, [2, 2, 2, 2]) for i in range(200)] + [(-60, [-2, -2, -2, -2])] * 9
@@ -32,7 +36,7 @@ def test_tiles_and_pruning_find_what_scoring_every_row_finds(spark):
     odd += [(2004, [2**31 - 1, 1]), (2005, [2**31 - 1, 2]), (2006, [2**31 - 1, 3])]
     queries = rows[::20] + rows[-2:] + odd
     found = top_k_search(
-        with_clashes(vectors(spark, rows + odd), "score", "tile"),
+        with_clashes(vectors(spark, rows + odd), "score", "tile", "bucket"),
         vectors(spark, queries),
         block_size=8,
         shard_size=150,

@@ -11,9 +11,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from vanelake.llm.skew import by_bucket
 from vanelake.shipping import ship_package
 
 _LONG = np.iinfo(np.int64)
@@ -107,7 +108,7 @@ def top_k_search(
     def search(candidates: pa.Table, asked: pa.Table) -> pa.Table:
         return _search_tile(candidates, asked, k, block_size)
 
-    def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+    def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         dealt = _distinct_vectors(rows).withColumns(
             {
                 own: F.pmod("identity", F.lit(n_own)),
@@ -115,8 +116,8 @@ def top_k_search(
             }
         )
         tile = (F.col("shard") * n_groups + F.col("group")).cast("int")
-        numbered = dealt.withColumn("tile", tile).drop("shard", "group")
-        return numbered.repartitionById(n_shards * n_groups, "tile").groupBy("tile")
+        numbered = dealt.withColumn("bucket", tile).drop("shard", "group")
+        return by_bucket(numbered, n_shards * n_groups)
 
     best_in_tiles = (
         tiled(vectors, "shard", n_shards, "group", n_groups)

@@ -16,6 +16,9 @@ TALLY_STEP = 251
 # The most hashes that are treated as hot, which bounds their broadcast at 16 MiB.
 _MAX_HOT_HASHES = 2**20
 
+# Beyond this many, tracking a shuffle's tasks costs more than letting each take several buckets.
+_MAX_TASKS = 100_000
+
 
 @dataclass(frozen=True)
 class HotHashes:
@@ -55,8 +58,8 @@ def bucket_count(rows: DataFrame, amount: int, per_bucket: int) -> int:
 
 
 def by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
-    """Group rows by their ``bucket`` number, with one task for each."""
-    return rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
+    """Group rows by their ``bucket`` number. Each has a task, or an equal share of one."""
+    return rows.repartitionById(min(n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
 
 
 def salted_join(
