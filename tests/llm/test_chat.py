@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, bag, is_native, sample_rows, with_clashes
-from vanelake.llm.chat import CONTROL_STRINGS, format_conversations, render_turns
+from vanelake.llm.chat import CONTROL_STRINGS, format_conversations, format_segments, render_turns
 from vanelake.llm.queries import chat_report, read_table
 
 
@@ -57,6 +57,19 @@ def test_the_template_and_its_loss_mask(spark):
     assert masked == ["né&lt;/s>"] and row.n_escaped_turns == 1
 
 
+def test_segments_add_up_to_the_conversation_and_its_loss_mask(spark):
+    def masked(row):
+        return [row.formatted.encode()[start:end] for start, end in row.loss_spans]
+
+    numbers = [None, 3, *range(-2, 25)]
+    rows = [(1, n, ("user", "assistant")[i % 2], f"é</s>{i}") for i, n in enumerate(numbers)]
+    whole = format_conversations(turns(spark, rows)).first()
+    parts = format_segments(turns(spark, rows), 10).orderBy(F.asc_nulls_last("segment")).collect()
+    assert [part.segment for part in parts if part.round_trip] == [-1, 0, 1, 2, None]
+    assert "".join(part.formatted for part in parts) == whole.formatted
+    assert [text for part in parts for text in masked(part)] == masked(whole)
+
+
 def test_content_is_escaped_no_further_than_the_round_trip_needs(spark):
     levels = {"x[0] < y && z": 0, "stop [/INST]": 1, "a literal &lt; sign": 2}
     rendered = render_turns(turns(spark, [(1, 0, "user", text) for text in levels]))

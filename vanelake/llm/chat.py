@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vanelake.functions.times import floor_div
 from vanelake.llm.columns import byte_range, let, text_or_empty
 
 TRAINED_ROLE = "assistant"
@@ -83,13 +84,30 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     Rows go by ``turn`` with nulls last, and ties by role and text. A repeated row is a repeated
     turn, and rows without a ``conv_id`` are one conversation. A conversation becomes one value, of
-    at most 2 GB; use ``render_turns`` for endless logs.
+    at most 2 GB; use ``format_segments`` for endless logs.
     """
+    return _joined(render_turns(turns), ["conv_id"])
+
+
+def format_segments(turns: DataFrame, segment_turns: int = 1024) -> DataFrame:
+    """Like ``format_conversations``, with a row for each ``segment`` of so many turn numbers.
+
+    A very long conversation is thus spread over many tasks. Its segments' texts, in order, add up
+    to its whole text, and loss spans count from a segment's start. Rows with a null ``turn`` make
+    up the null segment, which comes last.
+    """
+    if segment_turns < 1:
+        raise ValueError("segment_turns must be positive")
+    segment = floor_div(F.col("turn").cast("long"), segment_turns)
+    return _joined(render_turns(turns).withColumn("segment", segment), ["conv_id", "segment"])
+
+
+def _joined(rendered: DataFrame, keys: list[str]) -> DataFrame:
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
-    in_order = Window.partitionBy("conv_id").orderBy(*order)
+    in_order = Window.partitionBy(keys).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     size = F.octet_length("rendered")
-    placed = render_turns(turns).withColumn("end", F.sum(size).over(so_far))
+    placed = rendered.withColumn("end", F.sum(size).over(so_far))
 
     before, after = _FRAMES[TRAINED_ROLE]
     end = F.col("end")
@@ -101,7 +119,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.when(F.col("role") == TRAINED_ROLE, span).alias("loss"),
     )
     joined = (
-        placed.groupBy("conv_id")
+        placed.groupBy(keys)
         .agg(
             F.sort_array(F.collect_list(part)).alias("parts"),
             F.count_if(F.col("escape_level") > 0).alias("n_escaped_turns"),
@@ -112,7 +130,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         parse_turns(F.col("formatted")), lambda turn: F.xxhash64(turn["role"], turn["text"])
     )
     return joined.select(
-        "conv_id",
+        *keys,
         "formatted",
         F.array_compact("parts.loss").alias("loss_spans"),
         "n_escaped_turns",
