@@ -22,7 +22,7 @@ from vanelake.llm import near_duplicates
 from vanelake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from vanelake.llm.queries import near_duplicate_groups
 from vanelake.llm.set_trie import SetTrie, TokenSet
-from vanelake.llm.shingles import TOKEN
+from vanelake.llm.shingles import TOKEN, ShortIds
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -146,3 +146,11 @@ def test_the_tree_finds_what_comparing_all_sets_finds(drawn, percent):
         if (100 + percent) * weight(drawn[i][0] & drawn[j][0])
         >= percent * (sets[i].size + sets[j].size)
     }
+
+
+def test_sets_whose_digests_begin_alike_get_different_short_ids(spark):
+    expected = {b"a" * 8 + b"x" * 8: b"x" * 8, b"a" * 8 + bytes(8): bytes(8), b"b" * 16: b"b" * 8}
+    sets = spark.createDataFrame([(set_id,) for set_id in expected], "set_id BINARY")
+    short_ids = ShortIds.among(sets)
+    assert {set_id: short_ids.of(set_id) for set_id in expected} == expected
+    assert dict(sets.select("set_id", short_ids.column()).collect()) == expected

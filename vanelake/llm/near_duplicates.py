@@ -20,7 +20,7 @@ from vanelake.functions.columns import exact_column
 from vanelake.llm.cliques import NO_CLIQUE, clique_links, with_cliques
 from vanelake.llm.columns import document_id, document_key, store, text_or_empty, unused_name
 from vanelake.llm.set_trie import SetTrie, TokenSet
-from vanelake.llm.shingles import TOKEN, describe_sets, min_hashes, shared_tokens
+from vanelake.llm.shingles import TOKEN, ShortIds, describe_sets, min_hashes, shared_tokens
 from vanelake.llm.skew import HotHashes, salted_join
 from vanelake.operators.components import connected_components, with_component
 from vanelake.session import shuffle_partitions
@@ -102,8 +102,10 @@ def _groups(
         )
     )
     n_shingles = worded.agg(F.sum("size")).first()[0] or 0
-    shared = store(shared_tokens(texts, width, HotHashes.gather(sets, hot_count), n_shingles))
-    candidates = store(_candidates(shared, sets, percent))
+    short_ids, hot = ShortIds.among(sets), HotHashes.gather(sets, hot_count)
+    shared = store(shared_tokens(texts, width, short_ids, hot, n_shingles))
+    named = sets.withColumn("short_id", short_ids.column())
+    candidates = store(_candidates(shared, named, percent))
     blocks = _blocks(with_cliques(candidates, percent, block_load, count_links), block_load)
     probed = _probe(blocks, _tiles(blocks, percent, block_load), percent)
     links = store(probed.unionByName(clique_links(blocks)))
@@ -156,7 +158,7 @@ def _candidates(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         anchor BIGINT, load BIGINT
     """
     return (
-        shared.join(sets, "set_id")
+        shared.join(sets, "short_id")
         .where(100 * F.col("n_shared") >= percent * F.col("size"))
         .select("set_id", "size", "copies", "tokens")
         .mapInArrow(order, schema)

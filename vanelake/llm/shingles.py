@@ -11,7 +11,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from vanelake.llm.batches import HASH_MULTIPLIER, deal, runs, sliced, split_words, unpack
@@ -19,11 +20,37 @@ from vanelake.llm.skew import TALLY_STEP, HotHashes, bucket_count, by_bucket
 
 TOKEN = np.dtype([("frequency", "u4"), ("token", "u8"), ("weight", "u4")])
 
-_SET_ID = np.dtype("V16")
+_HALF_ID = 8
 _SHINGLES_PER_BUCKET = 2_000_000
 _PARCEL_SCHEMA = "bucket INT, set_ids BINARY, counts BINARY, items BINARY"
 
 
+class ShortIds(NamedTuple):
+    """Half of each set's digest, by which its shingles name it in the shuffle.
+
+    In a large corpus nearly every shingle of a set goes to another bucket and needs the name anew.
+    It is the front half, or the back half for sets whose front halves clash. Ten billion sets have
+    about three such ``clashes``.
+    """
+
+    clashes: tuple[bytes, ...]
+
+    @classmethod
+    def among(cls, sets: DataFrame) -> "ShortIds":
+        """Find the clashes among rows with distinct values of ``set_id``."""
+        fronts = sets.groupBy(F.substring("set_id", 1, _HALF_ID)).count()
+        return cls(tuple(bytes(front) for front, _ in fronts.where("count > 1").collect()))
+
+    def of(self, set_id: bytes) -> bytes:
+        """The short id of one set."""
+        return set_id[_HALF_ID:] if set_id.startswith(self.clashes) else set_id[:_HALF_ID]
+
+    def column(self) -> Column:
+        """The short id for the column ``set_id``."""
+        front, back = (F.substring("set_id", start + 1, _HALF_ID) for start in (0, _HALF_ID))
+        return F.when(front.isin(*self.clashes), back).otherwise(front)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's shingles, with A-Z in lower case.
 
@@ -65,8 +92,10 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(describe, schema)
 
 
-def shared_tokens(texts: DataFrame, width: int, hot: HotHashes, n_shingles: int) -> DataFrame:
-    """For each ``set_id`` that shares any shingle: ``n_shared`` of them, and its ``tokens``.
+def shared_tokens(
+    texts: DataFrame, width: int, short_ids: ShortIds, hot: HotHashes, n_shingles: int
+) -> DataFrame:
+    """For each ``short_id`` that shares any shingle: ``n_shared`` of them, and its ``tokens``.
 
     The tokens are ``TOKEN`` records in the global order. Shingles meet by their hash and return to
     their sets as tokens, both ways in packed arrays. A hot shingle is taken as shared and stays a
@@ -77,7 +106,7 @@ def shared_tokens(texts: DataFrame, width: int, hot: HotHashes, n_shingles: int)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            shingles = _Holdings.of(shingle_sets(batch["text"], width))
+            shingles = _Holdings.of(shingle_sets(batch["text"], width), short_ids)
             is_hot = hot_list.value.count(shingles.items) > 0
             addresses = np.where(is_hot, shingles.set_hashes(), shingles.items)
             yield from shingles.packed(addresses, n_buckets).to_batches()
@@ -92,7 +121,7 @@ def shared_tokens(texts: DataFrame, width: int, hot: HotHashes, n_shingles: int)
         parts = (tokens[start : start + n].tobytes() for start, n in zip(starts, lengths))
         return pa.table(
             {
-                "set_id": pa.array(set_ids.tolist(), pa.binary()),
+                "short_id": pa.array(set_ids.view(f"V{_HALF_ID}").tolist(), pa.binary()),
                 "n_shared": np.add.reduceat(tokens["weight"], starts, dtype=np.int64),
                 "tokens": pa.array(parts, pa.binary()),
             }
@@ -100,7 +129,7 @@ def shared_tokens(texts: DataFrame, width: int, hot: HotHashes, n_shingles: int)
 
     posted = texts.select("text").mapInArrow(post, _PARCEL_SCHEMA)
     returned = by_bucket(posted, n_buckets).applyInArrow(compare, _PARCEL_SCHEMA)
-    schema = "set_id BINARY, n_shared BIGINT, tokens BINARY"
+    schema = "short_id BINARY, n_shared BIGINT, tokens BINARY"
     return by_bucket(returned, n_buckets).applyInArrow(gather, schema)
 
 
@@ -111,24 +140,24 @@ def min_hashes(tokens: np.ndarray, count: int) -> np.ndarray:
 
 
 class _Holdings(NamedTuple):
-    """Shingles or tokens, each with the position among ``set_ids`` of the set that holds it."""
+    """Shingles or tokens, each with the position of its set among the short ``set_ids``."""
 
     set_ids: np.ndarray
     owners: np.ndarray
     items: np.ndarray
 
     @classmethod
-    def of(cls, sets: list[np.ndarray]) -> "_Holdings":
-        by_id = {xxh3_128_digest(shingles): shingles for shingles in sets}
+    def of(cls, sets: list[np.ndarray], short_ids: ShortIds) -> "_Holdings":
+        by_id = {short_ids.of(xxh3_128_digest(shingles)): shingles for shingles in sets}
         owners = np.repeat(np.arange(len(by_id), dtype=np.int32), list(map(len, by_id.values())))
         items = np.concatenate(list(by_id.values()))
-        return cls(np.frombuffer(b"".join(by_id), _SET_ID), owners, items)
+        return cls(np.frombuffer(b"".join(by_id), "u8"), owners, items)
 
     @classmethod
     def unpacked(cls, parcels: pa.Table, dtype: np.dtype | str, distinct: bool) -> "_Holdings":
         """With ``distinct``, a set that several parcels bring is a copy, and counts once."""
         set_ids, first, numbers = np.unique(
-            unpack(parcels["set_ids"], _SET_ID), return_index=True, return_inverse=True
+            unpack(parcels["set_ids"], "u8"), return_index=True, return_inverse=True
         )
         counts, items = unpack(parcels["counts"], "u4"), unpack(parcels["items"], dtype)
         if distinct:
@@ -150,7 +179,7 @@ class _Holdings(NamedTuple):
         return pa.table([pa.array(buckets, pa.int32()), *contents], names)
 
     def set_hashes(self) -> np.ndarray:
-        return self.set_ids.view(np.uint64)[::2][self.owners]
+        return self.set_ids[self.owners]
 
     def take(self, positions: np.ndarray) -> "_Holdings":
         return _Holdings(self.set_ids, self.owners[positions], self.items[positions])
