@@ -4,6 +4,7 @@ import string
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,7 +23,7 @@ from vanelake.llm import near_duplicates
 from vanelake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from vanelake.llm.queries import near_duplicate_groups
 from vanelake.llm.set_trie import SetTrie, TokenSet
-from vanelake.llm.shingles import TOKEN, ShortIds
+from vanelake.llm.shingles import TOKEN, ShortIds, screened, shingle_sets
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -119,6 +120,31 @@ def test_a_large_group_of_close_copies_is_counted_without_being_compared(spark,
     assert bag(groups.collect()) == {(0, 2_999): 3_000} and tiles[0].isEmpty()
 
 
+def test_only_one_copy_of_each_text_that_passes_the_screen_is_shuffled_whole(spark, monkeypatch):
+    def watched(texts, *arguments):
+        posted.extend(row.text for row in texts.collect())
+        return find_tokens(texts, *arguments)
+
+    posted, find_tokens, rng = [], near_duplicates.shared_tokens, random.Random(24)
+    monkeypatch.setattr(near_duplicates, "shared_tokens", watched)
+    footer, original = prose(rng, 20), prose(rng, 300)
+    close = edited(rng, original, 2)
+    unrelated = [f"{prose(rng, 300)} {footer}" for _ in range(40)]
+    rows = list(enumerate([original, close, original, *unrelated, *unrelated]))
+    groups = group_near_duplicates(documents(spark, rows))
+    assert bag(groups.collect()) == bag(grouped_by_hand(rows))
+    assert sorted(posted) == sorted([original, close])
+
+
+def test_a_link_survives_when_the_screen_sees_only_the_differences(spark):
+    words = [f"w{i}" for i in range(300)]
+    seen = [len(screened(hashes, 80)) for hashes in shingle_sets(pa.array(words), 1)]
+    inside, outside = ([w for w, n in zip(words, seen) if n == wanted] for wanted in (1, 0))
+    texts = [outside[:80], outside[:80] + inside[:20], outside[:80] + inside[20:41]]
+    groups = group_near_duplicates(documents(spark, list(map(" ".join, texts))), shingle_words=1)
+    assert sorted(groups.collect()) == [(0, 80, 0, 1), (1, 100, 0, 1), (2, 101, 2, 0)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 

@@ -1,8 +1,8 @@
 """An exact Jaccard join of word n-gram sets through prefix trees, and the groups it forms.
 
 1. Documents with equal sets become one set with a number of copies.
-2. Each set is reduced to the tokens it shares. One that shares too little cannot have a link.
-3. The others are dealt into bounded *blocks* of like sets.
+2. A set that shares too little cannot have a link. For most, a third of their shingles shows that.
+3. The others are reduced to the tokens they share, and dealt into bounded *blocks* of like sets.
 4. Similar sets share one of their rarest tokens, which names the pairs of blocks that must meet.
    The blocks of one clique, a large group whose links follow from a bound, need not.
 5. A task stores one block in a tree and probes it with its partners. It reports counts and a
@@ -20,7 +20,14 @@ from vanelake.functions.columns import exact_column
 from vanelake.llm.cliques import NO_CLIQUE, clique_links, with_cliques
 from vanelake.llm.columns import document_id, document_key, store, text_or_empty, unused_name
 from vanelake.llm.set_trie import SetTrie, TokenSet
-from vanelake.llm.shingles import TOKEN, ShortIds, describe_sets, min_hashes, shared_tokens
+from vanelake.llm.shingles import (
+    TOKEN,
+    ShortIds,
+    describe_sets,
+    min_hashes,
+    shared_in_screen,
+    shared_tokens,
+)
 from vanelake.llm.skew import HotHashes, salted_join
 from vanelake.operators.components import connected_components, with_component
 from vanelake.session import shuffle_partitions
@@ -94,25 +101,27 @@ def _groups(
         raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
     ship_package(docs.sparkSession)
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
-    described = store(describe_sets(texts, width))
+    described = store(describe_sets(texts, width, percent))
     worded = described.where(F.col("size") > 0)
     sets = store(
-        worded.groupBy("set_id", "size", "tally").agg(
+        worded.groupBy("set_id", "size", "n_screened", "tally").agg(
             F.count("*").alias("copies"), _first_document("doc").alias("leader")
         )
     )
-    n_shingles = worded.agg(F.sum("size")).first()[0] or 0
     short_ids, hot = ShortIds.among(sets), HotHashes.gather(sets, hot_count)
-    shared = store(shared_tokens(texts, width, short_ids, hot, n_shingles))
-    named = sets.withColumn("short_id", short_ids.column())
-    candidates = store(_candidates(shared, named, percent))
+    in_screen = shared_in_screen(texts, width, percent, short_ids, hot, _total(sets, "n_screened"))
+    suspects = store(_suspects(in_screen, sets.withColumn("short_id", short_ids.column()), percent))
+    # Links lie only among suspects, so a shingle that no two of them have is as good as unshared.
+    suspect_texts = texts.join(suspects.select(F.col("leader").alias("doc")), "doc", "left_semi")
+    shared = store(shared_tokens(suspect_texts, width, short_ids, hot, _total(suspects, "size")))
+    candidates = store(_candidates(shared, suspects, percent))
     blocks = _blocks(with_cliques(candidates, percent, block_load, count_links), block_load)
     probed = _probe(blocks, _tiles(blocks, percent, block_load), percent)
     links = store(probed.unionByName(clique_links(blocks)))
 
     labels = connected_components(links.select("set_id", "root").toDF("a", "b"))
     counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    labelled = with_component(sets.drop("size", "tally"), "set_id", labels)
+    labelled = with_component(sets.select("set_id", "copies", "leader"), "set_id", labels)
     labelled = store(labelled.join(counts, "set_id", "left"))
     leaders = labelled.groupBy("component").agg(
         _first_document("leader").alias("leader"), F.count("*").alias("n_sets")
@@ -133,6 +142,21 @@ def _first_document(key: str) -> Column:
     return F.min(F.struct(document_id(F.col(key)).isNull(), key))[key]
 
 
+def _total(sets: DataFrame, count: str) -> int:
+    """The sum of a count over all copies of the sets."""
+    return sets.agg(F.sum(F.col(count) * F.col("copies"))).first()[0] or 0
+
+
+def _suspects(in_screen: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that would share enough if they shared every shingle outside the screen."""
+    n_lone = F.col("n_screened") - F.zeroifnull("n_shared")
+    return (
+        sets.join(in_screen, "short_id", "left")
+        .where(100 * (F.col("size") - n_lone) >= percent * F.col("size"))
+        .select("set_id", "short_id", "size", "copies", "leader")
+    )
+
+
 def _candidates(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The sets that share enough, with their ordered ``tokens``, ``prefix`` and ``anchor``.
 

@@ -3,15 +3,19 @@
 Shingles that lie in exactly the same sets are interchangeable, so they become one *token* whose
 weight is their number. Two near copies then have a handful of tokens in place of thousands of
 shingles, and the same overlap. Tokens are ordered by how many sets have them, rarest first.
+
+Most texts are like no other, and a part of their shingles proves it. The *screen* is a range of
+hashes: a set with more lone shingles in there than a link allows needs no further look.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -24,6 +28,9 @@ _HALF_ID = 8
 _SHINGLES_PER_BUCKET = 2_000_000
 _PARCEL_SCHEMA = "bucket INT, set_ids BINARY, counts BINARY, items BINARY"
 
+# The screen is this many percent of all hashes wider than the part of a set that a link may miss.
+_SCREEN_MARGIN = 15
+
 
 class ShortIds(NamedTuple):
     """Half of each set's digest, by which its shingles name it in the shuffle.
@@ -70,8 +77,13 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(hashes[start : start + n]) for start, n in zip(starts, counts)]
 
 
-def describe_sets(texts: DataFrame, width: int) -> DataFrame:
-    """For each row ``(doc, text)``, the digest ``set_id`` and the ``size`` of its shingle set."""
+def screened(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles in the screen for a similarity of ``percent``. Buckets use the other bits."""
+    return shingles[shingles.astype(np.uint32) < 2**32 * (100 - percent + _SCREEN_MARGIN) // 100]
+
+
+def describe_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """For each row ``(doc, text)``, its set's digest ``set_id``, ``size`` and ``n_screened``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -83,15 +95,43 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
                     "doc": batch["doc"],
                     "set_id": ids,
                     "size": list(map(len, sets)),
+                    "n_screened": [len(screened(shingles, percent)) for shingles in sets],
                     "tally": pa.array(tally, pa.list_(pa.int64())),
                 }
             )
 
     key_type = texts.schema["doc"].dataType.simpleString()
-    schema = f"doc {key_type}, set_id BINARY, size BIGINT, tally ARRAY<BIGINT>"
+    schema = f"doc {key_type}, set_id BINARY, size BIGINT, n_screened BIGINT, tally ARRAY<BIGINT>"
     return texts.mapInArrow(describe, schema)
 
 
+def shared_in_screen(
+    texts: DataFrame, width: int, percent: int, short_ids: ShortIds, hot: HotHashes, n_screened: int
+) -> DataFrame:
+    """For each ``short_id`` that shares any shingle in the screen, ``n_shared`` of them.
+
+    Only shingles in the screen are shuffled. A hot one is taken as shared.
+    """
+    hot_list = texts.sparkSession.sparkContext.broadcast(hot)
+
+    def count(parcels: pa.Table) -> pa.Table:
+        shared = _shared(_Holdings.unpacked(parcels, "u8", distinct=True), hot_list.value)
+        owners, n_shared = np.unique(shared.owners, return_counts=True)
+        return pa.table({"short_id": _id_column(shared.set_ids[owners]), "n_shared": n_shared})
+
+    def holdings(batch: pa.Array) -> _Holdings:
+        by_id = _by_short_id(shingle_sets(batch, width), short_ids)
+        return _Holdings.of({name: screened(held, percent) for name, held in by_id.items()})
+
+    n_buckets = bucket_count(texts, n_screened, _SHINGLES_PER_BUCKET)
+    return (
+        _posted(texts, holdings, hot_list, n_buckets)
+        .applyInArrow(count, "short_id BINARY, n_shared BIGINT")
+        .groupBy("short_id")
+        .agg(F.sum("n_shared").alias("n_shared"))
+    )
+
+
 def shared_tokens(
     texts: DataFrame, width: int, short_ids: ShortIds, hot: HotHashes, n_shingles: int
 ) -> DataFrame:
@@ -104,12 +144,8 @@ def shared_tokens(
     n_buckets = bucket_count(texts, n_shingles, _SHINGLES_PER_BUCKET)
     hot_list = texts.sparkSession.sparkContext.broadcast(hot)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            shingles = _Holdings.of(shingle_sets(batch["text"], width), short_ids)
-            is_hot = hot_list.value.count(shingles.items) > 0
-            addresses = np.where(is_hot, shingles.set_hashes(), shingles.items)
-            yield from shingles.packed(addresses, n_buckets).to_batches()
+    def holdings(batch: pa.Array) -> _Holdings:
+        return _Holdings.of(_by_short_id(shingle_sets(batch, width), short_ids))
 
     def compare(parcels: pa.Table) -> pa.Table:
         tokens = _tokens(_Holdings.unpacked(parcels, "u8", distinct=True), hot_list.value)
@@ -121,14 +157,13 @@ def shared_tokens(
         parts = (tokens[start : start + n].tobytes() for start, n in zip(starts, lengths))
         return pa.table(
             {
-                "short_id": pa.array(set_ids.view(f"V{_HALF_ID}").tolist(), pa.binary()),
+                "short_id": _id_column(set_ids),
                 "n_shared": np.add.reduceat(tokens["weight"], starts, dtype=np.int64),
                 "tokens": pa.array(parts, pa.binary()),
             }
         )
 
-    posted = texts.select("text").mapInArrow(post, _PARCEL_SCHEMA)
-    returned = by_bucket(posted, n_buckets).applyInArrow(compare, _PARCEL_SCHEMA)
+    returned = _posted(texts, holdings, hot_list, n_buckets).applyInArrow(compare, _PARCEL_SCHEMA)
     schema = "short_id BINARY, n_shared BIGINT, tokens BINARY"
     return by_bucket(returned, n_buckets).applyInArrow(gather, schema)
 
@@ -147,8 +182,7 @@ class _Holdings(NamedTuple):
     items: np.ndarray
 
     @classmethod
-    def of(cls, sets: list[np.ndarray], short_ids: ShortIds) -> "_Holdings":
-        by_id = {short_ids.of(xxh3_128_digest(shingles)): shingles for shingles in sets}
+    def of(cls, by_id: dict[bytes, np.ndarray]) -> "_Holdings":
         owners = np.repeat(np.arange(len(by_id), dtype=np.int32), list(map(len, by_id.values())))
         items = np.concatenate(list(by_id.values()))
         return cls(np.frombuffer(b"".join(by_id), "u8"), owners, items)
@@ -190,13 +224,40 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def _tokens(shingles: _Holdings, hot: HotHashes) -> _Holdings:
-    """The tokens for a bucket's shingles, leaving out those that only one set has."""
+def _by_short_id(sets: list[np.ndarray], short_ids: ShortIds) -> dict[bytes, np.ndarray]:
+    return {short_ids.of(xxh3_128_digest(shingles)): shingles for shingles in sets}
+
+
+def _id_column(set_ids: np.ndarray) -> pa.Array:
+    return pa.array(set_ids.view(f"V{_HALF_ID}").tolist(), pa.binary())
+
+
+def _posted(
+    texts: DataFrame, holdings: Callable[[pa.Array], _Holdings], hot: Broadcast, n_buckets: int
+) -> GroupedData:
+    """Parcels of the texts' ``holdings`` by bucket: a shingle's own, or its set's if it is hot."""
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            shingles = holdings(batch["text"])
+            is_hot = hot.value.count(shingles.items) > 0
+            addresses = np.where(is_hot, shingles.set_hashes(), shingles.items)
+            yield from shingles.packed(addresses, n_buckets).to_batches()
+
+    return by_bucket(texts.select("text").mapInArrow(post, _PARCEL_SCHEMA), n_buckets)
+
+
+def _shared(shingles: _Holdings, hot: HotHashes) -> _Holdings:
+    """A bucket's shingles in order, without those that only one set has."""
     shingles = shingles.take(np.argsort(shingles.items))
     twins = shingles.items[1:] == shingles.items[:-1]
     has_twin = np.append(twins, False) | np.append(False, twins)
-    shared = shingles.take(has_twin | (hot.count(shingles.items) > 0))
+    return shingles.take(has_twin | (hot.count(shingles.items) > 0))
 
+
+def _tokens(shingles: _Holdings, hot: HotHashes) -> _Holdings:
+    """The tokens for the shared ones of a bucket's shingles."""
+    shared = _shared(shingles, hot)
     starts, n_sets = runs(shared.items)
     hot_counts = hot.count(shared.items[starts])
     # The sum of the hashes of a shingle's sets is the same for all shingles of those very sets.
