@@ -18,7 +18,7 @@ OPAQUE = "Zq8LmP3xTv7RkW2nYs5HgJ9d"
 
 def found_by_hand(text):
     return sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -85,3 +85,11 @@ def test_redaction_masks_overlapping_findings_once_and_keeps_other_columns(spark
 
 def test_an_empty_table_has_no_findings(spark):
     assert scan_secrets(owned(spark, [])).collect() == []
+
+
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    docs = owned(spark, [(1, "a", f'😀 token = "{HEX}"')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    report = secret_report(spark, str(tmp_path)).first()
+    assert report.spans == "assign:2:35,hex:11:35"
+    assert report.base_sha256 == hashlib.sha256(report.spans.encode()).hexdigest()
