@@ -1,6 +1,7 @@
 """Jobs that replace partitions of a table. All payloads and readings are made up."""
 
 import math
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -134,3 +135,33 @@ def test_only_existing_partitioned_tables_are_rewritten(spark, work):
     work.table("flat").append(readings(spark, [reading()]))
     with pytest.raises(ValueError, match="not a partitioned table"):
         correct_readings(spark, work.table("flat"))
+
+
+def test_many_partitions_are_merged_in_few_statements(spark, work, monkeypatch):
+    table, names = work.curated_table(), [*ODD_NAMES, *map(str, range(30))]
+    table = replace(table, location=f"{table.location}-a b")
+    for ms in (MARCH_15, MARCH_8):
+        table.append(readings(spark, [reading(name, ms=ms) for name in names]))
+    statements, run = [], partitions.run_statement
+
+    def record(session, statement):
+        statements.append(statement)
+        run(session, statement)
+
+    monkeypatch.setattr(partitions, "run_statement", record)
+    merge_files(spark, table)
+    assert len(statements) < 5 and len(files_of(spark, table)) == len(names)
+    stored = table.read_whole(spark).select("city_name", "event_timestamp_ms")
+    assert [ms for _, ms in stored.collect()] == [MARCH_8, MARCH_15] * len(names)
+    assert_same_rows(stored.select("city_name"), list(zip(names)) * 2)
+
+
+def test_small_files_that_swell_when_merged_are_split_again(spark, work):
+    table, target = work.curated_table(), 60_000
+    for part in "ab":
+        wordy = [reading(sky=f"{part}{n}" + "x" * 1_000) for n in range(60)]
+        replace(table, options={"compression": "zstd"}).append(readings(spark, wordy))
+    assert sum(file.stat().st_size for file in files_of(spark, table)) < target / 3
+    merge_files(spark, replace(table, options={"compression": "none"}), target)
+    assert all(file.stat().st_size <= 1.5 * target for file in files_of(spark, table))
+    assert table.read(spark).count() == 120
