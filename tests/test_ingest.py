@@ -229,3 +229,12 @@ def test_only_payloads_with_new_members_are_parsed_again(spark):
     layout = RawLayout(struct_of(PAYLOAD_SCHEMA), stored=["uv"])
     parsed = layout.parse(messages(spark, [payload(), payload(uv=1), payload(uv=1, snow=2)]))
     assert rows_of(parsed.select("msg_offset", "new_members")) == [(0, []), (1, []), (2, ["snow"])]
+
+
+def test_a_larger_batch_is_landed_by_more_tasks(spark, work, monkeypatch):
+    sink, n_hours = work.raw_sink(), 8 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("vanelake.streaming.raw_sink.TASK_BYTES", len(payload()) // 2)
+    sink.land(messages(spark, [payload(ms=MARCH_15 + day * DAY) for day in range(n_hours)] * 2))
+    files = sink.table.read_whole(spark).inputFiles()
+    tasks = {re.search(r"part-(\d+)", file)[1] for file in files}
+    assert len(files) == n_hours and len(tasks) > n_hours / 4

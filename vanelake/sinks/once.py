@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from vanelake.operators.joins import without_copies
 from vanelake.schemas import POSITION, READING_COLUMNS
-from vanelake.sinks.tables import FileSize, Table
+from vanelake.sinks.tables import FileSize, Spread, Table
 
 # Offsets this close together are looked up in a table as one range.
 OFFSET_STEP = 1_000_000
 
 
 def append_once(
-    table: Table, rows: DataFrame, replayed: bool = True, file_size: FileSize | None = None
+    table: Table,
+    rows: DataFrame,
+    replayed: bool = True,
+    file_size: FileSize | None = None,
+    spread: Spread | None = None,
 ) -> None:
     """Append those of ``rows`` that an earlier attempt did not store.
 
@@ -26,7 +30,7 @@ def append_once(
             rows = table.missing(rows, POSITION, OFFSET_STEP)
         else:
             rows = _rest_of_batch(table, rows)
-    table.append(rows, file_size)
+    table.append(rows, file_size, spread)
 
 
 def _rest_of_batch(table: Table, readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,6 +50,14 @@ class FileSize:
         }
 
 
+@dataclass(frozen=True)
+class Spread:
+    """How many tasks share a write, and a ``key`` that is equal for the rows of a partition."""
+
+    n_tasks: int
+    key: Column
+
+
 @dataclass(frozen=True)
 class Table:
     """A table in the session's catalog, in any format that the session can write.
@@ -129,14 +137,21 @@ class Table:
         run_statement(spark, f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
         return self._scan(spark).schema
 
-    def append(self, rows: DataFrame, file_size: FileSize | None = None) -> None:
+    def append(
+        self, rows: DataFrame, file_size: FileSize | None = None, spread: Spread | None = None
+    ) -> None:
         """Add rows, in any order, matching columns by name.
 
         The rows of each partition are brought together first, so that a partition gains one file
         and not one per task. A partition that is too large for one task is split over several.
+        With a ``spread``, small partitions are not piled up until a task has a whole file's worth.
         """
         settings = file_size.settings() if file_size else {}
-        if self.partition_by:
+        if self.partition_by and spread:
+            keyed = self.as_stored(rows).withColumn("_spread", spread.key)
+            rows = keyed.hint("rebalance", spread.n_tasks, "_spread").drop("_spread")
+            settings["spark.sql.adaptive.coalescePartitions.enabled"] = False
+        elif self.partition_by:
             rows = self.as_stored(rows).hint("rebalance", *self.partition_by)
             # Opening files dominates a small write, so even a few rows are worth every core.
             settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = 1

@@ -1,6 +1,7 @@
 """The raw sink: whole payloads by city and ingestion hour, with dead letters on the side."""
 
 import logging
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vanelake.operators.parsing import split_valid
+from vanelake.functions.text import empty_to_null
+from vanelake.operators.parsing import decode_messages, split_valid
 from vanelake.operators.raw import RawLayout
 from vanelake.schemas import PAYLOAD_SCHEMA, POSITION, struct_of
+from vanelake.session import cores
 from vanelake.sinks.once import append_once
-from vanelake.sinks.tables import TARGET_FILE_BYTES, FileSize, Table
+from vanelake.sinks.tables import TARGET_FILE_BYTES, TASK_BYTES, FileSize, Spread, Table
 from vanelake.sources.topic import Topic
 from vanelake.storage import cached
 from vanelake.streaming.batches import StreamRun
@@ -22,6 +25,9 @@ _log = logging.getLogger(__name__)
 # JSON text is about four times as large as the Parquet that holds it.
 _TEXT_PER_STORED_BYTE = 4
 
+# A city is busy if it has more than this part of a task's rows.
+_BUSY_SHARE = 1 / 8
+
 # A quiet city's files hold a few rows, so what each file costs by itself is kept low.
 _WRITER_OPTIONS = {
     # Payload texts are all different, and their extremes would only swell every footer.
@@ -74,12 +80,13 @@ class RawSink:
         with cached(layout.parse(messages)) as parsed:
             sizes = parsed.groupBy("reason").agg(F.count("*"), F.avg(F.length("msg_value")))
             outcomes = {reason: (count, size) for reason, count, size in sizes.collect()}
-            _, text_bytes = outcomes.pop(None, (0, 1))
+            n_accepted, text_bytes = outcomes.pop(None, (0, 1))
             accepted, rejected = split_valid(parsed)
             rejected = rejected.select(*messages.columns, "reason")
 
             file_size = FileSize(self.file_bytes, row_bytes=text_bytes / _TEXT_PER_STORED_BYTE)
-            append_once(table, layout.rows(accepted), replayed, file_size)
+            spread = _spread(table, accepted, n_accepted, file_size)
+            append_once(table, layout.rows(accepted), replayed, file_size, spread)
             append_once(self.dead_letters, rejected, replayed)
             append_once(self.error_log, _log_entries(rejected), replayed)
             if outcomes and self.dead_letter_topic:
@@ -88,6 +95,24 @@ class RawSink:
             _log.warning("rejected %d messages as %s; see %s", count, reason, self.error_log.name)
 
 
+def _spread(table: Table, accepted: DataFrame, n_rows: int, file_size: FileSize) -> Spread:
+    """As many tasks as the batch's size calls for, with the hours of a busy city dealt apart.
+
+    A quiet city stays in one task, so that its folder is made and committed once. There are only a
+    few busy cities for each task, which bounds the list of them.
+    """
+    n_tasks = math.ceil(n_rows * file_size.row_bytes / TASK_BYTES)
+    n_tasks = max(n_tasks, cores(accepted.sparkSession))
+    by_partition = F.xxhash64(F.struct(*table.partition_by))
+    if "city" not in table.partition_by:
+        return Spread(n_tasks, by_partition)
+    by_city = F.xxhash64(empty_to_null("city"))
+    counts = decode_messages(accepted).groupBy(by_city).count()
+    busy = counts.where(F.col("count") > _BUSY_SHARE * n_rows / n_tasks).collect()
+    is_busy = by_city.isin([city for city, _ in busy])
+    return Spread(n_tasks, F.when(is_busy, by_partition).otherwise(by_city))
+
+
 def _log_entries(rejected: DataFrame) -> DataFrame:
     return rejected.select(
         F.current_timestamp().alias("logged_at"),
