@@ -1,4 +1,5 @@
 import os
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -39,6 +40,25 @@ def work(spark):
     return Workspace(spark)
 
 
+@pytest.fixture
+def stage_sizes(spark):
+    """Runs a job, and lists how many tasks each of its stages had."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def of(job):
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            job()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = (tracker.getStageInfo(stage) for info in jobs for stage in info.stageIds)
+        return [stage.numTasks for stage in stages if stage]
+
+    return of
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """A block whose job must die right after its first write to a table, or its first ``rows``."""

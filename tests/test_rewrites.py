@@ -165,3 +165,13 @@ def test_small_files_that_swell_when_merged_are_split_again(spark, work):
     merge_files(spark, replace(table, options={"compression": "none"}), target)
     assert all(file.stat().st_size <= 1.5 * target for file in files_of(spark, table))
     assert table.read(spark).count() == 120
+
+
+def test_a_rebuild_starts_no_task_for_each_folder(spark, work, stage_sizes):
+    sink, table = work.raw_sink(), work.curated_table()
+    names = list(map(str, range(33 + 4 * spark.sparkContext.defaultParallelism)))
+    sink.land(messages(spark, [payload(name, ms=MARCH_15 + int(name) * HOUR) for name in names]))
+    table.append(readings(spark, map(reading, names)))
+    period = instant(MARCH_15), instant(MARCH_15 + len(names) * HOUR)
+    assert max(stage_sizes(lambda: rebuild_period(spark, sink.table, table, *period))) < len(names)
+    assert_same_rows(table.read_whole(spark).select("rebuilt"), [(True,)] * len(names))

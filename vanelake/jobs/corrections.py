@@ -15,7 +15,7 @@ from vanelake.operators.curation import DECLARED_SHAPE, PayloadShape, curate, wi
 from vanelake.reports.lookups import raw_period
 from vanelake.schemas import struct_of
 from vanelake.sinks.rewrites import rewrite_partitions
-from vanelake.sinks.tables import Table
+from vanelake.sinks.tables import Table, batched_listing
 from vanelake.storage import materialize
 
 # The plausible temperatures in kelvin, and the stamps of the years 2001 to 2286 in seconds.
@@ -74,7 +74,8 @@ def rebuild_period(
     payloads = raw_period(raw.read(spark), start, end)
     readings = curate(payloads.select(utf8_bytes(F.col("json_value")).alias("msg_value")), shape)
     stamped = with_processing_time(readings, datetime.now(timezone.utc))
-    fresh = materialize(stamped.withColumn("rebuilt", F.lit(True)))
+    with batched_listing(spark):
+        fresh = materialize(stamped.withColumn("rebuilt", F.lit(True)))
     stamp = F.col("event_timestamp_ms")
     in_period = stamp.between(epoch_ms(start), epoch_ms(end) - 1)
 
@@ -84,7 +85,8 @@ def rebuild_period(
 
     curated.prepare(spark, fresh.schema)
     outdated = curated.read(spark).where(in_period)
-    rewrite_partitions(curated, outdated.unionByName(fresh, allowMissingColumns=True), write)
+    with batched_listing(spark):
+        rewrite_partitions(curated, outdated.unionByName(fresh, allowMissingColumns=True), write)
 
 
 def _mended_values() -> dict[str, Column]:
