@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vanelake.functions.times import DAY_MS, SECOND_MS, floor_div
 from vanelake.operators.parsing import fitting_payloads
 from vanelake.operators.ranking import first_per_key
-from vanelake.operators.series import runs, with_running
+from vanelake.operators.series import by_slice, runs, task_count, with_running
 from vanelake.schemas import POSITION
 from vanelake.sinks.tables import Table
 from vanelake.storage import cached
@@ -34,7 +34,9 @@ def write_city_history(messages: DataFrame, target: Table) -> None:
     )
     moment = ["city_id", "dt"]
     states = first_per_key(reported.dropna(subset=moment), moment, [F.desc(n) for n in POSITION])
-    periods = runs(states, ["city_id"], "dt", floor_div("dt", _DAY_SECONDS), "state").select(
+    n_tasks = task_count(messages)
+    states = by_slice(states, ["city_id"], floor_div("dt", _DAY_SECONDS), n_tasks)
+    periods = runs(states, ["city_id"], "dt", F.col("slice"), "state", n_tasks=n_tasks).select(
         "city_id",
         F.lit(1).alias("version"),
         "state.*",

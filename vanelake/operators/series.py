@@ -5,6 +5,7 @@ every series into slices, work on the slices in parallel, and then connect them
 rows per slice. The results are exactly those of a window over the whole series.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vanelake.functions.columns import ColumnOrName, Merge, merge_all
 from vanelake.functions.times import HOUR_MS, floor_div
+from vanelake.session import shuffle_partitions
 
 # A slice of distinct millisecond times holds 21.6 million rows at the very most.
 SLICE_MS = 6 * HOUR_MS
@@ -19,12 +21,25 @@ SLICE_MS = 6 * HOUR_MS
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BLOCKS_PER_SPAN = 4
 
+# Finding runs sorts and groups a task's rows several times over, at about a kilobyte for each.
+_ROWS_PER_TASK = 250_000
+
 
 def time_slice(ms: ColumnOrName) -> Column:
     """The usual slicing for a series ordered by epoch milliseconds."""
     return floor_div(ms, SLICE_MS)
 
 
+def task_count(source: DataFrame) -> int:
+    """Enough tasks for the series made from ``source`` that none grows with the input."""
+    return max(shuffle_partitions(source.sparkSession), math.ceil(source.count() / _ROWS_PER_TASK))
+
+
+def by_slice(rows: DataFrame, keys: Sequence[str], slice_of: Column, n_tasks: int) -> DataFrame:
+    """Add ``slice`` and bring each slice together, so that work within it needs no shuffle."""
+    return rows.withColumn("slice", slice_of).repartition(n_tasks, *keys, "slice")
+
+
 def with_even_slices(points: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add a ``slice`` for series in which no span of ``order`` is known to hold few rows.
 
@@ -91,13 +106,14 @@ def runs(
     state: str,
     measures: Mapping[str, Merge] | None = None,
     where: Column | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Condense each series into its maximal runs of equal ``state``, null being equal to null.
 
     A run has its keys and state, ``start`` and ``end`` (its least and greatest ``order``), ``n``
     points, the aggregated ``measures``, and ``next``: the following run's ``start`` and state, or
     null. ``order`` and ``state`` may be structs. Runs that fail ``where`` are dropped as early as
-    possible.
+    possible. For large inputs, pass points that are gathered ``by_slice`` and their ``n_tasks``.
     """
     wanted = F.lit(True) if where is None else where
     figures = {"start": F.min, "end": F.max, "n": F.sum, **(measures or {})}
@@ -111,10 +127,12 @@ def runs(
     at_edge = F.col("_opens") | F.col("next").isNull()
     across = Window.partitionBy(*keys, "_slice").orderBy("start")
     continues = F.col("_opens") & F.col(state).eqNullSafe(F.lag(state).over(across))
+    following = F.coalesce("next", F.lead(head).over(across))
+    pieces = pieces.where(at_edge | wanted).withColumn("_slice", F.when(~at_edge, F.col("_slice")))
+    if n_tasks:
+        pieces = pieces.repartition(n_tasks, *keys, "_slice")
     return (
-        pieces.where(at_edge | wanted)
-        .withColumn("_slice", F.when(~at_edge, F.col("_slice")))
-        .withColumns({"_new": ~continues, "next": F.coalesce("next", F.lead(head).over(across))})
+        pieces.withColumns({"_new": ~continues, "next": following})
         .withColumn("_run", F.count_if("_new").over(across.rowsBetween(*_SO_FAR)))
         .groupBy(*keys, "_slice", "_run", state)
         .agg(*merge_all(figures), F.max_by("next", "start").alias("next"))

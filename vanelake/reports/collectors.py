@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanelake.operators.quantiles import percentile, with_ranks
-from vanelake.operators.series import runs, with_even_slices
+from vanelake.operators.series import by_slice, runs, task_count, with_even_slices
 from vanelake.sources.service import call_succeeded, call_timed_out, status_is_ok
 
 _OUTCOMES = ("n_timeouts", "n_unreachable", "n_http_errors", "n_usable", "n_unusable")
@@ -49,9 +49,13 @@ def failure_streaks(calls: DataFrame, min_failures: int = 3) -> DataFrame:
     call = F.struct("requested_at", "response_id", "http_status").alias("call")
     outcomes = calls.select("target_id", call, call_succeeded().alias("succeeded")).distinct()
     # Any number of calls may share an instant, so slices of time would not bound a task's share.
-    sliced = with_even_slices(outcomes, ["target_id"], "call")
+    target, n_tasks = ["target_id"], task_count(calls)
+    sliced = by_slice(with_even_slices(outcomes, target, "call"), target, F.col("slice"), n_tasks)
     is_streak = ~F.col("succeeded") & (F.col("n") >= min_failures)
-    return runs(sliced, ["target_id"], "call", F.col("slice"), "succeeded", where=is_streak).select(
+    streaks = runs(
+        sliced, target, "call", F.col("slice"), "succeeded", where=is_streak, n_tasks=n_tasks
+    )
+    return streaks.select(
         "target_id",
         F.col("start.response_id").alias("first_response_id"),
         F.col("n").alias("n_failures"),

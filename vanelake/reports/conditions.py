@@ -7,7 +7,7 @@ from vanelake.functions.ranges import is_plausible
 from vanelake.functions.times import floor_div
 from vanelake.operators.parsing import fitting_payloads
 from vanelake.operators.readings import timed
-from vanelake.operators.series import runs, time_slice
+from vanelake.operators.series import by_slice, runs, task_count, time_slice
 
 # The compass points, clockwise from north.
 COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
@@ -40,14 +40,14 @@ def condition_frequencies(messages: DataFrame) -> DataFrame:
 def condition_spells(readings: DataFrame) -> DataFrame:
     """Each city's spells of one description, whatever its case, with the one that followed."""
     stamp = "event_timestamp_ms"
+    city, n_tasks = ["city_name"], task_count(readings)
+    described = timed(readings).where(F.trim("weather_description") != "")
     points = (
-        timed(readings)
-        .withColumn("description", F.lower(F.trim("weather_description")))
-        .where(F.trim("weather_description") != "")
-        .groupBy("city_name", stamp)
-        .agg(F.min("description").alias("description"))
+        by_slice(described, city, time_slice(stamp), n_tasks)
+        .groupBy(*city, "slice", stamp)
+        .agg(F.min(F.lower(F.trim("weather_description"))).alias("description"))
     )
-    return runs(points, ["city_name"], stamp, time_slice(stamp), "description").select(
+    return runs(points, city, stamp, F.col("slice"), "description", n_tasks=n_tasks).select(
         "city_name",
         F.col("start").alias("start_ms"),
         F.col("end").alias("end_ms"),

@@ -15,7 +15,7 @@ from vanelake.functions.times import (
 from vanelake.operators.joins import lookup_side
 from vanelake.operators.quantiles import medians
 from vanelake.operators.readings import timed, with_temperature
-from vanelake.operators.series import runs, time_slice
+from vanelake.operators.series import by_slice, runs, task_count, time_slice
 from vanelake.schemas import READING_COLUMNS
 
 
@@ -61,13 +61,16 @@ def reporting_gaps(readings: DataFrame, pause_ms: int = MAX_PAUSE_MS) -> DataFra
 def stuck_feeds(readings: DataFrame, min_times: int = 4, min_ms: int = 3 * HOUR_MS) -> DataFrame:
     """Periods in which a city's temperature did not change at all."""
     stamp, temperature = "event_timestamp_ms", "temperature_celsius"
+    city, n_tasks = ["city_name"], task_count(readings)
     points = (
-        with_temperature(readings)
-        .groupBy("city_name", stamp)
+        by_slice(with_temperature(readings), city, time_slice(stamp), n_tasks)
+        .groupBy(*city, "slice", stamp)
         .agg(F.max(temperature).alias(temperature))
     )
     long_enough = (F.col("n") >= min_times) & (elapsed("start", "end") >= min_ms)
-    stuck = runs(points, ["city_name"], stamp, time_slice(stamp), temperature, where=long_enough)
+    stuck = runs(
+        points, city, stamp, F.col("slice"), temperature, where=long_enough, n_tasks=n_tasks
+    )
     return stuck.select(
         "city_name",
         F.col("start").alias("start_ms"),
