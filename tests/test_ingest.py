@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.awkward_data import DAY, HOUR, MARCH_15, instant
 from tests.building import UNFILEABLE, deliver, frame, messages, payload, reading, readings
@@ -15,6 +16,7 @@ from vanelake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, PAYLOAD_SCHEMA, PO
 from vanelake.sinks.tables import BY_CITY_AND_HOUR
 from vanelake.sources.datasets import SCHEMAS
 from vanelake.sources.files import stream_parquet
+from vanelake.storage import materialize
 from vanelake.streaming.ingest import (
     BY_EVENT_HOUR,
     start_deduplicated_ingest,
@@ -238,3 +240,14 @@ def test_a_larger_batch_is_landed_by_more_tasks(spark, work, monkeypatch):
     files = sink.table.read_whole(spark).inputFiles()
     tasks = {re.search(r"part-(\d+)", file)[1] for file in files}
     assert len(files) == n_hours and len(tasks) > n_hours / 4
+
+
+def test_new_members_and_an_undeclared_stamp_take_one_parse(spark, capsys):
+    stamps = [MARCH_15, "1", 1.5, 2**70, {"uv": [1]}, None]
+    layout = RawLayout(StructType(), stored=[])
+    parsed = layout.parse(messages(spark, [payload(ms=ms, uv=3) for ms in stamps]))
+    rows = layout.rows(materialize(parsed))
+    rows.explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+    expected = [(MARCH_15, "3")] + [(None, "3")] * 5
+    assert_same_rows(rows.select("ingestion_timestamp_ms", "uv"), expected)

@@ -31,10 +31,12 @@ def read_json(text: ColumnOrName, schema: DataType) -> Column:
     return F.from_json(text, schema, _STRICT_JSON)
 
 
-def read_members(text: ColumnOrName, names: Sequence[str], kind: DataType) -> Column:
-    """Parse the top-level members ``names``, which may be any texts, all as one type."""
-    schema = StructType([StructField(name, kind) for name in names])
-    unused = "_" * (max(map(len, names), default=0) + 1)
+def read_members(
+    text: ColumnOrName, names: Sequence[str], kind: DataType, also: Sequence[StructField] = ()
+) -> Column:
+    """Parse the top-level members ``names``, which may be any texts, as one type, then ``also``."""
+    schema = StructType([*(StructField(name, kind) for name in names), *also])
+    unused = "_" * (max(map(len, schema.names), default=0) + 1)
     return F.from_json(text, schema, _STRICT_JSON | {"columnNameOfCorruptRecord": unused})
 
 

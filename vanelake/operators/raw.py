@@ -48,20 +48,23 @@ class RawLayout:
     def rows(self, accepted: DataFrame) -> DataFrame:
         """The table's rows for parsed messages. Only those with new members are parsed again.
 
-        The ``city`` is the key, not the payload's name.
+        A stamp that is not declared rejects no payload, so all are parsed again for it, in the
+        same pass. The ``city`` is the key, not the payload's name.
         """
         new = distinct_names(accepted, F.col("new_members"))
         known = accepted.schema["payload"].dataType.names
         rows, first = unpack_members(decode_messages(accepted), F.col("payload"), known)
-        again = F.when(F.size("new_members") > 0, read_members("json_value", new, StringType()))
-        rows, second = unpack_members(rows, again, new)
         del first[UNCONVERTED]
-        values = {name: F.col(column) for name, column in (first | second).items()}
-
         if _STAMP_FIELD in self.declared.fields:
-            stamp = values.pop(STAMP)
+            again = F.when(F.size("new_members") > 0, read_members("json_value", new, StringType()))
+            rows, second = unpack_members(rows, again, new)
+            stamp = F.col(first.pop(STAMP))
         else:
-            stamp = read_json("json_value", StructType([_STAMP_FIELD]))[STAMP]
+            again = read_members("json_value", new, StringType(), also=[_STAMP_FIELD])
+            rows, second = unpack_members(rows, again, [*new, STAMP])
+            stamp = F.col(second.pop(STAMP))
+
+        values = {name: F.col(column) for name, column in (first | second).items()}
         typed = {_declared_name(n): values.pop(n) for n in self.declared.names if n in values}
         columns = typed | {STAMP: stamp} | merge_spellings(values, self.stored, self._column_name)
         rows = rows.select(*_MESSAGE_COLUMNS, *(v.alias(name) for name, v in columns.items()))
