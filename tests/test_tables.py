@@ -135,3 +135,9 @@ def test_settings_are_restored_after_a_failure(spark):
     with pytest.raises(KeyError), session_settings(spark, changes):
         raise KeyError
     assert [spark.conf.get(key) for key in changes] == before
+
+
+def test_an_append_writes_no_side_file_into_a_partition(spark, work):
+    table = work.curated_table()
+    table.append(readings(spark, map(reading, "abc")))
+    assert set(Path(table.location).glob("city_name=*/*")) == data_files(table)
