@@ -175,3 +175,10 @@ def test_a_rebuild_starts_no_task_for_each_folder(spark, work, stage_sizes):
     period = instant(MARCH_15), instant(MARCH_15 + len(names) * HOUR)
     assert max(stage_sizes(lambda: rebuild_period(spark, sink.table, table, *period))) < len(names)
     assert_same_rows(table.read_whole(spark).select("rebuilt"), [(True,)] * len(names))
+
+
+def test_a_correction_starts_no_task_for_each_folder(spark, work, stage_sizes):
+    table, n_cities = work.curated_table(), 33 + 4 * spark.sparkContext.defaultParallelism
+    table.append(readings(spark, [reading(str(n), 273.15) for n in range(n_cities)]))
+    assert max(stage_sizes(lambda: correct_readings(spark, table))) < n_cities
+    assert_same_rows(table.read_whole(spark).select("temperature_celsius"), [(0.0,)] * n_cities)
