@@ -13,9 +13,11 @@ from tests.comparing import assert_same_rows, rows_of
 from vanelake.operators.curation import DECLARED_SHAPE
 from vanelake.operators.raw import RawLayout, raw_number
 from vanelake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, PAYLOAD_SCHEMA, POSITION, struct_of
+from vanelake.session import session_settings
 from vanelake.sinks.tables import BY_CITY_AND_HOUR
 from vanelake.sources.datasets import SCHEMAS
 from vanelake.sources.files import stream_parquet
+from vanelake.sources.topic import KafkaTopic
 from vanelake.storage import materialize
 from vanelake.streaming.ingest import (
     BY_EVENT_HOUR,
@@ -110,6 +112,51 @@ def test_a_lost_checkpoint_is_replaced_by_the_latest_commit(spark, work):
     assert rows_of(table.read(spark).select("msg_offset")) == [(2,), (3,)]
 
 
+def test_a_long_backlog_is_resumed_with_one_file_per_city(spark, work, monkeypatch):
+    monkeypatch.setattr("vanelake.sources.files._BATCH_BYTES_PER_CORE", 1)
+    commits = frame(spark, SCHEMAS["offset_commits"], [(1, "stream", 0, 0, instant(1))])
+    table, topic, cities = work.curated_table(), work.topic(), ["London", "Oslo", "", None]
+    for first_offset in (0, 4, 8):
+        deliver(topic, messages(spark, map(payload, cities), first_offset))
+    for _ in range(2):
+        start_ingest_from_commits(topic, commits, "stream", table, work.run()).awaitTermination()
+
+    stored = table.read_whole(spark)
+    expected = [(offset, cities[offset % 4] or None) for offset in range(1, 12)]
+    assert_same_rows(stored.select("msg_offset", "city_name"), expected)
+    assert len(stored.inputFiles()) == 3
+
+
+def test_a_batch_too_large_for_the_sessions_tasks_gives_a_quiet_city_one_file(spark, work):
+    table, topic, n_cities = work.curated_table(), work.topic(), 24
+    values = [payload(f"Town {number}") for number in range(n_cities)] * 800
+    writer = messages(spark, values).coalesce(1).write
+    writer.option("maxRecordsPerFile", len(values) // 8).parquet(topic.path)
+    small_tasks = {
+        "spark.sql.shuffle.partitions": 2,
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "48k",
+    }
+    with session_settings(spark, small_tasks):
+        start_ingest(topic.stream(spark), table, work.run(), keep=POSITION).awaitTermination()
+
+    stored = table.read_whole(spark)
+    assert (stored.count(), len(stored.inputFiles())) == (len(values), n_cities)
+
+
+def test_a_topics_own_batch_size_also_cuts_a_whole_backlog(spark, work):
+    topic = replace(work.topic(), files_per_batch=1)
+    for offset in range(2):
+        deliver(topic, messages(spark, [payload()], offset))
+    stream = topic.stream(spark, whole_backlog=True)
+    start_ingest(stream, work.table("unpartitioned"), work.run()).awaitTermination()
+    assert work.run().batches_begun(spark) == 2
+
+    for options in ({}, {"maxOffsetsPerTrigger": "5"}):
+        told = KafkaTopic("broker:9092", options=options).reader_options(spark, whole_backlog=True)
+        assert told.get("maxOffsetsPerTrigger") == options.get("maxOffsetsPerTrigger")
+
+
 @pytest.mark.parametrize("n_partitions", [3, 300])
 def test_consumed_offsets_are_left_out_by_the_scan(spark, work, capsys, n_partitions):
     partitions = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_partitions)))

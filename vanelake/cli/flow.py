@@ -115,7 +115,7 @@ def ingest(args: Namespace) -> Job:
     shape = args.shape.with_fields(**dict(args.add_column))
 
     def job(spark: SparkSession) -> None:
-        messages = topic.stream(spark)
+        messages = topic.stream(spark, whole_backlog=True)
         if args.both_shapes:
             query = start_mixed_ingest(messages, table, run, shape)
         else:

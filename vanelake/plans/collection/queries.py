@@ -69,7 +69,7 @@ def poll_to_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     topic, curated = work.topic(), work.curated_table()
     publish_calls(datasets.calls(spark, data_dir), topic)
-    start_ingest(topic.stream(spark), curated, work.run()).awaitTermination()
+    start_ingest(topic.stream(spark, whole_backlog=True), curated, work.run()).awaitTermination()
     return with_event_time(latest_per_city(curated.read_whole(spark)))
 
 

@@ -30,14 +30,16 @@ def ingest_curated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a curated table partitioned by city, one row per message."""
     work = Workspace(spark)
     curated = work.curated_table()
-    start_ingest(datasets.topic(data_dir).stream(spark), curated, work.run()).awaitTermination()
+    messages = datasets.topic(data_dir).stream(spark, whole_backlog=True)
+    start_ingest(messages, curated, work.run()).awaitTermination()
     return curated.read_whole(spark).select(*CURATED_COLUMNS)
 
 
 def ingest_both_payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both services' payloads into one curated table, noting each row's shape."""
     work = Workspace(spark)
-    curated, messages = work.curated_table(), datasets.topic(data_dir).stream(spark)
+    curated = work.curated_table()
+    messages = datasets.topic(data_dir).stream(spark, whole_backlog=True)
     start_mixed_ingest(messages, curated, work.run()).awaitTermination()
     return curated.read_whole(spark).select(*POSITION, "shape", *READING_COLUMNS)
 

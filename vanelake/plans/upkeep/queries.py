@@ -43,7 +43,8 @@ def load_table_with_properties(
     """Stream the readings into a table with properties and writer options, and describe it."""
     work = Workspace(spark)
     usual = replace(work.curated_table(), properties=_TABLE_PROPERTIES, options=_WRITER_OPTIONS)
-    table, readings = table or usual, datasets.stream(spark, data_dir, "weather_readings")
+    table = table or usual
+    readings = datasets.stream(spark, data_dir, "weather_readings", whole_backlog=True)
     start_load(readings, table, work.run()).awaitTermination()
     asked_for = (F.col("kind") != "property") | F.col("name").isin(list(table.properties))
     return describe_table(spark, table).where(asked_for)

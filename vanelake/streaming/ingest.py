@@ -40,6 +40,7 @@ def start_ingest(
 
     ``keep`` names columns of the messages to store as well. To add a column, stop the job and
     start it from the same checkpoint with a wider ``shape``; older rows then show null.
+    Every batch adds a file for each of its cities, so stream a topic with ``whole_backlog``.
     """
     return start_append(with_processing_time(curate(messages, shape, keep)), table, run)
 
@@ -64,7 +65,7 @@ def start_ingest_from_commits(
     handed to the source when the job starts, and ``run`` becomes the new checkpoint.
     """
     positions = committed_positions(commits.where(F.col("consumer") == consumer)).drop("consumer")
-    unread = topic.stream(commits.sparkSession, after=dict(positions.collect()))
+    unread = topic.stream(commits.sparkSession, after=dict(positions.collect()), whole_backlog=True)
     return start_ingest(unread, table, run, keep=POSITION)
 
 

@@ -25,7 +25,7 @@ def start_load(readings: DataFrame, table: Table, run: StreamRun) -> StreamingQu
             table.recover(spark)
             stored = overlapping(table.read(spark), rows, "load_batch", 1)
             rows = without_copies(rows, stored, rows.columns)
-        table.append(rows)
+        table.append(rows, spread=batch.spread_for(table))
 
     table.prepare(readings.sparkSession, marked(readings, 0).schema)
     return run.start(readings, store)
